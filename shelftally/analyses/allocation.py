@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftally.analyses.daily import PRODUCT_DAY, daily_positions, is_short, on_hand
 from shelftally.operators.joins import join_summary
-from shelftally.operators.ranking import ascending, with_running_totals
-from shelftally.operators.sequences import explode_range
+from shelftally.operators.ranking import ascending, with_rank, with_running_totals
 from shelftally.sinks.scratch import materialize
 
 
@@ -14,19 +13,15 @@ def unfilled_purchases(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """The purchases left over when each day's level is handed out first come, first served.
 
     The queue runs by time, then shop, then price, and `queue_position` counts from 1. Only scarce
-    products are queued at all; identical purchases travel as one row, and a best seller's queue is
-    numbered in slices.
+    products are queued at all, and a best seller's long queue is numbered in slices.
     """
     queue = ("purchased_at", "shop_id", "price")
-    copies = (
-        _purchases_of_scarce_products(purchases, stock)
-        .groupBy(*PRODUCT_DAY, "supply", *queue)
-        .agg(F.count("*").alias("copies"))
+    waiting = _purchases_of_scarce_products(purchases, stock).select(*PRODUCT_DAY, "supply", *queue)
+    return (
+        with_rank(waiting, ascending(*queue), PRODUCT_DAY, "queue_position")
+        .where(F.col("queue_position") > F.col("supply"))
+        .select("feed_date", "product_id", "queue_position", *queue)
     )
-    queued = with_running_totals(copies, ascending(*queue), PRODUCT_DAY, last_position=F.col("copies"))
-    first_unfilled = F.greatest(F.col("last_position") - F.col("copies"), "supply") + 1
-    unfilled = explode_range(queued, first_unfilled, F.col("last_position"), "queue_position")
-    return unfilled.select("feed_date", "product_id", "queue_position", *queue)
 
 
 def fair_stock_allocation(purchases: DataFrame, stock: DataFrame) -> DataFrame:

@@ -29,27 +29,24 @@ def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFr
 def quality_profile(rows: DataFrame, by: str = "feed_date") -> DataFrame:
     """Per day and leaf column: the rows, the missing values (null or NaN) and the distinct others.
 
-    A sudden change in these figures is the first sign of a feed going bad. Each column is read on
-    its own, which a columnar table allows at no extra cost, and all share one shuffle.
+    A sudden change in these figures is the first sign of a feed going bad. Each column is counted
+    on its own: a columnar table is still read only once, and the narrow keys halve the work.
     """
-    columns = []
+    profiles = []
     for path in leaf_columns(rows.drop(by).schema):
-        kind = rows.select(path).schema[0].dataType
-        value = F.when(~F.isnan(path), F.col(path)) if kind in (DoubleType(), FloatType()) else F.col(path)
-        columns.append(rows.select(by, F.lit(path).alias("column_name"), value.alias(kind.simpleString())))
-    stacked = union_all(columns)
-    typed_values = [F.col(f"`{name}`") for name in stacked.columns[2:]]
-    is_present = F.coalesce(*[F.when(value.isNotNull(), True) for value in typed_values], F.lit(False))
-    return (
-        stacked.groupBy(by, "column_name", *typed_values)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(by, "column_name")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.when(is_present, 0).otherwise(F.col("copies"))).alias("missing_count"),
-            F.count_if(is_present).alias("distinct_count"),
+        values = rows.groupBy(by, F.col(path).alias("value")).agg(F.count("*").alias("copies"))
+        is_missing = F.col("value").isNull()
+        if values.schema["value"].dataType in (DoubleType(), FloatType()):
+            is_missing |= F.isnan("value")
+        profiles.append(
+            values.groupBy(by).agg(
+                F.lit(path).alias("column_name"),
+                F.sum("copies").alias("row_count"),
+                F.sum(F.when(is_missing, F.col("copies")).otherwise(0)).alias("missing_count"),
+                F.count_if(~is_missing).alias("distinct_count"),
+            )
         )
-    )
+    return union_all(profiles)
 
 
 def delivery_audit(loaded: DataFrame, feed: DataFrame, name: str, grace_hours: int = 48) -> DataFrame:

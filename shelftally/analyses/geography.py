@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from shelftally.sinks.scratch import materialize
 
 BAND_MIDDLES = tuple((west + east) / 2 for _, west, east in geo.AREA_BANDS)
 
+_CENTRES = pa.schema(
+    {"centre_id": "int64", "centre_lon": "double", "units": "int64", "min_lon": "double", "max_lon": "double"}
+)
+
 
 def balanced_areas(purchases: DataFrame, bands: int = 5) -> DataFrame:
     """Longitude bands that hold equal numbers of purchases, with their limits, units and revenue.
@@ -86,8 +91,7 @@ def fitted_sales_areas(
             break
 
     rows = [(index + 1, lon, *members.get(index, (0, None, None))) for index, lon in enumerate(centres)]
-    schema = "centre_id bigint, centre_lon double, units bigint, min_lon double, max_lon double"
-    return purchases.sparkSession.createDataFrame(rows, schema)
+    return purchases.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=_CENTRES))
 
 
 def shop_sites(purchases: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ class DailyHeadlines:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = DayTable(spark, folder, _SCHEMA)
 
-    def backfill(
+    def add(
         self,
         purchases: DataFrame,
         stock: DataFrame,

@@ -1,10 +1,14 @@
 """Daily stock snapshots, folded into periods of unchanged quantity."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.analyses.daily import PRODUCT_DAY, counted_stock, daily_levels
+from shelftally.analyses.daily import PRODUCT_DAY, daily_levels
 from shelftally.functions.dates import week_start
+from shelftally.loads.days import DAYS_PER_UPDATE, feed_dates, in_batches, on_days
+from shelftally.operators.joins import union_all
 from shelftally.operators.sequences import fold_into_periods
 from shelftally.sinks.stored_table import StoredTable
 
@@ -25,23 +29,35 @@ class StockLevelHistory:
         self._levels = StoredTable(spark, f"{folder}/levels", _LEVELS, "week")
         self._periods = StoredTable(spark, f"{folder}/periods", _PERIODS, "closed_in")
 
+    def add(self, stock: DataFrame, days_per_update: int = DAYS_PER_UPDATE) -> list[str]:
+        """Merge in the days of `stock` that were never merged before, and return them."""
+        self._refold()
+        pending = sorted(feed_dates(stock) - self._levels.progress().keys())
+        for days in in_batches(pending, days_per_update):
+            self._merge(on_days(stock, days), days)
+        return pending
+
     def merge(self, stock: DataFrame) -> None:
-        """Merge in snapshots of any days, in any order. Merging one twice changes nothing."""
+        """Merge in snapshot rows of any days, known or not. Merging the same rows twice changes nothing."""
         self._refold()
-        counts = counted_stock(stock).select(*PRODUCT_DAY, "quantity", week_start("feed_date").alias("week"))
-        if weeks := self._levels.partitions_of(counts):
-            levels = daily_levels(self._levels.read(weeks).union(counts))
-            merge = {"merge": self._levels.progress().get("merge", 0) + 1, "since": weeks[0]}
-            self._levels.replace(levels.withColumn("week", week_start("feed_date")), progress=merge)
-            self._refold()
+        if days := sorted(feed_dates(stock)):
+            self._merge(stock, days)
 
     def read(self) -> DataFrame:
         """The periods. `valid_to` is exclusive, and null for the one that `is_current`."""
         return self._periods.read().drop("closed_in").withColumn("is_current", F.col("valid_to").isNull())
 
+    def _merge(self, stock: DataFrame, days: list[str]) -> None:
+        weeks = [str(day - timedelta(day.weekday())) for day in map(date.fromisoformat, days)]
+        levels = daily_levels(union_all([self._levels.read(weeks), stock]))
+        last_merge = {"number": self._periods.progress().get("number", 0) + 1, "since": weeks[0]}
+        progress = {**dict.fromkeys(days, True), "last_merge": last_merge}
+        self._levels.replace(levels.withColumn("week", week_start("feed_date")), progress=progress)
+        self._refold()
+
     def _refold(self) -> None:
         """Bring the periods up to the last merge of levels, which a stopped run may have left undone."""
-        merge = self._levels.progress()
+        merge = self._levels.progress().get("last_merge", {})
         if merge == self._periods.progress():
             return
         since = merge["since"]

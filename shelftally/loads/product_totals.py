@@ -36,7 +36,8 @@ class ProductTotals:
     def start_from(self, purchases: DataFrame) -> None:
         """Fill a new table from loaded purchases. An existing table is left as it is."""
         if not self._totals.exists():
-            self._contributions.replace(_contributions(purchases, F.lit(_STARTING_SOURCE)), [_STARTING_SOURCE])
+            starting = _contributions(purchases, F.lit(_STARTING_SOURCE))
+            self._contributions.replace(starting, [_STARTING_SOURCE], rebalance=False)
             self._totals.replace(_add_up(self._in_force({}).withColumnRenamed("feed_date", "last_sold")))
 
     def load(self, landing: str) -> list[Delivery]:

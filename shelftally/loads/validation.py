@@ -18,6 +18,7 @@ from shelftally.sources.stock_files import EXPECTED_HEADER, STOCK_COLUMNS, parse
 
 _ORIGIN = ("line_id", "file_id", "feed_date")
 _TEXT_FIELDS = ("item_type", "payment_type")
+_OTHER_JSON_VALUE = r"^(true|false|[-0-9{\[])"
 
 
 class CheckedFeed(NamedTuple):
@@ -41,8 +42,9 @@ def check_purchase_lines(feed: DataFrame) -> DataFrame:
     declared), `missing_field` (no product, price or shop) and `bad_longitude` (off the map). Extra
     fields, a missing location and an unreadable time are no faults.
     """
-    # The typed parser turns any value into text, so the text fields get a second look.
-    as_sent = F.from_json("line", ", ".join(f"{name} variant" for name in _TEXT_FIELDS))
+    # The typed parser turns any value into text, so text that reads like another value gets a second look.
+    in_doubt = F.greatest(*[F.col(name).rlike(_OTHER_JSON_VALUE) for name in _TEXT_FIELDS])
+    as_sent = F.when(in_doubt, F.from_json("line", ", ".join(f"{name} variant" for name in _TEXT_FIELDS)))
     wrong_type = F.col("has_mismatch")
     for name in _TEXT_FIELDS:
         wrong_type |= ~F.schema_of_variant(F.col("as_sent")[name]).isin("STRING", "VOID")

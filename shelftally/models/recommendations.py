@@ -10,7 +10,9 @@ shelf are thus among the first `n + (products it sold there)` of that one chart,
 exact top `n` without scoring every shop against every product.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.analyses.products import leading_type
@@ -25,46 +27,93 @@ SHOP_PRODUCT = ["shop_id", "product_id"]
 
 # The largest types get a shelf each, numbered from 1, and all others share shelf 0.
 _NAMED_SHELVES = 16
+# Each shop is treated as if it had sold this many more units, spread over the shelves like the world's.
 _SHOP_PRIOR_UNITS = 20
 # A unit sold in the area counts this many times as much as one sold anywhere.
 _LOCAL_WEIGHT = 50
 
 
-def recommend_products(purchases: DataFrame, n: int = 10) -> DataFrame:
-    """Each shop's `n` best products among those that only other shops sold, by `rank` and `score`."""
-    sales = _identified(purchases).withColumn("area", geo.area())
-    products, shelf_shares = _shelve_products(sales)
-    sold = units_by(sales, [*SHOP_PRODUCT, "area"])
-    sold = materialize(join_summary(sold, products, ["product_id"], weight="world_units"))
-
-    wanted = explode_range(_shop_shelves(sold, shelf_shares), F.lit(1), F.col("known") + n, "place")
-    scored = wanted.join(_area_charts(sold), ["area", "shelf", "place"]).select(
-        *SHOP_PRODUCT, (F.col("shelf_units") * F.col("share")).alias("score")
-    )
-    return _best_unsold(scored, sold, n)
-
-
-def recommend_best_sellers(purchases: DataFrame, n: int = 10) -> DataFrame:
-    """The baseline: each shop's `n` unsold products with most units worldwide."""
-    sales = _identified(purchases)
-    sold = sales.select(SHOP_PRODUCT).distinct()
-    chart = with_rank(units_by(sales, ["product_id"]), highest("units", "product_id"), name="place")
-    wanted = explode_range(units_by(sold, ["shop_id"], "known"), F.lit(1), F.col("known") + n, "place")
-    scored = wanted.join(chart, "place").select(*SHOP_PRODUCT, F.col("units").cast("double").alias("score"))
-    return _best_unsold(scored, sold, n)
-
-
-def recommendation_hits(suggestions: DataFrame, earlier: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
-    """One row: how many suggestions the shops sold `later`, and how many of the `earlier` baseline's."""
-    both = union_all([suggestions.withColumn("is_model", F.lit(True)), recommend_best_sellers(earlier, n)])
-    hits = both.join(later.select(SHOP_PRODUCT).distinct(), SHOP_PRODUCT).agg(
-        F.count("is_model").alias("model_hits"), F.count_if(F.col("is_model").isNull()).alias("baseline_hits")
-    )
-    return hits.withColumn("hit_ratio", F.try_divide("model_hits", "baseline_hits"))
-
-
-def _identified(purchases: DataFrame) -> DataFrame:
-    return purchases.where(F.col("shop_id").isNotNull() & F.col("product_id").isNotNull())
+@dataclass(frozen=True)
+class Recommender:
+    """What each shop `sold` by product and area, the `products` with their shelves, and the shelves' sizes."""
+
+    sold: DataFrame
+    products: DataFrame
+    shelf_shares: list[float]
+
+    @classmethod
+    def fit(cls, purchases: DataFrame) -> "Recommender":
+        """Learn from the purchases that name both a shop and a product."""
+        sales = purchases.where(F.col("shop_id").isNotNull() & F.col("product_id").isNotNull())
+        products, shelf_shares = _shelve_products(sales)
+        sold = units_by(sales.withColumn("area", geo.area()), [*SHOP_PRODUCT, "area"])
+        return cls(materialize(join_summary(sold, products, ["product_id"], "world_units")), products, shelf_shares)
+
+    def recommend(self, n: int = 10) -> DataFrame:
+        """Each shop's `n` best products among those that only other shops sold, with `rank` and `score`."""
+        candidates = _places_to_try(self._shop_shelves(), n).join(self._area_charts(), ["area", "shelf", "place"])
+        return self._best_unsold(candidates, F.col("shelf_units") * F.col("share"), n)
+
+    def best_sellers(self, n: int = 10) -> DataFrame:
+        """The baseline: each shop's `n` unsold products with most units worldwide."""
+        chart = with_rank(self.products, highest("world_units", "product_id"), name="place")
+        candidates = _places_to_try(units_by(self.sold, ["shop_id"], "known"), n).join(chart, "place")
+        return self._best_unsold(candidates, F.col("world_units").cast("double"), n)
+
+    def hits(self, suggestions: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
+        """One row: how many of the suggestions, and of the baseline's, the shops sold `later`."""
+        both = union_all([suggestions.withColumn("is_model", F.lit(True)), self.best_sellers(n)])
+        hits = both.join(later.select(SHOP_PRODUCT).distinct(), SHOP_PRODUCT).agg(
+            F.count("is_model").alias("model_hits"),
+            F.count_if(F.col("is_model").isNull()).alias("baseline_hits"),
+        )
+        return hits.withColumn("hit_ratio", F.try_divide("model_hits", "baseline_hits"))
+
+    def _shop_shelves(self) -> DataFrame:
+        """Per shop and shelf: its main `area`, smoothed `shelf_units`, and a bound on its `known` products."""
+        shelves = [
+            F.struct(
+                F.lit(shelf).alias("shelf"),
+                (_units_if(F.col("shelf") == shelf) + _SHOP_PRIOR_UNITS * share).alias("shelf_units"),
+                F.count_if(F.col("shelf") == shelf).alias("known"),
+            )
+            for shelf, share in enumerate(self.shelf_shares)
+        ]
+        areas = [F.struct(_units_if(F.col("area") == name), F.lit(name).alias("name")) for name in geo.AREAS]
+        return (
+            self.sold.groupBy("shop_id")
+            .agg(F.greatest(*areas)["name"].alias("area"), F.array(*shelves).alias("shelves"))
+            .select("shop_id", "area", F.inline("shelves"))
+        )
+
+    def _area_charts(self) -> DataFrame:
+        """Every product's `place` and smoothed `share` on its shelf, in each of the six areas."""
+        product = ["product_id", "shelf", "world_units"]
+        entries = (
+            self.sold.groupBy(product)
+            .agg(*[_units_if(F.col("area") == name).alias(name) for name in geo.AREAS])
+            .unpivot(product, list(geo.AREAS), "area", "units")
+            .withColumn("appeal", F.col("units") * _LOCAL_WEIGHT + F.col("world_units"))
+        )
+        charts = with_running_totals(
+            entries, highest("appeal", "product_id"), ["area", "shelf"], place=F.lit(1), held=F.col("appeal")
+        )
+        share = F.col("appeal") / F.col("held_total")
+        return charts.select("area", "shelf", "place", "product_id", share.alias("share"))
+
+    def _best_unsold(self, candidates: DataFrame, score: Column, n: int) -> DataFrame:
+        scored = candidates.select(*SHOP_PRODUCT, score.alias("score"))
+        unsold = scored.join(self.sold, SHOP_PRODUCT, "left_anti")
+        ranked = ranked_top_n(unsold, highest("score", "product_id"), n, ["shop_id"])
+        return ranked.select("shop_id", "rank", "product_id", "score")
+
+
+def _units_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("units")).otherwise(0))
+
+
+def _places_to_try(shops: DataFrame, n: int) -> DataFrame:
+    return explode_range(shops, F.lit(1), F.col("known") + n, "place")
 
 
 def _shelve_products(sales: DataFrame) -> tuple[DataFrame, list[float]]:
@@ -79,41 +128,5 @@ def _shelve_products(sales: DataFrame) -> tuple[DataFrame, list[float]]:
     largest = top_n(types, highest("units", "item_type"), _NAMED_SHELVES)
     named = dict(largest.select("item_type", F.col("units") / all_units).collect())
     shelf = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("item_type")).cast("int")
-    shares = [max(1 - sum(named.values()), 0.0), *named.values()]
+    shares = [max(1.0 - sum(named.values()), 0.0), *named.values()]
     return products.select("product_id", shelf.alias("shelf"), "world_units"), shares
-
-
-def _shop_shelves(sold: DataFrame, shelf_shares: list[float]) -> DataFrame:
-    """Per shop and shelf: the shop's main `area`, its smoothed `shelf_units` and its `known` products."""
-    shelves = []
-    for shelf, share in enumerate(shelf_shares):
-        units = F.when(F.col("shelf") == shelf, F.col("units"))
-        smoothed = F.zeroifnull(F.sum(units)) + float(_SHOP_PRIOR_UNITS * share)
-        shelves.append(F.struct(F.lit(shelf).alias("shelf"), smoothed.alias("shelf_units"), F.count(units).alias("known")))
-    areas = [
-        F.struct(F.sum(F.when(F.col("area") == name, F.col("units"))).alias("units"), F.lit(name).alias("area"))
-        for name in geo.AREAS
-    ]
-    shops = sold.groupBy("shop_id").agg(F.greatest(*areas)["area"].alias("area"), F.array(*shelves).alias("shelves"))
-    return shops.select("shop_id", "area", F.inline("shelves"))
-
-
-def _area_charts(sold: DataFrame) -> DataFrame:
-    """Every product's `place` and smoothed `share` on its shelf, in each of the six areas."""
-    local_units = [F.sum(F.when(F.col("area") == name, F.col("units"))).alias(name) for name in geo.AREAS]
-    products = (
-        sold.groupBy("product_id", "shelf", "world_units")
-        .agg(*local_units)
-        .unpivot(["product_id", "shelf", "world_units"], list(geo.AREAS), "area", "units")
-        .withColumn("appeal", F.zeroifnull("units") * _LOCAL_WEIGHT + F.col("world_units"))
-    )
-    charts = with_running_totals(
-        products, highest("appeal", "product_id"), ["area", "shelf"], place=F.lit(1), summed=F.col("appeal")
-    )
-    return charts.select("area", "shelf", "place", "product_id", (F.col("appeal") / F.col("summed_total")).alias("share"))
-
-
-def _best_unsold(scored: DataFrame, sold: DataFrame, n: int) -> DataFrame:
-    unsold = scored.join(sold, SHOP_PRODUCT, "left_anti")
-    ranked = ranked_top_n(unsold, highest("score", "product_id"), n, ["shop_id"])
-    return ranked.select("shop_id", "rank", "product_id", "score")

@@ -1,5 +1,9 @@
 """Connected components of a graph, by contraction."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +11,22 @@ from shelftally.sinks.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected edges `(a, b)` with a `component`, which is one of its nodes.
-
-    In each step every node merges into whichever of itself and its neighbours has the lowest hash,
-    and the edges inside merged nodes vanish. A fresh hash per step shrinks any graph, long chains
-    included, by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The merges are then followed back from the last to the first. A
-    node that only has edges to itself gets no row.
+    """Label each `node` of the undirected edges `(a, b)`, both longs, with a node of its `component`.
+
+    In each step every node merges into the lowest-hashed node that it is seen to be connected to,
+    and the edges inside merged nodes vanish. With only direct neighbours in sight, a fresh hash per
+    step already shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020); here the sight reaches as far as a batch of
+    edges does, which saves most of the steps. The merges are then followed back from the last to
+    the first. A node that only has edges to itself gets no row.
     """
-    a, b = F.col("a"), F.col("b")
     merges = []
     while True:
-        both_ways = F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b"))))
-        edges = materialize(edges.where(a != b).select(both_ways).distinct())
+        edges = edges.where(F.col("a") != F.col("b"))
+        edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if edges.isEmpty():
             break
-        merges.append(_choose_merges(edges, step=len(merges)))
+        merges.append(materialize(_choose_merges(edges, step=len(merges))))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
@@ -32,9 +36,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
-    own_hash, neighbour_hash = F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step))
-    target = F.when(F.min(neighbour_hash) < own_hash, F.min_by("b", neighbour_hash)).otherwise(F.col("a"))
-    return edges.groupBy("a").agg(target).toDF("node", "component")
+    def leaders_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, a_hash, b_hash = (column.to_numpy() for column in batch.columns)
+            # The hash of a long is one-to-one, so this numbers the nodes in order of their hashes.
+            hashes, first, ends = np.unique(np.append(a_hash, b_hash), return_index=True, return_inverse=True)
+            nodes, ends = np.append(a, b)[first], ends.reshape(2, -1)
+            leader = np.arange(len(nodes))
+            while (leader[ends[0]] != leader[ends[1]]).any():
+                np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+            yield pa.record_batch([nodes, nodes[leader], hashes[leader]], ["node", "leader", "hash"])
+
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(step), end).alias(f"{end}_hash") for end in "ab"])
+    sightings = hashed.mapInArrow(leaders_within, "node bigint, leader bigint, hash bigint")
+    return sightings.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -17,6 +17,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks. Spark would pack few rows into few tasks, however costly each is."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the figures of its `by` group, a null key included.
 

@@ -54,14 +54,13 @@ def with_running_totals(
     A window would sort a whole group in one task. Here the rows are cut into ordered slices of
     even size, each slice is summed on its own, and a group that spans several slices gets the sums
     of its other parts added. The slices are written out at once, since their borders come from a
-    sample and both uses must see the same ones. `order` should tell a group's rows apart, as equal
-    rows cannot be split.
+    sample and both uses must see the same ones. Rows that `order` leaves tied come in any sequence.
     """
+    # The task that a row came from is the last key, so that even a mass of equal rows can be split.
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*by, *order, "_origin")
     # As a struct, the group key matches null to null, and is there even if `by` is empty.
     group = F.struct(F.lit(0).alias("_all"), *by)
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_group": group})
-    )
+    sliced = materialize(ranges.drop("_origin").withColumns({"_slice": F.spark_partition_id(), "_group": group}))
 
     # Only its first and its last group reach beyond a slice, so at most two rows per slice remain.
     all_parts = Window.partitionBy("_group")

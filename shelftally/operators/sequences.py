@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftally.operators.joins import spread
+
 _CHUNK = 100_000
 
 
@@ -29,4 +31,4 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, chunk
     """
     chunks = rows.where(first <= last).withColumn("_start", F.explode(F.sequence(first, last, F.lit(chunk))))
     numbers = F.sequence(F.col("_start"), F.least(F.col("_start") + (chunk - 1), last))
-    return chunks.repartition(*chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    return spread(chunks, *chunks.columns).withColumn(name, F.explode(numbers)).drop("_start")

@@ -11,7 +11,7 @@ generic similarity measures", 2011). The choice of neighbours is approximate, an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.operators.joins import join_summary, union_all
+from shelftally.operators.joins import join_summary, spread, union_all
 from shelftally.operators.ranking import highest, ranked_top_n, with_rank
 from shelftally.sinks.scratch import materialize
 
@@ -134,11 +134,8 @@ def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
 
 def _with_similarity(pairs: DataFrame, slices: DataFrame, items_per_slice: int) -> DataFrame:
     few, many = (_slice_count(F.col(f"{side}.size"), items_per_slice) for side in "ab")
-    # Pairs are small but costly, so they are spread over all tasks instead of being packed by size.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     smaller = (
-        pairs.withColumn("owner", F.col("a.owner"))
-        .repartition(tasks, "owner")
+        spread(pairs.withColumn("owner", F.col("a.owner")), "owner")
         .join(slices, "owner")
         .select(
             "a",

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.models import demand, recommendations, segments
+from shelftally.models import demand, segments
 from shelftally.models.holdout import last_days
 from shelftally.models.paypal import PaypalModel
+from shelftally.models.recommendations import Recommender
 from shelftally.models.shortage import ShortageModel
 from shelftally.plans.run_log import log_report
 from shelftally.sinks.scratch import materialize, scratch_folder
@@ -69,15 +70,17 @@ def shop_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each shop that it had not sold before the test days."""
     earlier, later = _split_purchases(spark, data_dir)
-    suggestions = materialize(recommendations.recommend_products(earlier))
-    log_report("recommendation hits", recommendations.recommendation_hits(suggestions, earlier, later))
+    model = Recommender.fit(earlier)
+    suggestions = materialize(model.recommend())
+    log_report("recommendation hits", model.hits(suggestions, later))
     return suggestions
 
 
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many suggestions sold on the test days, beside the count for plain best sellers."""
     earlier, later = _split_purchases(spark, data_dir)
-    return recommendations.recommendation_hits(recommendations.recommend_products(earlier), earlier, later)
+    model = Recommender.fit(earlier)
+    return model.hits(model.recommend(), later)
 
 
 def _split_purchases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

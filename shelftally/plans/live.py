@@ -16,34 +16,34 @@ from shelftally.streaming.stock import AvailableStock, StockAlerts
 
 def stream_daily_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best sellers."""
-    return _catch_up(DailyBestSellers, spark, data_dir, "purchases")
+    return _catch_up(DailyBestSellers, spark, data_dir)
 
 
 def stream_hourly_area_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per area and hour."""
-    return _catch_up(HourlyAreaRevenue, spark, data_dir, "purchases")
+    return _catch_up(HourlyAreaRevenue, spark, data_dir)
 
 
 def stream_paypal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's paypal share over a sliding day."""
-    return _catch_up(PaypalShare, spark, data_dir, "purchases")
+    return _catch_up(PaypalShare, spark, data_dir)
 
 
 def stream_shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's spells of trading."""
-    return _catch_up(ShopSessions, spark, data_dir, "purchases")
+    return _catch_up(ShopSessions, spark, data_dir)
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each product and day whose purchases exceed its stock."""
-    return _catch_up(StockAlerts, spark, data_dir, "purchases", "stock")
+    return _catch_up(StockAlerts, spark, data_dir)
 
 
 def stream_available_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each product since its newest snapshot."""
-    return _catch_up(AvailableStock, spark, data_dir, "purchases", "stock")
+    return _catch_up(AvailableStock, spark, data_dir)
 
 
-def _catch_up(job: type[LiveTable], spark: SparkSession, data_dir: str, *inputs: str) -> DataFrame:
-    streams = [tables.stream(spark, data_dir, name) for name in inputs]
+def _catch_up(job: type[LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:
+    streams = [tables.stream(spark, data_dir, name) for name in job.inputs]
     return job(spark, scratch_folder(spark)).catch_up(*streams)

@@ -6,7 +6,6 @@ To keep such a table between runs, use its class from `shelftally.loads` with a
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.loads.assortment import AssortmentSummaries
-from shelftally.loads.days import DAYS_PER_UPDATE, feed_dates, in_batches, on_days
 from shelftally.loads.headlines import DailyHeadlines
 from shelftally.loads.level_history import StockLevelHistory
 from shelftally.loads.shop_sales import DailyShopSales
@@ -17,7 +16,7 @@ from shelftally.sources import tables
 def backfill_daily_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded day's winners of the daily questions."""
     headlines = DailyHeadlines(spark, scratch_folder(spark))
-    headlines.backfill(*tables.purchases_and_stock(spark, data_dir))
+    headlines.add(*tables.purchases_and_stock(spark, data_dir))
     return headlines.read()
 
 
@@ -30,10 +29,8 @@ def daily_shop_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's periods of unchanged stock."""
-    stock = tables.stock(spark, data_dir)
     history = StockLevelHistory(spark, scratch_folder(spark))
-    for days in in_batches(sorted(feed_dates(stock)), DAYS_PER_UPDATE):
-        history.merge(on_days(stock, days))
+    history.add(tables.stock(spark, data_dir))
     return history.read()
 
 

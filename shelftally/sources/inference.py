@@ -9,7 +9,7 @@ from shelftally.functions.text import is_number, to_integer
 from shelftally.operators.joins import union_all
 from shelftally.sinks.scratch import materialize
 from shelftally.sources.landing import Paths, read_lines
-from shelftally.sources.purchase_files import STANDARD_JSON, with_parsed_object
+from shelftally.sources.purchase_files import STANDARD_JSON, enveloped_line, parse_purchases
 from shelftally.sources.stock_files import read_numbered_lines, split_under_headers
 
 # CSV column types, each able to hold the values of those before it.
@@ -27,9 +27,10 @@ def infer_json_schema(
     objects are ignored. One pass keeps an example of each shape of line, for all groups at once;
     only those examples are then opened, level by level.
     """
-    lines = with_parsed_object(read_lines(spark, paths, landing), {"_unused": "string"}).where("is_object")
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("line")), "line")
-    examples = materialize(lines.groupBy(*by, shape.alias("shape")).agg(F.min("line").alias("line")))
+    shape = F.schema_of_variant(F.try_parse_json(enveloped_line()))
+    lines = read_lines(spark, paths, landing).withColumn("shape", F.coalesce(shape, "line"))
+    examples = lines.groupBy(*by, "shape").agg(F.min("line").alias("line"))
+    examples = materialize(parse_purchases(examples).where("is_object").select(*by, "line"))
     objects = examples.select(
         *by,
         F.array().cast("array<string>").alias("path"),

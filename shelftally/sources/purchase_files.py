@@ -1,6 +1,6 @@
 """Purchases from JSON Lines files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.text import to_instant
@@ -19,17 +19,23 @@ PURCHASE_FIELDS = {
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_parsed_object(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """Add each `line`'s `record` of the given fields, and the flags `is_object` and `has_mismatch`.
+def enveloped_line() -> Column:
+    """`line` as the `record` of an object whose last member, `complete`, follows exactly one value.
 
-    Spark's parser stops after the first value, and would accept two records run together. So the
-    line is parsed inside an envelope whose last member is only reached after exactly one value.
-    `has_mismatch` tells that a field was left null for being of another type.
+    Spark's parsers stop after the first value, and would otherwise accept two records run together.
     """
-    envelope = F.concat(F.lit('{"record":'), "line", F.lit(',"complete":true}'))
-    record_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    return F.concat(F.lit('{"record":'), "line", F.lit(',"complete":true}'))
+
+
+def parse_purchases(lines: DataFrame) -> DataFrame:
+    """Add the typed purchase fields of each `line`, and the flags `is_object` and `has_mismatch`.
+
+    A field that is missing or of the wrong type is null and leaves the others intact; the latter
+    is a mismatch. A line that is not one JSON object has only nulls. Works on streams too.
+    """
+    record_type = ", ".join(f"{name}: {kind}" for name, kind in PURCHASE_FIELDS.items())
     parse = F.from_json(
-        envelope,
+        enveloped_line(),
         f"record struct<{record_type}>, complete boolean, mismatch string",
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "mismatch"},
     )
@@ -38,27 +44,15 @@ def with_parsed_object(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
 
     # While stepping over a mismatch the parser also forgives bad syntax, so those few lines are rechecked.
     has_mismatch = F.col("mismatch").isNotNull()
-    recheck = F.from_json(envelope, "complete boolean", STANDARD_JSON)["complete"]
+    recheck = F.from_json(enveloped_line(), "complete boolean", STANDARD_JSON)["complete"]
     record = F.when(F.when(has_mismatch, recheck).otherwise(F.col("complete")), F.col("record"))
-    return parsed.select(
-        *lines.columns,
-        record.alias("record"),
-        record.isNotNull().alias("is_object"),
-        has_mismatch.alias("has_mismatch"),
+    return (
+        parsed.withColumns({"record": record, "has_mismatch": has_mismatch})
+        .select(*lines.columns, "record.*", F.col("record").isNotNull().alias("is_object"), "has_mismatch")
+        .withColumn("purchased_at", to_instant(F.col("purchased_at")))
     )
 
 
-def parse_purchases(lines: DataFrame) -> DataFrame:
-    """Add the typed purchase fields of each `line`, and the flags `is_object` and `has_mismatch`.
-
-    A field that is missing or of the wrong type is null and leaves the others intact. A line that
-    is not one JSON object has only nulls. Works on streams too.
-    """
-    parsed = with_parsed_object(lines, PURCHASE_FIELDS)
-    typed = parsed.select(*lines.columns, "record.*", "is_object", "has_mismatch")
-    return typed.withColumn("purchased_at", to_instant(F.col("purchased_at")))
-
-
 def read_purchases(
     spark: SparkSession,
     paths: Paths,

@@ -31,7 +31,7 @@ class _AreaWindows(LiveTable):
 
 
 class HourlyAreaRevenue(_AreaWindows):
-    """Units and revenue per area and whole UTC hour. Follows one stream: purchases."""
+    """Units and revenue per area and whole UTC hour."""
 
     schema = "area string, hour_start timestamp, units bigint, revenue double, week date"
     start_column = "hour_start"
@@ -44,7 +44,7 @@ class HourlyAreaRevenue(_AreaWindows):
 class PaypalShare(_AreaWindows):
     """Each area's paypal share over a sliding day, to notice an outage or a shift in habits.
 
-    A window starts every six hours from midnight UTC. Follows one stream: purchases.
+    A window starts every six hours from midnight UTC.
     """
 
     schema = "area string, window_start timestamp, units bigint, paypal_units bigint, paypal_share double, week date"

@@ -10,7 +10,7 @@ from shelftally.streaming.live_table import LiveReport
 
 
 class DailyBestSellers(LiveReport):
-    """The `n` products with most units on each UTC day of sale. Follows one stream: purchases.
+    """The `n` products with most units on each UTC day of sale.
 
     Every product's count is kept, since a late row can lift any of them into the list. Purchases
     without a time are left out.

@@ -20,6 +20,7 @@ class LiveTable(ABC):
     `folder` holds the table and the stream's checkpoint; all executors must be able to reach it.
     """
 
+    inputs: ClassVar[tuple[str, ...]] = ("purchases",)
     schema: ClassVar[str]
     partition_by: ClassVar[str] = "week"
 
@@ -28,7 +29,7 @@ class LiveTable(ABC):
         self._folder = folder
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the streams, from where the last run stopped. `trigger` is passed on to Spark."""
+        """Follow the streams named in `inputs`, from where the last run stopped, with Spark's `trigger`."""
         writer = self._follow(*streams).writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()

@@ -12,7 +12,7 @@ from shelftally.streaming.live_table import LiveTable
 
 
 class ShopSessions(LiveTable):
-    """A session ends where a shop sells nothing for longer than `gap`. Follows one stream: purchases.
+    """A session ends where a shop sells nothing for longer than `gap`.
 
     A late row can join two sessions, which Spark's streaming session window could only report by
     repeating all sessions in every batch. Here they are stored by the week in which they end, and

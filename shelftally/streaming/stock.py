@@ -12,11 +12,9 @@ from shelftally.streaming.live_table import LiveReport, LiveTable
 
 
 class StockAlerts(LiveReport):
-    """One alert per product and day whose purchases exceed its level, updated as more rows arrive.
-
-    Follows two streams: purchases and stock.
-    """
+    """One alert per product and day whose purchases exceed its level, updated as more rows arrive."""
 
+    inputs = ("purchases", "stock")
     schema = "product_id bigint, feed_date date, units bigint, quantity bigint, week date"
     report_schema = (
         "feed_date date, product_id bigint, quantity_in_stock bigint, purchases_made bigint, "
@@ -42,9 +40,10 @@ class AvailableStock(LiveTable):
 
     A product's row holds only the days from its newest snapshot on, since older ones can never
     matter again, so the table does not grow with time. It is stored in `buckets` by product, a
-    number that must stay the same between runs. Follows two streams: purchases and stock.
+    number that must stay the same between runs.
     """
 
+    inputs = ("purchases", "stock")
     schema = "product_id bigint, days array<struct<feed_date: date, units: bigint, quantity: bigint>>, bucket int"
     partition_by = "bucket"
 
