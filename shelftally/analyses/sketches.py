@@ -26,23 +26,21 @@ def approx_best_sellers(purchases: DataFrame, share: float = 0.005, tolerance: f
     tracked = math.ceil(10 / tolerance)
     if not tolerance < share or tracked > _MAX_TRACKED_ITEMS:
         raise ValueError("the tolerance must be below the share, and at least 0.00001")
-    cut = share - tolerance / 2
     sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked))
-    merged = (
+    partly_merged = (
         purchases.where(F.col("product_id").isNotNull())
         .select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("units"))
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-            F.sum("units").alias("units"),
-        )
     )
-    most_that_can_qualify = math.ceil(1 / (share - tolerance))
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(min(most_that_can_qualify, tracked)))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    cut = share - tolerance / 2
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / cut)))
+    # With a group key, a task without rows sends no sketch. Spark cannot serialise an empty one.
     return (
-        merged.where(F.col("units") > 0)
-        .select("units", F.inline(leaders))
+        partly_merged.groupBy(F.lit("all"))
+        .agg(F.sum("units").alias("units"), leaders.alias("leaders"))
+        .select("units", F.inline("leaders"))
         .where(F.col("count") >= F.col("units") * cut)
         .select(F.col("item").alias("product_id"), F.col("count").alias("estimated_units"))
     )

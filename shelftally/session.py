@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job runs many small plans of the same shapes; the default cache would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression can take longer than a small query itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
