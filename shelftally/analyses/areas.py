@@ -59,8 +59,10 @@ def payment_mix_by_area(purchases: DataFrame) -> DataFrame:
     """Each payment method's units and percentage within each area, whatever its case or padding."""
     spellings = units_by(with_area(purchases), ["area", "payment_type"])
     methods = spellings.groupBy("area", tidy_payment().alias("payment")).agg(F.sum("units").alias("units"))
-    area_units = F.sum("units").over(Window.partitionBy("area"))
-    return methods.withColumn("percentage", money.percentage(F.col("units"), area_units))
+    # The broadcast has one row for each of the six areas.
+    totals = F.broadcast(spellings.groupBy("area").agg(F.sum("units").alias("area_units")))
+    percentage = money.percentage(F.col("units"), F.col("area_units"))
+    return methods.join(totals, "area").select("area", "payment", "units", percentage.alias("percentage"))
 
 
 def area_signature_products(purchases: DataFrame, n: int = 5, min_units: int = 20) -> DataFrame:

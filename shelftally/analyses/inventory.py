@@ -4,7 +4,6 @@ A product's *level* on a day is the lowest quantity that the day's snapshot give
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,13 +22,14 @@ from shelftally.functions import money
 from shelftally.operators.joins import union_all
 
 
-def insufficient_stock(purchases: DataFrame, stock: DataFrame, by: Sequence[str] = ("feed_date",)) -> DataFrame:
+def insufficient_stock(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """The stock rows whose quantity is strictly below the product's units sold, over all shops.
 
-    Stock and sales are matched day by day; pass `by=()` for one snapshot and its purchases. Several
-    rows for one product are tested one by one, not added up. A product that sold without a usable
-    stock row is not reported here: see `sold_without_stock_row`.
+    Dated tables are matched day by day; without a `feed_date` they are one snapshot and its sales.
+    Several rows for one product are tested one by one, not added up. A product that sold without a
+    usable stock row is not reported here: see `sold_without_stock_row`.
     """
+    by = ["feed_date"] if "feed_date" in stock.columns else []
     keys = [*by, "product_id"]
     return (
         stock.select(*keys, F.col("quantity").alias("quantity_in_stock"))

@@ -9,6 +9,7 @@ from shelftally.functions import money
 from shelftally.operators.joins import join_summary, with_group_figures
 from shelftally.operators.ranking import ascending, with_running_totals
 from shelftally.operators.sequences import fold_into_periods
+from shelftally.sinks.scratch import materialize
 
 
 def above_type_average_products(purchases: DataFrame) -> DataFrame:
@@ -16,17 +17,14 @@ def above_type_average_products(purchases: DataFrame) -> DataFrame:
 
     Both means are weighted by units, and are compared by cross-multiplying, without any rounding.
     """
-    products = (
+    products = materialize(
         purchases.where(money.has_amount())
         .groupBy("item_type", "product_id")
         .agg(money.exact_sum().alias("takings"), F.count("*").alias("units"))
     )
-    types = products.groupBy("item_type").agg(
-        F.sum("takings").alias("type_takings"), F.sum("units").alias("type_units")
-    )
     takings, units, type_takings, type_units = map(F.col, ("takings", "units", "type_takings", "type_units"))
     return (
-        with_group_figures(products, types, ["item_type"])
+        with_group_figures(products, ["item_type"], type_takings=F.sum(takings), type_units=F.sum(units))
         .where(takings * type_units > type_takings * units)
         .select(
             "item_type",

@@ -31,7 +31,7 @@ _SUBJECTS = {"product_id": "bigint", "item_type": "string", "shop_id": "bigint",
 
 
 def answer_questions(purchases: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The ten answers by name, each a lazy result of its own."""
+    """The ten answers by name, each a result of its own. Stock is always checked day by day."""
     return {
         "top_products": sales.top_products(purchases, by=by),
         "item_type_share": sales.item_type_share(purchases, by=by),
@@ -42,7 +42,7 @@ def answer_questions(purchases: DataFrame, stock: DataFrame, by: Sequence[str] =
         "top_areas_by_payment": areas.top_areas_by_payment(purchases, by=by),
         "top_products_per_area": areas.top_products_per_area(purchases, by=by),
         "lowest_revenue_areas": areas.lowest_revenue_areas(purchases, by=by),
-        "insufficient_stock": inventory.insufficient_stock(purchases, stock, by=by),
+        "insufficient_stock": inventory.insufficient_stock(purchases, stock),
     }
 
 

@@ -29,10 +29,9 @@ def top_products(purchases: DataFrame, n: int = 10, by: Sequence[str] = ()) -> D
 def item_type_share(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each product type's percentage of the units sold, largest first. Shares are rounded one by one."""
     counts = units_by(purchases, [*by, "item_type"])
-    totals = counts.groupBy(*by).agg(F.sum("units").alias("all_units"))
     share = money.percentage(F.col("units"), F.col("all_units"))
     return (
-        with_group_figures(counts, totals, by)
+        with_group_figures(counts, by, all_units=F.sum("units"))
         .orderBy(*by, *highest("units", "item_type"))
         .select(*by, "item_type", share.alias("purchase_percentage"))
     )
@@ -58,7 +57,7 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def mean_price(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean of the finite prices paid, weighted by units, as `average_price`; null without any."""
-    return _price_figures(purchases, by).select(*by, "average_price")
+    return purchases.groupBy(*by).agg(money.mean_price().alias("average_price"))
 
 
 def above_average_products(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,9 +71,8 @@ def above_average_products(purchases: DataFrame, by: Sequence[str] = ()) -> Data
 
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     """One row: the units sold, the mean price and the size of the `above_average_products` answer."""
-    above_average_count = row_count(_above_average(purchases, by=())).scalar()
-    figures = _price_figures(purchases, by=())
-    return figures.select("row_count", "average_price", above_average_count.alias("above_average_count"))
+    totals = purchases.agg(F.count("*").alias("row_count"), money.mean_price().alias("average_price"))
+    return totals.withColumn("above_average_count", row_count(_above_average(purchases, by=())).scalar())
 
 
 def top_shops_by_units(purchases: DataFrame, n: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -89,21 +87,19 @@ def top_shops_by_revenue(purchases: DataFrame, n: int = 1, by: Sequence[str] = (
     return top_n(takings, highest("revenue", "shop_id"), n, by)
 
 
-def _price_figures(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
-    figures = purchases.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(money.has_amount()).alias("priced_units"),
-        money.exact_sum().alias("takings"),
-    )
-    return figures.withColumn("average_price", money.rounded_ratio(F.col("takings"), F.col("priced_units")))
-
-
 def _above_average(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
     priced = purchases.where(money.has_amount()).select(*by, "product_id", "item_type", "price")
-    rough_mean = (F.col("takings") / F.col("priced_units")).cast("double")
-    figures = _price_figures(priced, by).withColumn("rough_mean", rough_mean)
+    takings, units = money.exact_sum(), F.count("*")
+    compared = with_group_figures(
+        priced,
+        by,
+        takings=takings,
+        units=units,
+        rough_mean=(takings / units).cast("double"),
+        average_price=money.rounded_ratio(takings, units),
+    )
     # Doubles settle every price but those next to the mean, which spares a decimal for each row.
     excess = F.col("price") - F.col("rough_mean")
-    is_clear = F.abs(excess) > (F.abs("rough_mean") + 1) * 1e-6
-    is_above = F.when(is_clear, excess > 0).otherwise(money.amount() * F.col("priced_units") > F.col("takings"))
-    return with_group_figures(priced, figures, by).where(is_above).select(*priced.columns, "average_price").distinct()
+    is_clear = F.abs(excess) > (F.abs("rough_mean") + 2) * 1e-6
+    is_above = F.when(is_clear, excess > 0).otherwise(money.amount() * F.col("units") > F.col("takings"))
+    return compared.where(is_above).select(*priced.columns, "average_price").distinct()

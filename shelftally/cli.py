@@ -15,11 +15,13 @@ from shelftally.loads.level_history import StockLevelHistory
 from shelftally.loads.product_totals import ProductTotals
 from shelftally.loads.purchase_table import PurchaseTable
 from shelftally.loads.shop_sales import DailyShopSales
-from shelftally.loads.validation import check_purchase_lines, check_stock_lines, quarantine
+from shelftally.loads.validation import check_purchase_lines, check_stock_lines, write_checked
 from shelftally.models.holdout import Period
 from shelftally.models.shortage import ShortageModel
 from shelftally.plans.catalog import all_plans
 from shelftally.session import build_session
+from shelftally.sinks.folders import Folder
+from shelftally.sinks.stored_table import superseded_folders
 from shelftally.sources import tables
 from shelftally.sql import QUESTIONS, register_views, run_question, run_sql
 from shelftally.streaming.area_windows import HourlyAreaRevenue, PaypalShare
@@ -109,7 +111,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined lines, and count both per file."""
     check, feed = VALIDATIONS[options.feed]
-    return quarantine(check(feed(spark, options.data)), options.table).counts_per_file()
+    return write_checked(check(feed(spark, options.data)), options.table).counts_per_file
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,6 +157,15 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _stored_jobs()[options.job](spark, options.table).read()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of old versions that a job's tables no longer need. Nothing is removed."""
+    folder = Folder(spark, options.table)
+    inner_tables = sorted({name.partition("/")[0] for name in folder.find("*/version=*")})
+    for path in [folder.path, *map(folder.child, inner_tables)]:
+        for superseded in superseded_folders(spark, path):
+            print(superseded)
+
+
 def _fit_risk(spark: SparkSession, options: argparse.Namespace) -> None:
     """Learn the shortage model from the days before a given one, and store it."""
     ShortageModel.fit(*tables.purchases_and_stock(spark, options.data), options.day).save(spark, options.model)
@@ -207,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, data, table, streaming).add_argument("job", choices=STREAMS)
     command("ingest", _ingest, landing, table, streaming)
     command("show", _show, table, result).add_argument("job", choices=_stored_jobs())
+    command("superseded", _superseded, table)
     command("fit-risk", _fit_risk, data, risk)
     command("score-risk", _score_risk, data, risk, result)
     return parser

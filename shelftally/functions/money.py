@@ -79,6 +79,11 @@ def rounded_ratio(total: Column, count: Column) -> Column:
     return rounded((total - total % (divisor * Decimal("0.001"))) / divisor)
 
 
+def mean_price(price: str = "price") -> Column:
+    """Aggregate: the exact mean of the prices, rounded to cents."""
+    return rounded_ratio(exact_sum(price), F.count_if(has_amount(price)))
+
+
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a share of another, from 0 to 100, to two decimals with halves up."""
     return rounded_ratio(part.cast("decimal(20,0)") * 100, whole)

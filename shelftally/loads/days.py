@@ -31,10 +31,10 @@ def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
 
 
 class DayTable:
-    """A stored table with a handful of rows per `feed_date`, each day computed from that day alone."""
+    """A table stored by `feed_date`, in which each day is computed from that day alone."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._table = StoredTable(spark, folder, schema)
+        self._table = StoredTable(spark, folder, schema, "feed_date")
 
     def fill(
         self,
@@ -46,8 +46,7 @@ class DayTable:
         """Store `compute(days)` for the unfinished days of `source` and those in `redo`; return them."""
         pending = sorted((feed_dates(source) - self._table.progress().keys()) | set(map(str, redo)))
         for days in in_batches(pending, days_per_update):
-            others = self._table.read().where(~is_among("feed_date", days))
-            self._table.replace(others.unionByName(compute(days)), progress=dict.fromkeys(days, True))
+            self._table.replace(compute(days), partitions=days, progress=dict.fromkeys(days, True))
         return pending
 
     def read(self) -> DataFrame:

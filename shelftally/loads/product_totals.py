@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions import money
 from shelftally.functions.dates import is_among
-from shelftally.operators.joins import union_all, with_group_figures
+from shelftally.operators.joins import union_all
 from shelftally.sinks.scratch import materialize
 from shelftally.sinks.stored_table import StoredTable
 from shelftally.sources.landing import Delivery, arrivals_of, latest_deliveries, paths_of, read_lines
@@ -79,9 +79,8 @@ class ProductTotals:
         lost = F.col("doubtful").isNotNull() & ~F.coalesce(F.col("last_sold") >= F.col("doubtful"), F.lit(False))
         if totals.where(lost).isEmpty():
             return totals
-        latest = self._in_force(arrivals).groupBy("product_id").agg(F.max("feed_date").alias("last_sold"))
-        settled = with_group_figures(totals.where(lost).drop("last_sold"), latest, ["product_id"])
-        return totals.where(~lost).unionByName(settled)
+        latest = self._in_force(arrivals).groupBy("product_id").agg(F.max("feed_date")).toDF("sold", "last_sold")
+        return totals.drop("last_sold").join(latest, F.col("product_id").eqNullSafe(F.col("sold")))
 
 
 def _sources(arrivals: Mapping[str, int]) -> list[str]:

@@ -4,49 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.loads.days import DAYS_PER_UPDATE, in_batches
-from shelftally.sinks.scratch import materialize
+from shelftally.sinks import quarantine
 from shelftally.sinks.stored_table import StoredTable
 from shelftally.sources.landing import Delivery, arrivals_of, latest_deliveries, paths_of, read_lines
 from shelftally.sources.purchase_files import parse_purchases
 from shelftally.sources.tables import PURCHASES_SCHEMA
 
-_QUARANTINE_SCHEMA = "feed_date date, received_at bigint, line string"
-
 
 class PurchaseTable:
-    """Typed purchases, partitioned by `feed_date`, in which each day comes from its latest delivery."""
+    """Typed purchases, partitioned by `feed_date`, in which each day comes from its latest delivery.
+
+    A day's folder holds its accepted rows and, beside them, a quarantine folder for its broken lines.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._rows = StoredTable(spark, f"{folder}/purchases", PURCHASES_SCHEMA, "feed_date")
-        self._quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, "feed_date")
+        schema = f"{PURCHASES_SCHEMA}, {quarantine.COLUMNS}"
+        self._table = StoredTable(spark, folder, schema, "feed_date", subfolders=[quarantine.STATUS])
 
     def start_from(self, purchases: DataFrame) -> None:
         """Fill a new table with days that are typed already. An existing table is left as it is."""
-        if not self._rows.exists():
-            self._rows.replace(purchases, rebalance=False)
+        if not self._table.exists():
+            rows = quarantine.route(purchases.withColumn("line", F.lit(None)), is_faulty=F.lit(False))
+            self._table.replace(rows, rebalance=False)
 
     def load(self, landing: str, days_per_update: int = DAYS_PER_UPDATE) -> list[Delivery]:
         """Add new days and replace resent ones whole; return the deliveries that were loaded.
 
-        A delivery is skipped if the table holds the same or a later one for its day. Lines that
-        are not JSON objects go to the quarantine. Other days are neither read nor rewritten.
+        A delivery is skipped if the table holds the same or a later one for its day. Its lines are
+        parsed and written in one pass without a shuffle, and other days are not touched.
         """
-        pending = latest_deliveries(self._spark, landing, newer_than=self._rows.progress())
+        pending = latest_deliveries(self._spark, landing, newer_than=self._table.progress())
         for batch in in_batches(pending, days_per_update):
-            arrivals = arrivals_of(batch)
-            parsed = parse_purchases(read_lines(self._spark, paths_of(batch), landing))
-            is_broken = ~F.col("is_object")
-            lines = materialize(parsed.withColumn("line", F.when(is_broken, F.col("line"))))
-            # The rows go last: their progress note is what marks the deliveries as done.
-            self._quarantine.replace(lines.where(is_broken), partitions=arrivals)
-            self._rows.replace(lines.where(~is_broken), partitions=arrivals, progress=arrivals, rebalance=False)
+            lines = parse_purchases(read_lines(self._spark, paths_of(batch), landing))
+            rows, arrivals = quarantine.route(lines, is_faulty=~F.col("is_object")), arrivals_of(batch)
+            self._table.replace(rows, partitions=arrivals.keys(), progress=arrivals, rebalance=False)
         return pending
 
     def read(self) -> DataFrame:
         """One row per unit sold."""
-        return self._rows.read()
+        return quarantine.accepted(self._table.read())
 
     def read_quarantine(self) -> DataFrame:
-        """The broken lines of the deliveries that the table holds."""
-        return self._quarantine.read()
+        """The lines that were not JSON objects, of the deliveries that the table holds."""
+        return quarantine.quarantined(self._table.read()).select("feed_date", "line")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelftally.functions import geo
 from shelftally.functions.text import is_blank
-from shelftally.operators.joins import join_summary, union_all
+from shelftally.operators.joins import join_summary
+from shelftally.sinks import quarantine
 from shelftally.sinks.scratch import materialize
 from shelftally.sources.purchase_files import PURCHASE_FIELDS, parse_purchases
 from shelftally.sources.stock_files import EXPECTED_HEADER, STOCK_COLUMNS, parse_stock
@@ -22,17 +23,11 @@ _OTHER_JSON_VALUE = r"^(true|false|[-0-9{\[])"
 
 
 class CheckedFeed(NamedTuple):
-    """The accepted rows and the quarantined lines, read back from where they were written."""
+    """What `write_checked` wrote, read back."""
 
     accepted: DataFrame
     quarantined: DataFrame
-
-    def counts_per_file(self) -> DataFrame:
-        """Each file's `accepted_lines` and `faulty_lines`."""
-        lines = union_all([self.accepted.select("file_id"), self.quarantined.select("file_id", "reason")])
-        return lines.groupBy("file_id").agg(
-            F.count_if(F.col("reason").isNull()).alias("accepted_lines"), F.count("reason").alias("faulty_lines")
-        )
+    counts_per_file: DataFrame
 
 
 def check_purchase_lines(feed: DataFrame) -> DataFrame:
@@ -85,17 +80,23 @@ def check_stock_lines(feed: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).unionByName(listed.select(lines.columns))
 
 
-def quarantine(checked: DataFrame, folder: str) -> CheckedFeed:
-    """Write checked lines, in one pass, to `status=accepted` and `status=quarantined` in a new folder.
+def write_checked(checked: DataFrame, folder: str) -> CheckedFeed:
+    """Write checked lines and a report on them to a new folder.
 
-    Accepted lines are kept as typed rows, and faulty ones with their text unchanged.
+    `lines/status=accepted` gets the typed rows, `lines/status=quarantined` the faulty lines with
+    their reasons, and `report` each file's `accepted_lines` and `faulty_lines`.
     """
-    is_faulty = F.col("reason").isNotNull()
-    status = F.when(is_faulty, "quarantined").otherwise("accepted")
-    routed = checked.withColumns({"line": F.when(is_faulty, F.col("line")), "status": status})
-    routed.write.partitionBy("status").parquet(folder)
-    written = checked.sparkSession.read.schema(routed.schema).parquet(folder)
+    read = checked.sparkSession.read
+    routed = quarantine.route(checked, is_faulty=F.col("reason").isNotNull())
+    routed.write.partitionBy(quarantine.STATUS).parquet(f"{folder}/lines")
+    lines = read.schema(routed.schema).parquet(f"{folder}/lines")
+
+    report = lines.groupBy("file_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted_lines"), F.count("reason").alias("faulty_lines")
+    )
+    report.write.parquet(f"{folder}/report")
     return CheckedFeed(
-        accepted=written.where(F.col("status") == "accepted").drop("status", "reason", "line"),
-        quarantined=written.where(F.col("status") == "quarantined").select(*_ORIGIN, "reason", "line"),
+        accepted=quarantine.accepted(lines).drop("reason"),
+        quarantined=quarantine.quarantined(lines).select(*_ORIGIN, "reason", "line"),
+        counts_per_file=read.schema(report.schema).parquet(f"{folder}/report"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions import geo, money
 from shelftally.functions.payments import paypal_units
+from shelftally.operators.joins import as_lookup
 from shelftally.sinks.scratch import materialize
 
 FEATURES = ("area", "price_band", "item_type", "shop_id")
@@ -40,7 +41,7 @@ class PaypalModel:
         observed = (F.sum("paypal_units") + _PRIOR_UNITS * expected) / (F.sum("units") + _PRIOR_UNITS)
         for feature in FEATURES:
             values = model._with_share(cells).groupBy(feature)
-            effect = materialize(values.agg((_log_odds(observed) - _log_odds(expected)).alias("effect")))
+            effect = as_lookup(values.agg((_log_odds(observed) - _log_odds(expected)).alias("effect")))
             model = cls(model.base_rate, {**model.effects, feature: effect})
         return model
 

@@ -1,15 +1,18 @@
-"""Ways to bring a summary back to the rows that it was made from."""
+"""Ways to combine and redistribute rows that hold up when one key has most of them."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelftally.sinks.scratch import materialize
 
-BROADCAST_ROWS_SETTING = "spark.shelftally.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.shelftally.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_FIELD_BYTES = 8
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,19 +25,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each row the figures of its `by` group, a null key included.
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Write out a table that several joins will use, marked for broadcast if it measures small enough.
 
-    `figures` has one row per group. Without `by` that is a single row, which reaches the tasks as
-    a scalar subquery: no join, and no action while the query is being built.
+    A larger one is joined by shuffle, straight from its files, which lets Spark split skewed keys.
     """
-    values = F.struct(*[name for name in figures.columns if name not in by]).alias("_figures")
-    if by:
-        group = F.struct(*by).alias("_group")
-        joined = rows.select("*", group).join(figures.select(group, values), "_group")
-    else:
-        joined = rows.withColumn("_figures", figures.select(values).scalar())
-    return joined.select(*rows.columns, "_figures.*")
+    rows = materialize(rows)
+    (size,) = rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).first()
+    return F.broadcast(rows) if size <= _broadcast_limit(rows) else rows
 
 
 def join_summary(
@@ -42,21 +40,55 @@ def join_summary(
 ) -> DataFrame:
     """Inner-join detail rows to the keys of their summary that meet `where`, safe from hot keys.
 
-    `summary` has one narrow row for every key of `rows`, and its `weight` column counts that key's
-    rows. It is written out and counted. If the wanted keys are few enough, they are broadcast and
-    the detail rows never move. Beyond that limit only the hot keys are broadcast, those with more
-    than one part in `limit` of all rows, of which there cannot be more than `limit`. What is left
-    to shuffle is then evenly spread.
+    `summary` has one row for every key of `rows`, and its `weight` column counts that key's rows.
+    It is written out and measured. If the wanted keys fit the broadcast limit, the detail rows
+    never move. If only `k` of them would fit, the hot keys are broadcast: those with more than one
+    `k`th of all rows, of which there cannot be more than `k`. What is left to shuffle is then even.
     """
     on = list(on)
     where = F.lit(True) if where is None else where
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     summary = materialize(summary)
-    wanted_keys, all_rows = summary.agg(F.count_if(where), F.sum(weight)).first()
+    row_bytes, limit = _row_bytes(summary), _broadcast_limit(summary)
+    wanted_bytes, widest, all_rows = summary.agg(
+        F.zeroifnull(F.sum(F.when(where, row_bytes))), F.max(row_bytes), F.sum(weight)
+    ).first()
     wanted = summary.where(where)
-    if wanted_keys <= limit:
+    if wanted_bytes <= limit:
         return rows.join(F.broadcast(wanted), on)
 
-    is_hot = F.col(weight) / all_rows * limit > 1
+    is_hot = F.col(weight) / all_rows * (limit // widest) > 1
     cold_rows = rows.join(F.broadcast(summary.where(is_hot).select(on)), on, "left_anti")
     return rows.join(F.broadcast(wanted.where(is_hot)), on).unionByName(cold_rows.join(wanted, on))
+
+
+def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
+    """Add to each row some aggregates over its `by` group, like a window that gathers no group in one task.
+
+    A null key is a group too. Without `by` the figures are a single row, which reaches the tasks
+    as a scalar subquery: no join, and no job while the query is being built.
+    """
+    values = F.struct(*[figure.alias(name) for name, figure in figures.items()]).alias("_figures")
+    if by:
+        keyed = rows.withColumn("_group", F.struct(*by))
+        groups = keyed.groupBy("_group").agg(values, F.count("*").alias("_rows"))
+        joined = join_summary(keyed, groups, ["_group"], weight="_rows")
+    else:
+        joined = rows.withColumn("_figures", rows.agg(values).scalar())
+    return joined.select(*rows.columns, "_figures.*")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes, which the size of its compressed file does not tell."""
+
+    def size(value: Column, kind: DataType) -> Column | int:
+        if isinstance(kind, StructType):
+            return _FIELD_BYTES + sum(size(value[field.name], field.dataType) for field in kind)
+        if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+            return _FIELD_BYTES + F.zeroifnull(F.octet_length(value.cast("string")))
+        return _FIELD_BYTES
+
+    return F.lit(size(F.struct("*"), rows.schema))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.analyses import audits
 from shelftally.loads import validation
-from shelftally.plans.run_log import log_report
 from shelftally.sinks.scratch import scratch_folder
 from shelftally.sources import tables
 
@@ -39,33 +38,29 @@ def late_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the purchase feed into accepted and quarantined lines, and return the latter."""
-    checked = _checked_purchases(spark, data_dir)
-    log_report("purchase lines per file", checked.counts_per_file())
-    return checked.quarantined
+    return _checked_purchases(spark, data_dir).quarantined
 
 
 def validate_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stock feed into accepted and quarantined lines, and return the latter."""
-    checked = _checked_stock(spark, data_dir)
-    log_report("stock lines per file", checked.counts_per_file())
-    return checked.quarantined
+    return _checked_stock(spark, data_dir).quarantined
 
 
 def purchase_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted and the faulty lines of each purchase file."""
-    return _checked_purchases(spark, data_dir).counts_per_file()
+    return _checked_purchases(spark, data_dir).counts_per_file
 
 
 def stock_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted and the faulty lines of each stock file."""
-    return _checked_stock(spark, data_dir).counts_per_file()
+    return _checked_stock(spark, data_dir).counts_per_file
 
 
 def _checked_purchases(spark: SparkSession, data_dir: str) -> validation.CheckedFeed:
     lines = validation.check_purchase_lines(tables.purchase_feed(spark, data_dir))
-    return validation.quarantine(lines, f"{scratch_folder(spark)}/purchases")
+    return validation.write_checked(lines, scratch_folder(spark))
 
 
 def _checked_stock(spark: SparkSession, data_dir: str) -> validation.CheckedFeed:
     lines = validation.check_stock_lines(tables.stock_feed(spark, data_dir))
-    return validation.quarantine(lines, f"{scratch_folder(spark)}/stock")
+    return validation.write_checked(lines, scratch_folder(spark))

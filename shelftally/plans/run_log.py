@@ -8,6 +8,6 @@ LOGGER = logging.getLogger("shelftally")
 
 
 def log_report(title: str, report: DataFrame) -> None:
-    """Log each row of a report, fetching one partition at a time."""
-    for row in report.toLocalIterator():
+    """Log a report of a fixed, small number of rows."""
+    for row in report.collect():
         LOGGER.info("%s: %s", title, row.asDict())

@@ -24,9 +24,3 @@ def shop_sales_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's five peers by range of products."""
     return shops.similar_shops(tables.purchases(spark, data_dir))
-
-
-def similar_shops_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close `similar_shops` comes to the true best peers of fifty probe shops."""
-    purchases = tables.purchases(spark, data_dir)
-    return shops.similar_shops_accuracy(purchases, shops.similar_shops(purchases))

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on whichever file system Spark reads the data from."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,16 +18,21 @@ class Folder:
         """The full path of an entry of this folder."""
         return f"{self.path}/{name}"
 
-    def find(self, pattern: str) -> list[str]:
-        """The entries that match a glob, relative to this folder; none if the folder is missing."""
-        depth = pattern.count("/") + 1
+    def find(self, pattern: str, descending: bool = False) -> Iterator[str]:
+        """The entries that match a glob, by name and relative to this folder; none if it is missing."""
         matches = self._files.globStatus(self._locate(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        depth = pattern.count("/") + 1
+        for match in reversed(matches) if descending else matches:
+            yield "/".join(match.getPath().toString().split("/")[-depth:])
 
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._locate(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the entry exists and is not a folder."""
+        return self.has(name) and self._files.getFileStatus(self._locate(name)).isFile()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._locate(name))

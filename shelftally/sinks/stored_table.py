@@ -1,8 +1,9 @@
 """A Parquet table that a job can update safely, however it is stopped."""
 
 import json
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,16 @@ from pyspark.sql.types import StructType
 
 from shelftally.sinks.folders import Folder
 
-_MARKER = "_FINISHED.json"
+_MARKER_FILE = "_FINISHED.json"
 _WHOLE_TABLE = ""
 
 
+class _Marker(NamedTuple):
+    version: int
+    version_by_partition: dict[str, int]
+    progress: dict[str, Any]
+
+
 class StoredTable:
     """Parquet partitions that are replaced all at once, together with a note of the job's progress.
 
@@ -21,26 +28,35 @@ class StoredTable:
     in the same step as the rows. So each update is an ordinary Spark write into a new `version=N`
     folder, followed by a marker that says which version holds each partition. An update without
     its marker never happened. Nothing is removed; `superseded_folders` lists what may be expired.
-    One job writes at a time.
+
+    One job writes at a time. `subfolders` are further partition columns within each partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        subfolders: Sequence[str] = (),
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
+        self._subfolders = subfolders
 
     def exists(self) -> bool:
         """Whether any update has finished."""
-        return "version" in self._marker()
+        return _newest_marker(self._folder).version > 0
 
     def progress(self) -> dict[str, Any]:
         """What the finished updates noted about the input that they consumed."""
-        return self._marker()["progress"]
+        return dict(_newest_marker(self._folder).progress)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted(self._marker()["partitions"])
+        return sorted(_newest_marker(self._folder).version_by_partition)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that the given rows fall into, as text."""
@@ -49,12 +65,12 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all partitions or of the named ones. Later updates leave them intact."""
-        current = self._marker()["partitions"]
-        wanted = current.keys() if partitions is None else current.keys() & set(partitions)
+        versions = _newest_marker(self._folder).version_by_partition
+        wanted = versions.keys() if partitions is None else versions.keys() & set(partitions)
         if not wanted:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(nulls).limit(0)
-        paths = [self._folder.child(self._location(current[value], value)) for value in sorted(wanted)]
+        paths = [self._location(versions[value], value) for value in sorted(wanted)]
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(self._schema.names)
 
@@ -71,44 +87,43 @@ class StoredTable:
         notes. Turn `rebalance` off for rows that are laid out by partition already; it spends a
         shuffle on writing few files of even size.
         """
-        marker = self._marker()
-        version = max(self._versions(), default=0) + 1
-        target = f"version={version}"
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by) if rebalance else rows
-            rows.write.partitionBy(self._partition_by).parquet(self._folder.child(target))
-            folders = self._folder.find(f"{target}/{self._partition_by}=*")
-            written = [folder.rpartition("=")[2] for folder in folders]
-        else:
-            rows.write.parquet(self._folder.child(target))
-            written = [_WHOLE_TABLE]
-
+        last = _newest_marker(self._folder)
+        version = next(number for number in count(last.version + 1) if not self._folder.has(_name(number)))
+        written = self._write(rows, _name(version), rebalance)
         emptied = set(partitions)
-        kept = {value: held_by for value, held_by in marker["partitions"].items() if value not in emptied}
-        finished = {
-            "version": version,
-            "partitions": kept | dict.fromkeys(written, version),
-            "progress": {**marker["progress"], **(progress or {})},
-        }
-        self._folder.publish_text(f"{target}/{_MARKER}", json.dumps(finished, sort_keys=True))
-
-    def superseded_folders(self) -> list[str]:
-        """Version folders that the table no longer reads, for its owner's retention policy."""
-        marker = self._marker()
-        older = {version for version in self._versions() if version < marker.get("version", 0)}
-        unused = older - set(marker["partitions"].values())
-        return [self._folder.child(f"version={version}") for version in sorted(unused)]
+        kept = {value: number for value, number in last.version_by_partition.items() if value not in emptied}
+        marker = _Marker(version, kept | dict.fromkeys(written, version), {**last.progress, **(progress or {})})
+        self._folder.publish_text(f"{_name(version)}/{_MARKER_FILE}", json.dumps(marker._asdict()))
+
+    def _write(self, rows: DataFrame, name: str, rebalance: bool) -> list[str]:
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        if not self._partition_by:
+            rows.write.parquet(self._folder.child(name))
+            return [_WHOLE_TABLE]
+        rows = rows.hint("rebalance", self._partition_by) if rebalance else rows
+        rows.write.partitionBy(self._partition_by, *self._subfolders).parquet(self._folder.child(name))
+        return [folder.rpartition("=")[2] for folder in self._folder.find(f"{name}/{self._partition_by}=*")]
 
     def _location(self, version: int, value: str) -> str:
-        return f"version={version}" + (f"/{self._partition_by}={value}" if self._partition_by else "")
+        partition = f"/{self._partition_by}={value}" if self._partition_by else ""
+        return self._folder.child(_name(version) + partition)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The version folders that a table no longer reads, for its owner's retention policy."""
+    folder = Folder(spark, path)
+    marker = _newest_marker(folder)
+    needed = set(map(_name, marker.version_by_partition.values()))
+    older = (name for name in folder.find("version=*") if name < _name(marker.version))
+    return [folder.child(name) for name in older if name not in needed]
+
+
+def _name(version: int) -> str:
+    return f"version={version:010d}"
 
-    def _versions(self) -> list[int]:
-        return [int(name.rpartition("=")[2]) for name in self._folder.find("version=*")]
 
-    def _marker(self) -> dict[str, Any]:
-        for version in sorted(self._versions(), reverse=True):
-            name = f"version={version}/{_MARKER}"
-            if self._folder.has(name):
-                return json.loads(self._folder.read_text(name))
-        return {"partitions": {}, "progress": {}}
+def _newest_marker(folder: Folder) -> _Marker:
+    for name in folder.find("version=*", descending=True):
+        if folder.has(f"{name}/{_MARKER_FILE}"):
+            return _Marker(**json.loads(folder.read_text(f"{name}/{_MARKER_FILE}")))
+    return _Marker(0, {}, {})

@@ -7,6 +7,8 @@ received files, one row per line. Declaring the schemas saves a job on every rea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.sinks.folders import Folder
+
 PURCHASES_SCHEMA = (
     "product_id bigint, item_type string, price double, shop_id bigint, payment_type string, "
     "location struct<lat: double, lon: double>, purchased_at timestamp, feed_date date"
@@ -52,8 +54,9 @@ def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int |
     reader = spark.readStream.schema(_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    # Spark streams folders and globs, so a table that is a single file is written as a glob.
+    return reader.parquet(folder.child(f"{{{entry}}}" if folder.has_file(entry) else entry))
 
 
 def flatten_location(rows: DataFrame) -> DataFrame:

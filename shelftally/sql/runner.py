@@ -44,5 +44,7 @@ def run_question(spark: SparkSession, name: str, /, **parameters: Any) -> DataFr
         raise ValueError(f"unknown question {name!r}; choose from {', '.join(QUESTIONS)}")
     if unknown := parameters.keys() - QUESTIONS[name].keys():
         raise ValueError(f"{name} takes no parameter {', '.join(sorted(unknown))}")
-    text = (resources.files(__package__) / "questions" / f"{name}.sql").read_text(encoding="utf-8")
+    is_undated = name == "insufficient_stock" and "feed_date" not in spark.table("stock").columns
+    file_name = f"{name}_undated.sql" if is_undated else f"{name}.sql"
+    text = (resources.files(__package__) / "questions" / file_name).read_text(encoding="utf-8")
     return run_sql(spark, text, **{**QUESTIONS[name], **parameters})

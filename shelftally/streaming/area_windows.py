@@ -4,21 +4,31 @@ With six areas the state is a few hundred rows per day whatever the sales, so Sp
 aggregation holds it, and passes on only the windows that changed.
 """
 
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.analyses.areas import with_area
 from shelftally.functions import money
 from shelftally.functions.dates import utc_date, week_start
 from shelftally.functions.payments import paypal_units
+from shelftally.session import changed_settings
 from shelftally.streaming.live_table import LiveTable
 
+_STATE_PARTITIONS = 4
+
 
 class _AreaWindows(LiveTable):
     start_column: ClassVar[str]
 
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A query keeps the settings that it starts with. Thousands of shuffle partitions would mean
+        # thousands of nearly empty state stores to save in every batch.
+        with changed_settings(self._spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+            return super().start(*streams, **trigger)
+
     def _summarise(self, batch: DataFrame) -> DataFrame:
         start = F.col("window.start")
         return batch.withColumns({self.start_column: start, "week": week_start(utc_date(start))}).drop("window")

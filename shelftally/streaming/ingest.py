@@ -8,19 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.analyses.areas import with_area
 from shelftally.functions import money
+from shelftally.sinks import quarantine
 from shelftally.sources.landing import stream_lines
 from shelftally.sources.purchase_files import parse_purchases
 from shelftally.sources.tables import PURCHASES_SCHEMA
 
-_SCHEMA = f"{PURCHASES_SCHEMA}, received_at bigint, file_id bigint, area string, line string, status string"
+_SCHEMA = f"{PURCHASES_SCHEMA}, received_at bigint, file_id bigint, area string, {quarantine.COLUMNS}"
 
 
 class PurchaseIngest:
     """Appends each line of each file exactly once, resent days included.
 
-    JSON objects go to `lines/status=stored` as typed rows with their area and file, and other lines
-    to `lines/status=quarantined` as text. One file sink writes both, so each line is parsed once
-    and the two folders can never disagree about which files are done.
+    JSON objects go to `lines/status=accepted` as typed rows with their area and file, and other
+    lines to `lines/status=quarantined` as text. Spark's file sink logs which files are complete.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,10 +30,8 @@ class PurchaseIngest:
     def start(self, landing: str, files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
         """Watch a landing folder, from where the last run stopped. `trigger` is passed on to Spark."""
         lines = with_area(parse_purchases(stream_lines(self._spark, landing, files_per_batch)))
-        is_broken = ~F.col("is_object")
-        status = F.when(is_broken, "quarantined").otherwise("stored")
-        routed = lines.withColumns({"line": F.when(is_broken, F.col("line")), "status": status})
-        writer = routed.drop("is_object", "has_mismatch").writeStream.format("parquet").partitionBy("status")
+        routed = quarantine.route(lines, is_faulty=~F.col("is_object")).drop("is_object", "has_mismatch")
+        writer = routed.writeStream.format("parquet").partitionBy(quarantine.STATUS)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start(f"{self._folder}/lines")
 
@@ -43,19 +41,18 @@ class PurchaseIngest:
 
     def read(self) -> DataFrame:
         """The stored purchases."""
-        return self._lines().where(F.col("status") == "stored").drop("line", "status")
+        return quarantine.accepted(self._lines())
 
     def read_quarantine(self) -> DataFrame:
         """The lines that were not JSON objects."""
-        broken = self._lines().where(F.col("status") == "quarantined")
-        return broken.select("feed_date", "received_at", "file_id", "line")
+        return quarantine.quarantined(self._lines()).select("feed_date", "received_at", "file_id", "line")
 
     def counts_per_file(self) -> DataFrame:
         """Each file's `stored_rows`, `quarantined_lines` and `revenue`, to reconcile with its sender."""
         per_file = self._lines().groupBy("file_id")
         return per_file.agg(
-            F.count_if(F.col("status") == "stored").alias("stored_rows"),
-            F.count_if(F.col("status") == "quarantined").alias("quarantined_lines"),
+            F.count_if(F.col("line").isNull()).alias("stored_rows"),
+            F.count("line").alias("quarantined_lines"),
             money.revenue().alias("revenue"),
         )
 

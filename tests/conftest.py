@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from shelftally.operators.joins import BROADCAST_ROWS_SETTING
-from shelftally.session import build_session
+from shelftally.operators.joins import BROADCAST_BYTES_SETTING
+from shelftally.session import build_session, changed_settings
 from tests import odd_tables
-from tests.builders import settings
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +28,14 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones, in a time zone far from UTC."""
-    with settings(
+    with changed_settings(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            BROADCAST_ROWS_SETTING: "5",
+            BROADCAST_BYTES_SETTING: "300",
         },
     ):
         yield

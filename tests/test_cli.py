@@ -54,6 +54,15 @@ def test_load(rows_of, tmp_path):
     assert rows_of("show", "product-totals", "--table", tmp_path / "table") == [(1, 2, 5.0, day(0))]
 
 
+def test_superseded_versions_are_listed(spark, tmp_path, capsys):
+    for received_at in (1, 2):
+        landing = deliver(tmp_path / "landing", 0, received_at, [json_line()])
+        main(["load", "product-totals", "--landing", landing, "--table", str(tmp_path / "table")])
+    capsys.readouterr()
+    main(["superseded", "--table", str(tmp_path / "table")])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/table/totals/version=0000000001"]
+
+
 def test_ingest(rows_of, tmp_path):
     landing = deliver(tmp_path / "landing", 0, 1, [json_line()])
     main(["ingest", "--landing", landing, "--table", str(tmp_path / "table")])

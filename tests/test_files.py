@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.analyses.report import REPORTED_COLUMNS, retail_report
+from shelftally.session import changed_settings
 from shelftally.sources import tables
 from shelftally.sources.inference import infer_csv_schema, infer_json_schema
 from shelftally.sources.landing import latest_deliveries
 from shelftally.sources.purchase_files import read_purchases
 from shelftally.sources.stock_files import read_stock
-from tests.builders import bag, day, deliver, hour, in_order, json_line, settings, write_lines
+from tests.builders import bag, day, deliver, hour, in_order, json_line, write_lines
 from tests.odd_tables import BROKEN_PURCHASE_LINES
 
 HEADER = "product_id,quantity"
@@ -30,7 +31,7 @@ def test_purchases_survive_a_round_trip(spark, small_dir, tmp_path):
 def test_stock_survives_a_round_trip_in_many_splits(spark, small_dir, tmp_path):
     stock = tables.stock(spark, small_dir).drop("feed_date")
     stock.repartition(2).write.csv(str(tmp_path / "out"), header=True)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert bag(read_stock(spark, tmp_path / "out")) == bag(stock)
 
 

@@ -17,7 +17,7 @@ from shelftally.loads.level_history import StockLevelHistory
 from shelftally.loads.product_totals import ProductTotals
 from shelftally.loads.purchase_table import PurchaseTable
 from shelftally.loads.shop_sales import DailyShopSales
-from shelftally.loads.validation import check_purchase_lines, check_stock_lines, quarantine
+from shelftally.loads.validation import check_purchase_lines, check_stock_lines, write_checked
 from shelftally.plans.expected import expected_sql
 from shelftally.sources import tables
 from tests.builders import (
@@ -66,7 +66,7 @@ def load_in_stages(table, landing, sent, stages):
 def check_purchase_table(table):
     rows = [(day(0), 1, 10.0), (day(0), 2, math.inf), (day(0), None, 10.0), *[(day(1), 1, 2.5)] * 2, (day(3), 5, 1.005)]
     assert bag(table.read().select("feed_date", "product_id", "price")) == Counter(rows)
-    assert sorted(in_order(table.read_quarantine())) == [(day(1), 2, '{"product_id":3'), (day(2), 4, "not json")]
+    assert sorted(in_order(table.read_quarantine())) == [(day(1), '{"product_id":3'), (day(2), "not json")]
 
 
 def check_product_totals(table):
@@ -87,16 +87,27 @@ def test_resent_days_replace_earlier_ones(spark, tmp_path, job, check, arrival):
     check(table)
 
 
-@pytest.mark.parametrize(("job", "check"), PURCHASE_JOBS)
-def test_a_load_that_stops_between_its_two_writes(spark, tmp_path, job, check):
-    for delivery in PURCHASE_DELIVERIES:
-        landing = deliver(tmp_path / "landing", *delivery)
-    table = job(spark, str(tmp_path / "table"))
+@pytest.fixture
+def landing(tmp_path):
+    return [deliver(tmp_path / "landing", *delivery) for delivery in PURCHASE_DELIVERIES][-1]
+
+
+def test_a_stopped_load_goes_on_with_the_unfinished_days(spark, tmp_path, landing):
+    table = PurchaseTable(spark, str(tmp_path / "table"))
     table.start_from(purchases_of(spark, LOADED_PURCHASES))
     with stopped_after(1), pytest.raises(Stopped):
-        table.load(landing)
-    assert len(job(spark, str(tmp_path / "table")).load(landing)) == 3
-    check(table)
+        table.load(landing, days_per_update=1)
+    assert len(PurchaseTable(spark, str(tmp_path / "table")).load(landing)) == 2
+    check_purchase_table(table)
+
+
+def test_totals_that_stop_between_their_two_writes(spark, tmp_path, landing):
+    table = ProductTotals(spark, str(tmp_path / "table"))
+    for step in (lambda: table.start_from(purchases_of(spark, LOADED_PURCHASES)), lambda: table.load(landing)):
+        with stopped_after(1), pytest.raises(Stopped):
+            step()
+        step()
+    check_product_totals(table)
 
 
 def test_other_days_are_not_rewritten(spark, tmp_path):
@@ -185,11 +196,11 @@ def test_every_purchase_line_is_accepted_or_quarantined(spark, tmp_path):
     }
     sound = [json_line(item_type="7", payment_type=None, purchased_at="noon"), json_line(location={"lon": 180})]
     feed = feed_of(spark, [(0, 1, [*faults, " ", sound[0]]), (0, 1, sound)])
-    checked = quarantine(check_purchase_lines(feed), str(tmp_path / "out"))
+    checked = write_checked(check_purchase_lines(feed), str(tmp_path / "out"))
     assert dict(in_order(checked.quarantined.select("line", "reason"))) == faults
     assert bag(checked.accepted.select("product_id", "price")) == {(1, 10.0): 3}
-    assert sorted(in_order(checked.counts_per_file())) == [(1, 1, 5), (2, 2, 0)]
-    assert {path.name for path in (tmp_path / "out").glob("status=*")} == {"status=accepted", "status=quarantined"}
+    assert sorted(in_order(checked.counts_per_file)) == [(1, 1, 5), (2, 2, 0)]
+    assert {path.name for path in tmp_path.glob("out/lines/status=*")} == {"status=accepted", "status=quarantined"}
 
 
 def test_a_product_repeats_only_within_a_delivery_and_after_a_sound_line(spark, tmp_path):
@@ -198,7 +209,7 @@ def test_a_product_repeats_only_within_a_delivery_and_after_a_sound_line(spark,
         (0, 1, ["quantity,product_id", "6,1", "6,2"]),
         (0, 2, [HEADER, "1,7"]),
     ]
-    checked = quarantine(check_stock_lines(feed_of(spark, files)), str(tmp_path / "out"))
+    checked = write_checked(check_stock_lines(feed_of(spark, files)), str(tmp_path / "out"))
     assert sorted(in_order(checked.accepted.select("product_id", "quantity"))) == [(1, 5), (1, 7), (2, 6)]
     assert dict(in_order(checked.quarantined.select("line", "reason"))) == {
         "1,-1": "bad_quantity",

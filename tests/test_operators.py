@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.operators import ranking
-from shelftally.operators.joins import BROADCAST_ROWS_SETTING, join_summary, with_group_figures
+from shelftally.operators.joins import BROADCAST_BYTES_SETTING, as_lookup, join_summary, with_group_figures
 from shelftally.operators.labels import with_label
 from shelftally.operators.ranking import ascending, highest, ranked_top_n, with_rank, with_running_totals
 from shelftally.operators.sequences import explode_range, fold_into_periods
+from shelftally.session import changed_settings
 from shelftally.sinks.scratch import materialize
-from tests.builders import bag, day, in_order, settings, table_of
+from tests.builders import bag, day, in_order, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,15 +54,15 @@ def test_equal_rows_are_ranked_in_several_slices(spark, monkeypatch):
 
 def test_top_n_is_the_same_beyond_the_map_side_cut(spark, skewed):
     cut_early = bag(ranked_top_n(skewed, highest("weight", "id"), 20, ["group"]))
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "5"}):
+    with changed_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "5"}):
         assert bag(ranked_top_n(skewed, highest("weight", "id"), 20, ["group"])) == cut_early
 
 
-@pytest.mark.parametrize("limit", [0, 3, 1000])
+@pytest.mark.parametrize("limit", [0, 100, 100_000])
 def test_join_summary_equals_a_plain_join(spark, skewed, limit):
     summary = skewed.groupBy("group").agg(F.count("*").alias("rows"))
     for wanted in (F.col("group") != "a", F.col("group") != "hot"):
-        with settings(spark, {BROADCAST_ROWS_SETTING: str(limit)}):
+        with changed_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
             joined = join_summary(skewed, summary, ["group"], weight="rows", where=wanted)
         assert bag(joined) == bag(skewed.join(summary.where(wanted), "group"))
 
@@ -72,11 +73,17 @@ def test_join_summary_leaves_a_hot_key_spread_out(spark):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 500
 
 
+@pytest.mark.parametrize(("width", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_is_broadcast_by_its_size_not_its_rows(spark, skewed, capsys, width, is_broadcast):
+    skewed.join(as_lookup(table_of(spark, group=["a"], note=["x" * width])), "group").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_group_figures_reach_the_null_group(skewed):
     sizes = Counter(group for _, group, _ in in_order(skewed))
-    per_group = with_group_figures(skewed, skewed.groupBy("group").count(), ["group"])
+    per_group = with_group_figures(skewed, ["group"], count=F.count("*"))
     assert bag(per_group) == Counter((*row, sizes[row[1]]) for row in in_order(skewed))
-    assert bag(with_group_figures(skewed, skewed.groupBy().count()).select("count")) == {(600,): 600}
+    assert bag(with_group_figures(skewed, [], count=F.count("*")).select("count")) == {(600,): 600}
 
 
 def test_explode_range_in_chunks(spark):

@@ -84,11 +84,12 @@ def both_forms(purchases, stock, question, **parameters):
 
 
 @pytest.mark.parametrize("question", ANSWERS)
-def test_answers(spark, purchases, stock, question):
+def test_answers_for_undated_files(spark, purchases, stock, question):
+    purchases, stock = purchases.drop("feed_date", "purchased_at"), stock.drop("feed_date")
     register_views(purchases, stock)
     arrange = sorted if question == "insufficient_stock" else list
     assert arrange(in_order(answer_questions(purchases, stock)[question])) == ANSWERS[question]
-    assert arrange(in_order(run_question(spark, question).drop("feed_date"))) == ANSWERS[question]
+    assert arrange(in_order(run_question(spark, question))) == ANSWERS[question]
 
 
 @pytest.mark.parametrize("question", [name for name, defaults in QUESTIONS.items() if "n" in defaults])
@@ -140,7 +141,7 @@ def test_answers_by_day_equal_those_of_the_day_alone(spark, small_dir):
     that_day = F.col("feed_date") == day(5)
     alone = answer_questions(purchases.where(that_day), stock.where(that_day))
     for question, answer in answer_questions(purchases, stock, by=["feed_date"]).items():
-        assert bag(answer.where(that_day).drop("feed_date")) == bag(alone[question]), question
+        assert bag(answer.where(that_day).drop("feed_date")) == bag(alone[question].drop("feed_date")), question
 
 
 def test_own_sql_with_parameters(spark, purchases, stock):

@@ -7,7 +7,7 @@ import pytest
 
 from shelftally.sinks.folders import Folder
 from shelftally.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from shelftally.sinks.stored_table import StoredTable
+from shelftally.sinks.stored_table import StoredTable, superseded_folders
 from tests.builders import Stopped, in_order, stopped_after, table_of
 
 
@@ -37,11 +37,11 @@ def test_an_unfinished_update_never_happened(spark, table, tmp_path):
     with stopped_after(0), pytest.raises(Stopped):
         table.replace(table_of(spark, part=[1], value=["lost"]), progress={"first": 2})
     assert (in_order(table.read(["1"])), table.progress()) == ([(1, "a")], {"first": 1})
-    assert table.superseded_folders() == []
+    assert superseded_folders(spark, str(tmp_path)) == []
 
     table.replace(table_of(spark, part=[1], value=["kept"]))
     assert in_order(table.read(["1"])) == [(1, "kept")]
-    assert table.superseded_folders() == [f"{tmp_path}/version=2"]
+    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/version=0000000002"]
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
