@@ -13,7 +13,7 @@ _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 
 def is_blank(line: Column | str) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""
 
 
 def csv_fields(line: Column) -> Column:

@@ -100,7 +100,8 @@ class StoredTable:
         if not self._partition_by:
             rows.write.parquet(self._folder.child(name))
             return [_WHOLE_TABLE]
-        rows = rows.hint("rebalance", self._partition_by) if rebalance else rows
+        if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", self._partition_by)
         rows.write.partitionBy(self._partition_by, *self._subfolders).parquet(self._folder.child(name))
         return [folder.rpartition("=")[2] for folder in self._folder.find(f"{name}/{self._partition_by}=*")]
 
