@@ -5,9 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.analyses import areas, inventory, sales
+from shelftally.analyses.areas import with_area
+from shelftally.analyses.daily import PRODUCT_DAY, is_short
+from shelftally.functions import money
+from shelftally.functions.payments import paypal_units
 from shelftally.loads.days import DAYS_PER_UPDATE, DayTable, on_days
 from shelftally.operators.joins import union_all
+from shelftally.operators.ranking import key_of_lowest
 
 _SCHEMA = (
     "feed_date date, units bigint, top_product_id bigint, top_units_shop_id bigint, "
@@ -18,27 +22,35 @@ _SCHEMA = (
 def daily_headlines(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per day with purchases: its units, the winner of each question and its short stock rows.
 
-    `short_stock_rows` is null, not 0, on a day without a snapshot.
+    Winners follow the rules of the daily questions. Questions about the same thing share one
+    aggregation here, so the purchases are read three times instead of seven. `short_stock_rows` is
+    null, not 0, on a day without a snapshot.
     """
-    day = ["feed_date"]
-    headlines = {
-        "units": sales.units_by(purchases, day),
-        "top_product_id": sales.top_products(purchases, n=1, by=day).select(*day, "product_id"),
-        "top_units_shop_id": sales.top_shops_by_units(purchases, by=day).select(*day, "shop_id"),
-        "top_revenue_shop_id": sales.top_shops_by_revenue(purchases, by=day).select(*day, "shop_id"),
-        "top_paypal_area": areas.top_areas_by_payment(purchases, by=day).select(*day, "area"),
-        "lowest_revenue_area": areas.lowest_revenue_areas(purchases, by=day).select(*day, "area"),
-        "short_rows": inventory.insufficient_stock(purchases, stock).groupBy(day).count(),
-        "stock_rows": stock.groupBy(day).count(),
-    }
-    days = (
-        union_all(answer.toDF(*day, name) for name, answer in headlines.items())
-        .groupBy(day)
-        .agg(*[F.max(name).alias(name) for name in headlines])
-        .where(F.col("units").isNotNull())
+    units, revenue = F.count("*").alias("units"), money.revenue().alias("revenue")
+    shops = purchases.groupBy("feed_date", "shop_id").agg(units, revenue)
+    areas = with_area(purchases).groupBy("feed_date", "area").agg(paypal_units().alias("paypal"), revenue)
+    counts = stock.groupBy(*PRODUCT_DAY, "quantity").agg(F.count("*").alias("copies"))
+    products = purchases.groupBy(PRODUCT_DAY).agg(units).join(counts, PRODUCT_DAY, "left")
+    parts = union_all(
+        [
+            shops.groupBy("feed_date").agg(
+                F.sum("units").alias("units"),
+                key_of_lowest(-F.col("units"), "shop_id").alias("top_units_shop_id"),
+                key_of_lowest(-F.col("revenue"), "shop_id").alias("top_revenue_shop_id"),
+            ),
+            areas.groupBy("feed_date").agg(
+                F.when(F.max("paypal") > 0, key_of_lowest(-F.col("paypal"), "area")).alias("top_paypal_area"),
+                key_of_lowest(F.col("revenue"), "area").alias("lowest_revenue_area"),
+            ),
+            products.groupBy("feed_date").agg(
+                key_of_lowest(-F.col("units"), "product_id").alias("top_product_id"),
+                F.sum(F.when(is_short(), F.col("copies"))).alias("short_stock_rows"),
+            ),
+            stock.select("feed_date", F.lit(0).alias("short_stock_rows")).distinct(),
+        ]
     )
-    short_stock_rows = F.when(F.col("stock_rows").isNotNull(), F.zeroifnull("short_rows"))
-    return days.withColumn("short_stock_rows", short_stock_rows).drop("short_rows", "stock_rows")
+    days = parts.groupBy("feed_date").agg(*[F.max(name).alias(name) for name in parts.columns[1:]])
+    return days.where(F.col("units").isNotNull())
 
 
 class DailyHeadlines:

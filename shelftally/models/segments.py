@@ -26,13 +26,17 @@ def shop_mixes(purchases: DataFrame, types: int = 8) -> DataFrame:
     )
 
 
-def shop_segments(purchases: DataFrame, segments: int = 5, types: int = 8, seed: int = 1) -> DataFrame:
-    """`shop_mixes` with a `segment` from 1, found by k-means. Large and small shops weigh the same."""
+def shop_segments(purchases: DataFrame, segments: int = 5, types: int = 8, attempts: int = 3) -> DataFrame:
+    """`shop_mixes` with a `segment` from 1, found by k-means. Large and small shops weigh the same.
+
+    An unlucky start can merge two real segments, so the tightest of several `attempts` is kept.
+    """
     shops = materialize(shop_mixes(purchases, types))
     if shops.isEmpty():
         return shops.withColumn("segment", F.lit(None).cast("long"))
     points = shops.withColumn("features", array_to_vector(F.map_values("mix")))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(points)
+    fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in range(attempts)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return model.transform(points).select(*shops.columns, (F.col("prediction") + 1).cast("long").alias("segment"))
 
 

@@ -20,6 +20,12 @@ def highest(measure: str, *ties: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*ties)]
 
 
+def key_of_lowest(measure: Column, key: str) -> Column:
+    """Aggregate: the key with the lowest measure. An unknown measure loses, and ties go as in `ascending`."""
+    order = F.struct(measure.isNull(), measure, F.col(key).isNull(), F.col(key).alias("key"))
+    return F.min(order)["key"]
+
+
 def top_n(rows: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `n` rows in the given order, overall or within each `by` group."""
     if by:

@@ -1,22 +1,21 @@
 -- Each distinct product, type and price above the mean price.
 -- The test multiplies instead of dividing, and the mean is cut to three decimals before it is
 -- rounded, so neither can be off by a rounding error.
-with priced as (
-    select product_id, item_type, price, try_cast(price as decimal(28, 6)) as amount from purchases
+with per_price as (
+    select try_cast(price as decimal(28, 6)) as amount, count(1) as copies from purchases group by price
 ),
-compared as (
-    select *, (select struct(sum(amount) as takings, count(amount) as units) from priced) as overall
-    from priced
+totals as (
+    select sum(amount * copies) as takings, sum(copies) as units from per_price where amount is not null
+),
+figures as (
+    select *, cast(round((takings - takings % (units * 0.001)) / units, 2) as double) as average_price
+    from totals
 ),
-dear as (
-    select distinct product_id, item_type, price, overall.takings, overall.units
-    from compared
-    where amount * overall.units > overall.takings
+compared as (
+    select product_id, item_type, price, (select struct(*) from figures) as overall from purchases
 )
-select
-    product_id,
-    item_type,
-    price,
-    cast(round((takings - takings % (units * 0.001)) / units, 2) as double) as average_price
-from dear
+select distinct product_id, item_type, price, overall.average_price
+from compared
+where price >= overall.average_price - 0.01
+    and try_cast(price as decimal(28, 6)) * overall.units > overall.takings
 order by price, product_id nulls last, item_type nulls last

@@ -1,6 +1,10 @@
 -- The :n areas that took least money. An unknown revenue is not a low one, so it ranks last.
-select area, cast(round(sum(try_cast(price as decimal(28, 6))), 2) as double) as revenue
-from purchases_with_area
+-- Prices repeat, so counting them first leaves few to convert into exact decimals.
+with per_price as (
+    select area, price, count(1) as units from purchases_with_area group by all
+)
+select area, cast(round(sum(units * try_cast(price as decimal(28, 6))), 2) as double) as revenue
+from per_price
 group by all
 order by revenue nulls last, area
 limit :n

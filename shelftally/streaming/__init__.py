@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep result tables current as purchases and stock arrive.
 
-Tills can be offline for weeks, so no job drops a row for being late, and none has a watermark. The
-final table is the same whatever the order and batching of the rows, and however often a job stops.
+Tills can be offline for weeks, so by default no job drops a row for being late. The final table is
+the same whatever the order and batching of the rows, and however often a job stops.
 """

@@ -6,7 +6,7 @@ aggregation holds it, and passes on only the windows that changed.
 
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,15 +20,29 @@ from shelftally.streaming.live_table import LiveTable
 _STATE_PARTITIONS = 4
 
 
-class _AreaWindows(LiveTable):
+class AreaWindows(LiveTable):
+    """A table in which each changed window replaces its earlier figures.
+
+    By default a row counts however late it comes. Give a `max_delay`, such as "30 days", to have
+    Spark forget older windows and ignore the rows that still come for them.
+    """
+
     start_column: ClassVar[str]
 
+    def __init__(self, spark: SparkSession, folder: str, max_delay: str | None = None):
+        super().__init__(spark, folder)
+        self._max_delay = max_delay
+
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         # A query keeps the settings that it starts with. Thousands of shuffle partitions would mean
         # thousands of nearly empty state stores to save in every batch.
         with changed_settings(self._spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
             return super().start(*streams, **trigger)
 
+    def _windows(self, purchases: DataFrame, length: str, step: str | None = None) -> GroupedData:
+        timed = purchases.withWatermark("purchased_at", self._max_delay) if self._max_delay else purchases
+        return with_area(timed).groupBy("area", F.window("purchased_at", length, step))
+
     def _summarise(self, batch: DataFrame) -> DataFrame:
         start = F.col("window.start")
         return batch.withColumns({self.start_column: start, "week": week_start(utc_date(start))}).drop("window")
@@ -40,18 +54,18 @@ class _AreaWindows(LiveTable):
         return rows.drop("week")
 
 
-class HourlyAreaRevenue(_AreaWindows):
+class HourlyAreaRevenue(AreaWindows):
     """Units and revenue per area and whole UTC hour."""
 
     schema = "area string, hour_start timestamp, units bigint, revenue double, week date"
     start_column = "hour_start"
 
     def _follow(self, purchases: DataFrame) -> DataFrame:
-        hours = with_area(purchases).groupBy("area", F.window("purchased_at", "1 hour"))
+        hours = self._windows(purchases, "1 hour")
         return hours.agg(F.count("*").alias("units"), money.revenue().alias("revenue"))
 
 
-class PaypalShare(_AreaWindows):
+class PaypalShare(AreaWindows):
     """Each area's paypal share over a sliding day, to notice an outage or a shift in habits.
 
     A window starts every six hours from midnight UTC.
@@ -61,6 +75,6 @@ class PaypalShare(_AreaWindows):
     start_column = "window_start"
 
     def _follow(self, purchases: DataFrame) -> DataFrame:
-        days = with_area(purchases).groupBy("area", F.window("purchased_at", "24 hours", "6 hours"))
+        days = self._windows(purchases, "24 hours", step="6 hours")
         counts = days.agg(F.count("*").alias("units"), paypal_units().alias("paypal_units"))
         return counts.withColumn("paypal_share", F.col("paypal_units") / F.col("units"))

@@ -35,11 +35,11 @@ def forget_last_batch(folder):
 def arrive(spark, tmp_path):
     """Add rows to the watched tables, run a job until it has caught up, and return its sorted result."""
 
-    def run(job, purchases=(), stock=()):
+    def run(job, purchases=(), stock=(), **options):
         purchases_of(spark, list(purchases)).write.mode("append").parquet(str(tmp_path / "purchases.parquet"))
         stock_of(spark, list(stock)).write.mode("append").parquet(str(tmp_path / "stock.parquet"))
         streams = [tables.stream(spark, str(tmp_path), name) for name in job.inputs]
-        return sorted(in_order(job(spark, str(tmp_path / "job")).catch_up(*streams)))
+        return sorted(in_order(job(spark, str(tmp_path / "job"), **options).catch_up(*streams)))
 
     return run
 
@@ -68,6 +68,12 @@ def test_a_late_row_joins_two_sessions_across_a_week(arrive):
     assert arrive(ShopSessions, at(1, 5.000001)) == joined
 
 
+def test_a_maximum_delay_closes_old_windows(arrive):
+    arrive(HourlyAreaRevenue, [sale(on=0), sale(on=9), sale(on=10)], max_delay="3 days")
+    hours = arrive(HourlyAreaRevenue, [sale(on=0), sale(on=9)], max_delay="3 days")
+    assert [units for _, _, units, _ in hours] == [1, 2, 1]
+
+
 def test_an_alert_waits_for_both_feeds_and_is_updated_in_place(arrive):
     assert arrive(StockAlerts, [sale(1)] * 2, [level(2, 0)]) == []
     assert arrive(StockAlerts, [sale(2)], [level(1, 1)]) == [(day(0), 1, 1, 2, 1), (day(0), 2, 0, 1, 1)]
