@@ -17,7 +17,6 @@ from shelftally.analyses.daily import (
     is_short,
     on_hand,
 )
-from shelftally.analyses.sales import product_demand
 from shelftally.functions import money
 from shelftally.operators.joins import union_all
 
@@ -29,11 +28,13 @@ def insufficient_stock(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     Several rows for one product are tested one by one, not added up. A product that sold without a
     usable stock row is not reported here: see `sold_without_stock_row`.
     """
-    by = ["feed_date"] if "feed_date" in stock.columns else []
-    keys = [*by, "product_id"]
+    keys = ["feed_date", "product_id"] if "feed_date" in stock.columns else ["product_id"]
+    # The extra key changes no group, but gives the demand a shuffle of its own before the join.
+    # Only then can Spark split the join if a faulty snapshot lists one product very many times.
+    demand = purchases.groupBy(*keys, F.isnull("product_id")).agg(F.count("*").alias("purchases_made"))
     return (
         stock.select(*keys, F.col("quantity").alias("quantity_in_stock"))
-        .join(product_demand(purchases, by), keys)
+        .join(demand.select(*keys, "purchases_made"), keys)
         .where(F.col("quantity_in_stock") < F.col("purchases_made"))
     )
 

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelftally.analyses.inventory import insufficient_stock
 from shelftally.plans.catalog import all_plans
+from shelftally.session import changed_settings
 from shelftally.sources import tables
 from shelftally.sources.purchase_files import parse_purchases
-from shelftally.sql import QUESTIONS
+from shelftally.sql import QUESTIONS, register_views, run_question
+from tests.builders import day
 
 PLANS = all_plans()
 
@@ -45,3 +49,24 @@ def test_work_is_cut_before_the_shuffle(spark, small_dir, capsys, name, form, ex
 def test_a_filter_does_not_parse_lines_again(spark, small_dir, capsys):
     sales = parse_purchases(tables.purchase_feed(spark, small_dir)).where("is_object and price > 0")
     assert physical_plan(sales, capsys).count("from_json(StructField(record") == 1
+
+
+@pytest.mark.parametrize("form", ["function", "sql"])
+def test_the_stock_check_splits_a_product_that_is_listed_very_often(spark, as_if_large, capsys, form):
+    row = F.col("id")
+    stock = spark.range(30_000, numPartitions=8).select(
+        F.when(row % 3 == 0, 0).otherwise(row).alias("product_id"),
+        (-row).alias("quantity"),
+        F.date_add(F.lit(day(0)), (row % 3).cast("int")).alias("feed_date"),
+    )
+    purchases = stock.withColumn("location", F.struct(F.lit(0.0).alias("lon")))
+    register_views(purchases, stock)
+    small_counts_as_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with changed_settings(spark, small_counts_as_skewed):
+        short = run_question(spark, "insufficient_stock") if form == "sql" else insufficient_stock(purchases, stock)
+        assert short.toArrow().num_rows == 30_000
+    assert "SortMergeJoin(skew=true)" in physical_plan(short, capsys)
