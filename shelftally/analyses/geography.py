@@ -1,25 +1,21 @@
 """Geographies drawn from where purchases really are, as alternatives to the five fixed areas."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.analyses.products import leading_type
 from shelftally.analyses.sales import units_by
 from shelftally.functions import geo, money
-from shelftally.operators.joins import join_summary
+from shelftally.operators.joins import join_summary, union_all
 from shelftally.operators.proximity import with_cluster
 from shelftally.operators.ranking import ascending, with_running_totals
 from shelftally.sinks.scratch import materialize
 
 BAND_MIDDLES = tuple((west + east) / 2 for _, west, east in geo.AREA_BANDS)
 
-_CENTRES = pa.schema(
-    {"centre_id": "int64", "centre_lon": "double", "units": "int64", "min_lon": "double", "max_lon": "double"}
-)
-
 
 def balanced_areas(purchases: DataFrame, bands: int = 5) -> DataFrame:
     """Longitude bands that hold equal numbers of purchases, with their limits, units and revenue.
@@ -77,21 +73,13 @@ def fitted_sales_areas(
     """
     placed = purchases.where(geo.is_longitude()).select(F.col(geo.LON).alias("lon"))
     longitudes = materialize(units_by(placed, ["lon"]))
-    mean = F.sum(F.col("lon") * F.col("units")) / F.sum("units")
-    figures = [mean.alias("mean"), F.sum("units").alias("units"), F.min("lon"), F.max("lon")]
-
-    centres, members = sorted(map(float, start)), {}
-    for _ in range(iterations):
-        found = longitudes.groupBy(_nearest(centres).alias("centre")).agg(*figures).collect()
-        previous, members = members, {}
-        for centre, mean_lon, units, west, east in found:
-            centres[centre] = min(max(mean_lon, west), east)
-            members[centre] = (units, west, east)
-        if members == previous:
+    centres = sorted(map(float, start))
+    for _ in range(iterations - 1):
+        moved = [row.centre_lon for row in sorted(_move_centres(longitudes, centres).collect())]
+        if moved == centres:
             break
-
-    rows = [(index + 1, lon, *members.get(index, (0, None, None))) for index, lon in enumerate(centres)]
-    return purchases.sparkSession.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=_CENTRES))
+        centres = moved
+    return _move_centres(longitudes, centres)
 
 
 def shop_sites(purchases: DataFrame) -> DataFrame:
@@ -118,7 +106,22 @@ def shop_trade_zones(purchases: DataFrame, reach_km: float = 5.0) -> DataFrame:
     return join_summary(shops, zones, ["cluster"], weight="zone_shops").drop("cluster")
 
 
-def _nearest(centres: Sequence[float]) -> Column:
-    """The index of the sorted centre nearest to `lon`; a tie goes to the higher one."""
+def _move_centres(longitudes: DataFrame, centres: list[float]) -> DataFrame:
+    """One k-means step from sorted centres. A longitude midway between two joins the higher one."""
     distances = [F.abs(F.col("lon") - centre) for centre in centres]
-    return sum(((upper <= lower).cast("int") for lower, upper in zip(distances, distances[1:])), F.lit(0))
+    nearest = sum(((east <= west).cast("long") for west, east in pairwise(distances)), F.lit(1))
+    every_centre = longitudes.sparkSession.range(1, len(centres) + 1, numPartitions=1).toDF("centre_id")
+    mean = F.sum(F.col("lon") * F.col("units")) / F.sum("units")
+    # Rounding must not carry a mean beyond its own longitudes.
+    moved = F.least(F.greatest(mean, F.min("lon")), F.max("lon"))
+    unmoved = F.element_at(F.lit(centres), F.col("centre_id").cast("int"))
+    return (
+        union_all([longitudes.withColumn("centre_id", nearest), every_centre])
+        .groupBy("centre_id")
+        .agg(
+            F.coalesce(moved, unmoved).alias("centre_lon"),
+            F.zeroifnull(F.sum("units")).alias("units"),
+            F.min("lon").alias("min_lon"),
+            F.max("lon").alias("max_lon"),
+        )
+    )

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions import money
-from shelftally.functions.dates import is_among
+from shelftally.loads.days import feed_dates
 from shelftally.operators.joins import union_all
 from shelftally.sinks.scratch import materialize
 from shelftally.sinks.stored_table import StoredTable
 from shelftally.sources.landing import Delivery, arrivals_of, latest_deliveries, paths_of, read_lines
 from shelftally.sources.purchase_files import parse_purchases
 
-_FIGURES = f"product_id bigint, units bigint, priced_units bigint, takings {money.TOTAL_TYPE}"
+_SCHEMA = f"product_id bigint, units bigint, priced_units bigint, takings {money.TOTAL_TYPE}, last_sold date"
 _ADDITIVE = ("units", "priced_units", "takings")
-_STARTING_SOURCE = "start"
+# The days that a table starts with count as having arrived before any delivery.
+_BEFORE_ANY_DELIVERY = -(2**63)
 
 
 class ProductTotals:
@@ -28,40 +29,25 @@ class ProductTotals:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._totals = StoredTable(spark, f"{folder}/totals", f"{_FIGURES}, last_sold date")
-        self._contributions = StoredTable(
-            spark, f"{folder}/contributions", f"{_FIGURES}, feed_date date, source string", "source"
-        )
+        self._totals = StoredTable(spark, f"{folder}/totals", _SCHEMA)
+        self._contributions = StoredTable(spark, f"{folder}/contributions", f"{_SCHEMA}, delivery string", "delivery")
 
     def start_from(self, purchases: DataFrame) -> None:
         """Fill a new table from loaded purchases. An existing table is left as it is."""
         if not self._totals.exists():
-            starting = _contributions(purchases, F.lit(_STARTING_SOURCE))
-            self._contributions.replace(starting, [_STARTING_SOURCE], rebalance=False)
-            self._totals.replace(_add_up(self._in_force({}).withColumnRenamed("feed_date", "last_sold")))
+            arrivals = dict.fromkeys(feed_dates(purchases), _BEFORE_ANY_DELIVERY)
+            self._store_contributions(purchases.withColumn("received_at", F.lit(_BEFORE_ANY_DELIVERY)))
+            self._totals.replace(_add_up(self._contributed_by(arrivals)), progress=arrivals)
 
     def load(self, landing: str) -> list[Delivery]:
         """Count each day's latest delivery unless it is counted already; return those that were new."""
         counted = self._totals.progress()
         pending = latest_deliveries(self._spark, landing, newer_than=counted)
-        if not pending:
-            return pending
-        arrivals = arrivals_of(pending)
-        sales = parse_purchases(read_lines(self._spark, paths_of(pending), landing)).where("is_object")
-        self._contributions.replace(_contributions(sales, F.concat_ws("_", "feed_date", "received_at")))
-
-        added = self._contributions.read(_sources(arrivals)).withColumnRenamed("feed_date", "last_sold")
-        replaced = self._in_force(counted).where(is_among("feed_date", arrivals))
-        taken_back = replaced.withColumns({name: -F.col(name) for name in _ADDITIVE})
-        stored = self._totals.read()
-        # A last day of sale that is being replaced only stands if the new delivery confirms it.
-        in_doubt = is_among("last_sold", arrivals)
-        carried = stored.withColumns(
-            {"doubtful": F.when(in_doubt, F.col("last_sold")), "last_sold": F.when(~in_doubt, F.col("last_sold"))}
-        )
-        merged = _add_up(union_all([carried, added, taken_back]), F.max("doubtful").alias("doubtful"))
-        totals = self._settle_last_sold(materialize(merged.where(F.col("units") > 0)), {**counted, **arrivals})
-        self._totals.replace(totals, progress=arrivals)
+        if pending:
+            lines = parse_purchases(read_lines(self._spark, paths_of(pending), landing))
+            self._store_contributions(lines.where("is_object"))
+            arrivals = arrivals_of(pending)
+            self._totals.replace(self._updated_totals(counted, arrivals), progress=arrivals)
         return pending
 
     def read(self) -> DataFrame:
@@ -69,30 +55,33 @@ class ProductTotals:
         revenue = F.when(F.col("priced_units") > 0, money.rounded("takings"))
         return self._totals.read().select("product_id", "units", revenue.alias("revenue"), "last_sold")
 
-    def _in_force(self, arrivals: Mapping[str, int]) -> DataFrame:
-        """The contributions that count once the given deliveries have replaced their days."""
-        starting = self._contributions.read([_STARTING_SOURCE]).where(~is_among("feed_date", arrivals))
-        return starting.union(self._contributions.read(_sources(arrivals)))
-
-    def _settle_last_sold(self, totals: DataFrame, arrivals: Mapping[str, int]) -> DataFrame:
-        """Look up `last_sold` for products whose latest sale was taken back, if there are any."""
-        lost = F.col("doubtful").isNotNull() & ~F.coalesce(F.col("last_sold") >= F.col("doubtful"), F.lit(False))
-        if totals.where(lost).isEmpty():
+    def _store_contributions(self, sales: DataFrame) -> None:
+        per_product = sales.groupBy("feed_date", "received_at", "product_id").agg(
+            F.count("*").alias("units"),
+            F.count_if(money.has_amount()).alias("priced_units"),
+            money.exact_sum().alias("takings"),
+        )
+        delivery = F.concat_ws("_", "feed_date", "received_at")
+        self._contributions.replace(per_product.withColumns({"last_sold": F.col("feed_date"), "delivery": delivery}))
+
+    def _contributed_by(self, arrivals: Mapping[str, int]) -> DataFrame:
+        return self._contributions.read(f"{day}_{received_at}" for day, received_at in arrivals.items())
+
+    def _updated_totals(self, counted: Mapping[str, int], arrivals: Mapping[str, int]) -> DataFrame:
+        last_sold = F.col("last_sold")
+        added = self._contributed_by(arrivals).withColumn("added_on", last_sold)
+        replaced = self._contributed_by({day: counted[day] for day in arrivals if day in counted})
+        taken_back = replaced.withColumns({"taken_back_on": last_sold, **{name: -F.col(name) for name in _ADDITIVE}})
+        # A latest day cannot be subtracted. It is lost if it was taken back and did not come again.
+        is_lost = F.max("taken_back_on").eqNullSafe(F.max(last_sold)) & ~F.max("added_on").eqNullSafe(F.max(last_sold))
+        merged = _add_up(union_all([self._totals.read(), added, taken_back]), is_lost.alias("is_lost"))
+        totals = materialize(merged.where(F.col("units") > 0))
+        lost = totals.where("is_lost").select(F.col("product_id").alias("lost_id"))
+        if lost.isEmpty():
             return totals
-        latest = self._in_force(arrivals).groupBy("product_id").agg(F.max("feed_date")).toDF("sold", "last_sold")
-        return totals.drop("last_sold").join(latest, F.col("product_id").eqNullSafe(F.col("sold")))
-
-
-def _sources(arrivals: Mapping[str, int]) -> list[str]:
-    return [f"{day}_{received_at}" for day, received_at in arrivals.items()]
-
-
-def _contributions(purchases: DataFrame, source: Column) -> DataFrame:
-    return purchases.groupBy(source.alias("source"), "feed_date", "product_id").agg(
-        F.count("*").alias("units"),
-        F.count_if(money.has_amount()).alias("priced_units"),
-        money.exact_sum().alias("takings"),
-    )
+        in_force = self._contributed_by({**counted, **arrivals})
+        recounted = _add_up(in_force.join(lost, F.col("product_id").eqNullSafe(F.col("lost_id")), "left_semi"))
+        return union_all([totals.where(~F.col("is_lost")), recounted])
 
 
 def _add_up(parts: DataFrame, *further: Column) -> DataFrame:

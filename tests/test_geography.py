@@ -79,11 +79,11 @@ def test_fitted_areas(spark, request, folder):
     purchases = tables.purchases(spark, request.getfixturevalue(folder))
     longitudes = [lon for (lon,) in in_order(purchases.select("location.lon").dropna()) if abs(lon) <= 180]
     expected = brute_force.fitted_centres(longitudes)
-    assert in_order(fitted_sales_areas(purchases)) == [pytest.approx(row, abs=1e-9) for row in expected]
+    assert sorted(in_order(fitted_sales_areas(purchases))) == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
 def test_a_tie_goes_to_the_higher_centre_and_an_empty_one_stays(spark):
-    fitted = in_order(fitted_sales_areas(purchases_of(spark, [sale(lon=-36.0)])))
+    fitted = sorted(in_order(fitted_sales_areas(purchases_of(spark, [sale(lon=-36.0)]))))
     assert fitted[1:3] == [(2, -72.0, 0, None, None), (3, -36.0, 1, -36.0, -36.0)]
 
 

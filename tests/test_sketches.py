@@ -12,7 +12,7 @@ from shelftally.functions import money
 from shelftally.functions.dates import week_start
 from shelftally.loads.assortment import AssortmentSummaries
 from shelftally.sources import tables
-from tests.builders import day, in_order
+from tests.builders import day, in_order, purchases_of, sale
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "long_tail"])
@@ -54,6 +54,12 @@ def test_distinct_assortment(spark, purchases, tmp_path):
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.05) for row in in_order(exact)}
 
 
+def test_nothing_but_nulls_is_estimated_as_zero(spark, tmp_path):
+    summaries = AssortmentSummaries(spark, str(tmp_path))
+    summaries.add(purchases_of(spark, [sale(None, shop_id=None)]))
+    assert set(in_order(summaries.read())) == {("Area3", day(0), 1, 0, 0), ("Area3", None, 1, 0, 0)}
+
+
 def test_price_quantiles(purchases):
     prices = defaultdict(list)
     for item_type, price in in_order(purchases.where(money.is_finite()).select("item_type", "price").sort("price")):
