@@ -6,7 +6,7 @@ lines are skipped, and a faulty line gets the first `reason` that applies to it.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions import geo
@@ -18,7 +18,6 @@ from shelftally.sources.purchase_files import PURCHASE_FIELDS, parse_purchases
 from shelftally.sources.stock_files import EXPECTED_HEADER, STOCK_COLUMNS, parse_stock
 
 _ORIGIN = ("line_id", "file_id", "feed_date")
-_TEXT_FIELDS = ("item_type", "payment_type")
 _OTHER_JSON_VALUE = r"^(true|false|[-0-9{\[])"
 
 
@@ -37,19 +36,14 @@ def check_purchase_lines(feed: DataFrame) -> DataFrame:
     declared), `missing_field` (no product, price or shop) and `bad_longitude` (off the map). Extra
     fields, a missing location and an unreadable time are no faults.
     """
-    # The typed parser turns any value into text, so text that reads like another value gets a second look.
-    in_doubt = F.greatest(*[F.col(name).rlike(_OTHER_JSON_VALUE) for name in _TEXT_FIELDS])
-    as_sent = F.when(in_doubt, F.from_json("line", ", ".join(f"{name} variant" for name in _TEXT_FIELDS)))
-    wrong_type = F.col("has_mismatch")
-    for name in _TEXT_FIELDS:
-        wrong_type |= ~F.schema_of_variant(F.col("as_sent")[name]).isin("STRING", "VOID")
+    wrong_type = F.col("has_mismatch") | _was_not_text("item_type") | _was_not_text("payment_type")
     reason = (
         F.when(~F.col("is_object"), "broken_json")
         .when(wrong_type, "wrong_type")
         .when(F.col("product_id").isNull() | F.col("price").isNull() | F.col("shop_id").isNull(), "missing_field")
         .when(~geo.is_longitude(), "bad_longitude")
     )
-    lines = parse_purchases(feed.where(~is_blank("line"))).withColumn("as_sent", as_sent)
+    lines = parse_purchases(feed.where(~is_blank("line")))
     return lines.select(*feed.columns, *PURCHASE_FIELDS, reason.alias("reason"))
 
 
@@ -100,3 +94,9 @@ def write_checked(checked: DataFrame, folder: str) -> CheckedFeed:
         quarantined=quarantine.quarantined(lines).select(*_ORIGIN, "reason", "line"),
         counts_per_file=read.schema(report.schema).parquet(f"{folder}/report"),
     )
+
+
+def _was_not_text(field: str) -> Column:
+    """The typed parser turns any value into text, so text that reads like another value gets a second look."""
+    type_as_sent = F.schema_of_variant(F.from_json("line", f"{field} variant")[field])
+    return F.when(F.col(field).rlike(_OTHER_JSON_VALUE), ~type_as_sent.eqNullSafe("STRING"))

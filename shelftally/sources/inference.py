@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.text import is_number, to_integer
 from shelftally.operators.joins import union_all
+from shelftally.session import changed_settings
 from shelftally.sinks.scratch import materialize
 from shelftally.sources.landing import Paths, read_lines
 from shelftally.sources.purchase_files import STANDARD_JSON, enveloped_line, parse_purchases
@@ -15,6 +16,7 @@ from shelftally.sources.stock_files import read_numbered_lines, split_under_head
 # CSV column types, each able to hold the values of those before it.
 _CSV_TYPES = ("int", "bigint", "double", "string")
 _MEMBERS = "map<string, variant>"
+_PATH = "array<string>"
 
 
 def infer_json_schema(
@@ -27,25 +29,9 @@ def infer_json_schema(
     objects are ignored. One pass keeps an example of each shape of line, for all groups at once;
     only those examples are then opened, level by level.
     """
-    shape = F.schema_of_variant(F.try_parse_json(enveloped_line()))
-    lines = read_lines(spark, paths, landing).withColumn("shape", F.coalesce(shape, "line"))
-    examples = lines.groupBy(*by, "shape").agg(F.min("line").alias("line"))
-    examples = materialize(parse_purchases(examples).where("is_object").select(*by, "line"))
-    objects = examples.select(
-        *by,
-        F.array().cast("array<string>").alias("path"),
-        F.from_json("line", _MEMBERS, STANDARD_JSON).alias("members"),
-    )
-
-    leaves = []
-    while True:
-        values = _open_objects(objects, by)
-        fields = materialize(values.groupBy(*by, "path").agg(F.collect_set("kind").alias("kinds")))
-        is_branch = F.col("kinds") == F.array(F.lit("object"))
-        leaves.append(fields.where(~is_branch))
-        if fields.where(is_branch).isEmpty():
-            break
-        objects = values.join(fields.where(is_branch), [*by, "path"], "left_semi")
+    # Like the purchase reader, take the last of two members with the same name.
+    with changed_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        leaves = _leaf_fields(_example_objects(read_lines(spark, paths, landing), by), by)
 
     kinds = F.array_sort(F.collect_set("kind"))
     data_type = (
@@ -54,8 +40,7 @@ def infer_json_schema(
         .otherwise("string")
     )
     return (
-        union_all(leaves)
-        .select(*by, F.array_join("path", ".").alias("column_path"), F.explode_outer("kinds").alias("kind"))
+        leaves.select(*by, F.array_join("path", ".").alias("column_path"), F.explode_outer("kinds").alias("kind"))
         .groupBy(*by, "column_path")
         .agg(data_type.alias("data_type"))
     )
@@ -91,6 +76,28 @@ def infer_csv_schema(
     )
 
 
+def _example_objects(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `members` of one line of each shape, with an empty `path`."""
+    shape = F.schema_of_variant(F.try_parse_json(enveloped_line()))
+    examples = lines.groupBy(*by, shape.alias("shape")).agg(F.min("line").alias("line"))
+    members = F.from_json("line", _MEMBERS, STANDARD_JSON).alias("members")
+    return parse_purchases(examples).where("is_object").select(*by, F.array().cast(_PATH).alias("path"), members)
+
+
+def _leaf_fields(objects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each leaf's `path` and the `kinds` of its values, found one level of nesting at a time."""
+    is_branch = F.col("kinds") == F.array(F.lit("object"))
+    leaves = []
+    while True:
+        values = materialize(_open_objects(objects, by))
+        fields = values.groupBy(*by, "path").agg(F.collect_set("kind").alias("kinds"))
+        leaves.append(fields.where(~is_branch))
+        objects = values.where(F.col("kind") == "object")
+        if objects.isEmpty():
+            return union_all(leaves)
+        objects = objects.join(fields.where(is_branch), [*by, "path"], "left_semi")
+
+
 def _open_objects(objects: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per member: its `path`, its `kind` (null for null) and, for an object, its own `members`."""
     kind = F.lower(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0))

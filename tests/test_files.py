@@ -90,12 +90,12 @@ def test_json_schema_per_day(spark, tmp_path):
     monday = [
         '{"whole":1,"real":1,"big":9223372036854775808,"flag":true,"list":[1],"none":null,"mixed":1,"hollow":{}}',
         '{"whole":null,"real":1.0,"list":[{"a":1}],"mixed":true,"in":{"deep":{"er":1e0},"n":2.0},"both":{"x":1}}',
-        '{"Whole":"a","in":null,"both":"unknown","twice":1,"twice":2}',
+        '{"Whole":"a","in":null,"both":"unknown","twice":1,"twice":2,"pair":{"a":1,"a":2}}',
         *BROKEN_PURCHASE_LINES,
     ]
     deliver(tmp_path, 0, 1, monday * 2)
     deliver(tmp_path, 1, 1, ['{"both":{"x":1}} junk', '{"both":{"x":2}}'])
-    types = {"whole": "bigint", "twice": "bigint", "flag": "boolean", "list": "array"}
+    types = {"whole": "bigint", "twice": "bigint", "pair.a": "bigint", "flag": "boolean", "list": "array"}
     types |= dict.fromkeys(["real", "big", "in.deep.er", "in.n"], "double")
     types |= dict.fromkeys(["Whole", "none", "mixed", "both"], "string")
     expected = [(day(0), *field) for field in types.items()] + [(day(1), "both.x", "bigint")]
