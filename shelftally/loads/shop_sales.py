@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelftally.functions import money
 from shelftally.functions.dates import utc_date, week_start
 from shelftally.loads.days import DAYS_PER_UPDATE, feed_dates, in_batches, on_days
-from shelftally.sinks.scratch import materialize
 from shelftally.sinks.stored_table import StoredTable
 
 _KEYS = ("sale_date", "shop_id", "item_type")
@@ -25,24 +24,21 @@ class DailyShopSales:
     def add(self, purchases: DataFrame, days_per_update: int = DAYS_PER_UPDATE) -> list[str]:
         """Add the feed dates that are not counted yet, and return them. Each must be complete."""
         pending = sorted(feed_dates(purchases) - self._table.progress().keys())
-        sale_date = F.coalesce(utc_date("purchased_at"), "feed_date")
         for days in in_batches(pending, days_per_update):
-            additions = materialize(
-                on_days(purchases, days)
-                .withColumn("sale_date", sale_date)
-                .groupBy(*_KEYS)
-                .agg(F.count("*").alias("units"), money.exact_sum().alias("takings"))
-                .withColumn("week", week_start("sale_date"))
-            )
-            merged = (
-                self._table.read(self._table.partitions_of(additions))
-                .unionByName(additions)
-                .groupBy(*_KEYS, "week")
-                .agg(F.sum("units").alias("units"), F.sum("takings").alias("takings"))
-            )
-            self._table.replace(merged, progress=dict.fromkeys(days, True))
+            self._table.replace(self._merged_with(on_days(purchases, days)), progress=dict.fromkeys(days, True))
         return pending
 
     def read(self) -> DataFrame:
         """Units and revenue per day of sale, shop and type."""
         return self._table.read().select(*_KEYS, "units", money.rounded("takings").alias("revenue"))
+
+    def _merged_with(self, purchases: DataFrame) -> DataFrame:
+        """The new rows of the weeks that the purchases reach."""
+        sale_date = F.coalesce(utc_date("purchased_at"), "feed_date")
+        sales = purchases.withColumns({"sale_date": sale_date, "week": week_start(sale_date)})
+        rows = sales.groupBy(*_KEYS).agg(F.count("*").alias("units"), money.exact_sum().alias("takings"))
+        if self._table.exists():
+            stored = self._table.read(self._table.partitions_of(sales)).drop("week")
+            sums = [F.sum(name).alias(name) for name in ("units", "takings")]
+            rows = stored.unionByName(rows).groupBy(*_KEYS).agg(*sums)
+        return rows.withColumn("week", week_start("sale_date"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelftally.analyses.products import leading_type
 from shelftally.analyses.sales import units_by
 from shelftally.functions import geo
-from shelftally.operators.joins import join_summary, union_all
+from shelftally.operators.joins import as_lookup, join_summary, union_all
 from shelftally.operators.ranking import highest, ranked_top_n, top_n, with_rank, with_running_totals
 from shelftally.operators.sequences import explode_range
 from shelftally.sinks.scratch import materialize
@@ -51,12 +51,13 @@ class Recommender:
 
     def recommend(self, n: int = 10) -> DataFrame:
         """Each shop's `n` best products among those that only other shops sold, with `rank` and `score`."""
-        candidates = _places_to_try(self._shop_shelves(), n).join(self._area_charts(), ["area", "shelf", "place"])
+        charts = as_lookup(self._area_charts())
+        candidates = _places_to_try(self._shop_shelves(), n).join(charts, ["area", "shelf", "place"])
         return self._best_unsold(candidates, F.col("shelf_units") * F.col("share"), n)
 
     def best_sellers(self, n: int = 10) -> DataFrame:
         """The baseline: each shop's `n` unsold products with most units worldwide."""
-        chart = with_rank(self.products, highest("world_units", "product_id"), name="place")
+        chart = as_lookup(with_rank(self.products, highest("world_units", "product_id"), name="place"))
         candidates = _places_to_try(units_by(self.sold, ["shop_id"], "known"), n).join(chart, "place")
         return self._best_unsold(candidates, F.col("world_units").cast("double"), n)
 

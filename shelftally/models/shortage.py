@@ -10,7 +10,7 @@ import math
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftally.analyses.daily import PRODUCT_DAY, daily_positions, is_short, on_hand
@@ -86,18 +86,23 @@ class ShortageModel:
 
 def _with_pressure(purchases: DataFrame, stock: DataFrame, factors: list[float]) -> DataFrame:
     """Each level with its outcome and its `step` of pressure, counted from 0."""
-    day, factor = F.unix_date("feed_date"), weekday_factor(factors)
-    rates = []
-    for days in _LOOKBACK_DAYS:
-        earlier = Window.partitionBy("product_id").orderBy(day).rangeBetween(-days, -1)
-        days_known = F.coalesce(day - F.min(day).over(earlier), F.lit(1))
-        rates.append((F.zeroifnull(F.sum(F.col("units") / factor).over(earlier)) + 0.5) / days_known)
+    day, factor = F.col("day"), weekday_factor(factors)
+    history = Window.partitionBy("product_id").orderBy(day)
+
+    def sold_until(days_ago: int) -> Column:
+        frame = history.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.zeroifnull(F.sum(F.col("units") / factor).over(frame))
+
+    # A difference of running sums costs the same for any lookback; a sliding frame is summed anew for each row.
+    days_known = F.greatest(day - F.min(day).over(history), F.lit(1))
+    rates = [(sold_until(1) - sold_until(days + 1) + 0.5) / F.least(days_known, F.lit(days)) for days in _LOOKBACK_DAYS]
     expected = F.col("expected")
     deviation = F.sqrt(expected + (_RATE_UNCERTAINTY * expected) ** 2)
     steps = F.rint((expected - on_hand() - 0.5) / deviation / _PRESSURE_STEP)
     step = F.greatest(F.least(steps, F.lit(_STEPS_EACH_WAY)), F.lit(-_STEPS_EACH_WAY)) + _STEPS_EACH_WAY
     return (
         daily_positions(purchases, stock)
+        .withColumn("day", F.unix_date("feed_date"))
         .withColumn("expected", sum(rates) / len(rates) * factor)
         .where(F.col("quantity").isNotNull())
         .select(*PRODUCT_DAY, "quantity", is_short().alias("was_short"), step.cast("int").alias("step"))

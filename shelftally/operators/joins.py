@@ -26,13 +26,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Write out a table that several joins will use, marked for broadcast if it measures small enough.
+    """Write out a table to join with, marked for broadcast only if it measures small enough.
 
-    A larger one is joined by shuffle, straight from its files, which lets Spark split skewed keys.
+    A larger one is marked for a shuffle join, which Spark can split on skewed keys. Either mark
+    also keeps Spark from broadcasting the other side on a guess, which after an `explode` is far
+    too low.
     """
     rows = materialize(rows)
     (size,) = rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).first()
-    return F.broadcast(rows) if size <= _broadcast_limit(rows) else rows
+    return F.broadcast(rows) if size <= _broadcast_limit(rows) else rows.hint("merge")
 
 
 def join_summary(

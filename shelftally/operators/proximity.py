@@ -81,11 +81,12 @@ def _linked_cells(points: DataFrame, cells: DataFrame) -> DataFrame:
     """The pairs of cells `(a, b)` between which some two points are within reach."""
     offsets = (sum(map(math.prod, zip(step, _AXIS_WEIGHTS))) for step in product(range(-2, 3), repeat=3))
     forward = F.explode(F.array(*[F.lit(offset).cast("long") for offset in offsets if offset > 0]))
+    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
     pairs = (
         _side(cells, "a")
         .withColumn("offset", forward)
         .withColumn("cell_b", F.col("cell_a") + F.col("offset"))
-        .join(_side(cells, "b"), "cell_b")
+        .join(_side(cells, "b").hint("merge"), "cell_b")
     )
     links = []
     for depth in count(1):
