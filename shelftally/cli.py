@@ -43,6 +43,7 @@ SUMMARIES = {
     "assortment": (AssortmentSummaries, [tables.purchases]),
     "stock-history": (StockLevelHistory, [tables.stock]),
 }
+REDOABLE_SUMMARIES = ("headlines", "assortment")
 VALIDATIONS = {
     "purchases": (check_purchase_lines, tables.purchase_feed),
     "stock": (check_stock_lines, tables.stock_feed),
@@ -126,7 +127,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the loaded days that a summary table lacks."""
     job, inputs = SUMMARIES[options.job]
-    days = job(spark, options.table).add(*[read(spark, options.data) for read in inputs])
+    if options.redo and options.job not in REDOABLE_SUMMARIES:
+        raise SystemExit(f"--redo applies only to {' and '.join(REDOABLE_SUMMARIES)}")
+    redo = {"redo": options.redo} if options.redo else {}
+    days = job(spark, options.table).add(*[read(spark, options.data) for read in inputs], **redo)
     print(f"added {len(days)} days")
 
 
@@ -214,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, landing, table)
     load.add_argument("job", choices=LOADS)
     load.add_argument("--start-from", metavar="DATA", help="data folder from which to fill a new table")
-    command("summarise", _summarise, data, table).add_argument("job", choices=SUMMARIES)
+    summarise = command("summarise", _summarise, data, table)
+    summarise.add_argument("job", choices=SUMMARIES)
+    summarise.add_argument("--redo", nargs="+", type=date.fromisoformat, metavar="DAY", help="days to compute again")
     command("stream", _stream, data, table, streaming).add_argument("job", choices=STREAMS)
     command("ingest", _ingest, landing, table, streaming)
     command("show", _show, table, result).add_argument("job", choices=_stored_jobs())

@@ -1,5 +1,6 @@
 """Folder listings and small marker files, on whichever file system Spark reads the data from."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new small file that readers see either whole or not at all."""
-        draft = self._locate(f"{name}.draft")
+        draft = self._locate(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
