@@ -109,16 +109,16 @@ def area_revenue_trend(purchases: DataFrame) -> DataFrame:
     takings_by_day = F.map_from_entries(F.collect_list(F.struct("feed_date", "takings")))
     every_day = (
         daily.groupBy("area")
-        .agg(takings_by_day.alias("takings"))
+        .agg(takings_by_day.alias("by_day"))
         .withColumn("calendar", calendar)
         .withColumn("feed_date", F.explode("calendar"))
-        .select("area", "feed_date", F.zeroifnull(F.round(F.col("takings")[F.col("feed_date")], 2)).alias("day"))
+        .withColumn("takings", F.zeroifnull(F.round(F.col("by_day")[F.col("feed_date")], 2)))
     )
     history = Window.partitionBy("area").orderBy("feed_date")
     return every_day.select(
         "area",
         "feed_date",
-        money.rounded("day").alias("revenue"),
-        money.rounded(F.sum("day").over(history.rowsBetween(-6, 0))).alias("revenue_7d"),
-        money.rounded(F.col("day") - F.lag("day", 7).over(history)).alias("week_change"),
+        money.rounded("takings").alias("revenue"),
+        money.rounded(F.sum("takings").over(history.rowsBetween(-6, 0))).alias("revenue_7d"),
+        money.rounded(F.col("takings") - F.lag("takings", 7).over(history)).alias("week_change"),
     )

@@ -14,20 +14,20 @@ from shelftally.sources.landing import latest_deliveries, paths_of
 from shelftally.sources.purchase_files import read_purchases
 from shelftally.sources.stock_files import read_stock
 
-# For each question, the columns of its answer that become `value` and `detail` in a combined report.
+# For each question, the columns of its answer that become `value` and, if any, `detail` in a combined report.
 REPORTED_COLUMNS = {
-    "top_products": ("total_purchases", None),
-    "item_type_share": ("purchase_percentage", None),
+    "top_products": ("total_purchases",),
+    "item_type_share": ("purchase_percentage",),
     "top_products_per_type": ("purchase_count", "rank"),
     "above_average_products": ("price", "average_price"),
-    "top_shops_by_units": ("total_sales", None),
-    "top_shops_by_revenue": ("revenue", None),
-    "top_areas_by_payment": ("purchase_count", None),
+    "top_shops_by_units": ("total_sales",),
+    "top_shops_by_revenue": ("revenue",),
+    "top_areas_by_payment": ("purchase_count",),
     "top_products_per_area": ("purchase_count", "rank"),
-    "lowest_revenue_areas": ("revenue", None),
+    "lowest_revenue_areas": ("revenue",),
     "insufficient_stock": ("purchases_made", "quantity_in_stock"),
 }
-_SUBJECTS = {"product_id": "bigint", "item_type": "string", "shop_id": "bigint", "area": "string"}
+_COMBINED_COLUMNS = ("feed_date", "question", "product_id", "item_type", "shop_id", "area", "value", "detail")
 
 
 def answer_questions(purchases: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -47,8 +47,11 @@ def answer_questions(purchases: DataFrame, stock: DataFrame, by: Sequence[str] =
 
 
 def combine_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack answers into one table: `feed_date`, `question`, what a row is about, `value` and `detail`."""
-    return union_all(_in_report_shape(question, answer) for question, answer in answers.items())
+    """Stack the ten answers into one table: `feed_date`, `question`, what a row is about, `value` and `detail`."""
+    stacked = union_all(_with_report_names(question, answer) for question, answer in answers.items())
+    if "feed_date" not in stacked.columns:
+        stacked = stacked.withColumn("feed_date", F.lit(None).cast("date"))
+    return stacked.select(*_COMBINED_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -76,26 +79,29 @@ class Report:
             answer.write.parquet(f"{folder}/{question}")
 
 
-def retail_report(spark: SparkSession, purchases_path: str, stock_path: str, strict: bool = False) -> Report:
+def retail_report(
+    spark: SparkSession, purchases_path: str, stock_path: str, *, infer: bool = False, strict: bool = False
+) -> Report:
     """Answer the ten questions from JSON Lines purchases and CSV stock.
 
     Given two landing folders, each day is answered on its own from its latest deliveries. Given
     plain files, folders or patterns, they are taken as one day. The text is parsed once, into a
     columnar copy that all answers share. Unless `strict`, a broken line counts as a sale of nulls.
+    With `infer`, the schemas come from the files, for feeds with other types such as ids in text.
     """
-    purchases = materialize(_read_current(read_purchases, spark, purchases_path, strict))
-    stock = _read_current(read_stock, spark, stock_path, strict)
+    purchases = materialize(_read_current(read_purchases, spark, purchases_path, infer=infer, strict=strict))
+    stock = _read_current(read_stock, spark, stock_path, infer=infer, strict=strict)
     by = ["feed_date"] if "feed_date" in purchases.columns + stock.columns else []
     if by:
         purchases, stock = _dated(purchases), _dated(stock)
     return Report({"purchases": purchases, "stock": stock}, answer_questions(purchases, stock, by))
 
 
-def _read_current(read: Callable[..., DataFrame], spark: SparkSession, path: str, strict: bool) -> DataFrame:
+def _read_current(read: Callable[..., DataFrame], spark: SparkSession, path: str, **options: bool) -> DataFrame:
     latest = latest_deliveries(spark, path)
     if latest:
-        return read(spark, paths_of(latest), strict=strict, landing=path)
-    return read(spark, path, strict=strict)
+        return read(spark, paths_of(latest), landing=path, **options)
+    return read(spark, path, **options)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -106,15 +112,7 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("feed_date", F.lit(None).cast("date"))
 
 
-def _in_report_shape(question: str, answer: DataFrame) -> DataFrame:
-    def column(source: str | None, kind: str):
-        return (F.col(source) if source in answer.columns else F.lit(None)).cast(kind)
-
-    value, detail = REPORTED_COLUMNS[question]
-    return answer.select(
-        column("feed_date", "date").alias("feed_date"),
-        F.lit(question).alias("question"),
-        *[column(name, kind).alias(name) for name, kind in _SUBJECTS.items()],
-        column(value, "double").alias("value"),
-        column(detail, "double").alias("detail"),
-    )
+def _with_report_names(question: str, answer: DataFrame) -> DataFrame:
+    measures = dict(zip(("value", "detail"), REPORTED_COLUMNS[question]))
+    as_doubles = {name: F.col(source).cast("double") for name, source in measures.items()}
+    return answer.withColumns({"question": F.lit(question), **as_doubles}).drop(*measures.values())

@@ -14,6 +14,8 @@ from shelftally.functions.dates import week_start
 _DISTINCT_PRECISION = 14
 _MERGE_GROUPS = 256
 _MAX_TRACKED_ITEMS = 1_000_000
+# One task merges all summaries of a type, so their number must not grow with the table.
+_MAX_QUANTILE_SUMMARIES = 10_000
 
 
 def approx_best_sellers(purchases: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -83,6 +85,7 @@ def approx_price_quantiles(
     quantiles = F.percentile_approx("price", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     types = (
         purchases.where(money.is_finite())
+        .coalesce(_MAX_QUANTILE_SUMMARIES)
         .groupBy("item_type")
         .agg(F.count("*").alias("priced_units"), quantiles.alias("price"))
         .withColumn("percent", F.lit(list(percents)).cast("array<bigint>"))

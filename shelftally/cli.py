@@ -23,6 +23,7 @@ from shelftally.session import build_session
 from shelftally.sinks.folders import Folder
 from shelftally.sinks.stored_table import superseded_folders
 from shelftally.sources import tables
+from shelftally.sources.landing import FILES_PER_BATCH
 from shelftally.sql import QUESTIONS, register_views, run_question, run_sql
 from shelftally.streaming.area_windows import HourlyAreaRevenue, PaypalShare
 from shelftally.streaming.best_sellers import DailyBestSellers
@@ -81,7 +82,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the ten daily questions from purchase and stock files."""
-    report = retail_report(spark, options.purchases, options.stock, options.strict)
+    report = retail_report(spark, options.purchases, options.stock, infer=options.infer, strict=options.strict)
     print(report.describe_inputs())
     if options.output:
         report.write(options.output)
@@ -189,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new folder to write Parquet to, instead of printing")
     result.add_argument("--rows", type=int, default=20, help="rows to print")
     streaming.add_argument("--every", help="keep running, with a batch every so often, such as '1 minute'")
-    streaming.add_argument("--files-per-batch", type=int, help="most files to take into one batch")
+    streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     risk.add_argument("--model", required=True, help="folder of the stored model")
     risk.add_argument("--day", required=True, type=date.fromisoformat, help="such as 2025-04-27")
 
@@ -204,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, result)
     report.add_argument("purchases", help="JSON Lines file, folder, pattern or landing folder")
     report.add_argument("stock", help="CSV file, folder, pattern or landing folder")
+    report.add_argument("--infer", action="store_true", help="take the schemas from the files")
     report.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
     commands.add_parser("list", help="List the ready-made queries.")

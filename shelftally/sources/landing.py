@@ -19,6 +19,8 @@ Paths = str | PathLike | Sequence[str | PathLike]
 
 # Columns that come from folder names, with their types.
 FOLDER_COLUMNS = {"feed_date": "date", "received_at": "bigint", "file_id": "bigint"}
+# A stream works off a large backlog in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 10_000
 
 
 class Delivery(NamedTuple):
@@ -87,10 +89,8 @@ def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None) ->
     return text.withColumns(typed).where(~is_blank("line"))
 
 
-def stream_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """`read_lines` for the files that arrive in the `file_id` folders of a landing folder."""
     folders = ", ".join(f"{name} {kind}" for name, kind in FOLDER_COLUMNS.items())
-    reader = spark.readStream.schema(f"value string, {folders}")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(f"value string, {folders}").option("maxFilesPerTrigger", files_per_batch)
     return reader.text(str(landing)).withColumnRenamed("value", "line").where(~is_blank("line"))

@@ -64,14 +64,15 @@ def read_purchases(
     """Read purchases from a folder, a pattern or a list of JSON Lines files.
 
     The declared schema takes one pass and ignores further fields; `infer` spends a second pass to
-    keep whatever the files hold. A broken line fails the job if `strict`, and otherwise counts as
-    a sale of nulls. Name the `landing` folder when `paths` are only some of its deliveries.
+    keep whatever the files hold. If `strict`, a broken line or a field of the wrong type fails the
+    job; otherwise the former is a sale of nulls and the latter a null. Name the `landing` folder
+    when `paths` are only some of its deliveries.
     """
     if infer:
         mode = "FAILFAST" if strict else "PERMISSIVE"
         return file_reader(spark, landing).options(**STANDARD_JSON).json(as_path_list(paths), mode=mode)
     purchases = parse_purchases(read_lines(spark, paths, landing))
     if strict:
-        complaint = F.concat(F.lit("broken purchase line: "), "line")
-        purchases = purchases.where(F.assert_true("is_object", complaint).isNull())
+        complaint = F.concat(F.lit("malformed purchase line: "), "line")
+        purchases = purchases.where(F.assert_true(F.col("is_object") & ~F.col("has_mismatch"), complaint).isNull())
     return purchases.drop("line", "is_object", "has_mismatch")

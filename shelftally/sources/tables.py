@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.sinks.folders import Folder
+from shelftally.sources.landing import FILES_PER_BATCH
 
 PURCHASES_SCHEMA = (
     "product_id bigint, item_type string, price double, shop_id bigint, payment_type string, "
@@ -49,11 +50,9 @@ def stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "stock_feed")
 
 
-def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table as a stream of its files: those that are there now, then those that are added."""
-    reader = spark.readStream.schema(_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
     # Spark streams folders and globs, so a table that is a single file is written as a glob.
     return reader.parquet(folder.child(f"{{{entry}}}" if folder.has_file(entry) else entry))

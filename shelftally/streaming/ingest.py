@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftally.analyses.areas import with_area
 from shelftally.functions import money
 from shelftally.sinks import quarantine
-from shelftally.sources.landing import stream_lines
+from shelftally.sources.landing import FILES_PER_BATCH, stream_lines
 from shelftally.sources.purchase_files import parse_purchases
 from shelftally.sources.tables import PURCHASES_SCHEMA
 
@@ -27,7 +27,7 @@ class PurchaseIngest:
         self._spark = spark
         self._folder = folder
 
-    def start(self, landing: str, files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH, **trigger: Any) -> StreamingQuery:
         """Watch a landing folder, from where the last run stopped. `trigger` is passed on to Spark."""
         lines = with_area(parse_purchases(stream_lines(self._spark, landing, files_per_batch)))
         routed = quarantine.route(lines, is_faulty=~F.col("is_object")).drop("is_object", "has_mismatch")
@@ -35,7 +35,7 @@ class PurchaseIngest:
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start(f"{self._folder}/lines")
 
-    def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, landing: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Ingest whatever has landed, and stop."""
         self.start(landing, files_per_batch, availableNow=True).awaitTermination()
 

@@ -43,17 +43,20 @@ def test_paths_may_be_a_folder_a_pattern_or_a_list(spark, tmp_path):
         assert sorted(row[0] for row in in_order(read_purchases(spark, paths))) == products
 
 
-def test_a_wrong_field_leaves_the_others_intact(spark, tmp_path):
+def test_a_wrong_field_leaves_the_others_intact_unless_strict(spark, tmp_path):
     location, time = {"lat": "north", "lon": 3}, "2025-03-03T03:00:00+02:00"
     line = json_line("7", "12,50", item_type="baño", payment_type=4, location=location, purchased_at=time, tags=[])
-    rows = in_order(read_purchases(spark, write_lines(tmp_path / "a.json", ["", line, " \t"])))
+    path = write_lines(tmp_path / "a.json", ["", line, " \t"])
+    with pytest.raises(Exception, match="malformed purchase line"):
+        read_purchases(spark, path).count()
+    rows = in_order(read_purchases(spark, path, strict=False))
     assert rows == [(None, "baño", None, 1, "4", {"lat": None, "lon": 3.0}, hour(1))]
 
 
 def test_broken_lines_are_sales_of_nulls_unless_strict(spark, tmp_path):
     path = write_lines(tmp_path / "a.json", BROKEN_PURCHASE_LINES)
     assert bag(read_purchases(spark, path, strict=False)) == {(None,) * 7: len(BROKEN_PURCHASE_LINES)}
-    with pytest.raises(Exception, match="broken purchase line"):
+    with pytest.raises(Exception, match="malformed purchase line"):
         read_purchases(spark, path).count()
 
 
@@ -139,6 +142,15 @@ def test_report_from_two_plain_files(spark, tmp_path):
     assert in_order(spark.read.parquet(str(tmp_path / "answers" / "insufficient_stock"))) == [(1, 1, 2)]
 
 
+def test_report_on_a_feed_with_shop_ids_in_text(spark, tmp_path):
+    line = json_line(shop_id="north", item_type="shoe", payment_type="cash", location={"lon": 3})
+    purchases = write_lines(tmp_path / "sold.json", [line, line, "{"])
+    report = retail_report(spark, purchases, write_lines(tmp_path / "held.csv", [HEADER, "1,1"]), infer=True)
+    answers = {question: in_order(answer) for question, answer in report.answers.items()}
+    assert (answers["top_shops_by_revenue"], answers["insufficient_stock"]) == ([("north", 20.0)], [(1, 1, 2)])
+    assert ("north",) in bag(report.combined().select("shop_id"))
+
+
 def test_report_takes_each_day_from_its_latest_deliveries(spark, tmp_path):
     deliver(tmp_path / "sold", 0, 1, [json_line(9)])
     deliver(tmp_path / "sold", 0, 2, [json_line(1)] * 2)
