@@ -47,9 +47,9 @@ class LiveTable(ABC):
     def _follow(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    @abstractmethod
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        """A micro-batch of `_follow` as changes in the table's schema."""
-        return batch
+        """A micro-batch of `_follow`, reduced to the changes that it means for the table."""
 
     def _affected(self, table: StoredTable, changes: DataFrame) -> list[str]:
         """The partitions that the changes can alter."""
@@ -68,11 +68,14 @@ class LiveTable(ABC):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table(batch.sparkSession)
+        last_batch = table.progress().get("batch", -1)
+        if batch_id < last_batch:
+            raise RuntimeError(f"the checkpoint in {self._folder} is older than the table beside it")
         changes = self._summarise(batch).persist()
         try:
             # This runs for a replayed batch too, since Spark saves its own state only as a batch is read.
             affected = self._affected(table, changes)
-            if affected and batch_id > table.progress().get("batch", -1):
+            if affected and batch_id > last_batch:
                 rows = self._merge(table.read(affected), changes)
                 table.replace(rows, affected, progress={"batch": batch_id, "affected": affected})
         finally:

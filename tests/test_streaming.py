@@ -68,6 +68,14 @@ def test_a_late_row_joins_two_sessions_across_a_week(arrive):
     assert arrive(ShopSessions, at(1, 5.000001)) == joined
 
 
+def test_a_checkpoint_from_before_the_table_is_refused(arrive, tmp_path):
+    arrive(AvailableStock, [sale()])
+    arrive(AvailableStock, [sale()])
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="older than the table"):
+        arrive(AvailableStock, [sale()])
+
+
 def test_a_maximum_delay_closes_old_windows(arrive):
     arrive(HourlyAreaRevenue, [sale(on=0), sale(on=9), sale(on=10)], max_delay="3 days")
     hours = arrive(HourlyAreaRevenue, [sale(on=0), sale(on=9)], max_delay="3 days")
