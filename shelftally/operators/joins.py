@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DateType, MapType, StringType, StructType
 
 from shelftally.sinks.scratch import materialize
 
@@ -67,15 +67,17 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) ->
     """Add to each row some aggregates over its `by` group, like a window that gathers no group in one task.
 
     A null key is a group too. Without `by` the figures are a single row, which reaches the tasks
-    as a scalar subquery: no join, and no job while the query is being built.
+    as a scalar subquery, and by day the calendar bounds them. Any others have to be measured first.
     """
     values = F.struct(*[figure.alias(name) for name, figure in figures.items()]).alias("_figures")
-    if by:
-        keyed = rows.withColumn("_group", F.struct(*by))
-        groups = keyed.groupBy("_group").agg(values, F.count("*").alias("_rows"))
-        joined = join_summary(keyed, groups, ["_group"], weight="_rows")
+    if not by:
+        return rows.withColumn("_figures", rows.agg(values).scalar()).select(*rows.columns, "_figures.*")
+    keyed = rows.withColumn("_group", F.struct(*by))
+    groups = keyed.groupBy("_group").agg(values, F.count("*").alias("_rows"))
+    if [rows.schema[name].dataType for name in by] == [DateType()]:
+        joined = keyed.join(F.broadcast(groups), "_group")
     else:
-        joined = rows.withColumn("_figures", rows.agg(values).scalar())
+        joined = join_summary(keyed, groups, ["_group"], weight="_rows")
     return joined.select(*rows.columns, "_figures.*")
 
 
