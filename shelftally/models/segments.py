@@ -30,14 +30,21 @@ def shop_segments(purchases: DataFrame, segments: int = 5, types: int = 8, attem
     """`shop_mixes` with a `segment` from 1, found by k-means. Large and small shops weigh the same.
 
     An unlucky start can merge two real segments, so the tightest of several `attempts` is kept.
+    Segments are numbered by their share of the best-selling type, highest first.
     """
     shops = materialize(shop_mixes(purchases, types))
     if shops.isEmpty():
         return shops.withColumn("segment", F.lit(None).cast("long"))
-    points = shops.withColumn("features", array_to_vector(F.map_values("mix")))
+    # The random starts depend on the order of the rows, which a read from files does not fix.
+    in_fixed_order = shops.repartition("shop_id").sortWithinPartitions("shop_id")
+    points = in_fixed_order.withColumn("features", array_to_vector(F.map_values("mix")))
     fits = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in range(attempts)]
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return model.transform(points).select(*shops.columns, (F.col("prediction") + 1).cast("long").alias("segment"))
+
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = [sorted(centres, reverse=True).index(centre) + 1 for centre in centres]
+    segment = F.get(F.lit(numbers), F.col("prediction")).cast("long")
+    return model.transform(points).select(*shops.columns, segment.alias("segment"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def test_segments_are_tight_and_each_shop_is_in_its_nearest(spark, request, fold
     mixes, segments = map(np.array, zip(*in_order(segmented.select(F.map_values("mix"), "segment"))))
     assert set(segments) == {1, 2, 3, 4, 5} and mixes.shape[1] == 8
     means = np.array([mixes[segments == number].mean(axis=0) for number in range(1, 6)])
+    assert list(means[:, 0]) == sorted(means[:, 0], reverse=True)
     distances = ((mixes[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) + 1 == segments).all()
     assert distances.min(axis=1).sum() < 0.5 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
