@@ -19,6 +19,7 @@ from shelftally.analyses.daily import (
 )
 from shelftally.functions import money
 from shelftally.operators.joins import union_all
+from shelftally.operators.ranking import key_of_lowest
 
 
 def insufficient_stock(purchases: DataFrame, stock: DataFrame) -> DataFrame:
@@ -180,8 +181,8 @@ def reorder_points(
         (F.col("units") / F.col("days")).alias("mean_units"),
         (F.sqrt(F.col("days") * F.col("squares") - units * units) / F.col("days")).alias("stddev_units"),
     )
-    newest_first = F.struct((-F.unix_date("feed_date")).alias("age"), "quantity")
-    levels = counted_stock(stock).groupBy("product_id").agg(F.min(newest_first)["quantity"].alias("quantity"))
+    newest_level = key_of_lowest(-F.unix_date("feed_date"), "quantity")
+    levels = counted_stock(stock).groupBy("product_id").agg(newest_level.alias("quantity"))
     point = lead_days * F.col("mean_units") + safety_factor * math.sqrt(lead_days) * F.col("stddev_units")
     return (
         demand.withColumn("reorder_point", point)

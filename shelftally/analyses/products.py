@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from shelftally.analyses.sales import units_by
 from shelftally.functions import money
 from shelftally.functions.dates import week_start
-from shelftally.operators.ranking import highest, with_rank, with_running_totals
+from shelftally.operators.ranking import highest, key_of_lowest, with_rank, with_running_totals
 
 
 def leading_type() -> Column:
     """Aggregate over `units` per `item_type`: the non-null type with most; ties go to the lowest."""
-    best_first = F.struct((-F.col("units")).alias("order"), "item_type")
-    return F.min(F.when(F.col("item_type").isNotNull(), best_first))["item_type"]
+    return key_of_lowest(F.when(F.col("item_type").isNotNull(), -F.col("units")), "item_type")
 
 
 def product_catalog(purchases: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from shelftally.session import build_session
 from shelftally.sinks.folders import Folder
 from shelftally.sinks.stored_table import superseded_folders
 from shelftally.sources import tables
+from shelftally.sources.archive import read_archive
 from shelftally.sources.landing import FILES_PER_BATCH
 from shelftally.sql import QUESTIONS, register_views, run_question, run_sql
 from shelftally.streaming.area_windows import HourlyAreaRevenue, PaypalShare
@@ -110,6 +111,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(spark, options.text)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn a landing folder into a feed table, with one numbered row per line."""
+    return read_archive(spark, options.landing)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined lines, and count both per file."""
     check, feed = VALIDATIONS[options.feed]
@@ -122,7 +128,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     table = job(spark, options.table)
     if options.start_from:
         table.start_from(starting_rows(spark, options.start_from))
-    print(f"loaded {len(table.load(options.landing))} deliveries")
+    print(f"deliveries loaded: {len(table.load(options.landing))}")
 
 
 def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,7 +138,7 @@ def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"--redo applies only to {' and '.join(REDOABLE_SUMMARIES)}")
     redo = {"redo": options.redo} if options.redo else {}
     days = job(spark, options.table).add(*[read(spark, options.data) for read in inputs], **redo)
-    print(f"added {len(days)} days")
+    print(f"days added: {len(days)}")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -216,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--payment-type", default=argparse.SUPPRESS)
     command("sql", _sql, data, result).add_argument("text")
 
+    command("archive", _archive, landing, result)
     command("validate", _validate, data, table, result).add_argument("feed", choices=VALIDATIONS)
     load = command("load", _load, landing, table)
     load.add_argument("job", choices=LOADS)

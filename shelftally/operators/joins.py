@@ -60,7 +60,7 @@ def join_summary(
 
     is_hot = F.col(weight) / all_rows * (limit // widest) > 1
     cold_rows = rows.join(F.broadcast(summary.where(is_hot).select(on)), on, "left_anti")
-    return rows.join(F.broadcast(wanted.where(is_hot)), on).unionByName(cold_rows.join(wanted, on))
+    return rows.join(F.broadcast(wanted.where(is_hot)), on).unionByName(cold_rows.join(wanted.hint("merge"), on))
 
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:

@@ -9,9 +9,10 @@ from shelftally.functions.text import is_number, to_integer
 from shelftally.operators.joins import union_all
 from shelftally.session import changed_settings
 from shelftally.sinks.scratch import materialize
+from shelftally.sources.archive import read_numbered_lines
 from shelftally.sources.landing import Paths, read_lines
 from shelftally.sources.purchase_files import STANDARD_JSON, enveloped_line, parse_purchases
-from shelftally.sources.stock_files import read_numbered_lines, split_under_headers
+from shelftally.sources.stock_files import split_under_headers
 
 # CSV column types, each able to hold the values of those before it.
 _CSV_TYPES = ("int", "bigint", "double", "string")

@@ -75,8 +75,8 @@ def file_reader(spark: SparkSession, landing: str | None) -> DataFrameReader:
     return spark.read.option("basePath", str(landing)) if landing else spark.read
 
 
-def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None) -> DataFrame:
-    """The lines of text files that are not blank, as `line`, beside any folder columns.
+def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None, keep_blank: bool = False) -> DataFrame:
+    """The lines of text files, normally without the blank ones, as `line` beside any folder columns.
 
     Lines from a `landing` folder have all of `FOLDER_COLUMNS`, null where there is no such level.
     """
@@ -86,7 +86,8 @@ def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None) ->
         for name, kind in FOLDER_COLUMNS.items()
         if landing or name in text.columns
     }
-    return text.withColumns(typed).where(~is_blank("line"))
+    lines = text.withColumns(typed)
+    return lines if keep_blank else lines.where(~is_blank("line"))
 
 
 def stream_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

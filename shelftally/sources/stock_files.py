@@ -9,24 +9,13 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.text import csv_fields, to_integer
 from shelftally.operators.joins import join_summary
-from shelftally.sinks.scratch import materialize
-from shelftally.sources.landing import Paths, as_path_list, file_reader, read_lines
+from shelftally.sources.archive import read_numbered_lines
+from shelftally.sources.landing import Paths, as_path_list, file_reader
 
 STOCK_COLUMNS = ("product_id", "quantity")
 EXPECTED_HEADER = ",".join(STOCK_COLUMNS)
 
 
-def read_numbered_lines(spark: SparkSession, paths: Paths, landing: str | None = None) -> DataFrame:
-    """The lines of text files, with their `file_path` and a `line_id` that rises within each file.
-
-    Large files are read in parallel splits. The numbers depend on those splits, so the lines are
-    written out once to keep them the same for every later use.
-    """
-    split_start = F.col("_metadata.file_block_start").alias("split")
-    line_id = F.struct(split_start, F.monotonically_increasing_id().alias("row")).alias("line_id")
-    return materialize(read_lines(spark, paths, landing).select("*", "_metadata.file_path", line_id))
-
-
 def split_under_headers(lines: DataFrame, file: str) -> DataFrame:
     """Add each `line`'s `fields`, and what the first line of its `file` says about them.
 

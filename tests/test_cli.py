@@ -48,6 +48,21 @@ def test_validate(rows_of, odd_dir, tmp_path):
     assert (10, 0, 1) in rows_of("validate", "purchases", "--data", odd_dir, "--table", tmp_path / "checked")
 
 
+def test_landed_files_are_archived_and_validated(rows_of, tmp_path):
+    landing = deliver(tmp_path / "landing", 0, 1, ["product_id,quantity", "1,1", "1,2", "2,2"])
+    main(["archive", "--landing", landing, "--output", str(tmp_path / "stock_feed.parquet")])
+    assert rows_of("validate", "stock", "--data", tmp_path, "--table", tmp_path / "checked") == [(1, 2, 1)]
+
+
+def test_only_some_summaries_can_redo_a_day(spark, odd_dir, tmp_path, capsys):
+    shared = ["--data", odd_dir, "--table", str(tmp_path), "--redo", str(day(1))]
+    for _ in range(2):
+        main(["summarise", "assortment", *shared])
+    assert capsys.readouterr().out.endswith("days added: 1\n")
+    with pytest.raises(SystemExit, match="applies only"):
+        main(["summarise", "shop-sales", *shared])
+
+
 def test_load(rows_of, tmp_path):
     landing = deliver(tmp_path / "landing", 0, 1, [json_line(1, 2.5)] * 2)
     main(["load", "product-totals", "--landing", landing, "--table", str(tmp_path / "table")])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelftally.analyses.report import REPORTED_COLUMNS, retail_report
 from shelftally.session import changed_settings
 from shelftally.sources import tables
+from shelftally.sources.archive import read_archive
 from shelftally.sources.inference import infer_csv_schema, infer_json_schema
 from shelftally.sources.landing import latest_deliveries
 from shelftally.sources.purchase_files import read_purchases
 from shelftally.sources.stock_files import read_stock
-from tests.builders import bag, day, deliver, hour, in_order, json_line, write_lines
+from tests.builders import bag, day, deliver, feed_of, hour, in_order, json_line, write_lines
 from tests.odd_tables import BROKEN_PURCHASE_LINES
 
 HEADER = "product_id,quantity"
@@ -130,6 +131,16 @@ def test_the_latest_delivery_is_chosen_by_time_not_by_name(spark, tmp_path):
     assert [found.received_at for found in latest_deliveries(spark, tmp_path, {str(day(0)): 10})] == [5]
 
 
+def test_a_landing_folder_becomes_a_feed_table(spark, tmp_path, as_if_large):
+    long_file = [f"{number},{number % 7}" for number in range(2000)]
+    files = [(1, 1, [HEADER, "", *long_file]), (1, 1, [HEADER, " "]), (0, 2.5, ["1,1", "1,1"])]
+    for file_id, (on, arrival, lines) in enumerate(files):
+        deliver(tmp_path, on, int(hour(arrival).timestamp()) * 10**6, lines, file_id)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        archive, expected = read_archive(spark, str(tmp_path)), feed_of(spark, files)
+    assert (archive.dtypes, bag(archive)) == (expected.dtypes, bag(expected))
+
+
 def test_report_from_two_plain_files(spark, tmp_path):
     purchases = write_lines(tmp_path / "sold.json", [json_line(1), json_line(1), json_line(2), "{"])
     report = retail_report(spark, purchases, write_lines(tmp_path / "held.csv", [HEADER, "1,1", "2,1"]))
