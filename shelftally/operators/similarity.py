@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.joins import join_summary, spread, union_all
-from shelftally.operators.ranking import highest, ranked_top_n, with_rank
+from shelftally.operators.ranking import highest, ranked_top_n, top_n, with_rank
 from shelftally.sinks.scratch import materialize
 
 _ORDERINGS = 6
 _SIZED_ORDERINGS = 4
 _HASHES_PER_ORDERING = 3
+_SPARE_NEIGHBOURS = 3
 _MAX_PROBES = 1000
 
 
@@ -26,24 +27,33 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For the sets given by rows `(owner, item)`, up to `n` rows `(owner, rank, peer, similarity)` each.
 
-    Peers share at least one item; ties go to the lower peer. The search ends once a step raises
-    the sum of the similarities by no more than the fraction `min_gain`.
+    Peers share at least one item, and a list is short only if no further such set exists. Ties go
+    to the lower peer. The search ends once a step raises the sum of the similarities by no more
+    than the fraction `min_gain`.
     """
     members = materialize(members.distinct())
     signatures = materialize(_signatures(members))
-    slices = materialize(_slices(members, signatures.select("owner", "size"), items_per_slice))
+    sized = join_summary(members, signatures.select("owner", "size"), ["owner"], weight="size")
+    slices = materialize(_slices(sized, items_per_slice))
+    scored = []
 
-    breadth = n + 3
-    candidates = _adjacent_in_sort_order(signatures, reach=(n + 1) // 2)
-    tried, quality = [], 0.0
+    def graph_with(pairs: DataFrame) -> DataFrame:
+        untried = pairs.join(union_all(scored), ["a", "b"], "left_anti") if scored else pairs
+        scored.append(materialize(_with_similarity(untried, slices, items_per_slice)))
+        return materialize(_best_of(union_all(scored), n + _SPARE_NEIGHBOURS))
+
+    graph = graph_with(_adjacent_in_sort_order(signatures, reach=(n + 1) // 2))
+    unfilled = signatures.select("owner").join(graph.where(F.col("rank") == n).select("a.owner"), "owner", "left_anti")
+    if not unfilled.isEmpty():
+        graph = graph_with(_sharing_an_item(sized, unfilled, n))
+
+    quality = 0.0
     while True:
-        tried.append(materialize(_with_similarity(candidates, slices, items_per_slice)))
-        graph = materialize(_best_of(union_all(tried), breadth))
         best = graph.where(F.col("rank") <= n)
         earlier, (quality,) = quality, best.agg(F.zeroifnull(F.sum("similarity"))).first()
         if quality <= earlier * (1 + min_gain):
             return best.select("a.owner", "rank", F.col("b.owner").alias("peer"), "similarity")
-        candidates = _neighbours_of_neighbours(graph).join(union_all(tried), ["a", "b"], "left_anti")
+        graph = graph_with(_neighbours_of_neighbours(graph))
 
 
 def exact_neighbours(members: DataFrame, n: int, probes: int) -> DataFrame:
@@ -95,10 +105,9 @@ def _slice_count(size: Column, items_per_slice: int) -> Column:
     return F.pow(2, F.greatest(F.ceil(F.log2(size / items_per_slice)), F.lit(0))).cast("long")
 
 
-def _slices(members: DataFrame, sizes: DataFrame, items_per_slice: int) -> DataFrame:
+def _slices(sized: DataFrame, items_per_slice: int) -> DataFrame:
     """Each set as arrays of bounded length, cut by the hash of the item."""
     number = F.pmod(F.xxhash64("item"), _slice_count(F.col("size"), items_per_slice))
-    sized = join_summary(members, sizes, ["owner"], weight="size")
     return sized.groupBy("owner", number.alias("slice")).agg(F.collect_list("item").alias("items"))
 
 
@@ -125,6 +134,23 @@ def _adjacent_in_sort_order(signatures: DataFrame, reach: int) -> DataFrame:
     return _as_pairs(placed.select("ordering", "a", later).join(others, ["ordering", "rank"]))
 
 
+def _sharing_an_item(sized: DataFrame, owners: DataFrame, n: int) -> DataFrame:
+    """Pairs that give each of `owners` its `n` peers, or all that it has, where overlaps are too slight for MinHash.
+
+    An item's `n + 1` smallest sets are enough for that, and have most to gain from one shared item.
+    """
+    holdings = sized.select("item", "owner", F.struct("size", "owner").alias("a"))
+    smallest = top_n(holdings.select("item", F.col("a").alias("b")), [F.col("b")], n + 1, ["item"])
+    overlaps = (
+        holdings.join(owners, "owner", "left_semi")
+        .join(materialize(smallest).hint("merge"), "item")
+        .where(F.col("a") != F.col("b"))
+        .groupBy("a", "b")
+        .agg(_jaccard(F.count("*"), F.col("a.size"), F.col("b.size")).alias("at_least"))
+    )
+    return _as_pairs(top_n(overlaps, highest("at_least", "b.owner"), n, ["a"]))
+
+
 def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
     """Only outgoing links are followed, so a set that many others like yields no pairs among them."""
     first_hop = graph.select("a", F.col("b.owner").alias("via"))

@@ -16,7 +16,7 @@ class ShopSessions(LiveTable):
 
     A late row can join two sessions, which Spark's streaming session window could only report by
     repeating all sessions in every batch. Here they are stored by the week in which they end, and
-    a batch reopens only those that it can reach. Rows without a shop or a time are left out.
+    a batch reopens the weeks from its oldest sale on. Rows without a shop or a time are left out.
     """
 
     schema = (

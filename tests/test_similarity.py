@@ -63,3 +63,12 @@ def test_a_shop_without_a_shared_product_has_no_peers(spark):
     pairs = [(1, 1), (1, 1), (1, 2), (2, 2), (3, 3), (3, None), (2, None), (None, 3)]
     purchases = purchases_of(spark, [sale(product, shop_id=shop) for shop, product in pairs])
     assert sorted(in_order(similar_shops(purchases))) == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
+
+
+def test_a_list_is_short_only_if_no_further_peer_exists(spark):
+    chance = random.Random(10)
+    owners, items = zip(*[(owner, chance.randrange(60_000)) for owner in range(300) for _ in range(30)])
+    members = table_of(spark, owner=owners, item=items)
+    found, sets = in_order(nearest_neighbours(members, 5)), as_sets(members)
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in brute_force.nearest_sets(sets, 5))
+    assert share_of_best(found, sets) > 0.9
