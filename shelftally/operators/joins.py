@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DateType, MapType, StringType, StructType
 
-from shelftally.sinks.scratch import materialize
+from shelftally.sinks.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.shelftally.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -32,9 +32,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     also keeps Spark from broadcasting the other side on a guess, which after an `explode` is far
     too low.
     """
-    rows = materialize(rows)
-    (size,) = rows.agg(F.zeroifnull(F.sum(_row_bytes(rows)))).first()
-    return F.broadcast(rows) if size <= _broadcast_limit(rows) else rows.hint("merge")
+    rows, size = materialize_measured(rows, bytes=F.sum(_row_bytes(rows)))
+    return F.broadcast(rows) if (size["bytes"] or 0) <= _broadcast_limit(rows) else rows.hint("merge")
 
 
 def join_summary(
@@ -42,23 +41,22 @@ def join_summary(
 ) -> DataFrame:
     """Inner-join detail rows to the keys of their summary that meet `where`, safe from hot keys.
 
-    `summary` has one row for every key of `rows`, and its `weight` column counts that key's rows.
+    `summary` has at most one row for a key of `rows`, and its `weight` column counts that key's rows.
     It is written out and measured. If the wanted keys fit the broadcast limit, the detail rows
     never move. If only `k` of them would fit, the hot keys are broadcast: those with more than one
     `k`th of all rows, of which there cannot be more than `k`. What is left to shuffle is then even.
     """
     on = list(on)
     where = F.lit(True) if where is None else where
-    summary = materialize(summary)
     row_bytes, limit = _row_bytes(summary), _broadcast_limit(summary)
-    wanted_bytes, widest, all_rows = summary.agg(
-        F.zeroifnull(F.sum(F.when(where, row_bytes))), F.max(row_bytes), F.sum(weight)
-    ).first()
+    summary, size = materialize_measured(
+        summary, wanted_bytes=F.sum(F.when(where, row_bytes)), widest=F.max(row_bytes), all_rows=F.sum(weight)
+    )
     wanted = summary.where(where)
-    if wanted_bytes <= limit:
+    if (size["wanted_bytes"] or 0) <= limit:
         return rows.join(F.broadcast(wanted), on)
 
-    is_hot = F.col(weight) / all_rows * (limit // widest) > 1
+    is_hot = F.col(weight) / size["all_rows"] * (limit // size["widest"]) > 1
     cold_rows = rows.join(F.broadcast(summary.where(is_hot).select(on)), on, "left_anti")
     return rows.join(F.broadcast(wanted.where(is_hot)), on).unionByName(cold_rows.join(wanted.hint("merge"), on))
 
@@ -95,4 +93,4 @@ def _row_bytes(rows: DataFrame) -> Column:
             return _FIELD_BYTES + F.zeroifnull(F.octet_length(value.cast("string")))
         return _FIELD_BYTES
 
-    return F.lit(size(F.struct("*"), rows.schema))
+    return F.lit(size(F.struct(*[f"`{name}`" for name in rows.columns]), rows.schema))

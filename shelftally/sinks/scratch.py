@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelftally.sinks.folders import Folder
 
@@ -37,3 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """`materialize` the rows, and take some aggregates over them in the same pass."""
+    observation = Observation()
+    copy = materialize(rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
+    return copy, observation.get
