@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The URI of an entry, scheme included, which means the same on every machine."""
+        return self._files.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def find(self, pattern: str, descending: bool = False) -> Iterator[str]:
         """The entries that match a glob, by name and relative to this folder; none if it is missing."""
         matches = self._files.globStatus(self._locate(pattern)) or []
