@@ -8,7 +8,7 @@ joins the links into components, of which one line stays. Lines and shingles go
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import document_key, free_name
@@ -16,16 +16,19 @@ from shelftally.llm.union_find import find, union_find
 from shelftally.operators.joins import as_lookup, join_summary, spread
 from shelftally.sinks.scratch import materialize
 
-# In UTF-32 every character has four bytes, so a shingle is cut out in constant time.
-_CHAR_BYTES = 4
-_LINES_PER_SALT = 256
+# Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
+# character beyond the basic plane counts as two.
+_ENCODING, _CHAR_BYTES = "UTF-16LE", 2
+# Updating a line's minima costs more than hashing a shingle, so one exploded row brings several.
+_SHINGLES_PER_ROW = 16
+_LINES_PER_SALT = 128
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as copies, and how hard they are searched for.
 
-    The default bands find 98.5% of the pairs that lie right on the threshold and 99.98% of those at 0.9.
+    The default bands find about 98% of the pairs that lie right on the threshold and 99.9% of those at 0.9.
     """
 
     threshold: float = 0.8
@@ -33,10 +36,6 @@ class LineSimilarity:
     bands: int = 8
     band_rows: int = 4
 
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a bucket."""
-        return 1 - (1 - similarity**self.band_rows) ** self.bands
-
 
 def remove_duplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), count_as: str | None = None
@@ -70,106 +69,118 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines = lines.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
     lines = lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
 
-    roots = _similar_line_roots(lines.select("line", "text"), similarity)
-    places = materialize(find(lines.drop("text"), "line", roots))
+    members = _bucket_members(lines, similarity)
+    candidates = as_lookup(members.select("line", F.lit(True).alias("is_candidate")).distinct())
+    marked = lines.join(candidates, "line", "left").withColumn("text", F.when(F.col("is_candidate"), F.col("text")))
+    marked = materialize(marked.drop("is_candidate"))
+    roots = _component_roots(members, materialize(marked.select("line", "text").dropna().distinct()), similarity)
+
+    places = find(marked.drop("text"), "line", roots)
     place = F.struct("document", "line_no")
     groups = places.groupBy("line").agg(F.min(place).alias("kept"), F.count("*").alias("copies"))
     repeated = join_summary(places, groups.where(F.col("copies") > 1), ["line"], weight="copies")
     return repeated.where(place != F.col("kept")).select("document", "line_no", "kept")
 
 
-def _similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The components that verifying all pairs of every bucket would give, without forming those pairs.
+def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each `line` of every `bucket` that holds several, with the bucket's most repeated line as `leader`."""
+    entries = materialize(_signatures(lines, similarity)).select("line", "weight", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    members = materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
+    leaders = members.groupBy("bucket").agg(F.max_by("line", "weight").alias("leader"), F.count("*").alias("size"))
+    return join_summary(members, leaders, ["bucket"], weight="size").select("bucket", "line", "leader")
 
-    Each line is first held against its bucket's leader, which joins a mass of near copies in linear
-    work. After that, only lines that share a bucket but not yet a component can change the result.
+
+def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per distinct `line`, a bucket for each band, and as `weight` a measure of how much text its copies make up.
+
+    Each MinHash value is the least of the shingle hashes after an exclusive or with its own mask.
     """
-    members = _bucket_members(lines, similarity)
-    texts = materialize(lines.join(as_lookup(members.select("line").distinct()), "line", "left_semi").distinct())
+    # A generator computes its input once, whereas a projection would be pasted into the loop over shingles.
+    wide = lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
+    last = _last_start("chars", similarity)
+    runs = wide.selectExpr("line", "chars", f"explode(sequence(1, {last}, {_CHAR_BYTES * _SHINGLES_PER_ROW})) AS start")
+    shingles = {
+        f"shingle_{step}": F.expr(_shingle("chars", f"least(start + {_CHAR_BYTES * step}, {last})", similarity))
+        for step in range(_SHINGLES_PER_ROW)
+    }
+    masks = random.Random(0)
+
+    def min_hash() -> str:
+        mask = masks.randrange(-(1 << 63) + 1, 1 << 63)
+        masked = ", ".join(f"{name} ^ {mask}L" for name in shingles)
+        return f"min(least({masked}))"
 
-    with_leaders = members.select(F.col("line").alias("a"), F.col("leader").alias("b"))
-    early = union_find(_verified(with_leaders, texts, similarity))
-    followers = members.where(F.col("line") != F.col("leader")).select("bucket", "line", F.col("line").alias("root"))
-    bridges = _verified(_pairs_across_components(find(followers, "root", early)), texts, similarity)
-    late = union_find(find(find(bridges, "a", early), "b", early))
+    bands = [
+        F.expr(f"xxhash64({band}, {', '.join(min_hash() for _ in range(similarity.band_rows))})")
+        for band in range(similarity.bands)
+    ]
+    return runs.withColumns(shingles).groupBy("line").agg(F.count("*").alias("weight"), F.array(*bands).alias("buckets"))
 
-    all_lines = texts.select(F.col("line").alias("node"), F.col("line").alias("root"))
-    return as_lookup(find(find(all_lines, "root", early), "root", late))
 
+def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The components that verifying all pairs of every bucket would give, without forming those pairs.
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` of every `bucket` that holds several, with the bucket's most repeated line as `leader`."""
-    wide = lines.select("line", F.encode("text", "UTF-32").alias("chars"))
-    cut = wide.select("line", "chars", F.explode_outer(_shingle_starts(F.col("chars"), similarity)).alias("start"))
-    shingle = F.shiftrightunsigned(_shingle(F.col("chars"), F.col("start"), similarity), 32)
+    Each line is first held against its bucket's leader, which joins a mass of near copies in linear
+    work. After that, only lines that share a bucket but not yet a component can change the result.
+    """
+    followers = materialize(members.where(F.col("line") != F.col("leader")))
+    early = union_find(_links_to_leaders(followers, texts, similarity))
+    placed = find(followers.select("bucket", "line", F.col("line").alias("root")), "root", early)
+    late = union_find(_links_across_components(placed, texts, similarity))
+    every_line = texts.select(F.col("line").alias("node"), F.col("line").alias("root"))
+    return as_lookup(find(find(every_line, "root", early), "root", late).where(F.col("node") != F.col("root")))
 
-    # Multiplying by an odd number permutes the 32-bit hashes; below 2**31 the product fits a long.
-    draws = random.Random(0)
-    factors = [[draws.randrange(1 << 30, 1 << 31) | 1 for _ in range(similarity.band_rows)] for _ in range(similarity.bands)]
-    bands = [
-        F.xxhash64(F.lit(band), *[F.min((F.col("shingle") * factor).bitwiseAND(0xFFFFFFFF)) for factor in row])
-        for band, row in enumerate(factors)
-    ]
-    signed = materialize(
-        cut.select("line", shingle.alias("shingle"))
-        .groupBy("line")
-        .agg(F.count("*").alias("weight"), F.array(*bands).alias("buckets"))
-    )
 
-    entries = signed.select("line", "weight", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
-    leaders = members.groupBy("bucket").agg(F.max_by("line", "weight").alias("leader"), F.count("*").alias("size"))
-    return join_summary(members, leaders, ["bucket"], weight="size").select("bucket", "line", "leader")
+def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    pairs = followers.select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct()
+    for end in "ab":
+        pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
+    pairs = spread(pairs, "a", "b")
+    for end in "ab":
+        pairs = _with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
+    return pairs.where(_are_similar("a_set", "b_set", similarity))
+
 
+def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Hold the lines outside each bucket's largest component against the bucket's lines of other components.
 
-def _pairs_across_components(members: DataFrame) -> DataFrame:
-    """Pair the lines outside each bucket's largest component with the bucket's lines of other components."""
-    parts = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    A large bucket is salted, and the similarity is part of the join, so only links between roots come out.
+    """
+    parts = followers.groupBy("bucket", "root").agg(F.count("*").alias("size"))
     divided = parts.groupBy("bucket").agg(
         F.max_by("root", "size").alias("largest"), F.sum("size").alias("size"), F.count("*").alias("parts")
     )
-    members = materialize(join_summary(members, divided.where(F.col("parts") > 1), ["bucket"], weight="size"))
+    members = join_summary(followers, divided.where(F.col("parts") > 1), ["bucket"], weight="size")
+    members = members.join(texts.hint("merge"), "line").withColumn("salts", F.ceil(F.col("size") / _LINES_PER_SALT))
 
-    salts = F.ceil(F.col("size") / _LINES_PER_SALT)
-    is_outside = F.col("root") != F.col("largest")
-    seekers = members.where(is_outside).select(
-        "bucket", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), F.col("line").alias("a"), F.col("root").alias("a_root")
-    )
-    partners = members.withColumns({"salt": F.pmod("line", salts), "b": F.col("line")})
+    seekers = members.where("root != largest").selectExpr("bucket", "explode(sequence(0, salts - 1)) AS salt", "root AS a", "text")
+    partners = members.selectExpr("bucket", "pmod(line, salts) AS salt", "root AS b", "largest", "text")
+    seekers = _with_shingle_set(spread(seekers, "bucket", "salt"), "text", "a_set", similarity)
+    partners = _with_shingle_set(spread(partners, "bucket", "salt"), "text", "b_set", similarity)
     met = seekers.join(partners.hint("merge"), ["bucket", "salt"])
-    return met.where(~is_outside | (F.col("a_root") < F.col("root"))).select("a", "b")
+    return met.where(f"(b = largest OR a < b) AND {_are_similar('a_set', 'b_set', similarity)}").select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of lines `(a, b)` whose exact similarity reaches the threshold."""
-    pairs = pairs.where(F.col("a") != F.col("b"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for end in "ab":
-        pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
-
-    def shingle_set(chars: Column) -> Column:
-        starts = _shingle_starts(chars, similarity)
-        return F.array_distinct(F.transform(starts, lambda start: _shingle(chars, start, similarity)))
+def _with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
+    """Replace a text column by the set of its shingles."""
+    # As a lambda's variable the bytes are passed by reference; read from a row, they are copied for every shingle.
+    starts = f"sequence(1, {_last_start('chars', similarity)}, {_CHAR_BYTES})"
+    shingles = f"transform({starts}, start -> {_shingle('chars', 'start', similarity)})"
+    one_set = f"transform(array(encode({text}, '{_ENCODING}')), chars -> array_distinct({shingles}))"
+    return rows.withColumn(name, F.explode_outer(F.expr(one_set))).drop(text)
 
-    # A generator computes its input once; a projection would be pasted into every use in the filter.
-    def computed_once(**columns: Column) -> Column:
-        return F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
-    wide = spread(pairs, "a", "b").select(
-        "a", "b", computed_once(a_chars=F.encode("a_text", "UTF-32"), b_chars=F.encode("b_text", "UTF-32"))
-    )
-    sets = wide.select("a", "b", computed_once(a_set=shingle_set(F.col("a_chars")), b_set=shingle_set(F.col("b_chars"))))
-    sizes = sets.select(
-        "a", "b", computed_once(total=F.size("a_set") + F.size("b_set"), either=F.size(F.array_union("a_set", "b_set")))
-    )
-    return sizes.where((F.col("total") - F.col("either")) / F.col("either") >= similarity.threshold).select("a", "b")
+def _are_similar(a: str, b: str, similarity: LineSimilarity) -> str:
+    """The exact test, with the threshold as a decimal so that a pair right on it is not lost to rounding."""
+    threshold = f"{similarity.threshold:.6f}"
+    sizes_allow = f"least(size({a}), size({b})) >= {threshold} * greatest(size({a}), size({b}))"
+    return f"{sizes_allow} AND size({a}) + size({b}) >= (1 + {threshold}) * size(array_union({a}, {b}))"
 
 
-def _shingle_starts(chars: Column, similarity: LineSimilarity) -> Column:
-    last = F.greatest(F.length(chars) - _CHAR_BYTES * similarity.shingle_chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _last_start(chars: str, similarity: LineSimilarity) -> str:
+    return f"greatest(length({chars}) - {_CHAR_BYTES * similarity.shingle_chars - 1}, 1)"
 
 
-def _shingle(chars: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(chars, start, _CHAR_BYTES * similarity.shingle_chars))
+def _shingle(chars: str, start: str, similarity: LineSimilarity) -> str:
+    return f"xxhash64(substring({chars}, {start}, {_CHAR_BYTES * similarity.shingle_chars}))"

@@ -3,23 +3,59 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.llm.decontamination import find_contamination
 from shelftally.llm.exact_dedup import DigestIndex
 from shelftally.llm.language import identify_languages, train_language_model
 from shelftally.llm.line_dedup import remove_duplicate_lines
+from shelftally.llm.packing import cut_into_pieces, pack
+from shelftally.llm.token_store import TokenStore
+from shelftally.llm.tokenizing import tokenizer_path
 from shelftally.sinks.scratch import scratch_folder
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+STORE_END_ID = 1
+PACKING_END_ID = 0
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's verbatim overlaps with the benchmark."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_match",
+        F.array_min("matches.start").alias("first_hit"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's verdict after adding the corpus to a new digest index."""
     verdicts = DigestIndex(spark, scratch_folder(spark)).add(read_table(spark, data_dir, "documents"))
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as a token store, and read back every document's place and checksum."""
+    store = TokenStore(spark, scratch_folder(spark))
+    store.write(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER_FILE), STORE_END_ID)
+    return _with_checksum(store.documents())
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack(_with_checksum(cut_into_pieces(docs, tokenizer_path(TOKENIZER_FILE), PACKING_END_ID)))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth of them marked `held_out`."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
@@ -33,5 +69,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_duplicate_lines(docs, count_as="n_removed")
 
 
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
