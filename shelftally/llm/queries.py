@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from shelftally.llm.decontamination import find_contamination
 from shelftally.llm.exact_dedup import DigestIndex
+from shelftally.llm.jaccard_join import link_documents
 from shelftally.llm.language import identify_languages, train_language_model
+from shelftally.llm.license_templates import LICENSE_NAMES
+from shelftally.llm.licenses import scan_licenses
 from shelftally.llm.line_dedup import remove_duplicate_lines
 from shelftally.llm.packing import cut_into_pieces, pack
+from shelftally.llm.quality import grade_documents, train_quality_model
 from shelftally.llm.token_store import TokenStore
 from shelftally.llm.tokenizing import tokenizer_path
+from shelftally.llm.toxicity import score_toxicity, train_toxicity_model
 from shelftally.sinks.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 STORE_END_ID = 1
 PACKING_END_ID = 0
+TOXICITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +49,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's grade, by a model that has not seen the labels of the fifth marked `held_out`.
+
+    The labels give three grades: 0 for junk, 1 for sound but toxic text, and 2 for other sound text.
+    A document is kept if it is more likely sound than junk.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    grade = F.col("quality") * (2 - F.zeroifnull("toxic"))
+    ratings = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", grade.alias("grade"))
+    return grade_documents(docs, train_quality_model(docs, ratings), min_grade=1).withColumn("held_out", held_out)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and read back every document's place and checksum."""
     store = TokenStore(spark, scratch_folder(spark))
@@ -56,6 +74,39 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(_with_checksum(cut_into_pieces(docs, tokenizer_path(TOKENIZER_FILE), PACKING_END_ID)))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the quarter marked `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links at a similarity of 0.8 or more."""
+    return link_documents(read_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document names a license family, all its labels, and the similarity of its best match."""
+    matches = F.col("matches")
+    names = F.filter(matches, lambda match: match["label"].isin([name.label for name in LICENSE_NAMES]))
+
+    def listed(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"),
+        listed(names).alias("base_labels"),
+        listed(matches).alias("labels"),
+        F.zeroifnull(F.array_max(matches["similarity"])).alias("score"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth of them marked `held_out`."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
