@@ -31,7 +31,7 @@ def scan_licenses(
     A match covers the words from `start` up to `stop`, counted from 0, and has its template's `label`.
     Its `similarity` is the share of words in the longest common subsequence, of the longer of the two.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every place
-    of an exact template is a match, and matches may overlap. Null and empty texts have none. Null or
+    of an exact template is a match; of another's overlapping matches the best stays. Null and empty texts have none. Null or
     repeated ids and other columns play no part, and an empty table gives no rows.
     """
     wordings = Words.of(pa.array([template.text for template in templates], pa.string()))
@@ -95,19 +95,30 @@ def _verify(text: Column, spans: Column, templates: Sequence[Template], wordings
         words = Words.of(texts)
         spellings, matches = ragged.to_lists(words.spellings(), words.offsets), []
         for row, own_spans in enumerate(spans.to_pylist()):
-            found = set()
+            found = []
             for span in own_spans or ():
-                template, first = templates[span["template"]], span["start"]
+                number, first = span["template"], span["start"]
                 stretch = spellings[row].values[first : span["stop"]].to_pylist()
-                if aligned := _align(stretch, expected[span["template"]], template.min_similarity):
+                if aligned := _align(stretch, expected[number], templates[number].min_similarity):
                     start, stop, similarity = aligned
-                    found.add((first + start, first + stop, template.label, similarity))
-            matches.append(sorted(found))
+                    found.append((number, first + start, first + stop, similarity))
+            matches.append(sorted(_best_of_overlapping(found, templates)))
         return ragged.to_structs(n_words=words.counts, matches=pa.array(matches, pa.list_(match_type)))
 
     return text_function(verify_spans, _SCAN_TYPE)(text, spans)
 
 
+def _best_of_overlapping(found: list[tuple], templates: Sequence[Template]) -> list[tuple]:
+    """The labelled matches. A phrase that recurs within a notice votes on several diagonals for one copy of it."""
+    kept = []
+    for number, start, stop, similarity in sorted(set(found)):
+        if not (kept and kept[-1][0] == number and start < kept[-1][2] and templates[number].min_similarity < 1):
+            kept.append((number, start, stop, similarity))
+        elif similarity > kept[-1][3]:
+            kept[-1] = (number, start, stop, similarity)
+    return [(start, stop, templates[number].label, similarity) for number, start, stop, similarity in kept]
+
+
 def _align(stretch: list[bytes], wording: list[bytes], min_similarity: float) -> tuple[int, int, float] | None:
     """The part of `stretch` most similar to `wording`, the shortest of equals, if it is similar enough.
 
