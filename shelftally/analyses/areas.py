@@ -50,7 +50,7 @@ def sales_cube(purchases: DataFrame) -> DataFrame:
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("long").alias("rolled_up"),
         F.sum("units").alias("units"),
-        money.rounded(F.sum("takings")).alias("revenue"),
+        money.rounded(money.add_up("takings")).alias("revenue"),
     )
     return cube.select("rolled_up", *dimensions, "units", "revenue")
 
@@ -112,13 +112,14 @@ def area_revenue_trend(purchases: DataFrame) -> DataFrame:
         .agg(takings_by_day.alias("by_day"))
         .withColumn("calendar", calendar)
         .withColumn("feed_date", F.explode("calendar"))
-        .withColumn("takings", F.zeroifnull(F.round(F.col("by_day")[F.col("feed_date")], 2)))
+        .withColumn("takings", money.to_cents(F.coalesce(F.col("by_day")[F.col("feed_date")], money.zero())))
     )
     history = Window.partitionBy("area").orderBy("feed_date")
+    week = money.as_total(*[F.sum(f"takings.{term}").over(history.rowsBetween(-6, 0)) for term in ("exact", "vast")])
     return every_day.select(
         "area",
         "feed_date",
         money.rounded("takings").alias("revenue"),
-        money.rounded(F.sum("takings").over(history.rowsBetween(-6, 0))).alias("revenue_7d"),
-        money.rounded(F.col("takings") - F.lag("takings", 7).over(history)).alias("week_change"),
+        money.rounded(week).alias("revenue_7d"),
+        money.rounded(money.difference("takings", F.lag("takings", 7).over(history))).alias("week_change"),
     )

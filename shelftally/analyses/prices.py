@@ -18,19 +18,19 @@ def above_type_average_products(purchases: DataFrame) -> DataFrame:
     Both means are weighted by units, and are compared by cross-multiplying, without any rounding.
     """
     products = materialize(
-        purchases.where(money.has_amount())
+        purchases.where(money.is_finite())
         .groupBy("item_type", "product_id")
         .agg(money.exact_sum().alias("takings"), F.count("*").alias("units"))
     )
     takings, units, type_takings, type_units = map(F.col, ("takings", "units", "type_takings", "type_units"))
     return (
-        with_group_figures(products, ["item_type"], type_takings=F.sum(takings), type_units=F.sum(units))
-        .where(takings * type_units > type_takings * units)
+        with_group_figures(products, ["item_type"], type_takings=money.add_up(takings), type_units=F.sum(units))
+        .where(money.outweighs(takings, type_units, type_takings, units))
         .select(
             "item_type",
             "product_id",
-            money.rounded_ratio(takings, units).alias("product_average"),
-            money.rounded_ratio(type_takings, type_units).alias("type_average"),
+            money.rounded_mean(takings, units).alias("product_average"),
+            money.rounded_mean(type_takings, type_units).alias("type_average"),
         )
     )
 

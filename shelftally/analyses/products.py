@@ -2,12 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.analyses.sales import units_by
 from shelftally.functions import money
 from shelftally.functions.dates import week_start
+from shelftally.operators.joins import as_lookup, union_all
 from shelftally.operators.ranking import highest, key_of_lowest, with_rank, with_running_totals
 
 
@@ -56,18 +57,25 @@ def product_abc_classes(
     earners = (
         purchases.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.round(money.exact_sum(), 2).alias("takings"))
-        .where(F.col("takings") > 0)
+        .agg(money.to_cents(money.exact_sum()).alias("takings"))
+        .select("product_id", "takings.*", money.rounded("takings").alias("revenue"))
+        .where(F.col("revenue") > 0)
     )
-    ranked = with_running_totals(earners, highest("takings", "product_id"), rank=F.lit(1), held=F.col("takings"))
-    held_before, total = F.col("held") - F.col("takings"), F.col("held_total")
-    abc_class = F.when(held_before < total * a_share, "A").when(held_before < total * b_share, "B").otherwise("C")
+    order = [F.desc("revenue"), *highest("exact", "product_id")]
+    ranked = with_running_totals(earners, order, rank=F.lit(1), held=F.col("exact"), vast_held=F.col("vast"))
+    held = money.as_total(F.col("held"), F.col("vast_held"))
+    held_before = money.difference(held, F.struct("exact", "vast"))
+    total = money.as_total(F.col("held_total"), F.col("vast_held_total"))
+
+    def starts_within(share: Decimal) -> Column:
+        return money.outweighs(total, F.lit(share), held_before, F.lit(1))
+
     return ranked.select(
         "product_id",
-        F.col("takings").cast("double").alias("revenue"),
+        "revenue",
         "rank",
-        (F.col("held").cast("double") / total.cast("double")).alias("cumulative_share"),
-        abc_class.alias("abc_class"),
+        (money.as_double(held) / money.as_double(total)).alias("cumulative_share"),
+        F.when(starts_within(a_share), "A").when(starts_within(b_share), "B").otherwise("C").alias("abc_class"),
     )
 
 
@@ -79,14 +87,10 @@ def weekly_best_seller_moves(purchases: DataFrame, n: int = 10) -> DataFrame:
     sold = purchases.where(F.col("product_id").isNotNull()).withColumn("week_start", week_start("feed_date"))
     weekly = units_by(sold, ["week_start", "product_id"])
     charts = with_rank(weekly, highest("units", "product_id"), ["week_start"])
-    history = Window.partitionBy("product_id").orderBy("week_start")
-    sold_week_before = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
-    moves = charts.select(
-        "week_start",
-        "rank",
-        "product_id",
-        "units",
-        F.when(sold_week_before, F.lag("rank").over(history)).alias("previous_rank"),
-        F.when(sold_week_before, F.lag("units").over(history)).alias("previous_units"),
-    )
-    return moves.where(F.col("rank") <= n)
+    keys = ["week_start", "product_id"]
+    leaders = as_lookup(charts.where(F.col("rank") <= n))
+    week_later = charts.select(F.date_add("week_start", 7), "product_id", "rank", "units")
+    previous = week_later.toDF(*keys, "previous_rank", "previous_units").join(leaders, keys, "left_semi")
+    moves = union_all([leaders, previous]).groupBy(keys)
+    figures = [F.max(name).alias(name) for name in ("rank", "units", "previous_rank", "previous_units")]
+    return moves.agg(*figures).select("week_start", "rank", "product_id", "units", "previous_rank", "previous_units")

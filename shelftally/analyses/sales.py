@@ -65,14 +65,14 @@ def above_average_products(purchases: DataFrame, by: Sequence[str] = ()) -> Data
 
     The test uses the exact mean, so a price that equals it is never let in by a rounding error.
     """
-    dear = _above_average(purchases, by)
+    dear = above_average_prices(purchases, by)
     return dear.orderBy(*by, *ascending("price", "product_id", "item_type"))
 
 
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     """One row: the units sold, the mean price and the size of the `above_average_products` answer."""
     totals = purchases.agg(F.count("*").alias("row_count"), money.mean_price().alias("average_price"))
-    return totals.withColumn("above_average_count", row_count(_above_average(purchases, by=())).scalar())
+    return totals.withColumn("above_average_count", row_count(above_average_prices(purchases)).scalar())
 
 
 def top_shops_by_units(purchases: DataFrame, n: int = 1, by: Sequence[str] = ()) -> DataFrame:
@@ -87,19 +87,21 @@ def top_shops_by_revenue(purchases: DataFrame, n: int = 1, by: Sequence[str] = (
     return top_n(takings, highest("revenue", "shop_id"), n, by)
 
 
-def _above_average(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
-    priced = purchases.where(money.has_amount()).select(*by, "product_id", "item_type", "price")
-    takings, units = money.exact_sum(), F.count("*")
+def above_average_prices(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of `above_average_products` in no order, which spares a sort of all of them."""
+    priced = purchases.where(money.is_finite()).select(*by, "product_id", "item_type", "price")
+    takings, units = money.exact_sum(), F.nullifzero(F.count("*"))
     compared = with_group_figures(
         priced,
         by,
         takings=takings,
         units=units,
-        rough_mean=(takings / units).cast("double"),
-        average_price=money.rounded_ratio(takings, units),
+        rough_mean=money.as_double(takings, per=units),
+        average_price=money.rounded_mean(takings, units),
     )
     # Doubles settle every price but those next to the mean, which spares a decimal for each row.
     excess = F.col("price") - F.col("rough_mean")
     is_clear = F.abs(excess) > (F.abs("rough_mean") + 2) * 1e-6
-    is_above = F.when(is_clear, excess > 0).otherwise(money.amount() * F.col("units") > F.col("takings"))
+    is_just_above = money.outweighs(money.amount(), F.col("units"), "takings", F.lit(1))
+    is_above = F.when(is_clear, excess > 0).otherwise(is_just_above)
     return compared.where(is_above).select(*priced.columns, "average_price").distinct()

@@ -2,6 +2,10 @@
 
 A sum of doubles depends on the order of its terms, and so on how Spark happened to split the
 rows. Here each price is taken to six decimals, added without error and rounded once.
+
+A *total* is a struct of two terms, and null without any finite price. `exact` is that decimal sum.
+Prices from 1e22 up are whole numbers too wide for any decimal; they are added as doubles in `vast`,
+where they cannot swallow the cents of the others, and count in every revenue and mean.
 """
 
 import math
@@ -11,12 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(28,6)"
-TOTAL_TYPE = "decimal(38,6)"
+EXACT_TYPE = "decimal(38,6)"
+TOTAL_TYPE = f"struct<exact: {EXACT_TYPE}, vast: double>"
 
-_AMOUNT_LIMIT = 1e22
-_MILLION = 1_000_000
-_CENT = Decimal("0.01")
-_MILLIONTH = Decimal("0.000001")
+_VAST_FROM = 1e22
+# The `vast` term counts in this power of two, so that no sum of finite prices overflows on the way.
+_VAST_UNIT = 2.0**64
 
 
 def is_finite(price: str = "price") -> Column:
@@ -29,39 +33,81 @@ def is_selling_price(price: str = "price") -> Column:
     return (F.col(price) > 0) & (F.col(price) < math.inf)
 
 
-def has_amount(price: str = "price") -> Column:
-    """Whether `amount` has a value, found without converting the price."""
-    return (F.col(price) > -_AMOUNT_LIMIT) & (F.col(price) < _AMOUNT_LIMIT)
-
-
 def amount(price: str = "price") -> Column:
-    """The price to six decimals; null for NaN, infinities and magnitudes from 1e22 up."""
-    return F.col(price).try_cast(AMOUNT_TYPE)
+    """The total of one finite price."""
+    exact = f"coalesce(try_cast({price} AS {AMOUNT_TYPE}), 0)"
+    return F.expr(f"named_struct('exact', {exact}, 'vast', {_vast_term(price)})")
 
 
 def exact_sum(price: str = "price") -> Column:
-    """Aggregate: the sum of `amount(price)`, or null if no row has an amount.
+    """Aggregate: the total of the finite prices.
 
     Converting and adding decimals costs five times as much as adding longs. So each amount is
     added as whole millions, cents and millionths, and an everyday price in whole cents is never
     converted to a decimal at all.
     """
-    in_cents = F.rint(F.col(price) * 100)
-    everyday = (in_cents / 100 == F.col(price)) & (F.abs(price) < _MILLION)
-    unusual = amount(price)
+    in_cents, unusual = f"rint({price} * 100)", f"try_cast({price} AS {AMOUNT_TYPE})"
+    everyday = f"{in_cents} / 100 = {price} AND abs({price}) < 1000000"
+
+    def part(if_everyday: str, if_unusual: str) -> str:
+        terms = f"if({everyday}, bigint({if_everyday}), bigint({if_unusual}))"
+        return f"cast(coalesce(sum({terms}), 0) AS decimal(20,0))"
+
+    millions = part("0", f"{unusual} div 1000000")
+    cents = part(in_cents, f"{unusual} % 1000000 * 100")
+    millionths = part("0", f"{unusual} % 0.01 * 1000000")
+    exact = f"cast({millions} * 1000000 + {cents} * 0.01 + {millionths} * 0.000001 AS {EXACT_TYPE})"
+    return as_total(F.expr(exact), F.expr(f"sum({_vast_term(price)})"))
+
+
+def as_total(exact: Column, vast: Column) -> Column:
+    """The total with these terms; null if they are."""
+    return F.when(vast.isNotNull(), F.struct(exact.alias("exact"), vast.alias("vast")))
+
+
+def zero() -> Column:
+    """The total of no money."""
+    return F.struct(F.lit(0), F.lit(0)).cast(TOTAL_TYPE)
+
+
+def add_up(totals: Column | str) -> Column:
+    """Aggregate: the total of some totals."""
+    return as_total(*map(F.sum, _terms(totals)))
+
+
+def negated(total: Column | str) -> Column:
+    """A total with the opposite sign."""
+    exact, vast = _terms(total)
+    return as_total(-exact, -vast)
+
+
+def difference(total: Column | str, less: Column | str) -> Column:
+    """One total less another."""
+    return as_total(*[first - second for first, second in zip(_terms(total), _terms(less))])
+
 
-    def part(if_everyday: Column | int, if_unusual: Column) -> Column:
-        return F.sum(F.when(everyday, if_everyday).otherwise(if_unusual.cast("long"))).cast("decimal(20,0)")
+def to_cents(total: Column | str) -> Column:
+    """A total rounded to two decimals, halves away from zero, that can still be added without error."""
+    exact, vast = _terms(total)
+    return as_total(F.round(exact, 2), vast)
 
-    millions = part(0, F.call_function("div", unusual, F.lit(_MILLION)))
-    cents = part(in_cents.cast("long"), unusual % _MILLION * 100)
-    millionths = part(0, unusual % _CENT * _MILLION)
-    return (millions * _MILLION + cents * _CENT + millionths * _MILLIONTH).cast(TOTAL_TYPE)
+
+def portion(total: Column | str, numerator: Column, denominator: Column) -> Column:
+    """A total times a fraction of two counts, rounded like `to_cents`; null if the denominator is 0."""
+    (exact, vast), divisor = _terms(total), F.nullifzero(denominator)
+    return as_total(_quotient_in_cents(exact * numerator, divisor), vast / divisor * numerator)
+
+
+def as_double(total: Column | str, per: Column | int = 1) -> Column:
+    """A total, or its quotient by a positive count, as an unrounded double."""
+    exact, vast = _terms(total)
+    return exact.cast("double") / per + vast / per * _VAST_UNIT
 
 
 def rounded(total: Column | str) -> Column:
-    """An exact total to two decimals, halves away from zero, as a double."""
-    return F.round(total, 2).cast("double")
+    """A total to two decimals, halves away from zero, as a double."""
+    exact, vast = _terms(total)
+    return F.round(exact, 2).cast("double") + vast * _VAST_UNIT
 
 
 def revenue(price: str = "price") -> Column:
@@ -69,21 +115,45 @@ def revenue(price: str = "price") -> Column:
     return rounded(exact_sum(price))
 
 
-def rounded_ratio(total: Column, count: Column) -> Column:
-    """The exact quotient of a decimal and a count, to two decimals; null if the count is 0.
-
-    Decimal division rounds its result, and rounding that again can be a cent off. Cutting the
-    quotient to three decimals first is exact, and keeps it on the same side of every half cent.
-    """
-    divisor = F.nullif(count, F.lit(0))
-    return rounded((total - total % (divisor * Decimal("0.001"))) / divisor)
+def rounded_mean(total: Column | str, count: Column) -> Column:
+    """The exact quotient of a total and a count, to two decimals, as a double; null if the count is 0."""
+    (exact, vast), divisor = _terms(total), F.nullifzero(count)
+    return _quotient_in_cents(exact, divisor).cast("double") + vast / divisor * _VAST_UNIT
 
 
 def mean_price(price: str = "price") -> Column:
-    """Aggregate: the exact mean of the prices, rounded to cents."""
-    return rounded_ratio(exact_sum(price), F.count_if(has_amount(price)))
+    """Aggregate: the exact mean of the finite prices, rounded to cents."""
+    return rounded_mean(exact_sum(price), F.count_if(is_finite(price)))
+
+
+def outweighs(total: Column | str, factor: Column, other: Column | str, other_factor: Column) -> Column:
+    """Whether one total times its factor exceeds another times its own, which compares means without dividing."""
+    (exact, vast), (other_exact, other_vast) = _terms(total), _terms(other)
+    lead = exact * factor - other_exact * other_factor
+    vast_lead = vast * factor - other_vast * other_factor
+    # A lead within the rounding of a sum of doubles is no lead, so equal vast prices stay equal.
+    vast_terms_tie = F.abs(vast_lead) <= F.abs(vast * factor) * 1e-12
+    return F.when(vast_terms_tie, lead > 0).otherwise(vast_lead + lead.cast("double") / _VAST_UNIT > 0)
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """One count as a share of another, from 0 to 100, to two decimals with halves up."""
-    return rounded_ratio(part.cast("decimal(20,0)") * 100, whole)
+    return _quotient_in_cents(part.cast("decimal(20,0)") * 100, F.nullifzero(whole)).cast("double")
+
+
+def _terms(total: Column | str) -> tuple[Column, Column]:
+    total = F.col(total) if isinstance(total, str) else total
+    return total["exact"], total["vast"]
+
+
+def _vast_term(price: str) -> str:
+    size = f"abs({price})"
+    return f"CASE WHEN {size} < {_VAST_FROM} THEN 0 WHEN {size} < double('inf') THEN {price} / {_VAST_UNIT} END"
+
+
+def _quotient_in_cents(dividend: Column, divisor: Column) -> Column:
+    """Decimal division rounds its result, and rounding that again can be a cent off.
+
+    Cutting the quotient to three decimals first is exact, and keeps it on the same side of every half cent.
+    """
+    return F.round((dividend - dividend % (divisor * Decimal("0.001"))) / divisor, 2)

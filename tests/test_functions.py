@@ -33,8 +33,8 @@ def evaluate(spark, expression, values, kind=None):
 def test_exact_sum_equals_the_decimal_sum(spark, prices):
     with localcontext(prec=50):
         expected = sum(Decimal(repr(price)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for price in prices)
-    sums = table_of(spark, price=prices).agg(money.exact_sum().alias("fast"), F.sum(money.amount()).alias("plain"))
-    assert in_order(sums) == [(expected, expected)]
+    sums = table_of(spark, price=prices).agg(money.exact_sum().alias("fast"), money.add_up(money.amount()).alias("plain"))
+    assert in_order(sums.selectExpr("fast.exact AS fast", "plain.exact AS plain")) == [(expected, expected)]
 
 
 @pytest.mark.parametrize(
@@ -45,6 +45,9 @@ def test_exact_sum_equals_the_decimal_sum(spark, prices):
         ([0.1] * 10, 1.0),
         ([1e20, 0.01, -1e20], 0.01),
         ([9e18] * 4, 3.6e19),
+        ([1e22, 5.0, -1e22], 5.0),
+        ([1e300, 0.01], 1e300),
+        ([1.7e308, 1.7e308, -1.7e308], 1.7e308),
         ([2.5, math.nan, math.inf, -math.inf, None], 2.5),
         ([math.nan, None], None),
     ],
@@ -58,7 +61,7 @@ def test_revenue(spark, prices, expected):
     [("0.25", 2, 0.13), ("-0.25", 2, -0.13), ("0.049999", 10, 0.0), ("-0.049999", 10, 0.0), ("1", 0, None)],
 )
 def test_ratio_is_rounded_only_once(spark, total, count, expected):
-    ratio = money.rounded_ratio(F.lit(total).cast(money.TOTAL_TYPE), F.col("value"))
+    ratio = money.rounded_mean(money.as_total(F.lit(total).cast(money.EXACT_TYPE), F.lit(0.0)), F.col("value"))
     assert evaluate(spark, ratio, [count]) == [expected]
 
 
