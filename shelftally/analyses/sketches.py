@@ -3,19 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.analyses.areas import with_area
+from shelftally.analyses.sales import units_by
 from shelftally.functions import money
 from shelftally.functions.dates import week_start
+from shelftally.operators.ranking import ascending, with_running_totals
 
 # 2^14 registers give a standard error of 0.8%, so 5% off is six deviations away.
 _DISTINCT_PRECISION = 14
 _MERGE_GROUPS = 256
 _MAX_TRACKED_ITEMS = 1_000_000
-# One task merges all summaries of a type, so their number must not grow with the table.
-_MAX_QUANTILE_SUMMARIES = 10_000
 
 
 def approx_best_sellers(purchases: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -74,21 +74,18 @@ def weekly_assortment(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(
-    purchases: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles of the finite prices paid within each product type.
+def approx_price_quantiles(purchases: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
+    """Percentiles of the finite prices paid within each product type, by nearest rank.
 
-    Each `price` was really paid, and its place among the type's `priced_units` is within
-    `rank_error` of them from the exact one.
+    The summary here is the count of each type and price. It is far smaller than the purchases, has
+    no error, and is added up in slices, whereas one task would have to merge all sketches of a type.
     """
-    quantiles = F.percentile_approx("price", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    types = (
-        purchases.where(money.is_finite())
-        .coalesce(_MAX_QUANTILE_SUMMARIES)
-        .groupBy("item_type")
-        .agg(F.count("*").alias("priced_units"), quantiles.alias("price"))
-        .withColumn("percent", F.lit(list(percents)).cast("array<bigint>"))
-    )
-    spread = types.select("item_type", "priced_units", F.inline(F.arrays_zip("percent", "price")))
-    return spread.select("item_type", "percent", "priced_units", "price")
+    prices = units_by(purchases.where(money.is_finite()), ["item_type", "price"])
+    rising = with_running_totals(prices, ascending("price"), ["item_type"], passed=F.col("units"))
+
+    def falls_here(percent: Column) -> Column:
+        place = F.greatest(F.call_function("div", F.col("passed_total") * percent + 99, F.lit(100)), F.lit(1))
+        return place.between(F.col("passed") - F.col("units") + 1, F.col("passed"))
+
+    reached = F.explode(F.filter(F.lit(list(percents)).cast("array<bigint>"), falls_here))
+    return rising.select("item_type", reached.alias("percent"), F.col("passed_total").alias("priced_units"), "price")
