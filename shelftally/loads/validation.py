@@ -15,7 +15,7 @@ from shelftally.operators.joins import join_summary
 from shelftally.sinks import quarantine
 from shelftally.sinks.scratch import materialize
 from shelftally.sources.purchase_files import PURCHASE_FIELDS, parse_purchases
-from shelftally.sources.stock_files import EXPECTED_HEADER, STOCK_COLUMNS, parse_stock
+from shelftally.sources.stock_files import EXPECTED_HEADER, STOCK_COLUMNS, parse_stock, split_under_headers
 
 _ORIGIN = ("line_id", "file_id", "feed_date")
 _OTHER_JSON_VALUE = r"^(true|false|[-0-9{\[])"
@@ -56,12 +56,12 @@ def check_stock_lines(feed: DataFrame) -> DataFrame:
     """
     reason = (
         F.when(F.col("is_header"), "unexpected_header")
-        .when(F.size("fields") != F.col("header_width"), "field_count")
+        .when(F.size("fields") != F.size("names"), "field_count")
         .when(F.col("product_id").isNull(), "bad_product_id")
         .when(F.col("quantity").isNull() | (F.col("quantity") < 0), "bad_quantity")
     )
     lines = (
-        parse_stock(feed.where(~is_blank("line")), "file_id")
+        parse_stock(split_under_headers(feed.where(~is_blank("line")), "file_id"))
         .where(~F.col("is_header") | (F.col("line") != EXPECTED_HEADER))
         .select(*feed.columns, *STOCK_COLUMNS, reason.alias("reason"))
     )
@@ -74,11 +74,12 @@ def check_stock_lines(feed: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).unionByName(listed.select(lines.columns))
 
 
-def write_checked(checked: DataFrame, folder: str) -> CheckedFeed:
+def write_checked(checked: DataFrame, folder: str, feed: DataFrame | None = None) -> CheckedFeed:
     """Write checked lines and a report on them to a new folder.
 
     `lines/status=accepted` gets the typed rows, `lines/status=quarantined` the faulty lines with
-    their reasons, and `report` each file's `accepted_lines` and `faulty_lines`.
+    their reasons, and `report` each file's `accepted_lines` and `faulty_lines`. Given the whole
+    `feed`, the report also lists, with zeros, the files that hold only a header or blank lines.
     """
     read = checked.sparkSession.read
     routed = quarantine.route(checked, is_faulty=F.col("reason").isNotNull())
@@ -88,6 +89,8 @@ def write_checked(checked: DataFrame, folder: str) -> CheckedFeed:
     report = lines.groupBy("file_id").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted_lines"), F.count("reason").alias("faulty_lines")
     )
+    if feed is not None:
+        report = feed.select("file_id").distinct().join(report, "file_id", "left").fillna(0)
     report.write.parquet(f"{folder}/report")
     return CheckedFeed(
         accepted=quarantine.accepted(lines).drop("reason"),

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from shelftally.operators.joins import join_summary
 from shelftally.operators.ranking import ascending, with_rank
 from shelftally.sinks.scratch import materialize
-from shelftally.sources.landing import Paths, read_lines
+from shelftally.sources.landing import read_lines
 
 
-def read_numbered_lines(
-    spark: SparkSession, paths: Paths, landing: str | None = None, keep_blank: bool = False
-) -> DataFrame:
+def _numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
     """`read_lines` with each line's `file_path` and a `line_id`, a struct that rises within each file.
 
     Large files are read in parallel splits. The numbers depend on those splits, so the lines are
@@ -19,7 +17,7 @@ def read_numbered_lines(
     """
     split_start = F.col("_metadata.file_block_start").alias("split")
     line_id = F.struct(split_start, F.monotonically_increasing_id().alias("row")).alias("line_id")
-    return materialize(read_lines(spark, paths, landing, keep_blank).select("*", "_metadata.file_path", line_id))
+    return materialize(read_lines(spark, landing, landing, keep_blank=True).select("*", "_metadata.file_path", line_id))
 
 
 def read_archive(spark: SparkSession, landing: str) -> DataFrame:
@@ -27,7 +25,7 @@ def read_archive(spark: SparkSession, landing: str) -> DataFrame:
 
     Files are numbered from 1 in order of arrival and name, and lines from 1 in order of file and position.
     """
-    lines = read_numbered_lines(spark, landing, landing, keep_blank=True).drop("file_id")
+    lines = _numbered_lines(spark, landing).drop("file_id")
     files = lines.groupBy("received_at", "file_path").agg(F.count("*").alias("lines"))
     numbered_files = with_rank(files, ascending("received_at", "file_path"), name="file_id")
     in_files = join_summary(lines, numbered_files, ["received_at", "file_path"], weight="lines").select(

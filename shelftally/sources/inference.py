@@ -5,17 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.text import is_number, to_integer
-from shelftally.operators.joins import union_all
+from shelftally.operators.joins import as_lookup, union_all
 from shelftally.session import changed_settings
 from shelftally.sinks.scratch import materialize
-from shelftally.sources.archive import read_numbered_lines
 from shelftally.sources.landing import Paths, read_lines
-from shelftally.sources.purchase_files import STANDARD_JSON, enveloped_line, parse_purchases
-from shelftally.sources.stock_files import split_under_headers
+from shelftally.sources.purchase_files import RECORDS, SEAL, STANDARD_JSON, enveloped_line, parse_purchases
+from shelftally.sources.stock_files import CSV_TYPES, read_under_headers, type_needed
 
-# CSV column types, each able to hold the values of those before it.
-_CSV_TYPES = ("int", "bigint", "double", "string")
 _MEMBERS = "map<string, variant>"
 _PATH = "array<string>"
 
@@ -27,7 +23,7 @@ def infer_json_schema(
 
     A leaf is `bigint`, `double`, `boolean` or `array` if all its values fit that, and `string`
     otherwise. A field that only holds objects is opened instead of listed. Lines that are not
-    objects are ignored. One pass keeps an example of each shape of line, for all groups at once;
+    objects are ignored. Two passes keep an example of each shape of line, for all groups at once;
     only those examples are then opened, level by level.
     """
     # Like the purchase reader, take the last of two members with the same name.
@@ -55,32 +51,32 @@ def infer_csv_schema(
     The type is the narrowest of `int`, `bigint`, `double` and `string` that holds every value
     under the header field; a column without values is `string`.
     """
-    lines = split_under_headers(read_numbered_lines(spark, paths, landing), "file_path")
-    fields = lines.select("*", F.posexplode("fields").alias("offset", "text"))
+    fields = read_under_headers(spark, paths, landing).select("*", F.posexplode("fields").alias("offset", "text"))
     text = F.col("text")
-    width = (
-        F.when(F.col("is_header") | (F.trim(text) == ""), None)
-        .when(to_integer(text).try_cast("int").isNotNull(), _CSV_TYPES.index("int"))
-        .when(to_integer(text).isNotNull(), _CSV_TYPES.index("bigint"))
-        .when(is_number(text), _CSV_TYPES.index("double"))
-        .otherwise(_CSV_TYPES.index("string"))
-    )
+    width = F.when(~F.col("is_header"), type_needed(text))
     per_file = fields.groupBy(*dict.fromkeys([*by, "file_path"]), "offset").agg(
         F.get(F.collect_list(F.when(F.col("is_header"), text)), 0).alias("column_name"),
         F.max(width).alias("width"),
     )
-    widest = F.coalesce(F.max("width"), F.lit(_CSV_TYPES.index("string")))
+    widest = F.coalesce(F.max("width"), F.lit(CSV_TYPES.index("string")))
     return (
         per_file.where(F.col("column_name").isNotNull())
         .groupBy(*by, (F.col("offset") + 1).cast("long").alias("position"), "column_name")
-        .agg(F.get(F.lit(list(_CSV_TYPES)), widest).alias("data_type"))
+        .agg(F.get(F.lit(list(CSV_TYPES)), widest).alias("data_type"))
     )
 
 
 def _example_objects(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `members` of one line of each shape, with an empty `path`."""
-    shape = F.schema_of_variant(F.try_parse_json(enveloped_line()))
-    examples = lines.groupBy(*by, shape.alias("shape")).agg(F.min("line").alias("line"))
+    """The `members` of one line of each shape, with an empty `path`.
+
+    The lines are chosen by their hashes, since choosing among the texts would make Spark sort them all.
+    """
+    records = F.try_variant_get(F.try_parse_json(enveloped_line()), f"$.{RECORDS}", "array<variant>")
+    hashed = lines.withColumn("line_hash", F.xxhash64("line"))
+    parsed = hashed.select(*by, "line_hash", F.explode_outer(F.array(records)).alias("records"))
+    shape = F.schema_of_variant(F.get("records", 0)), F.try_variant_get(F.get("records", 1), f"$.{SEAL}", "boolean")
+    chosen = parsed.groupBy(*by, *shape).agg(F.min("line_hash").alias("line_hash")).select("line_hash")
+    examples = hashed.join(as_lookup(chosen), "line_hash", "left_semi").select(*by, "line").distinct()
     members = F.from_json("line", _MEMBERS, STANDARD_JSON).alias("members")
     return parse_purchases(examples).where("is_object").select(*by, F.array().cast(_PATH).alias("path"), members)
 

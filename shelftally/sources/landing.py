@@ -9,9 +9,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.functions.dates import utc_date
 from shelftally.functions.text import is_blank
 from shelftally.sinks.folders import Folder
 
@@ -70,17 +71,14 @@ def as_path_list(paths: Paths) -> list[str]:
     return [str(paths)] if isinstance(paths, (str, PathLike)) else [str(path) for path in paths]
 
 
-def file_reader(spark: SparkSession, landing: str | None) -> DataFrameReader:
-    """A reader that keeps the folder columns below `landing` even when given only some subfolders."""
-    return spark.read.option("basePath", str(landing)) if landing else spark.read
-
-
 def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None, keep_blank: bool = False) -> DataFrame:
     """The lines of text files, normally without the blank ones, as `line` beside any folder columns.
 
     Lines from a `landing` folder have all of `FOLDER_COLUMNS`, null where there is no such level.
     """
-    text = file_reader(spark, landing).text(as_path_list(paths)).withColumnRenamed("value", "line")
+    # The base path keeps the folder columns even when only some subfolders are read.
+    reader = spark.read.option("basePath", str(landing)) if landing else spark.read
+    text = reader.text(as_path_list(paths)).withColumnRenamed("value", "line")
     typed = {
         name: (F.col(name) if name in text.columns else F.lit(None)).cast(kind)
         for name, kind in FOLDER_COLUMNS.items()
@@ -90,8 +88,21 @@ def read_lines(spark: SparkSession, paths: Paths, landing: str | None = None, ke
     return lines if keep_blank else lines.where(~is_blank("line"))
 
 
-def stream_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """`read_lines` for the files that arrive in the `file_id` folders of a landing folder."""
-    folders = ", ".join(f"{name} {kind}" for name, kind in FOLDER_COLUMNS.items())
-    reader = spark.readStream.schema(f"value string, {folders}").option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(str(landing)).withColumnRenamed("value", "line").where(~is_blank("line"))
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the files that arrive anywhere below a folder, with their `file_path` and `FOLDER_COLUMNS`.
+
+    Those columns are read from the path. Without such a folder level, the day and the arrival are
+    those on which the file was last written, in UTC, and the `file_id` is a hash of its path.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+    path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    defaults = {"feed_date": utc_date(written), "received_at": F.unix_micros(written), "file_id": F.xxhash64(path)}
+    from_path = [
+        F.coalesce(_folder_value(path, name).try_cast(kind), defaults[name]).alias(name)
+        for name, kind in FOLDER_COLUMNS.items()
+    ]
+    return reader.text(str(folder)).select(F.col("value").alias("line"), *from_path, path).where(~is_blank("line"))
+
+
+def _folder_value(path: Column, name: str) -> Column:
+    return F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)

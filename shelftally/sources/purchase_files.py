@@ -1,10 +1,14 @@
 """Purchases from JSON Lines files."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftally.functions.text import to_instant
-from shelftally.sources.landing import Paths, as_path_list, file_reader, read_lines
+from shelftally.sinks.scratch import scratch_folder
+from shelftally.sources.landing import Paths, read_lines
 
 # The declared fields of a purchase line. The time is read as text and checked afterwards.
 PURCHASE_FIELDS = {
@@ -17,26 +21,28 @@ PURCHASE_FIELDS = {
     "purchased_at": "string",
 }
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+RECORDS, SEAL = (f"{name}_{secrets.token_hex(8)}" for name in ("records", "seal"))
 
 
 def enveloped_line() -> Column:
-    """`line` as the `record` of an object whose last member, `complete`, follows exactly one value.
+    """`line` in an array under the name `RECORDS`, followed by an object with the member `SEAL`.
 
-    Spark's parsers stop after the first value, and would otherwise accept two records run together.
+    Spark's parsers stop after the first value, and would accept whatever follows it. The line is
+    exactly one value if the seal comes second. Both names are random, so no line can supply its own.
     """
-    return F.concat(F.lit('{"record":'), "line", F.lit(',"complete":true}'))
+    return F.concat(F.lit(f'{{"{RECORDS}":['), "line", F.lit(f',{{"{SEAL}":true}}]}}'))
 
 
 def parse_purchases(lines: DataFrame) -> DataFrame:
     """Add the typed purchase fields of each `line`, and the flags `is_object` and `has_mismatch`.
 
     A field that is missing or of the wrong type is null and leaves the others intact; the latter
-    is a mismatch. A line that is not one JSON object has only nulls. Works on streams too.
+    is a mismatch. A line that is not exactly one JSON object has only nulls. Works on streams too.
     """
     record_type = ", ".join(f"{name}: {kind}" for name, kind in PURCHASE_FIELDS.items())
     parse = F.from_json(
         enveloped_line(),
-        f"record struct<{record_type}>, complete boolean, mismatch string",
+        f"{RECORDS} array<struct<{record_type}, {SEAL}: boolean>>, mismatch string",
         {**STANDARD_JSON, "columnNameOfCorruptRecord": "mismatch"},
     )
     # Filters are not pushed through a generator, so each line is parsed once whatever follows.
@@ -44,11 +50,12 @@ def parse_purchases(lines: DataFrame) -> DataFrame:
 
     # While stepping over a mismatch the parser also forgives bad syntax, so those few lines are rechecked.
     has_mismatch = F.col("mismatch").isNotNull()
-    recheck = F.from_json(enveloped_line(), "complete boolean", STANDARD_JSON)["complete"]
-    record = F.when(F.when(has_mismatch, recheck).otherwise(F.col("complete")), F.col("record"))
+    recheck = F.from_json(enveloped_line(), f"{RECORDS} array<struct<{SEAL}: boolean>>", STANDARD_JSON)[RECORDS]
+    is_sealed = F.when(has_mismatch, F.get(recheck, 1)[SEAL]).otherwise(F.get(RECORDS, 1)[SEAL])
+    fields = [f"record.{name}" for name in PURCHASE_FIELDS]
     return (
-        parsed.withColumns({"record": record, "has_mismatch": has_mismatch})
-        .select(*lines.columns, "record.*", F.col("record").isNotNull().alias("is_object"), "has_mismatch")
+        parsed.withColumns({"record": F.when(is_sealed, F.get(RECORDS, 0)), "has_mismatch": has_mismatch})
+        .select(*lines.columns, *fields, F.col("record").isNotNull().alias("is_object"), "has_mismatch")
         .withColumn("purchased_at", to_instant(F.col("purchased_at")))
     )
 
@@ -63,16 +70,30 @@ def read_purchases(
 ) -> DataFrame:
     """Read purchases from a folder, a pattern or a list of JSON Lines files.
 
-    The declared schema takes one pass and ignores further fields; `infer` spends a second pass to
-    keep whatever the files hold. If `strict`, a broken line or a field of the wrong type fails the
-    job; otherwise the former is a sale of nulls and the latter a null. Name the `landing` folder
-    when `paths` are only some of its deliveries.
+    The declared schema takes one pass and ignores further fields. `infer` spends two more passes to
+    keep whatever the files hold, ids in text included; only the fields that every question computes
+    with keep their declared types. If `strict`, a broken line or a field of the wrong declared type
+    fails the job; otherwise the former is a sale of nulls and the latter a null. Name the `landing`
+    folder when `paths` are only some of its deliveries.
     """
-    if infer:
-        mode = "FAILFAST" if strict else "PERMISSIVE"
-        return file_reader(spark, landing).options(**STANDARD_JSON).json(as_path_list(paths), mode=mode)
     purchases = parse_purchases(read_lines(spark, paths, landing))
     if strict:
-        complaint = F.concat(F.lit("malformed purchase line: "), "line")
-        purchases = purchases.where(F.assert_true(F.col("is_object") & ~F.col("has_mismatch"), complaint).isNull())
-    return purchases.drop("line", "is_object", "has_mismatch")
+        is_sound = F.col("is_object") if infer else F.col("is_object") & ~F.col("has_mismatch")
+        purchases = purchases.where(F.assert_true(is_sound, F.concat(F.lit("malformed purchase line: "), "line")).isNull())
+    return (_with_inferred_fields(purchases) if infer else purchases).drop("line", "is_object", "has_mismatch")
+
+
+def _with_inferred_fields(purchases: DataFrame) -> DataFrame:
+    """Take the ids and all further fields as Spark's JSON source infers them from the sound lines."""
+    spark = purchases.sparkSession
+    sound_lines = f"{scratch_folder(spark)}/lines"
+    purchases.where("is_object").select("line").write.text(sound_lines)
+    held = spark.read.json(sound_lines).schema
+    taken = {name.lower() for name in purchases.columns} - {"product_id", "shop_id"}
+    open_fields = StructType([field for field in held if field.name.lower() not in taken])
+    inferred = F.from_json(F.when(F.col("is_object"), F.col("line")), open_fields, STANDARD_JSON)
+    return (
+        purchases.withColumn("line", inferred)
+        .withColumns({name: F.col("line")[name] for name in open_fields.names})
+        .drop(*PURCHASE_FIELDS.keys() - set(held.names))
+    )

@@ -7,32 +7,28 @@ would silently turn quantities into product ids. Here every file is bound by its
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.functions.text import csv_fields, to_integer
-from shelftally.operators.joins import join_summary
-from shelftally.sources.archive import read_numbered_lines
-from shelftally.sources.landing import Paths, as_path_list, file_reader
+from shelftally.functions.text import csv_fields, is_number, to_integer
+from shelftally.operators.joins import as_lookup, join_summary
+from shelftally.operators.sequences import explode_range
+from shelftally.sources.landing import Paths, read_lines
 
 STOCK_COLUMNS = ("product_id", "quantity")
 EXPECTED_HEADER = ",".join(STOCK_COLUMNS)
 
+# CSV column types, each able to hold the values of those before it.
+CSV_TYPES = ("int", "bigint", "double", "string")
+MAX_INFERRED_COLUMNS = 1000
+
 
 def split_under_headers(lines: DataFrame, file: str) -> DataFrame:
-    """Add each `line`'s `fields`, and what the first line of its `file` says about them.
+    """Add to each `line` its `fields`, the `names` in the first line of its `file`, and `is_header`.
 
-    That is `is_header`, `header_width` and, for each stock column, `<name>_at`: its position from
-    1, or null if the header lacks it. Blank lines must have been removed.
+    The lines need a `line_id` that rises within each file. Blank lines must have been removed.
     """
-    names = F.col("names")
-    headers = (
-        lines.groupBy(file)
-        .agg(
-            F.min("line_id").alias("header_id"),
-            csv_fields(F.min_by("line", "line_id")).alias("names"),
-            F.count("*").alias("file_lines"),
-        )
-        .withColumn("header_width", F.size(names))
-        .withColumns({f"{name}_at": F.nullifzero(F.array_position(names, name)) for name in STOCK_COLUMNS})
-        .drop("names")
+    headers = lines.groupBy(file).agg(
+        F.min("line_id").alias("header_id"),
+        csv_fields(F.min_by("line", "line_id")).alias("names"),
+        F.count("*").alias("file_lines"),
     )
     return (
         join_summary(lines, headers, [file], weight="file_lines")
@@ -42,10 +38,47 @@ def split_under_headers(lines: DataFrame, file: str) -> DataFrame:
     )
 
 
-def parse_stock(lines: DataFrame, file: str) -> DataFrame:
-    """`split_under_headers` plus `product_id` and `quantity`, each null unless it is an integer."""
-    values = {name: to_integer(_field(name)) for name in STOCK_COLUMNS}
-    return split_under_headers(lines, file).withColumns(values)
+def read_under_headers(spark: SparkSession, paths: Paths, landing: str | None = None) -> DataFrame:
+    """`split_under_headers` straight from text files, with each line's `file_path`.
+
+    A first pass keeps one line per file. Its splits may differ from those of later passes, so the
+    header is recognised there by its text: of the lines equal to it, exactly one `is_header`.
+    """
+    text = read_lines(spark, paths, landing)
+    placed = text.select("line", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    # Collecting anything makes Spark aggregate by hash; for the text alone it would sort all lines.
+    files = placed.groupBy("file_path").agg(
+        F.min_by("line", F.struct("file_block_start", "row")).alias("header"),
+        F.size(F.collect_set("file_block_start")).alias("splits"),
+    )
+    headers = as_lookup(files.withColumn("names", csv_fields(F.col("header")))).drop("splits")
+
+    lines = text.select("*", "_metadata.file_path").join(headers, "file_path")
+    like_header = lines.where(F.col("line") == F.col("header")).groupBy(lines.columns).agg(F.count("*").alias("copies"))
+    like_header = explode_range(like_header, F.lit(1), F.col("copies"), "copy")
+    return (
+        lines.where(F.col("line") != F.col("header"))
+        .withColumn("is_header", F.lit(False))
+        .union(like_header.select(*lines.columns, F.col("copy") == 1))
+        .withColumn("fields", csv_fields(F.col("line")))
+        .drop("header")
+    )
+
+
+def parse_stock(split_lines: DataFrame) -> DataFrame:
+    """Add `product_id` and `quantity` to lines under their headers, each null unless it is an integer."""
+    return split_lines.withColumns({name: to_integer(_field(name)) for name in STOCK_COLUMNS})
+
+
+def type_needed(text: Column) -> Column:
+    """The place in `CSV_TYPES` of the narrowest type that holds a field; null for an empty one."""
+    return (
+        F.when(F.trim(text) == "", None)
+        .when(to_integer(text).try_cast("int").isNotNull(), CSV_TYPES.index("int"))
+        .when(to_integer(text).isNotNull(), CSV_TYPES.index("bigint"))
+        .when(is_number(text), CSV_TYPES.index("double"))
+        .otherwise(CSV_TYPES.index("string"))
+    )
 
 
 def read_stock(
@@ -60,35 +93,46 @@ def read_stock(
 
     If `strict`, the job fails on a header other than `product_id,quantity`, on a line with another
     number of fields, and on a value that is neither empty nor an integer. Otherwise columns are
-    found by name and what cannot be read is null. `infer` keeps all columns with inferred types,
-    and needs files with the same header. Name the `landing` folder when `paths` are only some of
-    its deliveries.
+    found by name and what cannot be read is null. `infer` keeps the columns of all headers, each
+    with the narrowest type that holds its values, and is strict only about the number of fields.
+    Name the `landing` folder when `paths` are only some of its deliveries.
     """
-    if infer:
-        return file_reader(spark, landing).csv(
-            as_path_list(paths),
-            header=True,
-            inferSchema=True,
-            enforceSchema=False,
-            escape='"',
-            mode="FAILFAST" if strict else "PERMISSIVE",
-        )
-    lines = read_numbered_lines(spark, paths, landing)
-    stock = parse_stock(lines, "file_path")
+    lines = read_under_headers(spark, paths, landing)
     is_row = ~F.col("is_header")
     if strict:
         complaint = F.format_string("malformed stock line in %s: %s", "file_path", "line")
-        is_row = F.when(_is_well_formed(), is_row).otherwise(F.raise_error(complaint))
-    folder_columns = [name for name in lines.columns if name not in ("line", "line_id", "file_path")]
-    return stock.where(is_row).select(*STOCK_COLUMNS, *folder_columns)
+        is_sound = F.size("fields") == F.size("names") if infer else _is_well_formed()
+        is_row = F.when(is_sound, is_row).otherwise(F.raise_error(complaint))
+    values = _inferred_values(lines) if infer else {name: to_integer(_field(name)) for name in STOCK_COLUMNS}
+    folder_columns = lines.drop("line", "file_path", "names", "fields", "is_header").columns
+    from_fields = [value.alias(name) for name, value in values.items() if name.lower() not in folder_columns]
+    return lines.where(is_row).select(*from_fields, *folder_columns)
+
+
+def _inferred_values(lines: DataFrame) -> dict[str, Column]:
+    """An expression for each name in any header, the stock columns first. Repeated headers tell no type."""
+    fields = lines.select("names", "fields", F.posexplode("names").alias("offset", "name"))
+    needed = F.when(F.col("fields") != F.col("names"), type_needed(F.coalesce(F.get("fields", "offset"), F.lit(""))))
+    found = dict(fields.groupBy("name").agg(F.max(needed)).take(MAX_INFERRED_COLUMNS + 1))
+    if len(found) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the headers have more than {MAX_INFERRED_COLUMNS} names; do all files start with one?")
+    values = {}
+    for name in sorted(found.keys() | set(STOCK_COLUMNS), key=lambda name: (name not in STOCK_COLUMNS, name)):
+        # Spark cannot tell names apart by case alone.
+        column = name or "_"
+        while column.lower() in map(str.lower, values):
+            column += "_"
+        kind = "string" if found.get(name) is None else CSV_TYPES[found[name]]
+        values[column] = F.nullif(_field(name), F.lit("")).try_cast(kind)
+    return values
 
 
 def _field(name: str) -> Column:
-    return F.try_element_at("fields", F.col(f"{name}_at").cast("int"))
+    return F.try_element_at("fields", F.nullifzero(F.array_position("names", name)).cast("int"))
 
 
 def _is_well_formed() -> Column:
-    sound_row = F.size("fields") == F.col("header_width")
+    sound_row = F.size("fields") == F.size("names")
     for name in STOCK_COLUMNS:
-        sound_row &= F.col(name).isNotNull() | (F.trim(_field(name)) == "")
+        sound_row &= to_integer(_field(name)).isNotNull() | (F.trim(_field(name)) == "")
     return F.when(F.col("is_header"), F.col("line") == EXPECTED_HEADER).otherwise(sound_row)

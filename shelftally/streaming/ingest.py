@@ -13,7 +13,7 @@ from shelftally.sources.landing import FILES_PER_BATCH, stream_lines
 from shelftally.sources.purchase_files import parse_purchases
 from shelftally.sources.tables import PURCHASES_SCHEMA
 
-_SCHEMA = f"{PURCHASES_SCHEMA}, received_at bigint, file_id bigint, area string, {quarantine.COLUMNS}"
+_SCHEMA = f"{PURCHASES_SCHEMA}, received_at bigint, file_id bigint, file_path string, area string, {quarantine.COLUMNS}"
 
 
 class PurchaseIngest:
@@ -28,7 +28,7 @@ class PurchaseIngest:
         self._folder = folder
 
     def start(self, landing: str, files_per_batch: int = FILES_PER_BATCH, **trigger: Any) -> StreamingQuery:
-        """Watch a landing folder, from where the last run stopped. `trigger` is passed on to Spark."""
+        """Watch a landing folder or any other, from where the last run stopped, with Spark's `trigger`."""
         lines = with_area(parse_purchases(stream_lines(self._spark, landing, files_per_batch)))
         routed = quarantine.route(lines, is_faulty=~F.col("is_object")).drop("is_object", "has_mismatch")
         writer = routed.writeStream.format("parquet").partitionBy(quarantine.STATUS)

@@ -177,3 +177,20 @@ def test_report_takes_each_day_from_its_latest_deliveries(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="both inputs or neither"):
         retail_report(spark, purchases, write_lines(tmp_path / "undated.csv", [HEADER, "1,1"]))
+
+
+def test_inference_copes_with_changing_headers_and_stray_text(spark, tmp_path):
+    # The faulty values are made up for the test.
+    lines = [json_line(1, location={"lon": 50}), json_line("1", "12,50", location="north"), '{"price":1', "[{}]"]
+    purchases = deliver(tmp_path / "sold", 0, 1, lines)
+    files = [[HEADER, "1,1", HEADER, "A7,n/a"], ["quantity,remark,product_id", '0,"a,b", 1'], ["product_id;quantity", "1;0"]]
+    for file_id, texts in enumerate(files):
+        stock = deliver(tmp_path / "held", 0, 1, texts, file_id)
+    inferred = read_stock(spark, stock, infer=True, strict=False)
+    assert inferred.columns[:4] == ["product_id", "quantity", "product_id;quantity", "remark"]
+    assert bag(inferred.where("file_id = 1").select("product_id", "quantity", "remark")) == {(" 1", "0", "a,b"): 1}
+
+    answers = retail_report(spark, purchases, stock, infer=True).answers
+    assert bag(answers["top_products"]) == {(day(0), "1", 2): 1, (day(0), None, 2): 1}
+    assert in_order(answers["lowest_revenue_areas"]) == [(day(0), "Area4", 10.0)]
+    assert sorted(in_order(answers["insufficient_stock"])) == [(day(0), "1", 0, 2), (day(0), "1", 1, 2)]

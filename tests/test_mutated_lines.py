@@ -11,6 +11,17 @@ from tests.builders import feed_of, in_order, write_lines
 
 VALUES = [7, -0.0, 2.5, 1e300, 200, 2**63, -(2**63), "7", "", "NaN", "a\"b\\ñ", True, None, [], [1, {}], {}]
 FRAGMENTS = [*'{}[]",:.\\ -+e0\'\t', "null", "NaN", "\\u12", "}{", '"x":1,', ""]
+SURROUNDINGS = [
+    '@,"purchased_at":"2025-04-28T00:14:03Z"',
+    '@,"complete":true} junk',
+    '0,"record":@',
+    "@,@",
+    "null,@",
+    "[@]",
+    '@,{"seal":true}]} junk',
+    '@],"records":[@',
+    " @ ",
+]
 
 
 def refuse(constant):
@@ -40,6 +51,12 @@ def lines():
         for _ in range(chance.choice([0, 1, 1, 2])):
             at = chance.randrange(len(text) + 1)
             text = text[:at] + chance.choice(FRAGMENTS) + text[at + chance.choice([0, 0, 1, 1, 1000]) :]
+        commas = [at for at, character in enumerate(text) if character == ","]
+        if commas and chance.random() < 0.05:
+            at = chance.choice(commas)
+            text = f"{text[:at]}}}{text[at:-1]}"
+        if chance.random() < 0.1:
+            text = chance.choice(SURROUNDINGS).replace("@", text)
         return text
 
     return [text for text in (line() for _ in range(20_000)) if text.strip(" \t")]
