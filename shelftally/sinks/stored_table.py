@@ -13,6 +13,7 @@ from shelftally.sinks.folders import Folder
 
 _MARKER_FILE = "_FINISHED.json"
 _WHOLE_TABLE = ""
+_VERSIONS_PER_SERIES = 1000
 
 
 class _Marker(NamedTuple):
@@ -28,6 +29,7 @@ class StoredTable:
     in the same step as the rows. So each update is an ordinary Spark write into a new `version=N`
     folder, followed by a marker that says which version holds each partition. An update without
     its marker never happened. Nothing is removed; `superseded_folders` lists what may be expired.
+    Versions lie in `series=N` folders of a thousand, so finding the newest lists only a few of them.
 
     One job writes at a time. `subfolders` are further partition columns within each partition.
     """
@@ -96,7 +98,7 @@ class StoredTable:
         self._folder.publish_text(f"{_name(version)}/{_MARKER_FILE}", json.dumps(marker._asdict()))
 
     def _write(self, rows: DataFrame, name: str, rebalance: bool) -> list[str]:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        rows = rows.select([F.col(field.name).cast(field.dataType).alias(field.name) for field in self._schema])
         if not self._partition_by:
             rows.write.parquet(self._folder.child(name))
             return [_WHOLE_TABLE]
@@ -110,21 +112,27 @@ class StoredTable:
         return self._folder.child(_name(version) + partition)
 
 
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds versions, and so must not be read as plain Parquet."""
+    return any(Folder(spark, path).find("series=*"))
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The version folders that a table no longer reads, for its owner's retention policy."""
     folder = Folder(spark, path)
     marker = _newest_marker(folder)
     needed = set(map(_name, marker.version_by_partition.values()))
-    older = (name for name in folder.find("version=*") if name < _name(marker.version))
+    older = (name for name in folder.find("series=*/version=*") if name < _name(marker.version))
     return [folder.child(name) for name in older if name not in needed]
 
 
 def _name(version: int) -> str:
-    return f"version={version:010d}"
+    return f"series={version // _VERSIONS_PER_SERIES:07d}/version={version:010d}"
 
 
 def _newest_marker(folder: Folder) -> _Marker:
-    for name in folder.find("version=*", descending=True):
-        if folder.has(f"{name}/{_MARKER_FILE}"):
-            return _Marker(**json.loads(folder.read_text(f"{name}/{_MARKER_FILE}")))
+    for series in folder.find("series=*", descending=True):
+        for name in folder.find(f"{series}/version=*", descending=True):
+            if folder.has(f"{name}/{_MARKER_FILE}"):
+                return _Marker(**json.loads(folder.read_text(f"{name}/{_MARKER_FILE}")))
     return _Marker(0, {}, {})

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.analyses.areas import with_area
 from shelftally.functions import money
-from shelftally.functions.dates import utc_date, week_start
 from shelftally.functions.payments import paypal_units
 from shelftally.session import changed_settings
 from shelftally.streaming.live_table import LiveTable
@@ -44,20 +43,19 @@ class AreaWindows(LiveTable):
         return with_area(timed).groupBy("area", F.window("purchased_at", length, step))
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        start = F.col("window.start")
-        return batch.withColumns({self.start_column: start, "week": week_start(utc_date(start))}).drop("window")
+        return batch.withColumn(self.start_column, F.col("window.start")).drop("window")
 
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, ["area", self.start_column], "left_anti").unionByName(changes)
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("week")
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """A window's units only grow, so its latest figures are those with most."""
+        figures = F.struct(rows.drop("area", self.start_column, "run").columns)
+        latest = rows.groupBy("area", self.start_column).agg(F.max_by(figures, "units").alias("latest"))
+        return latest.select("area", self.start_column, "latest.*")
 
 
 class HourlyAreaRevenue(AreaWindows):
     """Units and revenue per area and whole UTC hour."""
 
-    schema = "area string, hour_start timestamp, units bigint, revenue double, week date"
+    schema = "area string, hour_start timestamp, units bigint, revenue double"
     start_column = "hour_start"
 
     def _follow(self, purchases: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ class PaypalShare(AreaWindows):
     A window starts every six hours from midnight UTC.
     """
 
-    schema = "area string, window_start timestamp, units bigint, paypal_units bigint, paypal_share double, week date"
+    schema = "area string, window_start timestamp, units bigint, paypal_units bigint, paypal_share double"
     start_column = "window_start"
 
     def _follow(self, purchases: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.analyses.sales import units_by
-from shelftally.functions.dates import utc_date, week_start
+from shelftally.functions.dates import utc_date
 from shelftally.operators.ranking import highest, ranked_top_n
 from shelftally.streaming.live_table import LiveReport
 
@@ -16,8 +15,9 @@ class DailyBestSellers(LiveReport):
     without a time are left out.
     """
 
-    schema = "sale_date date, product_id bigint, units bigint, week date"
-    report_schema = "sale_date date, rank bigint, product_id bigint, units bigint, week date"
+    schema = "sale_date date, product_id bigint, units bigint"
+    period = "sale_date"
+    report_schema = "sale_date date, rank bigint, product_id bigint, units bigint"
 
     def __init__(self, spark: SparkSession, folder: str, n: int = 10):
         super().__init__(spark, folder)
@@ -25,14 +25,10 @@ class DailyBestSellers(LiveReport):
 
     def _follow(self, purchases: DataFrame) -> DataFrame:
         timed = purchases.where(F.col("purchased_at").isNotNull())
-        return timed.select(utc_date("purchased_at").alias("sale_date"), "product_id")
+        return timed.select(utc_date("purchased_at").alias("sale_date"), "product_id", F.lit(1).alias("units"))
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return units_by(batch, ["sale_date", "product_id"]).withColumn("week", week_start("sale_date"))
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        counts = stored.unionByName(changes)
-        return counts.groupBy("sale_date", "product_id", "week").agg(F.sum("units").alias("units"))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sale_date", "product_id").agg(F.sum("units").alias("units"))
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return ranked_top_n(rows, highest("units", "product_id"), self._n, ["sale_date"])

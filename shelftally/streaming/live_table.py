@@ -1,28 +1,34 @@
 """What the streaming jobs share: a checkpoint, a stored table and exactly-once updates."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelftally.sinks.folders import Folder
 from shelftally.sinks.stored_table import StoredTable
 
 
 class LiveTable(ABC):
-    """A stored table that a stream keeps current.
+    """A stored table that a stream keeps current, at a cost that follows the size of each batch.
 
-    Each micro-batch is reduced to a few changes, which are merged with the partitions that they
-    affect. The batch number is stored with the rows, so a batch that is replayed after a stop is
-    not counted again. Whatever grows with products or shops is held in the table, where old weeks
-    cost nothing, and not in the executors' state store, which could never let go of it.
+    A micro-batch is reduced to its changes, which are appended to their `period` as a run of their
+    own. A new run takes in the earlier ones that are not much larger than itself, so a period has
+    few runs and a change is rewritten only a logarithmic number of times. The stream's id and the
+    batch number are stored with the rows, so a batch that is replayed after a stop is not counted
+    again. Whatever grows with products or shops is held in the table, where old periods cost nothing,
+    and not in the executors' state store, which could never let go of it.
 
     `folder` holds the table and the stream's checkpoint; all executors must be able to reach it.
     """
 
     inputs: ClassVar[tuple[str, ...]] = ("purchases",)
     schema: ClassVar[str]
-    partition_by: ClassVar[str] = "week"
+    # A SQL expression for the part of the table that a row belongs to.
+    period: ClassVar[str] = "'all'"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -41,62 +47,77 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self._present(self._table(self._spark).read())
+        return self._present(self._combine(self._table(self._spark).read()))
 
     @abstractmethod
     def _follow(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    @abstractmethod
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        """A micro-batch of `_follow`, reduced to the changes that it means for the table."""
-
-    def _affected(self, table: StoredTable, changes: DataFrame) -> list[str]:
-        """The partitions that the changes can alter."""
-        return table.partitions_of(changes)
+        """A micro-batch of `_follow`, reduced to rows of `schema`."""
+        return self._combine(batch)
 
     @abstractmethod
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new rows of the affected partitions."""
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Rows of several batches, reduced to as few as say the same, whatever their order."""
 
-    @abstractmethod
     def _present(self, rows: DataFrame) -> DataFrame:
-        """The result that some whole partitions of the table stand for."""
+        """The result that the combined rows of whole periods stand for."""
+        return rows
 
     def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self._folder}/table", self.schema, self.partition_by)
+        return StoredTable(spark, f"{self._folder}/table", f"{self.schema}, run string", "run")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table(batch.sparkSession)
-        last_batch = table.progress().get("batch", -1)
-        if batch_id < last_batch:
-            raise RuntimeError(f"the checkpoint in {self._folder} is older than the table beside it")
+        stream = json.loads(Folder(batch.sparkSession, self._folder).read_text("checkpoint/metadata"))["id"]
+        last = {"stream": stream, "batch": -1, "runs": {}} | table.progress()
+        if stream != last["stream"] or batch_id < last["batch"]:
+            raise RuntimeError(f"the checkpoint in {self._folder} is another stream's or older than the table beside it")
         changes = self._summarise(batch).persist()
         try:
             # This runs for a replayed batch too, since Spark saves its own state only as a batch is read.
-            affected = self._affected(table, changes)
-            if affected and batch_id > last_batch:
-                rows = self._merge(table.read(affected), changes)
-                table.replace(rows, affected, progress={"batch": batch_id, "affected": affected})
+            sizes = dict(changes.groupBy(F.expr(f"string({self.period})")).count().collect())
+            if sizes and batch_id > last["batch"]:
+                runs = last["runs"]
+                absorbed = [name for period, size in sizes.items() for name in _add_run(runs, period, size, batch_id)]
+                rows = self._combine(table.read(absorbed).drop("run").unionByName(changes)) if absorbed else changes
+                progress = {"stream": stream, "batch": batch_id, "runs": runs, "affected": sorted(sizes)}
+                table.replace(rows.withColumn("run", F.expr(f"concat({self.period}, '_{batch_id}')")), absorbed, progress)
         finally:
             changes.unpersist()
 
 
 class LiveReport(LiveTable):
-    """A `LiveTable` whose result is far smaller than its rows, and is therefore stored as well."""
+    """A `LiveTable` whose result is far smaller than its rows, and is therefore stored as well.
+
+    Its `period` is a column of the result. A batch reads the periods that it touches to renew their results.
+    """
 
     report_schema: ClassVar[str]
 
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
-        return self._report(self._spark).read().drop(self.partition_by)
+        return self._report(self._spark).read()
 
     def _report(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self._folder}/report", self.report_schema, self.partition_by)
+        return StoredTable(spark, f"{self._folder}/report", self.report_schema, self.period)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         super()._apply(batch, batch_id)
         table, report = self._table(batch.sparkSession), self._report(batch.sparkSession)
-        update = table.progress()
-        if update != report.progress():
-            report.replace(self._present(table.read(update["affected"])), update["affected"], progress=update)
+        last = table.progress()
+        if last.get("batch") != report.progress().get("batch"):
+            rows = table.read(name for period in last["affected"] for name, _ in last["runs"][period])
+            report.replace(self._present(self._combine(rows)), last["affected"], progress={"batch": last["batch"]})
+
+
+def _add_run(runs: dict[str, list], period: str, size: int, batch_id: int) -> list[str]:
+    """Note a run of `size` changes in its period's list of names and sizes; return the runs that it takes in."""
+    own, absorbed = runs.setdefault(period, []), []
+    while own and own[-1][1] < 2 * size:
+        name, earlier_size = own.pop()
+        absorbed.append(name)
+        size += earlier_size
+    own.append((f"{period}_{batch_id}", size))
+    return absorbed

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions import money
-from shelftally.functions.dates import utc_date, week_start
-from shelftally.sinks.stored_table import StoredTable
 from shelftally.streaming.live_table import LiveTable
 
 
@@ -15,14 +13,11 @@ class ShopSessions(LiveTable):
     """A session ends where a shop sells nothing for longer than `gap`.
 
     A late row can join two sessions, which Spark's streaming session window could only report by
-    repeating all sessions in every batch. Here they are stored by the week in which they end, and
-    a batch reopens the weeks from its oldest sale on. Rows without a shop or a time are left out.
+    repeating all sessions in every batch. Here a batch stores only its own spans of sales, and spans
+    are joined when runs are merged or read. Rows without a shop or a time are left out.
     """
 
-    schema = (
-        f"shop_id bigint, first_at timestamp, last_at timestamp, units bigint, takings {money.TOTAL_TYPE}, "
-        "week date"
-    )
+    schema = f"shop_id bigint, first_at timestamp, last_at timestamp, units bigint, takings {money.TOTAL_TYPE}"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(hours=2)):
         super().__init__(spark, folder)
@@ -34,7 +29,7 @@ class ShopSessions(LiveTable):
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
         # Sales within one slot of the gap's length always share a session. Reducing them first leaves
-        # even the busiest shop with a few rows per day for the window in `_merge`.
+        # even the busiest shop with a few rows per day for the window in `_combine`.
         slot = F.window("purchased_at", f"{self._gap_micros} microseconds")
         spans = batch.groupBy("shop_id", slot).agg(
             F.min("purchased_at").alias("first_at"),
@@ -44,28 +39,21 @@ class ShopSessions(LiveTable):
         )
         return spans.drop("window")
 
-    def _affected(self, table: StoredTable, changes: DataFrame) -> list[str]:
-        earliest_reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - self._gap_micros)
-        (since,) = changes.agg(week_start(utc_date(earliest_reach)).cast("string")).first()
-        return [since, *(week for week in table.partitions() if week > since)] if since else []
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("shop_id").orderBy("first_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         follows_silence = F.unix_micros("first_at") - F.unix_micros(reached) > self._gap_micros
         return (
-            stored.drop("week")
-            .unionByName(changes)
-            .withColumn("follows_silence", follows_silence)
+            rows.withColumn("follows_silence", follows_silence)
             .withColumn("session", F.count_if("follows_silence").over(in_order))
             .groupBy("shop_id", "session")
             .agg(
                 F.min("first_at").alias("first_at"),
                 F.max("last_at").alias("last_at"),
                 F.sum("units").alias("units"),
-                F.sum("takings").alias("takings"),
+                money.add_up("takings").alias("takings"),
             )
-            .withColumn("week", week_start(utc_date("last_at")))
+            .drop("session")
         )
 
     def _present(self, rows: DataFrame) -> DataFrame:

@@ -3,32 +3,30 @@
 The two streams are stacked and aggregated, not joined, so it does not matter which comes first.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.analyses.daily import PRODUCT_DAY, combine_positions, is_short, on_hand, stock_events
-from shelftally.functions.dates import week_start
+from shelftally.analyses.daily import combine_positions, is_short, on_hand, stock_events
 from shelftally.streaming.live_table import LiveReport, LiveTable
 
+_POSITIONS = "product_id bigint, feed_date date, units bigint, quantity bigint"
+
 
 class StockAlerts(LiveReport):
     """One alert per product and day whose purchases exceed its level, updated as more rows arrive."""
 
     inputs = ("purchases", "stock")
-    schema = "product_id bigint, feed_date date, units bigint, quantity bigint, week date"
+    schema = _POSITIONS
+    period = "feed_date"
     report_schema = (
-        "feed_date date, product_id bigint, quantity_in_stock bigint, purchases_made bigint, "
-        "missing_units bigint, week date"
+        "feed_date date, product_id bigint, quantity_in_stock bigint, purchases_made bigint, missing_units bigint"
     )
 
     def _follow(self, purchases: DataFrame, stock: DataFrame) -> DataFrame:
         return stock_events(purchases, stock)
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return combine_positions(batch).withColumn("week", week_start("feed_date"))
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._summarise(stored.unionByName(changes))
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return combine_positions(rows)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         alerts = rows.where(is_short()).withColumn("missing_units", F.col("units") - on_hand())
@@ -38,44 +36,24 @@ class StockAlerts(LiveReport):
 class AvailableStock(LiveTable):
     """What is left of each product: its newest level less the units sold from that day on.
 
-    A product's row holds only the days from its newest snapshot on, since older ones can never
-    matter again, so the table does not grow with time. It is stored in `buckets` by product, a
-    number that must stay the same between runs.
+    Days before a product's newest snapshot can never matter again, and are dropped whenever runs are merged.
     """
 
     inputs = ("purchases", "stock")
-    schema = "product_id bigint, days array<struct<feed_date: date, units: bigint, quantity: bigint>>, bucket int"
-    partition_by = "bucket"
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        super().__init__(spark, folder)
-        self._bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
+    schema = _POSITIONS
 
     def _follow(self, purchases: DataFrame, stock: DataFrame) -> DataFrame:
         return stock_events(purchases, stock)
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return combine_positions(batch).withColumn("bucket", self._bucket)
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = stored.select("product_id", F.inline("days"))
-        days = combine_positions(known.unionByName(changes.select(*PRODUCT_DAY, "units", "quantity")))
+    def _combine(self, rows: DataFrame) -> DataFrame:
         counted_on = F.when(F.col("quantity").isNotNull(), F.col("feed_date"))
-        return (
-            days.withColumn("newest", F.max(counted_on).over(Window.partitionBy("product_id")))
-            .where(F.col("newest").isNull() | (F.col("feed_date") >= F.col("newest")))
-            .groupBy("product_id")
-            .agg(F.sort_array(F.collect_list(F.struct("feed_date", "units", "quantity"))).alias("days"))
-            .withColumn("bucket", self._bucket)
-        )
+        days = combine_positions(rows).withColumn("newest", F.max(counted_on).over(Window.partitionBy("product_id")))
+        return days.where(F.col("newest").isNull() | (F.col("feed_date") >= F.col("newest"))).drop("newest")
 
     def _present(self, rows: DataFrame) -> DataFrame:
-        snapshot = F.col("days")[0]
-        units_since = F.aggregate("days.units", F.lit(0).cast("long"), lambda total, units: total + units)
-        return rows.where(snapshot["quantity"].isNotNull()).select(
-            "product_id",
-            snapshot["feed_date"].alias("snapshot_date"),
-            snapshot["quantity"].alias("quantity"),
-            units_since.alias("units_since"),
-            (snapshot["quantity"] - units_since).alias("available"),
+        products = rows.groupBy("product_id").agg(
+            F.min("feed_date").alias("snapshot_date"),
+            F.min("quantity").alias("quantity"),
+            F.sum("units").alias("units_since"),
         )
+        return products.dropna(subset="quantity").withColumn("available", F.col("quantity") - F.col("units_since"))

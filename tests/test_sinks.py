@@ -2,9 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from shelftally.sinks import stored_table
 from shelftally.sinks.folders import Folder
 from shelftally.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from shelftally.sinks.stored_table import StoredTable, superseded_folders
@@ -41,7 +43,17 @@ def test_an_unfinished_update_never_happened(spark, table, tmp_path):
 
     table.replace(table_of(spark, part=[1], value=["kept"]))
     assert in_order(table.read(["1"])) == [(1, "kept")]
-    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/version=0000000002"]
+    assert superseded_folders(spark, str(tmp_path)) == [f"{tmp_path}/series=0000000/version=0000000002"]
+
+
+def test_finding_the_newest_version_lists_only_the_last_series(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    with mock.patch.object(stored_table, "_VERSIONS_PER_SERIES", 2):
+        for number in range(5):
+            table.replace(table_of(spark, id=[number]))
+        with mock.patch.object(Folder, "find", autospec=True, side_effect=Folder.find) as find:
+            assert in_order(table.read()) == [(4,)]
+    assert [call.args[1] for call in find.call_args_list] == ["series=*", "series=0000002/version=*"]
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):

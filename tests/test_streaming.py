@@ -1,5 +1,8 @@
 """Streams end in the batch answer, however their rows are ordered, batched or interrupted."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +13,19 @@ from shelftally.streaming.best_sellers import DailyBestSellers
 from shelftally.streaming.ingest import PurchaseIngest
 from shelftally.streaming.sessions import ShopSessions
 from shelftally.streaming.stock import AvailableStock, StockAlerts
-from tests.builders import day, deliver, hour, in_order, json_line, level, purchases_of, sale, stock_of, stopped_after
+from tests.builders import (
+    day,
+    deliver,
+    hour,
+    in_order,
+    json_line,
+    level,
+    purchases_of,
+    sale,
+    stock_of,
+    stopped_after,
+    write_lines,
+)
 from tests.comparison import assert_matches_sql
 
 JOBS = {
@@ -68,9 +83,30 @@ def test_a_late_row_joins_two_sessions_across_a_week(arrive):
     assert arrive(ShopSessions, at(1, 5.000001)) == joined
 
 
-def test_a_checkpoint_from_before_the_table_is_refused(arrive, tmp_path):
-    arrive(AvailableStock, [sale()])
-    arrive(AvailableStock, [sale()])
+@pytest.mark.parametrize("job", [DailyBestSellers, ShopSessions, StockAlerts, AvailableStock])
+def test_a_late_row_or_a_small_batch_writes_only_its_own_changes(arrive, tmp_path, job):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / "job" / "table").rglob("*.parquet"))
+
+    arrive(job, [sale(number, on=7 * week, shop_id=number) for week in range(30) for number in range(100)])
+    assert rows_written() == 3000
+    arrive(job, [sale(500, shop_id=500)])
+    assert rows_written() == 3000 + 1
+    arrive(job, [sale(number, shop_id=number) for number in range(40)])
+    assert rows_written() == 3000 + 1 + 41
+
+
+def test_runs_are_merged_so_that_few_remain(arrive, spark, tmp_path):
+    for _ in range(5):
+        result = arrive(AvailableStock, [sale()], [level(1, 9)])
+    runs = {file.rpartition("/")[0] for file in AvailableStock(spark, str(tmp_path / "job")).read().inputFiles()}
+    assert (result, len(runs)) == ([(1, day(0), 9, 5, 4)], 2)
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_checkpoint_from_before_the_table_is_refused(arrive, tmp_path, batches):
+    for _ in range(batches):
+        arrive(AvailableStock, [sale()])
     (tmp_path / "job" / "checkpoint").rename(tmp_path / "mislaid")
     with pytest.raises(StreamingQueryException, match="older than the table"):
         arrive(AvailableStock, [sale()])
@@ -106,3 +142,13 @@ def test_ingest_appends_each_line_once(spark, tmp_path):
     assert sorted(in_order(ingest.counts_per_file())) == [(1, 2, 1, 20.0), (2, 1, 0, None), (3, 0, 1, None)]
     assert sorted(in_order(ingest.read().select("product_id", "area"))) == [(1, "Area4"), (1, "Area4"), (2, "Area6")]
     assert sorted(in_order(ingest.read_quarantine())) == [(day(0), 1, 1, '{"price":1'), (day(1), 3, 3, "0")]
+
+
+def test_ingest_watches_any_folder(spark, tmp_path):
+    inbox, written_at = tmp_path / "inbox", hour(30).timestamp()
+    os.utime(write_lines(inbox / "sold.json", [json_line(1)] * 2), (written_at, written_at))
+    write_lines(inbox / f"feed_date={day(5)}" / "received_at=7" / "sold.json", [json_line(2)])
+    ingest = PurchaseIngest(spark, str(tmp_path / "job"))
+    ingest.catch_up(str(inbox))
+    assert sorted(in_order(ingest.read().select("product_id", "feed_date"))) == [(1, day(1)), (1, day(1)), (2, day(5))]
+    assert sorted(row[1:] for row in in_order(ingest.counts_per_file())) == [(1, 0, 10.0), (2, 0, 20.0)]
