@@ -63,7 +63,8 @@ def similar_shops(purchases: DataFrame, n: int = 5) -> DataFrame:
     """For each shop, up to `n` peers with the most similar range of products, to compare it with.
 
     `similarity` is exact: the products that both sold over those that either sold. The peers are
-    found by a search that may miss a slightly better one; `similar_shops_accuracy` measures that.
+    found by a search that may miss a slightly better one, and goes on until probes show that it holds
+    at least 85% of the best possible similarity. `similar_shops_accuracy` reports that share.
     """
     return nearest_neighbours(_ranges(purchases), n).toDF("shop_id", "rank", "peer_shop_id", "similarity")
 

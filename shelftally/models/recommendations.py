@@ -7,7 +7,9 @@ figures, so a small shop or area still gets sensible suggestions.
 
 Within one area and shelf all shops rank the products alike. A shop's best `n` unsold products of a
 shelf are thus among the first `n + (products it sold there)` of that one chart, which gives the
-exact top `n` without scoring every shop against every product.
+exact top `n` without scoring every shop against every product. On the shelves from which a shop has
+sold nothing, its scores are those of any newcomer to its area, so one more chart per area serves
+for all of them, however many types there are.
 """
 
 from dataclasses import dataclass
@@ -18,15 +20,13 @@ from pyspark.sql import functions as F
 from shelftally.analyses.products import leading_type
 from shelftally.analyses.sales import units_by
 from shelftally.functions import geo
-from shelftally.operators.joins import as_lookup, join_summary, union_all
-from shelftally.operators.ranking import highest, ranked_top_n, top_n, with_rank, with_running_totals
+from shelftally.operators.joins import join_lookup, join_summary, union_all
+from shelftally.operators.ranking import highest, ranked_top_n, with_rank, with_running_totals
 from shelftally.operators.sequences import explode_range
 from shelftally.sinks.scratch import materialize
 
 SHOP_PRODUCT = ["shop_id", "product_id"]
 
-# The largest types get a shelf each, numbered from 1, and all others share shelf 0.
-_NAMED_SHELVES = 16
 # Each shop is treated as if it had sold this many more units, spread over the shelves like the world's.
 _SHOP_PRIOR_UNITS = 20
 # A unit sold in the area counts this many times as much as one sold anywhere.
@@ -35,30 +35,36 @@ _LOCAL_WEIGHT = 50
 
 @dataclass(frozen=True)
 class Recommender:
-    """What each shop `sold` by product and area, the `products` with their shelves, and the shelves' sizes."""
+    """What each shop `sold` by product and area, and the `products` with their shelves."""
 
     sold: DataFrame
     products: DataFrame
-    shelf_shares: list[float]
 
     @classmethod
     def fit(cls, purchases: DataFrame) -> "Recommender":
         """Learn from the purchases that name both a shop and a product."""
         sales = purchases.where(F.col("shop_id").isNotNull() & F.col("product_id").isNotNull())
-        products, shelf_shares = _shelve_products(sales)
+        products = _shelve_products(sales)
         sold = units_by(sales.withColumn("area", geo.area()), [*SHOP_PRODUCT, "area"])
-        return cls(materialize(join_summary(sold, products, ["product_id"], "world_units")), products, shelf_shares)
+        return cls(materialize(join_summary(sold, products, ["product_id"], "world_units")), products)
 
     def recommend(self, n: int = 10) -> DataFrame:
         """Each shop's `n` best products among those that only other shops sold, with `rank` and `score`."""
-        charts = as_lookup(self._area_charts())
-        candidates = _places_to_try(self._shop_shelves(), n).join(charts, ["area", "shelf", "place"])
-        return self._best_unsold(candidates, F.col("shelf_units") * F.col("share"), n)
+        charts, shops = materialize(self._area_charts()), materialize(self._shops())
+        shelves = self.sold.groupBy("shop_id", "shelf").agg(F.sum("units").alias("units"), F.count("*").alias("known"))
+        shelves = join_summary(shelves, shops.toDF("shop_id", "area", "rows"), ["shop_id"], weight="rows")
+        familiar = join_lookup(_places_to_try(shelves, n), charts, ["area", "shelf", "place"])
+
+        newcomers = charts.select("area", "product_id", "base_score")
+        newcomers = with_rank(newcomers, highest("base_score", "product_id"), ["area"], "place")
+        unfamiliar = join_lookup(_places_to_try(shops, n), newcomers, ["area", "place"])
+        score = F.col("base_score") + F.zeroifnull(F.col("units") * F.col("share"))
+        return self._best_unsold(union_all([familiar, unfamiliar]), score, n)
 
     def best_sellers(self, n: int = 10) -> DataFrame:
         """The baseline: each shop's `n` unsold products with most units worldwide."""
-        chart = as_lookup(with_rank(self.products, highest("world_units", "product_id"), name="place"))
-        candidates = _places_to_try(units_by(self.sold, ["shop_id"], "known"), n).join(chart, "place")
+        chart = with_rank(self.products, highest("world_units", "product_id"), name="place")
+        candidates = join_lookup(_places_to_try(units_by(self.sold, ["shop_id"], "known"), n), chart, ["place"])
         return self._best_unsold(candidates, F.col("world_units").cast("double"), n)
 
     def hits(self, suggestions: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
@@ -70,25 +76,13 @@ class Recommender:
         )
         return hits.withColumn("hit_ratio", F.try_divide("model_hits", "baseline_hits"))
 
-    def _shop_shelves(self) -> DataFrame:
-        """Per shop and shelf: its main `area`, smoothed `shelf_units`, and a bound on its `known` products."""
-        shelves = [
-            F.struct(
-                F.lit(shelf).alias("shelf"),
-                (_units_if(F.col("shelf") == shelf) + _SHOP_PRIOR_UNITS * share).alias("shelf_units"),
-                F.count_if(F.col("shelf") == shelf).alias("known"),
-            )
-            for shelf, share in enumerate(self.shelf_shares)
-        ]
+    def _shops(self) -> DataFrame:
+        """Each shop's main `area`, and a bound on its `known` products."""
         areas = [F.struct(_units_if(F.col("area") == name), F.lit(name).alias("name")) for name in geo.AREAS]
-        return (
-            self.sold.groupBy("shop_id")
-            .agg(F.greatest(*areas)["name"].alias("area"), F.array(*shelves).alias("shelves"))
-            .select("shop_id", "area", F.inline("shelves"))
-        )
+        return self.sold.groupBy("shop_id").agg(F.greatest(*areas)["name"].alias("area"), F.count("*").alias("known"))
 
     def _area_charts(self) -> DataFrame:
-        """Every product's `place` and smoothed `share` on its shelf, in each of the six areas."""
+        """Every product's `place` and smoothed `share` on its shelf in each area, and its `base_score` there."""
         product = ["product_id", "shelf", "world_units"]
         entries = (
             self.sold.groupBy(product)
@@ -96,14 +90,15 @@ class Recommender:
             .unpivot(product, list(geo.AREAS), "area", "units")
             .withColumn("appeal", F.col("units") * _LOCAL_WEIGHT + F.col("world_units"))
         )
-        charts = with_running_totals(
-            entries, highest("appeal", "product_id"), ["area", "shelf"], place=F.lit(1), held=F.col("appeal")
-        )
+        terms = {"place": F.lit(1), "held": F.col("appeal"), "world": F.col("world_units")}
+        charts = with_running_totals(entries, highest("appeal", "product_id"), ["area", "shelf"], **terms)
         share = F.col("appeal") / F.col("held_total")
-        return charts.select("area", "shelf", "place", "product_id", share.alias("share"))
+        prior_units = _SHOP_PRIOR_UNITS * F.col("world_total") / self.products.agg(F.sum("world_units")).scalar()
+        scores = share.alias("share"), (prior_units * share).alias("base_score")
+        return charts.select("area", "shelf", "place", "product_id", *scores)
 
     def _best_unsold(self, candidates: DataFrame, score: Column, n: int) -> DataFrame:
-        scored = candidates.select(*SHOP_PRODUCT, score.alias("score"))
+        scored = candidates.groupBy(SHOP_PRODUCT).agg(F.max(score).alias("score"))
         unsold = scored.join(self.sold, SHOP_PRODUCT, "left_anti")
         ranked = ranked_top_n(unsold, highest("score", "product_id"), n, ["shop_id"])
         return ranked.select("shop_id", "rank", "product_id", "score")
@@ -117,17 +112,10 @@ def _places_to_try(shops: DataFrame, n: int) -> DataFrame:
     return explode_range(shops, F.lit(1), F.col("known") + n, "place")
 
 
-def _shelve_products(sales: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Each product's `shelf` and `world_units`, and each shelf's share of all units."""
-    products = materialize(
+def _shelve_products(sales: DataFrame) -> DataFrame:
+    """Each product's `shelf`, which is its usual type, and its `world_units`."""
+    return materialize(
         units_by(sales, ["product_id", "item_type"])
         .groupBy("product_id")
-        .agg(F.coalesce(leading_type(), F.lit("")).alias("item_type"), F.sum("units").alias("world_units"))
+        .agg(F.coalesce(leading_type(), F.lit("")).alias("shelf"), F.sum("units").alias("world_units"))
     )
-    all_units = products.agg(F.sum("world_units")).scalar()
-    types = products.groupBy("item_type").agg(F.sum("world_units").alias("units"))
-    largest = top_n(types, highest("units", "item_type"), _NAMED_SHELVES)
-    named = dict(largest.select("item_type", F.col("units") / all_units).collect())
-    shelf = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("item_type")).cast("int")
-    shares = [max(1.0 - sum(named.values()), 0.0), *named.values()]
-    return products.select("product_id", shelf.alias("shelf"), "world_units"), shares

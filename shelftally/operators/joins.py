@@ -61,6 +61,34 @@ def join_summary(
     return rows.join(F.broadcast(wanted.where(is_hot)), on).unionByName(cold_rows.join(wanted.hint("merge"), on))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner-join rows to a table with one row per key, counting their keys first so that `join_summary` applies."""
+    wanted = rows.groupBy(*on).agg(F.count("*").alias("_uses")).join(lookup.hint("merge"), list(on))
+    return join_summary(rows, wanted, on, weight="_uses").drop("_uses")
+
+
+def hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
+    """For `join_salted`: each value of a single column that has more than `rows_per_salt` rows, with its salts."""
+    counts = keys.toDF("_key").groupBy("_key").agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    return as_lookup(counts.where(F.col("_salts") > 1))
+
+
+def join_salted(rows: DataFrame, others: DataFrame, on: Sequence[str], hot: DataFrame, salt_by: str) -> DataFrame:
+    """Inner-join in all tasks, for rows that are few but costly, which Spark would not think worth splitting.
+
+    The rows whose first key is among `hot_keys` are dealt out by the hash of `salt_by`, and their
+    partners in `others` are repeated for each salt.
+    """
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.col(on[0]) == F.col("_key"), "left").fillna(1, ["_salts"])
+        return spread(marked.select(*side.columns, salt.alias("_salt")), *on, "_salt")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(salt_by), F.col("_salts")))
+    repeated = salted(others, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
 def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
     """Add to each row some aggregates over its `by` group, like a window that gathers no group in one task.
 

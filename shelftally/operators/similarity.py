@@ -4,56 +4,73 @@ When a few items are in almost every set, every pair of sets overlaps, and joini
 would produce all of them. Instead, sets are sorted by MinHash signature and compared with those
 that land next to them. The lists are then improved by trying each neighbour's neighbours until
 that stops paying (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for
-generic similarity measures", 2011). The choice of neighbours is approximate, and
-`exact_neighbours` measures by how much; every reported similarity is exact.
+generic similarity measures", 2011). The lists are then held against `exact_neighbours` for some
+probes, and the search is widened until it meets its bound. Every reported similarity is exact.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.operators.joins import join_summary, spread, union_all
+from shelftally.operators.joins import hot_keys, join_lookup, join_salted, join_summary, union_all
 from shelftally.operators.ranking import highest, ranked_top_n, top_n, with_rank
-from shelftally.sinks.scratch import materialize
+from shelftally.sinks.scratch import materialize, materialize_measured
 
 _ORDERINGS = 6
 _SIZED_ORDERINGS = 4
 _HASHES_PER_ORDERING = 3
 _SPARE_NEIGHBOURS = 3
 _MAX_PROBES = 1000
+_PAIRS_PER_SALT = 128
+# The measured share must clear its bound by this many standard errors.
+_MARGIN = 3
 
 
 def nearest_neighbours(
-    members: DataFrame, n: int, min_gain: float = 0.03, items_per_slice: int = 4096
+    members: DataFrame,
+    n: int,
+    min_share: float = 0.85,
+    probes: int = 48,
+    min_gain: float = 0.03,
+    items_per_slice: int = 4096,
 ) -> DataFrame:
     """For the sets given by rows `(owner, item)`, up to `n` rows `(owner, rank, peer, similarity)` each.
 
     Peers share at least one item, and a list is short only if no further such set exists. Ties go
-    to the lower peer. The search ends once a step raises the sum of the similarities by no more
-    than the fraction `min_gain`.
+    to the lower peer. Whenever a step raises the sum of the similarities by no more than the fraction
+    `min_gain`, that sum is measured against the true one on `probes` owners. Unless it surely reaches
+    `min_share` of it, the search goes on with twice the reach, which in the end covers every pair.
     """
     members = materialize(members.distinct())
     signatures = materialize(_signatures(members))
-    sized = join_summary(members, signatures.select("owner", "size"), ["owner"], weight="size")
+    sizes = signatures.select("owner", "size")
+    sized = join_summary(members, sizes, ["owner"], weight="size")
     slices = materialize(_slices(sized, items_per_slice))
+    placed = _in_sort_orders(signatures)
+    truth = materialize(_exact_neighbours(members, sizes, n, probes))
     scored = []
 
-    def graph_with(pairs: DataFrame) -> DataFrame:
-        untried = pairs.join(union_all(scored), ["a", "b"], "left_anti") if scored else pairs
+    def graph_with(pairs: DataFrame, width: int) -> tuple[DataFrame, float]:
+        untried = materialize(pairs.join(union_all(scored), ["a", "b"], "left_anti") if scored else pairs)
         scored.append(materialize(_with_similarity(untried, slices, items_per_slice)))
-        return materialize(_best_of(union_all(scored), n + _SPARE_NEIGHBOURS))
-
-    graph = graph_with(_adjacent_in_sort_order(signatures, reach=(n + 1) // 2))
-    unfilled = signatures.select("owner").join(graph.where(F.col("rank") == n).select("a.owner"), "owner", "left_anti")
-    if not unfilled.isEmpty():
-        graph = graph_with(_sharing_an_item(sized, unfilled, n))
-
-    quality = 0.0
-    while True:
-        best = graph.where(F.col("rank") <= n)
-        earlier, (quality,) = quality, best.agg(F.zeroifnull(F.sum("similarity"))).first()
-        if quality <= earlier * (1 + min_gain):
-            return best.select("a.owner", "rank", F.col("b.owner").alias("peer"), "similarity")
-        graph = graph_with(_neighbours_of_neighbours(graph))
+        quality = F.sum(F.when(F.col("rank") <= n, F.col("similarity")))
+        graph, figures = materialize_measured(_best_of(union_all(scored), width), quality=quality)
+        return graph, figures["quality"] or 0.0
+
+    for widenings in count():
+        width = n + _SPARE_NEIGHBOURS * (widenings + 1)
+        graph, quality = graph_with(_within_reach(placed, (n + 1) // 2 << widenings), width)
+        unfilled = sizes.select("owner").join(graph.where(F.col("rank") == n).select("a.owner"), "owner", "left_anti")
+        if not widenings and not unfilled.isEmpty():
+            graph, quality = graph_with(_sharing_an_item(sized, unfilled, n), width)
+        earlier = 0.0
+        while quality > earlier * (1 + min_gain):
+            earlier, (graph, quality) = quality, graph_with(_neighbours_of_neighbours(graph), width)
+        best = graph.where(F.col("rank") <= n).select("a.owner", "rank", F.col("b.owner").alias("peer"), "similarity")
+        if _assured_share(best, truth) >= min(min_share, 1 - 1e-9):
+            return best
 
 
 def exact_neighbours(members: DataFrame, n: int, probes: int) -> DataFrame:
@@ -61,10 +78,24 @@ def exact_neighbours(members: DataFrame, n: int, probes: int) -> DataFrame:
 
     Every set is compared with every probe, so each member row meets at most `probes` others.
     """
+    members = materialize(members.distinct())
+    return _exact_neighbours(members, materialize(members.groupBy("owner").agg(F.count("*").alias("size"))), n, probes)
+
+
+def _assured_share(found: DataFrame, truth: DataFrame) -> float:
+    """A lower confidence bound, from the probes, on the share of the best similarities that the lists hold."""
+    best, got = (rows.groupBy("owner").agg(F.sum("similarity").alias(name)) for rows, name in ((truth, "best"), (found, "got")))
+    sums = best.join(got, "owner", "left").fillna(0.0, ["got"]).collect()
+    if not sums:
+        return 1.0
+    all_best = sum(row.best for row in sums)
+    share = sum(row.got for row in sums) / all_best
+    return share - _MARGIN * math.hypot(*[row.got - share * row.best for row in sums]) / all_best
+
+
+def _exact_neighbours(members: DataFrame, sizes: DataFrame, n: int, probes: int) -> DataFrame:
     if probes > _MAX_PROBES:
         raise ValueError(f"at most {_MAX_PROBES} probes")
-    members = materialize(members.distinct())
-    sizes = materialize(members.groupBy("owner").agg(F.count("*").alias("size")))
     chosen = F.broadcast(sizes.orderBy(F.xxhash64("owner"), "owner").limit(probes))
     holders = (
         members.join(chosen, "owner", "left")
@@ -117,8 +148,8 @@ def _as_pairs(links: DataFrame) -> DataFrame:
     return different.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _adjacent_in_sort_order(signatures: DataFrame, reach: int) -> DataFrame:
-    """The pairs of sets that lie within `reach` places of each other in one of the orderings.
+def _in_sort_orders(signatures: DataFrame) -> DataFrame:
+    """Each set `a` with its `rank` in every `ordering`.
 
     Sets of very different sizes cannot be similar, so most orderings go by size class first, each
     with its own class limits.
@@ -128,10 +159,14 @@ def _adjacent_in_sort_order(signatures: DataFrame, reach: int) -> DataFrame:
     entries = signatures.select(
         F.struct("size", "owner").alias("a"), F.posexplode("signatures").alias("ordering", "signature")
     )
-    placed = with_rank(entries, [size_class, F.col("signature"), F.col("a")], ["ordering"])
+    return with_rank(entries, [size_class, F.col("signature"), F.col("a")], ["ordering"])
+
+
+def _within_reach(placed: DataFrame, reach: int) -> DataFrame:
+    """The pairs of sets that lie within `reach` places of each other in one of the orderings."""
     later = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + reach)).alias("rank")
     others = placed.select("ordering", "rank", F.col("a").alias("b"))
-    return _as_pairs(placed.select("ordering", "a", later).join(others, ["ordering", "rank"]))
+    return _as_pairs(placed.select("ordering", "a", later).join(others.hint("merge"), ["ordering", "rank"]))
 
 
 def _sharing_an_item(sized: DataFrame, owners: DataFrame, n: int) -> DataFrame:
@@ -141,9 +176,10 @@ def _sharing_an_item(sized: DataFrame, owners: DataFrame, n: int) -> DataFrame:
     """
     holdings = sized.select("item", "owner", F.struct("size", "owner").alias("a"))
     smallest = top_n(holdings.select("item", F.col("a").alias("b")), [F.col("b")], n + 1, ["item"])
+    holders = smallest.groupBy("item").agg(F.collect_list("b").alias("holders"))
     overlaps = (
-        holdings.join(owners, "owner", "left_semi")
-        .join(materialize(smallest).hint("merge"), "item")
+        join_lookup(holdings.join(owners, "owner", "left_semi"), holders, ["item"])
+        .select("a", F.explode("holders").alias("b"))
         .where(F.col("a") != F.col("b"))
         .groupBy("a", "b")
         .agg(_jaccard(F.count("*"), F.col("a.size"), F.col("b.size")).alias("at_least"))
@@ -154,26 +190,24 @@ def _sharing_an_item(sized: DataFrame, owners: DataFrame, n: int) -> DataFrame:
 def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
     """Only outgoing links are followed, so a set that many others like yields no pairs among them."""
     first_hop = graph.select("a", F.col("b.owner").alias("via"))
-    second_hop = graph.select(F.col("a.owner").alias("via"), "b")
-    return _as_pairs(first_hop.join(second_hop, "via"))
+    second_hop = graph.groupBy(F.col("a.owner").alias("via")).agg(F.collect_list("b").alias("onward"))
+    return _as_pairs(join_lookup(first_hop, second_hop, ["via"]).select("a", F.explode("onward").alias("b")))
 
 
 def _with_similarity(pairs: DataFrame, slices: DataFrame, items_per_slice: int) -> DataFrame:
     few, many = (_slice_count(F.col(f"{side}.size"), items_per_slice) for side in "ab")
-    smaller = (
-        spread(pairs.withColumn("owner", F.col("a.owner")), "owner")
-        .join(slices, "owner")
-        .select(
-            "a",
-            "b",
-            F.col("b.owner").alias("owner"),
-            F.explode(F.sequence("slice", many - 1, few)).alias("slice"),
-            F.col("items").alias("other_items"),
-        )
+    busy = hot_keys(pairs.select(F.explode(F.array("a.owner", "b.owner"))), _PAIRS_PER_SALT)
+    smaller = join_salted(pairs.withColumn("owner", F.col("a.owner")), slices, ["owner"], busy, salt_by="b").select(
+        "a",
+        "b",
+        F.col("b.owner").alias("owner"),
+        F.explode(F.sequence("slice", many - 1, few)).alias("slice"),
+        F.col("items").alias("other_items"),
     )
+    both = join_salted(smaller, slices, ["owner", "slice"], busy, salt_by="a")
     shared = F.sum(F.size(F.array_intersect("items", "other_items")))
     similarity = _jaccard(shared, F.col("a.size"), F.col("b.size"))
-    return smaller.join(slices, ["owner", "slice"]).groupBy("a", "b").agg(similarity.alias("similarity"))
+    return both.groupBy("a", "b").agg(similarity.alias("similarity"))
 
 
 def _best_of(scored: DataFrame, n: int) -> DataFrame:

@@ -72,3 +72,14 @@ def test_a_list_is_short_only_if_no_further_peer_exists(spark):
     found, sets = in_order(nearest_neighbours(members, 5)), as_sets(members)
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in brute_force.nearest_sets(sets, 5))
     assert share_of_best(found, sets) > 0.9
+
+
+def test_the_search_widens_until_it_meets_its_bound(spark):
+    chance = random.Random(11)
+    owners, items = zip(*[(owner, chance.randrange(400)) for owner in range(120) for _ in range(20)])
+    members = table_of(spark, owner=owners, item=items)
+    hasty, demanding = (
+        share_of_best(in_order(nearest_neighbours(members, 2, min_share=bound, probes=120, min_gain=10)), as_sets(members), 2)
+        for bound in (0, 0.97)
+    )
+    assert hasty < 0.97 <= demanding
