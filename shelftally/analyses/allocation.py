@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.analyses.daily import PRODUCT_DAY, daily_positions, is_short, on_hand
+from shelftally.analyses.daily import PRODUCT_DAY, daily_positions, is_short, on_hand, streak
+from shelftally.functions import money
 from shelftally.operators.joins import join_summary
-from shelftally.operators.ranking import ascending, with_rank, with_running_totals
+from shelftally.operators.ranking import ascending, highest, with_rank, with_running_totals
 from shelftally.sinks.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def unfilled_purchases(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     products are queued at all, and a best seller's long queue is numbered in slices.
     """
     queue = ("purchased_at", "shop_id", "price")
-    waiting = _purchases_of_scarce_products(purchases, stock).select(*PRODUCT_DAY, "supply", *queue)
+    waiting = materialize(_purchases_of_scarce_products(purchases, stock).select(*PRODUCT_DAY, "supply", *queue))
     return (
         with_rank(waiting, ascending(*queue), PRODUCT_DAY, "queue_position")
         .where(F.col("queue_position") > F.col("supply"))
@@ -24,6 +25,24 @@ def unfilled_purchases(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def shortage_lost_revenue(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each unbroken run of a product's short days, with what its `unfilled_purchases` would have paid.
+
+    `rank` puts the costliest shortage first. `lost_revenue` is null if none of those purchases has a price.
+    """
+    days = unfilled_purchases(purchases, stock).groupBy(PRODUCT_DAY).agg(
+        F.count("*").alias("units"), F.count_if(money.is_finite()).alias("priced"), money.exact_sum().alias("takings")
+    )
+    shortages = days.withColumn("streak", streak()).groupBy("product_id", "streak").agg(
+        F.min("feed_date").alias("first_date"),
+        F.max("feed_date").alias("last_date"),
+        F.sum("units").alias("unfilled_units"),
+        F.sum(F.col("units") - F.col("priced")).alias("unpriced_units"),
+        money.rounded(money.add_up("takings")).alias("lost_revenue"),
+    )
+    return with_rank(materialize(shortages.drop("streak")), highest("lost_revenue", "product_id", "first_date"))
+
+
 def fair_stock_allocation(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """Each scarce product's level, shared evenly among the shops that sold it that day.
 

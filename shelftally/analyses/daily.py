@@ -5,7 +5,7 @@ afterwards, and a window over one product holds at most one row per calendar day
 product id are left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions import money
@@ -66,3 +66,8 @@ def is_short() -> Column:
 def on_hand() -> Column:
     """For a daily position with a level: the units that can be handed out, so never negative."""
     return F.greatest("quantity", F.lit(0))
+
+
+def streak() -> Column:
+    """A number that a product's rows share while their days are consecutive, since date and row number rise in step."""
+    return F.unix_date("feed_date") - F.row_number().over(Window.partitionBy("product_id").orderBy("feed_date"))

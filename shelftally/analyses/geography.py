@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from shelftally.analyses.products import leading_type
 from shelftally.analyses.sales import units_by
 from shelftally.functions import geo, money
-from shelftally.operators.joins import join_summary, union_all
+from shelftally.operators.joins import as_lookup, join_summary, union_all
+from shelftally.operators.nearest import with_nearest_site
 from shelftally.operators.proximity import with_cluster
 from shelftally.operators.ranking import ascending, with_running_totals
 from shelftally.sinks.scratch import materialize
@@ -35,7 +36,7 @@ def balanced_areas(purchases: DataFrame, bands: int = 5) -> DataFrame:
         F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"),
         F.sum("units").alias("units"),
-        money.rounded(F.sum("takings")).alias("revenue"),
+        money.rounded(money.add_up("takings")).alias("revenue"),
     )
 
 
@@ -54,7 +55,7 @@ def sales_grid(purchases: DataFrame) -> DataFrame:
         .groupBy(cell)
         .agg(
             F.sum("units").alias("units"),
-            money.rounded(F.sum("takings")).alias("revenue"),
+            money.rounded(money.add_up("takings")).alias("revenue"),
             leading_type().alias("top_item_type"),
         )
     )
@@ -106,6 +107,24 @@ def shop_trade_zones(purchases: DataFrame, reach_km: float = 5.0) -> DataFrame:
     return join_summary(shops, zones, ["cluster"], weight="zone_shops").drop("cluster")
 
 
+def online_sales_catchment(purchases: DataFrame) -> DataFrame:
+    """For each physical shop, the online purchases whose buyers are nearer to it than to any other.
+
+    A purchase is online if its shop has no site. `mean_km` is those buyers' mean distance from the shop.
+    """
+    sites = materialize(shop_sites(purchases))
+    placed = purchases.where(F.col("shop_id").isNotNull() & geo.is_place()).select("shop_id", geo.LAT, geo.LON, "price")
+    figures = [F.count("*").alias("units"), money.exact_sum().alias("takings")]
+    online = placed.groupBy("shop_id", "lat", "lon").agg(*figures).join(as_lookup(sites.select("shop_id")), "shop_id", "left_anti")
+    buyers = online.groupBy("lat", "lon").agg(F.sum("units").alias("units"), money.add_up("takings").alias("takings"))
+    credited = union_all([with_nearest_site(buyers, sites, "shop_id"), sites.select("shop_id")])
+    return credited.groupBy("shop_id").agg(
+        F.zeroifnull(F.sum("units")).alias("online_units"),
+        money.rounded(money.add_up("takings")).alias("online_revenue"),
+        (F.sum(F.col("km") * F.col("units")) / F.sum("units")).alias("mean_km"),
+    )
+
+
 def _move_centres(longitudes: DataFrame, centres: list[float]) -> DataFrame:
     """One k-means step from sorted centres. A longitude midway between two joins the higher one."""
     distances = [F.abs(F.col("lon") - centre) for centre in centres]

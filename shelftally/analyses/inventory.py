@@ -5,7 +5,7 @@ A product's *level* on a day is the lowest quantity that the day's snapshot give
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.analyses.daily import (
@@ -16,23 +16,26 @@ from shelftally.analyses.daily import (
     daily_units,
     is_short,
     on_hand,
+    streak,
 )
 from shelftally.functions import money
 from shelftally.operators.joins import union_all
 from shelftally.operators.ranking import key_of_lowest
 
 
-def insufficient_stock(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+def insufficient_stock(purchases: DataFrame, stock: DataFrame, units: Column | None = None) -> DataFrame:
     """The stock rows whose quantity is strictly below the product's units sold, over all shops.
 
     Dated tables are matched day by day; without a `feed_date` they are one snapshot and its sales.
     Several rows for one product are tested one by one, not added up. A product that sold without a
-    usable stock row is not reported here: see `sold_without_stock_row`.
+    usable stock row is not reported here: see `sold_without_stock_row`. For purchases that are
+    summarised already, `units` is the aggregate that counts them.
     """
     keys = ["feed_date", "product_id"] if "feed_date" in stock.columns else ["product_id"]
+    units = F.count("*") if units is None else units
     # The extra key changes no group, but gives the demand a shuffle of its own before the join.
     # Only then can Spark split the join if a faulty snapshot lists one product very many times.
-    demand = purchases.groupBy(*keys, F.isnull("product_id")).agg(F.count("*").alias("purchases_made"))
+    demand = purchases.groupBy(*keys, F.isnull("product_id")).agg(units.alias("purchases_made"))
     return (
         stock.select(*keys, F.col("quantity").alias("quantity_in_stock"))
         .join(demand.select(*keys, "purchases_made"), keys)
@@ -101,13 +104,7 @@ def stock_movements(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     before `to_date`.
     """
     history = Window.partitionBy("product_id").orderBy("feed_date")
-    sold_so_far = F.sum("units").over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    levels = (
-        daily_positions(purchases, stock)
-        .withColumn("sold_before", sold_so_far - F.col("units"))
-        .where(F.col("quantity").isNotNull())
-    )
-    steps = levels.select(
+    steps = _levels_with_sales(purchases, stock).select(
         "product_id",
         F.col("feed_date").alias("from_date"),
         F.lead("feed_date").over(history).alias("to_date"),
@@ -119,13 +116,37 @@ def stock_movements(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     return steps.withColumn("unexplained", unexplained).where(F.col("unexplained") != 0)
 
 
+def stock_ageing(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+    """How long the units of each product's latest level have lain in stock, if the oldest leave first.
+
+    Whatever a level has beyond the one before, less the sales between them, was received that day.
+    There is one row for each such day with `remaining_units`.
+    """
+    history = Window.partitionBy("product_id").orderBy("feed_date")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sold_between = F.col("sold_before") - F.lag("sold_before").over(history)
+    remainder = F.greatest(F.lag(on_hand()).over(history) - sold_between, F.lit(0))
+    received = F.greatest(on_hand() - remainder, F.lit(0)).cast("decimal(20,0)")
+    received_later = F.sum("received").over(whole) - F.sum("received").over(history)
+    lots = _levels_with_sales(purchases, stock).withColumn("received", received).select(
+        "product_id",
+        F.col("feed_date").alias("received_on"),
+        F.last("feed_date").over(whole).alias("snapshot_date"),
+        F.least("received", F.last(on_hand()).over(whole) - received_later).alias("remaining_units"),
+    )
+    return lots.where(F.col("remaining_units") > 0).withColumns(
+        {
+            "remaining_units": F.col("remaining_units").cast("long"),
+            "age_days": F.datediff("snapshot_date", "received_on").cast("long"),
+        }
+    )
+
+
 def shortage_streaks(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """Each unbroken run of calendar days on which a product was short, with the units it lacked."""
     short_days = daily_positions(purchases, stock).where(is_short())
-    # Along consecutive days, the date and the row number rise in step.
-    number = F.row_number().over(Window.partitionBy("product_id").orderBy("feed_date"))
     return (
-        short_days.withColumn("streak", F.unix_date("feed_date") - number)
+        short_days.withColumn("streak", streak())
         .groupBy("product_id", "streak")
         .agg(
             F.min("feed_date").alias("first_date"),
@@ -182,10 +203,17 @@ def reorder_points(
         (F.sqrt(F.col("days") * F.col("squares") - units * units) / F.col("days")).alias("stddev_units"),
     )
     newest_level = key_of_lowest(-F.unix_date("feed_date"), "quantity")
-    levels = counted_stock(stock).groupBy("product_id").agg(newest_level.alias("quantity"))
+    levels = daily_levels(stock).groupBy("product_id").agg(newest_level.alias("quantity"))
     point = lead_days * F.col("mean_units") + safety_factor * math.sqrt(lead_days) * F.col("stddev_units")
     return (
         demand.withColumn("reorder_point", point)
         .join(levels, "product_id", "left")
         .withColumn("reorder", F.col("quantity") < F.col("reorder_point"))
     )
+
+
+def _levels_with_sales(purchases: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each level with the product's units `sold_before` its day."""
+    so_far = Window.partitionBy("product_id").orderBy("feed_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = daily_positions(purchases, stock).withColumn("sold_before", F.sum("units").over(so_far) - F.col("units"))
+    return days.where(F.col("quantity").isNotNull())

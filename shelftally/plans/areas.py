@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.analyses import areas, geography
+from shelftally.analyses import areas, bridge, geography
 from shelftally.functions import geo
 from shelftally.operators.labels import with_label
 from shelftally.sources import tables
@@ -78,3 +78,13 @@ def fitted_sales_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_trade_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical shops grouped by chains of hops of up to 5 km."""
     return geography.shop_trade_zones(tables.purchases(spark, data_dir))
+
+
+def online_sales_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online trade that lies around each physical shop."""
+    return geography.online_sales_catchment(tables.purchases(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each area's revenue moved from week to week."""
+    return bridge.revenue_bridge(tables.purchases(spark, data_dir))

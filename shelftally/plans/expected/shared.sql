@@ -75,4 +75,10 @@ stock_lines AS (
         FROM stock_fields
         WINDOW in_file AS (PARTITION BY file_id ORDER BY line_id)
     )
+),
+sites AS (
+    SELECT shop_id, lat, lon FROM sales
+    WHERE shop_id IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+    GROUP BY shop_id, lat, lon
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY shop_id)
 )

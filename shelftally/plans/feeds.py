@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.analyses import audits
+from shelftally.analyses import audits, coupons
 from shelftally.loads import validation
 from shelftally.sinks.scratch import scratch_folder
 from shelftally.sources import tables
@@ -56,11 +56,16 @@ def stock_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked_stock(spark, data_dir).counts_per_file
 
 
+def coupon_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and discount per coupon code."""
+    return coupons.coupon_effect(tables.purchase_feed(spark, data_dir))
+
+
 def _checked_purchases(spark: SparkSession, data_dir: str) -> validation.CheckedFeed:
-    lines = validation.check_purchase_lines(tables.purchase_feed(spark, data_dir))
-    return validation.write_checked(lines, scratch_folder(spark))
+    feed = tables.purchase_feed(spark, data_dir)
+    return validation.write_checked(validation.check_purchase_lines(feed), scratch_folder(spark), feed)
 
 
 def _checked_stock(spark: SparkSession, data_dir: str) -> validation.CheckedFeed:
-    lines = validation.check_stock_lines(tables.stock_feed(spark, data_dir))
-    return validation.write_checked(lines, scratch_folder(spark))
+    feed = tables.stock_feed(spark, data_dir)
+    return validation.write_checked(validation.check_stock_lines(feed), scratch_folder(spark), feed)

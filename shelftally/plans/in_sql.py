@@ -24,11 +24,33 @@ EXAMPLE_SQL = """
     group by all
 """
 
+# Each area's daily units, and how many of them were of products that ran short or could not be checked.
+SHORT_SALES_BY_AREA_SQL = """
+    with area_days as (
+        select feed_date, area, product_id, count(1) as units from purchases_with_area group by all
+    ),
+    demand as (
+        select *, sum(units) over (partition by feed_date, product_id) as purchases_made from area_days
+    ),
+    levels as (
+        select feed_date, product_id, min(quantity) as on_hand from stock group by all
+    )
+    select
+        feed_date,
+        area,
+        sum(units) as units,
+        sum(if(on_hand < purchases_made, units, 0)) as short_units,
+        sum(if(on_hand is null, units, 0)) as unchecked_units
+    from demand
+    left join levels using (feed_date, product_id)
+    group by all
+"""
+
 
 def retail_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten answers from SQL, in one table."""
     register_views(*tables.purchases_and_stock(spark, data_dir))
-    return combine_answers({question: run_question(spark, question) for question in REPORTED_COLUMNS})
+    return combine_answers({question: run_question(spark, question, ordered=False) for question in REPORTED_COLUMNS})
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, text: str = EXAMPLE_SQL) -> DataFrame:

@@ -54,3 +54,13 @@ def unfilled_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scarce stock shared evenly among the shops that want it."""
     return allocation.fair_stock_allocation(*tables.purchases_and_stock(spark, data_dir))
+
+
+def shortage_lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shortage cost, the most harmful first."""
+    return allocation.shortage_lost_revenue(*tables.purchases_and_stock(spark, data_dir))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the units on hand have lain in stock."""
+    return inventory.stock_ageing(*tables.purchases_and_stock(spark, data_dir))

@@ -20,7 +20,7 @@ def smoothed_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's predicted and actual units on the test days."""
     backtest = materialize(_forecast_backtest(spark, data_dir))
-    log_report("demand forecast error", demand.forecast_error(backtest))
+    log_report("demand forecast error", lambda: demand.forecast_error(backtest))
     return backtest.drop("week_before_units")
 
 
@@ -32,7 +32,7 @@ def demand_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test morning's risk of running short per product, beside what happened."""
     model, scored = _shortage_backtest(spark, data_dir)
-    log_report("shortage risk error", model.error(scored))
+    log_report("shortage risk error", lambda: model.error(scored))
     return scored
 
 
@@ -45,7 +45,7 @@ def shortage_risk_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def paypal_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual use of paypal on the test days, per shop and type."""
     model, predictions = _paypal_backtest(spark, data_dir)
-    log_report("paypal propensity loss", model.loss(predictions))
+    log_report("paypal propensity loss", lambda: model.loss(predictions))
     return predictions
 
 
@@ -58,7 +58,7 @@ def paypal_propensity_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shops in five segments by their mix of product types."""
     segmented = segments.shop_segments(tables.purchases(spark, data_dir))
-    log_report("shop segments", segments.segment_profiles(segmented))
+    log_report("shop segments", lambda: segments.segment_profiles(segmented))
     return segmented.drop("mix")
 
 
@@ -72,7 +72,7 @@ def shop_product_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     earlier, later = _split_purchases(spark, data_dir)
     model = Recommender.fit(earlier)
     suggestions = materialize(model.recommend())
-    log_report("recommendation hits", model.hits(suggestions, later))
+    log_report("recommendation hits", lambda: model.hits(suggestions, later))
     return suggestions
 
 

@@ -1,13 +1,15 @@
 """The small reports that a job gives beside its result, such as a model's test error."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 LOGGER = logging.getLogger("shelftally")
 
 
-def log_report(title: str, report: DataFrame) -> None:
-    """Log a report of a fixed, small number of rows."""
-    for row in report.collect():
-        LOGGER.info("%s: %s", title, row.asDict())
+def log_report(title: str, report: Callable[[], DataFrame]) -> None:
+    """Log a report of a fixed, small number of rows. It is computed only if someone listens at level INFO."""
+    if LOGGER.isEnabledFor(logging.INFO):
+        for row in report().collect():
+            LOGGER.info("%s: %s", title, row.asDict())

@@ -5,6 +5,7 @@ To keep such a table between runs, use its class from `shelftally.loads` with a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftally.loads import cleaning
 from shelftally.loads.assortment import AssortmentSummaries
 from shelftally.loads.headlines import DailyHeadlines
 from shelftally.loads.level_history import StockLevelHistory
@@ -39,3 +40,11 @@ def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = AssortmentSummaries(spark, scratch_folder(spark))
     summaries.add(tables.purchases(spark, data_dir))
     return summaries.read()
+
+
+def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases with uniform spellings and repaired places, from a table of their own."""
+    cleaned, path = cleaning.clean_purchases(tables.purchases(spark, data_dir)), tables.table_path(scratch_folder(spark), "purchases")
+    cleaned.write.parquet(path)
+    rows = tables.flatten_location(spark.read.schema(cleaned.schema).parquet(path))
+    return rows.select("feed_date", *rows.drop("feed_date").columns)
