@@ -2,17 +2,23 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.analyses import areas, inventory, sales
 from shelftally.analyses.audits import preview
-from shelftally.operators.joins import union_all
+from shelftally.functions import money
+from shelftally.functions.payments import paypal_units
+from shelftally.functions.text import to_integer
+from shelftally.operators.joins import union_all, with_group_figures
+from shelftally.operators.ranking import highest, ranked_top_n
 from shelftally.sinks.scratch import materialize
 from shelftally.sources.landing import latest_deliveries, paths_of
-from shelftally.sources.purchase_files import read_purchases
+from shelftally.sources.purchase_files import PURCHASE_FIELDS, read_purchases
 from shelftally.sources.stock_files import read_stock
+from shelftally.sql import QUESTIONS, register_views, run_sql
 
 # For each question, the columns of its answer that become `value` and, if any, `detail` in a combined report.
 REPORTED_COLUMNS = {
@@ -48,18 +54,41 @@ def answer_questions(purchases: DataFrame, stock: DataFrame, by: Sequence[str] =
 
 def combine_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the ten answers into one table: `feed_date`, `question`, what a row is about, `value` and `detail`."""
-    stacked = union_all(_with_report_names(question, answer) for question, answer in answers.items())
-    if "feed_date" not in stacked.columns:
-        stacked = stacked.withColumn("feed_date", F.lit(None).cast("date"))
-    return stacked.select(*_COMBINED_COLUMNS)
+    return _stacked([_with_report_names(question, answer) for question, answer in answers.items()])
+
+
+def combined_answers(purchases: DataFrame, stock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of `combine_answers` for the ten questions, with the work shared among them.
+
+    Nine answers come from two summaries, one by product and one by shop. All rankings go through a
+    single window, and nothing is sorted that the stack would not keep in order anyway.
+    """
+    placed = areas.with_area(purchases)
+    day = ["feed_date"] if "feed_date" in purchases.columns else []
+    products = materialize(sales.units_by(placed, [*day, "area", "item_type", "product_id"]))
+    types = products.groupBy(*by, "item_type").agg(F.sum("units").alias("units"))
+    shares = with_group_figures(types, by, all_units=F.sum("units"))
+    share = money.percentage(F.col("units"), F.col("all_units")).alias("purchase_percentage")
+    unranked = {
+        "item_type_share": shares.select(*by, "item_type", share),
+        "above_average_products": sales.above_average_prices(purchases, by),
+        "insufficient_stock": inventory.insufficient_stock(products, stock, units=F.sum("units")),
+    }
+    rankings = _best_candidates(union_all([_product_candidates(products, by), _place_candidates(placed, by)]), by)
+    return _stacked([rankings, *[_with_report_names(question, answer) for question, answer in unranked.items()]])
 
 
 @dataclass(frozen=True)
 class Report:
-    """The inputs of a run, as they were read, and the answers to the questions."""
+    """The inputs of a run, as they were read, and the answers to the questions for each `by` group."""
 
     inputs: dict[str, DataFrame]
-    answers: dict[str, DataFrame]
+    by: Sequence[str] = ()
+
+    @cached_property
+    def answers(self) -> dict[str, DataFrame]:
+        """The ten answers by name, each a result of its own."""
+        return answer_questions(self.inputs["purchases"], self.inputs["stock"], self.by)
 
     def describe_inputs(self, n: int = 5) -> str:
         """Each input's schema and first rows, for the log of the run."""
@@ -71,7 +100,7 @@ class Report:
 
     def combined(self) -> DataFrame:
         """All answers in one table."""
-        return combine_answers(self.answers)
+        return combined_answers(self.inputs["purchases"], self.inputs["stock"], self.by)
 
     def write(self, folder: str) -> None:
         """Write each answer as Parquet to a new subfolder of its name."""
@@ -89,12 +118,42 @@ def retail_report(
     columnar copy that all answers share. Unless `strict`, a broken line counts as a sale of nulls.
     With `infer`, the schemas come from the files, for feeds with other types such as ids in text.
     """
-    purchases = materialize(_read_current(read_purchases, spark, purchases_path, infer=infer, strict=strict))
+    purchases, stock = read_feeds(spark, purchases_path, stock_path, infer=infer, strict=strict)
+    return Report({"purchases": purchases, "stock": stock}, ["feed_date"] if "feed_date" in stock.columns else [])
+
+
+def sql_over_feeds(
+    spark: SparkSession, purchases_path: str, stock_path: str, text: str, *, infer: bool = False, strict: bool = False
+) -> DataFrame:
+    """Run SQL over raw files, without a load, as `purchases`, `stock` and `purchases_with_area`."""
+    register_views(*read_feeds(spark, purchases_path, stock_path, infer=infer, strict=strict))
+    return run_sql(spark, text)
+
+
+def read_feeds(
+    spark: SparkSession, purchases_path: str, stock_path: str, *, infer: bool = False, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Purchases and stock from their files, ready for the questions. Of a landing folder, the latest deliveries count."""
+    purchases = _read_current(read_purchases, spark, purchases_path, infer=infer, strict=strict)
     stock = _read_current(read_stock, spark, stock_path, infer=infer, strict=strict)
-    by = ["feed_date"] if "feed_date" in purchases.columns + stock.columns else []
-    if by:
-        purchases, stock = _dated(purchases), _dated(stock)
-    return Report({"purchases": purchases, "stock": stock}, answer_questions(purchases, stock, by))
+    if infer:
+        purchases, stock = _comparable(purchases, stock)
+    purchases = materialize(purchases)
+    if "feed_date" in purchases.columns + stock.columns:
+        return _dated(purchases), _dated(stock)
+    return purchases, stock
+
+
+def _comparable(purchases: DataFrame, stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Inferred tables that the questions can use, even if a field never occurs or stray values made it text."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in PURCHASE_FIELDS.items() if name not in purchases.columns}
+    purchases = purchases.withColumns(absent)
+    if dict(stock.dtypes)["quantity"] == "string":
+        stock = stock.withColumn("quantity", to_integer(F.col("quantity")))
+    if any(dict(rows.dtypes)["product_id"] == "string" for rows in (purchases, stock)):
+        as_text = F.trim(F.col("product_id").cast("string"))
+        return purchases.withColumn("product_id", as_text), stock.withColumn("product_id", as_text)
+    return purchases, stock
 
 
 def _read_current(read: Callable[..., DataFrame], spark: SparkSession, path: str, **options: bool) -> DataFrame:
@@ -116,3 +175,57 @@ def _with_report_names(question: str, answer: DataFrame) -> DataFrame:
     measures = dict(zip(("value", "detail"), REPORTED_COLUMNS[question]))
     as_doubles = {name: F.col(source).cast("double") for name, source in measures.items()}
     return answer.withColumns({"question": F.lit(question), **as_doubles}).drop(*measures.values())
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    stacked = union_all(parts)
+    if "feed_date" not in stacked.columns:
+        stacked = stacked.withColumn("feed_date", F.lit(None).cast("date"))
+    return stacked.select(*_COMBINED_COLUMNS)
+
+
+def _product_candidates(products: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each product's units overall, per type and per area, as `value` and `merit` under their `question`."""
+    question = (
+        F.when(F.grouping("item_type") == 0, "top_products_per_type")
+        .when(F.grouping("area") == 0, "top_products_per_area")
+        .otherwise("top_products")
+    )
+    levels = [[*by, "product_id", *within] for within in ([], ["item_type"], ["area"])]
+    counts = products.groupingSets(levels, *by, "product_id", "item_type", "area")
+    return counts.agg(question.alias("question"), *[F.sum("units").alias(name) for name in ("value", "merit")])
+
+
+def _place_candidates(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each shop and area under the questions in which it competes. The highest `merit` wins."""
+
+    def entry(question: str, value: str, sign: int = 1) -> Column:
+        measure = F.col(value).cast("double")
+        return F.struct(F.lit(question).alias("question"), measure.alias("value"), (measure * sign).alias("merit"))
+
+    cells = placed.groupBy(*by, "area", "shop_id").agg(
+        F.count("*").alias("units"), paypal_units().alias("paypal"), money.exact_sum().alias("takings")
+    )
+    places = cells.groupingSets([[*by, "shop_id"], [*by, "area"]], *by, "shop_id", "area").agg(
+        (F.grouping("area") == 1).alias("is_shop"),
+        F.sum("units").alias("units"),
+        F.sum("paypal").alias("paypal"),
+        money.rounded(money.add_up("takings")).alias("revenue"),
+    )
+    poorest = entry("lowest_revenue_areas", "revenue", sign=-1)
+    entries = (
+        F.when(F.col("is_shop"), F.array(entry("top_shops_by_units", "units"), entry("top_shops_by_revenue", "revenue")))
+        .when(F.col("paypal") > 0, F.array(poorest, entry("top_areas_by_payment", "paypal")))
+        .otherwise(F.array(poorest))
+    )
+    return places.select(*by, "shop_id", "area", F.inline_outer(entries))
+
+
+def _best_candidates(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    lengths = {question: defaults["n"] for question, defaults in QUESTIONS.items() if "n" in defaults}
+    length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[F.col("question")]
+    has_groups = F.col("question").isin("top_products_per_type", "top_products_per_area")
+    grouped = candidates.withColumn("group", F.when(has_groups, F.coalesce("item_type", "area")))
+    order = highest("merit", "product_id", "shop_id", "area")
+    ranked = ranked_top_n(grouped, order, max(lengths.values()), [*by, "question", "group"])
+    return ranked.where(F.col("rank") <= length).withColumn("detail", F.when(has_groups, F.col("rank").cast("double")))

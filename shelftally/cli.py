@@ -7,13 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.analyses.report import retail_report
+from shelftally.analyses.report import combined_answers, retail_report, sql_over_feeds
 from shelftally.loads.assortment import AssortmentSummaries
+from shelftally.loads.cleaning import clean_purchases
 from shelftally.loads.current_stock import CurrentStock
+from shelftally.loads.feed_tables import PurchaseTable, StockTable, load_feeds
 from shelftally.loads.headlines import DailyHeadlines
 from shelftally.loads.level_history import StockLevelHistory
 from shelftally.loads.product_totals import ProductTotals
-from shelftally.loads.purchase_table import PurchaseTable
 from shelftally.loads.shop_sales import DailyShopSales
 from shelftally.loads.validation import check_purchase_lines, check_stock_lines, write_checked
 from shelftally.models.holdout import Period
@@ -35,6 +36,8 @@ from shelftally.streaming.stock import AvailableStock, StockAlerts
 # Tables that are fed from a landing folder, with the loaded table that each can start from.
 LOADS = {
     "purchases": (PurchaseTable, tables.purchases),
+    "stock": (StockTable, tables.stock),
+    "shop-sales": (DailyShopSales, tables.purchases),
     "product-totals": (ProductTotals, tables.purchases),
     "current-stock": (CurrentStock, tables.stock),
 }
@@ -111,6 +114,28 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sql(spark, options.text)
 
 
+def _sql_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run your own SQL straight over purchase and stock files."""
+    reading = {"infer": options.infer, "strict": options.strict}
+    return sql_over_feeds(spark, options.purchases, options.stock, options.text, **reading)
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load both landing folders into a data folder, and answer the ten questions from its tables."""
+    load_feeds(spark, options.data, options.purchases, options.stock, options.start_from)
+    return combined_answers(*tables.purchases_and_stock(spark, options.data))
+
+
+def _restatements(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the figures that the last load of a shop-sales table changed."""
+    return DailyShopSales(spark, options.table).restatements()
+
+
+def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Clean the purchases; written as purchases.parquet of another data folder, all queries can read them."""
+    return clean_purchases(tables.purchases(spark, options.data))
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn a landing folder into a feed table, with one numbered row per line."""
     return read_archive(spark, options.landing)
@@ -118,8 +143,9 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split a feed into accepted and quarantined lines, and count both per file."""
-    check, feed = VALIDATIONS[options.feed]
-    return write_checked(check(feed(spark, options.data)), options.table).counts_per_file
+    check, read = VALIDATIONS[options.feed]
+    feed = read(spark, options.data)
+    return write_checked(check(feed), options.table, feed).counts_per_file
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,12 +158,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the loaded days that a summary table lacks."""
+    """Add the loaded days that a summary table lacks, and correct those that were sent again."""
     job, inputs = SUMMARIES[options.job]
     if options.redo and options.job not in REDOABLE_SUMMARIES:
         raise SystemExit(f"--redo applies only to {' and '.join(REDOABLE_SUMMARIES)}")
     redo = {"redo": options.redo} if options.redo else {}
-    days = job(spark, options.table).add(*[read(spark, options.data) for read in inputs], **redo)
+    arrivals = tables.arrivals(spark, options.data, *[read.__name__ for read in inputs])
+    days = job(spark, options.table).add(*[read(spark, options.data) for read in inputs], arrivals=arrivals, **redo)
     print(f"days added: {len(days)}")
 
 
@@ -171,7 +198,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of old versions that a job's tables no longer need. Nothing is removed."""
     folder = Folder(spark, options.table)
-    inner_tables = sorted({name.partition("/")[0] for name in folder.find("*/version=*")})
+    inner_tables = sorted({name.partition("/")[0] for name in folder.find("*/series=*")})
     for path in [folder.path, *map(folder.child, inner_tables)]:
         for superseded in superseded_folders(spark, path):
             print(superseded)
@@ -189,7 +216,7 @@ def _score_risk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, table, landing, result, streaming, risk = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data, table, landing, result, streaming, risk, files = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="folder with purchases.parquet, stock.parquet and the feeds")
     table.add_argument("--table", required=True, help="folder that holds the job's table")
     landing.add_argument("--landing", required=True, help="folder in which the deliveries land")
@@ -199,6 +226,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     risk.add_argument("--model", required=True, help="folder of the stored model")
     risk.add_argument("--day", required=True, type=date.fromisoformat, help="such as 2025-04-27")
+    files.add_argument("purchases", help="JSON Lines file, folder, pattern or landing folder")
+    files.add_argument("stock", help="CSV file, folder, pattern or landing folder")
+    files.add_argument("--infer", action="store_true", help="take the schemas from the files")
+    files.add_argument("--strict", action="store_true", help="fail on a malformed line")
 
     parser = argparse.ArgumentParser(prog="shelftally", description="Purchase and stock analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -208,11 +239,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    report = command("report", _report, result)
-    report.add_argument("purchases", help="JSON Lines file, folder, pattern or landing folder")
-    report.add_argument("stock", help="CSV file, folder, pattern or landing folder")
-    report.add_argument("--infer", action="store_true", help="take the schemas from the files")
-    report.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    command("report", _report, files, result)
+    command("sql-files", _sql_files, files, result).add_argument("text")
+    daily = command("daily", _daily, data, result)
+    daily.add_argument("purchases", help="landing folder of the purchases")
+    daily.add_argument("stock", help="landing folder of the stock")
+    daily.add_argument("--start-from", metavar="DATA", help="data folder from which to fill new tables")
 
     commands.add_parser("list", help="List the ready-made queries.")
     command("query", _query, data, result).add_argument("name", choices=all_plans(), metavar="name")
@@ -222,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     question.add_argument("--payment-type", default=argparse.SUPPRESS)
     command("sql", _sql, data, result).add_argument("text")
 
+    command("clean", _clean, data, result)
     command("archive", _archive, landing, result)
     command("validate", _validate, data, table, result).add_argument("feed", choices=VALIDATIONS)
     load = command("load", _load, landing, table)
@@ -233,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, data, table, streaming).add_argument("job", choices=STREAMS)
     command("ingest", _ingest, landing, table, streaming)
     command("show", _show, table, result).add_argument("job", choices=_stored_jobs())
+    command("restatements", _restatements, table, result)
     command("superseded", _superseded, table)
     command("fit-risk", _fit_risk, data, risk)
     command("score-risk", _score_risk, data, risk, result)

@@ -1,6 +1,6 @@
 """Stored daily sketches of the active products and shops, from which any period can be answered."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +17,18 @@ class AssortmentSummaries:
         self._table = DayTable(spark, folder, _SCHEMA)
 
     def add(
-        self, purchases: DataFrame, redo: Iterable[str] = (), days_per_update: int = DAYS_PER_UPDATE
+        self,
+        purchases: DataFrame,
+        redo: Iterable[str] = (),
+        days_per_update: int = DAYS_PER_UPDATE,
+        arrivals: Mapping[str, int] | None = None,
     ) -> list[str]:
-        """Summarise the days that the table lacks and those in `redo`, and return them."""
+        """Summarise the days that the table lacks, those with newer `arrivals` and those in `redo`; return them."""
 
         def compute(days: list[str]) -> DataFrame:
             return assortment_sketches(on_days(purchases, days))
 
-        return self._table.fill(purchases, compute, redo, days_per_update)
+        return self._table.fill(purchases, compute, redo, days_per_update, arrivals)
 
     def read(self) -> DataFrame:
         """The estimates per area and week, and per area over all days, from the sketches alone."""

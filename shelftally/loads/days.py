@@ -1,6 +1,6 @@
 """Working through a table a few days at a time, so that a stop loses little."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from shelftally.functions.dates import is_among
 from shelftally.sinks.stored_table import StoredTable
 
 DAYS_PER_UPDATE = 28
+# A day that no load has noted counts as having arrived before any delivery.
+BEFORE_ANY_DELIVERY = -(2**63)
 
 Item = TypeVar("Item")
 
@@ -20,6 +22,14 @@ def feed_dates(rows: DataFrame) -> set[str]:
     return {day for (day,) in days.collect()}
 
 
+def outdated_days(
+    rows: DataFrame, arrivals: Mapping[str, int] | None, done: Mapping[str, int], redo: Iterable[str] = ()
+) -> dict[str, int]:
+    """The days to work on, in order, with their arrivals: those not `done` yet, resent since, or to `redo`."""
+    known = dict.fromkeys([*feed_dates(rows), *(redo := set(map(str, redo)))], BEFORE_ANY_DELIVERY) | dict(arrivals or {})
+    return {day: known[day] for day in sorted(known) if day in redo or day not in done or known[day] > done[day]}
+
+
 def in_batches(items: Sequence[Item], size: int) -> Iterator[list[Item]]:
     """The items in order, at most `size` at a time."""
     return (list(items[start : start + size]) for start in range(0, len(items), size))
@@ -42,12 +52,13 @@ class DayTable:
         compute: Callable[[list[str]], DataFrame],
         redo: Iterable[str] = (),
         days_per_update: int = DAYS_PER_UPDATE,
+        arrivals: Mapping[str, int] | None = None,
     ) -> list[str]:
-        """Store `compute(days)` for the unfinished days of `source` and those in `redo`; return them."""
-        pending = sorted((feed_dates(source) - self._table.progress().keys()) | set(map(str, redo)))
-        for days in in_batches(pending, days_per_update):
-            self._table.replace(compute(days), partitions=days, progress=dict.fromkeys(days, True))
-        return pending
+        """Store `compute(days)` for the `outdated_days` of `source`, and return them."""
+        pending = outdated_days(source, arrivals, self._table.progress(), redo)
+        for days in in_batches(list(pending), days_per_update):
+            self._table.replace(compute(days), partitions=days, progress={day: pending[day] for day in days})
+        return list(pending)
 
     def read(self) -> DataFrame:
         """The rows of all finished days."""

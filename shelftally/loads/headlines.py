@@ -1,12 +1,13 @@
 """Each day's winners of the daily questions, kept in a table that can be backfilled in stages."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.analyses.areas import with_area
-from shelftally.analyses.daily import PRODUCT_DAY, is_short
+from shelftally.analyses.daily import PRODUCT_DAY
+from shelftally.analyses.inventory import insufficient_stock
 from shelftally.functions import money
 from shelftally.functions.payments import paypal_units
 from shelftally.loads.days import DAYS_PER_UPDATE, DayTable, on_days
@@ -23,14 +24,13 @@ def daily_headlines(purchases: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per day with purchases: its units, the winner of each question and its short stock rows.
 
     Winners follow the rules of the daily questions. Questions about the same thing share one
-    aggregation here, so the purchases are read three times instead of seven. `short_stock_rows` is
+    aggregation here, so the purchases are read four times instead of seven. `short_stock_rows` is
     null, not 0, on a day without a snapshot.
     """
     units, revenue = F.count("*").alias("units"), money.revenue().alias("revenue")
     shops = purchases.groupBy("feed_date", "shop_id").agg(units, revenue)
     areas = with_area(purchases).groupBy("feed_date", "area").agg(paypal_units().alias("paypal"), revenue)
-    counts = stock.groupBy(*PRODUCT_DAY, "quantity").agg(F.count("*").alias("copies"))
-    products = purchases.groupBy(PRODUCT_DAY).agg(units).join(counts, PRODUCT_DAY, "left")
+    products = purchases.groupBy(PRODUCT_DAY).agg(units)
     parts = union_all(
         [
             shops.groupBy("feed_date").agg(
@@ -42,10 +42,8 @@ def daily_headlines(purchases: DataFrame, stock: DataFrame) -> DataFrame:
                 F.when(F.max("paypal") > 0, key_of_lowest(-F.col("paypal"), "area")).alias("top_paypal_area"),
                 key_of_lowest(F.col("revenue"), "area").alias("lowest_revenue_area"),
             ),
-            products.groupBy("feed_date").agg(
-                key_of_lowest(-F.col("units"), "product_id").alias("top_product_id"),
-                F.sum(F.when(is_short(), F.col("copies"))).alias("short_stock_rows"),
-            ),
+            products.groupBy("feed_date").agg(key_of_lowest(-F.col("units"), "product_id").alias("top_product_id")),
+            insufficient_stock(purchases, stock).groupBy("feed_date").agg(F.count("*").alias("short_stock_rows")),
             stock.select("feed_date", F.lit(0).alias("short_stock_rows")).distinct(),
         ]
     )
@@ -65,13 +63,14 @@ class DailyHeadlines:
         stock: DataFrame,
         redo: Iterable[str] = (),
         days_per_update: int = DAYS_PER_UPDATE,
+        arrivals: Mapping[str, int] | None = None,
     ) -> list[str]:
-        """Compute the days that the table lacks and those in `redo`, and return them."""
+        """Compute the days that the table lacks, those with newer `arrivals` and those in `redo`; return them."""
 
         def compute(days: list[str]) -> DataFrame:
             return daily_headlines(on_days(purchases, days), on_days(stock, days))
 
-        return self._table.fill(purchases, compute, redo, days_per_update)
+        return self._table.fill(purchases, compute, redo, days_per_update, arrivals)
 
     def read(self) -> DataFrame:
         """One row per finished day."""

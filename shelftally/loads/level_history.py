@@ -1,13 +1,14 @@
 """Daily stock snapshots, folded into periods of unchanged quantity."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.analyses.daily import PRODUCT_DAY, daily_levels
-from shelftally.functions.dates import week_start
-from shelftally.loads.days import DAYS_PER_UPDATE, feed_dates, in_batches, on_days
+from shelftally.functions.dates import is_among, week_start
+from shelftally.loads.days import BEFORE_ANY_DELIVERY, DAYS_PER_UPDATE, feed_dates, in_batches, on_days, outdated_days
 from shelftally.operators.joins import union_all
 from shelftally.operators.sequences import fold_into_periods
 from shelftally.sinks.stored_table import StoredTable
@@ -29,30 +30,33 @@ class StockLevelHistory:
         self._levels = StoredTable(spark, f"{folder}/levels", _LEVELS, "week")
         self._periods = StoredTable(spark, f"{folder}/periods", _PERIODS, "closed_in")
 
-    def add(self, stock: DataFrame, days_per_update: int = DAYS_PER_UPDATE) -> list[str]:
-        """Merge in the days of `stock` that were never merged before, and return them."""
+    def add(
+        self, stock: DataFrame, days_per_update: int = DAYS_PER_UPDATE, arrivals: Mapping[str, int] | None = None
+    ) -> list[str]:
+        """Take in the days of `stock` that are new, replace those with newer `arrivals`, and return them."""
         self._refold()
-        pending = sorted(feed_dates(stock) - self._levels.progress().keys())
-        for days in in_batches(pending, days_per_update):
-            self._merge(on_days(stock, days), days)
-        return pending
+        pending = outdated_days(stock, arrivals, self._levels.progress())
+        for days in in_batches(list(pending), days_per_update):
+            self._merge(on_days(stock, days), {day: pending[day] for day in days}, replaced=days)
+        return list(pending)
 
     def merge(self, stock: DataFrame) -> None:
         """Merge in snapshot rows of any days, known or not. Merging the same rows twice changes nothing."""
         self._refold()
+        done = self._levels.progress()
         if days := sorted(feed_dates(stock)):
-            self._merge(stock, days)
+            self._merge(stock, {day: done.get(day, BEFORE_ANY_DELIVERY) for day in days})
 
     def read(self) -> DataFrame:
         """The periods. `valid_to` is exclusive, and null for the one that `is_current`."""
         return self._periods.read().drop("closed_in").withColumn("is_current", F.col("valid_to").isNull())
 
-    def _merge(self, stock: DataFrame, days: list[str]) -> None:
-        weeks = [str(day - timedelta(day.weekday())) for day in map(date.fromisoformat, days)]
-        levels = daily_levels(union_all([self._levels.read(weeks), stock]))
+    def _merge(self, stock: DataFrame, arrivals: Mapping[str, int], replaced: Sequence[str] = ()) -> None:
+        weeks = [str(day - timedelta(day.weekday())) for day in map(date.fromisoformat, arrivals)]
+        levels = daily_levels(union_all([self._levels.read(weeks).where(~is_among("feed_date", replaced)), stock]))
         last_merge = {"number": self._periods.progress().get("number", 0) + 1, "since": weeks[0]}
-        progress = {**dict.fromkeys(days, True), "last_merge": last_merge}
-        self._levels.replace(levels.withColumn("week", week_start("feed_date")), progress=progress)
+        progress = {**arrivals, "last_merge": last_merge}
+        self._levels.replace(levels.withColumn("week", week_start("feed_date")), weeks, progress)
         self._refold()
 
     def _refold(self) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions import money
-from shelftally.loads.days import feed_dates
+from shelftally.loads.days import BEFORE_ANY_DELIVERY, feed_dates
 from shelftally.operators.joins import union_all
 from shelftally.sinks.scratch import materialize
 from shelftally.sinks.stored_table import StoredTable
@@ -14,9 +14,7 @@ from shelftally.sources.landing import Delivery, arrivals_of, latest_deliveries,
 from shelftally.sources.purchase_files import parse_purchases
 
 _SCHEMA = f"product_id bigint, units bigint, priced_units bigint, takings {money.TOTAL_TYPE}, last_sold date"
-_ADDITIVE = ("units", "priced_units", "takings")
-# The days that a table starts with count as having arrived before any delivery.
-_BEFORE_ANY_DELIVERY = -(2**63)
+_COUNTS = ("units", "priced_units")
 
 
 class ProductTotals:
@@ -35,8 +33,8 @@ class ProductTotals:
     def start_from(self, purchases: DataFrame) -> None:
         """Fill a new table from loaded purchases. An existing table is left as it is."""
         if not self._totals.exists():
-            arrivals = dict.fromkeys(feed_dates(purchases), _BEFORE_ANY_DELIVERY)
-            self._store_contributions(purchases.withColumn("received_at", F.lit(_BEFORE_ANY_DELIVERY)))
+            arrivals = dict.fromkeys(feed_dates(purchases), BEFORE_ANY_DELIVERY)
+            self._store_contributions(purchases.withColumn("received_at", F.lit(BEFORE_ANY_DELIVERY)))
             self._totals.replace(_add_up(self._contributed_by(arrivals)), progress=arrivals)
 
     def load(self, landing: str) -> list[Delivery]:
@@ -58,7 +56,7 @@ class ProductTotals:
     def _store_contributions(self, sales: DataFrame) -> None:
         per_product = sales.groupBy("feed_date", "received_at", "product_id").agg(
             F.count("*").alias("units"),
-            F.count_if(money.has_amount()).alias("priced_units"),
+            F.count_if(money.is_finite()).alias("priced_units"),
             money.exact_sum().alias("takings"),
         )
         delivery = F.concat_ws("_", "feed_date", "received_at")
@@ -71,9 +69,12 @@ class ProductTotals:
         last_sold = F.col("last_sold")
         added = self._contributed_by(arrivals).withColumn("added_on", last_sold)
         replaced = self._contributed_by({day: counted[day] for day in arrivals if day in counted})
-        taken_back = replaced.withColumns({"taken_back_on": last_sold, **{name: -F.col(name) for name in _ADDITIVE}})
+        opposites = {"takings": money.negated("takings"), **{name: -F.col(name) for name in _COUNTS}}
+        taken_back = replaced.withColumns({"taken_back_on": last_sold, **opposites})
         # A latest day cannot be subtracted. It is lost if it was taken back and did not come again.
         is_lost = F.max("taken_back_on").eqNullSafe(F.max(last_sold)) & ~F.max("added_on").eqNullSafe(F.max(last_sold))
+        # Nor can a vast price, whose term is a sum of doubles.
+        is_lost |= F.count_if(F.col("taken_back_on").isNotNull() & (F.col("takings.vast") != 0)) > 0
         merged = _add_up(union_all([self._totals.read(), added, taken_back]), is_lost.alias("is_lost"))
         totals = materialize(merged.where(F.col("units") > 0))
         lost = totals.where("is_lost").select(F.col("product_id").alias("lost_id"))
@@ -85,5 +86,5 @@ class ProductTotals:
 
 
 def _add_up(parts: DataFrame, *further: Column) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in _ADDITIVE]
+    sums = [*[F.sum(name).alias(name) for name in _COUNTS], money.add_up("takings").alias("takings")]
     return parts.groupBy("product_id").agg(*sums, F.max("last_sold").alias("last_sold"), *further)

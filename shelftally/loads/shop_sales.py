@@ -1,44 +1,107 @@
 """The summary of sales by day of sale, shop and type, with late rows booked to their true day."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions import money
-from shelftally.functions.dates import utc_date, week_start
-from shelftally.loads.days import DAYS_PER_UPDATE, feed_dates, in_batches, on_days
+from shelftally.functions.dates import is_among, utc_date, week_start
+from shelftally.loads.days import DAYS_PER_UPDATE, in_batches, on_days, outdated_days
+from shelftally.operators.joins import union_all
 from shelftally.sinks.stored_table import StoredTable
+from shelftally.sources.landing import Delivery, arrivals_of, latest_deliveries, paths_of, read_lines
+from shelftally.sources.purchase_files import parse_purchases
 
 _KEYS = ("sale_date", "shop_id", "item_type")
 _SCHEMA = f"sale_date date, shop_id bigint, item_type string, units bigint, takings {money.TOTAL_TYPE}, week date"
 
 
 class DailyShopSales:
-    """Units and exact takings, stored by week of sale, so an update rewrites only the weeks it reaches.
+    """Units and exact takings by week of sale, beside what each delivery contributed to them.
 
     The day of sale is the UTC date of the till's time, or the feed date where there is none.
+    Contributions are written first and never change. An update then adds up again only the weeks that
+    a new or a replaced delivery reaches, and notes which deliveries are in force, so a stop in between
+    counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, _SCHEMA, "week")
+        self._spark = spark
+        self._summary = StoredTable(spark, f"{folder}/summary", _SCHEMA, "week")
+        self._contributions = StoredTable(spark, f"{folder}/contributions", f"{_SCHEMA}, delivery string", "delivery")
+
+    def add(
+        self, purchases: DataFrame, days_per_update: int = DAYS_PER_UPDATE, arrivals: Mapping[str, int] | None = None
+    ) -> list[str]:
+        """Count the feed dates that are new or have newer `arrivals`, and return them. Each must be complete."""
+        pending = outdated_days(purchases, arrivals, self._in_force())
+        for days in in_batches(list(pending), days_per_update):
+            self._update(on_days(purchases, days), {day: pending[day] for day in days})
+        return list(pending)
+
+    def start_from(self, purchases: DataFrame) -> None:
+        """Count loaded purchases, as older than any delivery of their days."""
+        self.add(purchases)
 
-    def add(self, purchases: DataFrame, days_per_update: int = DAYS_PER_UPDATE) -> list[str]:
-        """Add the feed dates that are not counted yet, and return them. Each must be complete."""
-        pending = sorted(feed_dates(purchases) - self._table.progress().keys())
-        for days in in_batches(pending, days_per_update):
-            self._table.replace(self._merged_with(on_days(purchases, days)), progress=dict.fromkeys(days, True))
+    def load(self, landing: str) -> list[Delivery]:
+        """Count each day's latest delivery in one update, unless it is counted already; return the new ones."""
+        pending = latest_deliveries(self._spark, landing, newer_than=self._in_force())
+        if pending:
+            lines = parse_purchases(read_lines(self._spark, paths_of(pending), landing))
+            self._update(lines.where("is_object"), arrivals_of(pending), is_load=True)
         return pending
 
     def read(self) -> DataFrame:
         """Units and revenue per day of sale, shop and type."""
-        return self._table.read().select(*_KEYS, "units", money.rounded("takings").alias("revenue"))
+        return _with_revenue(self._summary.read())
 
-    def _merged_with(self, purchases: DataFrame) -> DataFrame:
-        """The new rows of the weeks that the purchases reach."""
+    def restatements(self) -> DataFrame:
+        """Every figure that the last `load` changed, before and after, with its `change_type`."""
+        last = self._summary.progress().get("last_load", {"old": {}, "new": {}, "weeks": []})
+        sides = [
+            _with_revenue(self._added_up(last[side], last["weeks"])).toDF(*_KEYS, f"{side}_units", f"{side}_revenue")
+            for side in ("old", "new")
+        ]
+        figures = [F.max(name).alias(name) for side in sides for name in side.columns[len(_KEYS) :]]
+        change_type = (
+            F.when(F.col("old_units").isNull(), "added")
+            .when(F.col("new_units").isNull(), "removed")
+            .when(F.expr("old_units != new_units OR old_revenue IS DISTINCT FROM new_revenue"), "changed")
+        )
+        paired = union_all(sides).groupBy(*_KEYS).agg(*figures)
+        changes = paired.select(*_KEYS, change_type.alias("change_type"), *paired.columns[len(_KEYS) :])
+        return changes.where(F.col("change_type").isNotNull()).fillna(0, ["old_units", "new_units"])
+
+    def _in_force(self) -> dict[str, int]:
+        return self._summary.progress().get("in_force", {})
+
+    def _update(self, purchases: DataFrame, arrivals: dict[str, int], is_load: bool = False) -> None:
         sale_date = F.coalesce(utc_date("purchased_at"), "feed_date")
-        sales = purchases.withColumns({"sale_date": sale_date, "week": week_start(sale_date)})
-        rows = sales.groupBy(*_KEYS).agg(F.count("*").alias("units"), money.exact_sum().alias("takings"))
-        if self._table.exists():
-            stored = self._table.read(self._table.partitions_of(sales)).drop("week")
-            sums = [F.sum(name).alias(name) for name in ("units", "takings")]
-            rows = stored.unionByName(rows).groupBy(*_KEYS).agg(*sums)
-        return rows.withColumn("week", week_start("sale_date"))
+        sales = purchases.withColumn("sale_date", sale_date).groupBy("feed_date", *_KEYS)
+        names = F.str_to_map(F.lit(",".join(map("{}:{}".format, arrivals, _delivery_names(arrivals)))))
+        self._contributions.replace(
+            sales.agg(F.count("*").alias("units"), money.exact_sum().alias("takings")).withColumns(
+                {"week": week_start("sale_date"), "delivery": names[F.col("feed_date").cast("string")]}
+            )
+        )
+
+        old = self._in_force()
+        new, replaced = old | arrivals, {day: old[day] for day in arrivals if day in old}
+        changed = self._contributions.read([*_delivery_names(arrivals), *_delivery_names(replaced)])
+        weeks = self._summary.partitions_of(changed)
+        noted = {"last_load": {"old": old, "new": new, "weeks": weeks}} if is_load else {}
+        self._summary.replace(self._added_up(new, weeks), weeks, progress={"in_force": new, **noted})
+
+    def _added_up(self, arrivals: Mapping[str, int], weeks: Iterable[str]) -> DataFrame:
+        """Some weeks as these deliveries give them. Parquet's statistics skip the files of other weeks."""
+        parts = self._contributions.read(_delivery_names(arrivals)).where(is_among("week", weeks))
+        return parts.groupBy(*_KEYS, "week").agg(F.sum("units").alias("units"), money.add_up("takings").alias("takings"))
+
+
+def _delivery_names(arrivals: Mapping[str, int]) -> list[str]:
+    return [f"{day}_{received_at}" for day, received_at in arrivals.items()]
+
+
+def _with_revenue(summary: DataFrame) -> DataFrame:
+    return summary.select(*_KEYS, "units", money.rounded("takings").alias("revenue"))

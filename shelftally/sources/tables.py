@@ -1,13 +1,18 @@
 """The Parquet tables of a data folder, each stored as `<name>.parquet`.
 
 `purchases` and `stock` hold the loaded days. `purchase_feed` and `stock_feed` are the archive of
-received files, one row per line. Declaring the schemas saves a job on every read.
+received files, one row per line. Declaring the schemas saves a job on every read. A table is
+either plain Parquet or kept by a load, and of the latter only the current, accepted rows are read.
 """
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.sinks import quarantine
 from shelftally.sinks.folders import Folder
+from shelftally.sinks.stored_table import StoredTable, is_stored_table
 from shelftally.sources.landing import FILES_PER_BATCH
 
 PURCHASES_SCHEMA = (
@@ -51,17 +56,38 @@ def stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A table as a stream of its files: those that are there now, then those that are added."""
+    """A plain table as a stream of its files: those that are there now, then those that are added."""
+    if is_stored_table(spark, table_path(data_dir, name)):
+        raise ValueError(f"{name} is kept by a load, which replaces rows; a stream needs a table that only grows")
     reader = spark.readStream.schema(_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
     # Spark streams folders and globs, so a table that is a single file is written as a glob.
     return reader.parquet(folder.child(f"{{{entry}}}" if folder.has_file(entry) else entry))
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def loaded_table(spark: SparkSession, path: str, name: str) -> StoredTable:
+    """The stored form of `purchases` or `stock`: by day, with each day's quarantined lines beside its rows."""
+    return StoredTable(spark, path, f"{_SCHEMAS[name]}, {quarantine.COLUMNS}", "feed_date", [quarantine.STATUS])
+
+
+def arrivals(spark: SparkSession, data_dir: str, *names: str) -> dict[str, int]:
+    """When each day's latest delivery to any of the named tables arrived, as far as loads have noted it."""
+    noted = (loaded_table(spark, table_path(data_dir, name), name).progress().items() for name in names)
+    return dict(sorted(chain.from_iterable(noted)))
+
+
 def flatten_location(rows: DataFrame) -> DataFrame:
     """Put `lat` and `lon` in the place of `location`, for consumers that want flat rows."""
     return rows.select([F.col("location.*" if name == "location" else f"`{name}`") for name in rows.columns])
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = table_path(data_dir, name)
+    if is_stored_table(spark, path):
+        return quarantine.accepted(loaded_table(spark, path, name).read())
+    return spark.read.schema(_SCHEMAS[name]).parquet(path)

@@ -1,5 +1,6 @@
 """Named relations and parameterised SQL. Values are always bound, never formatted into the text."""
 
+import re
 from importlib import resources
 from typing import Any
 
@@ -21,6 +22,7 @@ QUESTIONS: dict[str, dict[str, Any]] = {
     "lowest_revenue_areas": {"n": 1},
     "insufficient_stock": {},
 }
+_CLOSING_SORT = re.compile(r"\norder by .*\n\Z")
 
 
 def register_views(purchases: DataFrame, stock: DataFrame) -> None:
@@ -38,8 +40,11 @@ def run_sql(spark: SparkSession, text: str, /, **parameters: Any) -> DataFrame:
     return spark.sql(text, args=parameters)
 
 
-def run_question(spark: SparkSession, name: str, /, **parameters: Any) -> DataFrame:
-    """Answer one of `QUESTIONS` over the registered names; `n` and `payment_type` may be given."""
+def run_question(spark: SparkSession, name: str, /, ordered: bool = True, **parameters: Any) -> DataFrame:
+    """Answer one of `QUESTIONS` over the registered names; `n` and `payment_type` may be given.
+
+    Unless `ordered`, a closing sort is left out, for answers that are going to be stacked or counted.
+    """
     if name not in QUESTIONS:
         raise ValueError(f"unknown question {name!r}; choose from {', '.join(QUESTIONS)}")
     if unknown := parameters.keys() - QUESTIONS[name].keys():
@@ -47,4 +52,4 @@ def run_question(spark: SparkSession, name: str, /, **parameters: Any) -> DataFr
     is_undated = name == "insufficient_stock" and "feed_date" not in spark.table("stock").columns
     file_name = f"{name}_undated.sql" if is_undated else f"{name}.sql"
     text = (resources.files(__package__) / "questions" / file_name).read_text(encoding="utf-8")
-    return run_sql(spark, text, **{**QUESTIONS[name], **parameters})
+    return run_sql(spark, text if ordered else _CLOSING_SORT.sub("", text), **{**QUESTIONS[name], **parameters})

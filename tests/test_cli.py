@@ -75,7 +75,7 @@ def test_superseded_versions_are_listed(spark, tmp_path, capsys):
         main(["load", "product-totals", "--landing", landing, "--table", str(tmp_path / "table")])
     capsys.readouterr()
     main(["superseded", "--table", str(tmp_path / "table")])
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/table/totals/version=0000000001"]
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/table/totals/series=0000000/version=0000000001"]
 
 
 def test_ingest(rows_of, tmp_path):

@@ -15,7 +15,7 @@ from shelftally.loads.days import feed_dates, in_batches, on_days
 from shelftally.loads.headlines import DailyHeadlines
 from shelftally.loads.level_history import StockLevelHistory
 from shelftally.loads.product_totals import ProductTotals
-from shelftally.loads.purchase_table import PurchaseTable
+from shelftally.loads.feed_tables import PurchaseTable
 from shelftally.loads.shop_sales import DailyShopSales
 from shelftally.loads.validation import check_purchase_lines, check_stock_lines, write_checked
 from shelftally.plans.expected import expected_sql
@@ -135,9 +135,10 @@ def test_current_stock(spark, tmp_path, arrival):
     ]
 
 
-def test_shop_sales_after_a_stop_and_a_rerun(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("writes", [2, 3], ids=["between updates", "within an update"])
+def test_shop_sales_after_a_stop_and_a_rerun(spark, odd_dir, tmp_path, writes):
     purchases, summary = tables.purchases(spark, odd_dir), DailyShopSales(spark, str(tmp_path))
-    with stopped_after(1), pytest.raises(Stopped):
+    with stopped_after(writes), pytest.raises(Stopped):
         summary.add(purchases, days_per_update=10)
     assert summary.add(purchases, days_per_update=10) == sorted(feed_dates(purchases))[10:]
     assert summary.add(purchases) == []

@@ -1,17 +1,22 @@
 """Properties of Spark's plans that decide whether a query holds up on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelftally.analyses.inventory import insufficient_stock
+from shelftally.analyses.report import combined_answers
 from shelftally.plans.catalog import all_plans
 from shelftally.session import changed_settings
+from shelftally.sinks import scratch
 from shelftally.sources import tables
+from shelftally.sources.inference import infer_json_schema
 from shelftally.sources.purchase_files import parse_purchases
+from shelftally.sources.stock_files import read_stock
 from shelftally.sql import QUESTIONS, register_views, run_question
-from tests.builders import day
+from tests.builders import day, json_line, write_lines
 
 PLANS = all_plans()
 
@@ -46,9 +51,24 @@ def test_work_is_cut_before_the_shuffle(spark, small_dir, capsys, name, form, ex
     assert expected in physical_plan(PLANS[name + form](spark, small_dir), capsys)
 
 
+def test_the_combined_reports_sort_nothing_globally(spark, small_dir, capsys):
+    for report in (PLANS["retail_report_sql"](spark, small_dir), combined_answers(*tables.purchases_and_stock(spark, small_dir))):
+        assert "rangepartitioning" not in physical_plan(report, capsys)
+
+
+def test_raw_lines_are_neither_copied_nor_sorted(spark, tmp_path, capsys):
+    purchases = write_lines(tmp_path / "a.json", [json_line(number) for number in range(100)])
+    stock = write_lines(tmp_path / "a.csv", ["product_id,quantity", *["1,2"] * 100])
+    with mock.patch.object(scratch, "materialize", wraps=scratch.materialize) as written:
+        assert read_stock(spark, stock).count() == 100 and infer_json_schema(spark, purchases).count() == 3
+    assert len(written.call_args_list) == 2
+    for call in written.call_args_list:
+        assert call.args[0].count() == 1 and "Sort" not in physical_plan(call.args[0], capsys)
+
+
 def test_a_filter_does_not_parse_lines_again(spark, small_dir, capsys):
     sales = parse_purchases(tables.purchase_feed(spark, small_dir)).where("is_object and price > 0")
-    assert physical_plan(sales, capsys).count("from_json(StructField(record") == 1
+    assert physical_plan(sales, capsys).count("StructField(product_id") == 1
 
 
 @pytest.mark.parametrize("form", ["function", "sql"])
