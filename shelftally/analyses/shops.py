@@ -8,6 +8,7 @@ from shelftally.functions import money
 from shelftally.functions.payments import paypal_units
 from shelftally.operators.ranking import highest, ranked_top_n, with_rank
 from shelftally.operators.similarity import exact_neighbours, nearest_neighbours
+from shelftally.sinks.scratch import materialize_alone
 
 
 def shop_scorecard(purchases: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def similar_shops(purchases: DataFrame, n: int = 5) -> DataFrame:
     found by a search that may miss a slightly better one, and goes on until probes show that it holds
     at least 85% of the best possible similarity. `similar_shops_accuracy` reports that share.
     """
-    return nearest_neighbours(_ranges(purchases), n).toDF("shop_id", "rank", "peer_shop_id", "similarity")
+    peers = materialize_alone(purchases.sparkSession, lambda: nearest_neighbours(_ranges(purchases), n))
+    return peers.toDF("shop_id", "rank", "peer_shop_id", "similarity")
 
 
 def similar_shops_accuracy(purchases: DataFrame, peers: DataFrame, n: int = 5, probes: int = 50) -> DataFrame:

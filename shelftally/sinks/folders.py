@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,5 +66,14 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new subfolder for the length of a `with` block, and give its path."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._to_hadoop(self.child(name))

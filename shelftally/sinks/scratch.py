@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,6 +11,8 @@ from shelftally.sinks.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on its own disk."""
@@ -23,8 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared one, which lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"shelftally-{uuid.uuid4().hex}")
+    """A new, empty folder in the shared one, which lasts until the application or `materialize_alone` ends."""
+    return _parent_folder(spark).make_temporary(_new_name())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,10 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives the loss of executors, cuts the lineage of iterative jobs, and lets Spark
     plan later joins from a measured size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -44,3 +45,27 @@ def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     observation = Observation()
     copy = materialize(rows.observe(observation, *[figure.alias(name) for name, figure in figures.items()]))
     return copy, observation.get
+
+
+def materialize_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a job of many steps, and free the scratch space that those steps took."""
+    path = f"{scratch_folder(spark)}/rows"
+    with _parent_folder(spark).temporary(_new_name()) as workspace:
+        outer = _workspace.set(workspace)
+        try:
+            return _written(job(), path)
+        finally:
+            _workspace.reset(outer)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _parent_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _workspace.get() or shared_folder(spark))
+
+
+def _new_name() -> str:
+    return f"shelftally-{uuid.uuid4().hex}"

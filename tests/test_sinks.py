@@ -8,7 +8,7 @@ import pytest
 
 from shelftally.sinks import stored_table
 from shelftally.sinks.folders import Folder
-from shelftally.sinks.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from shelftally.sinks.scratch import CHECKPOINT_SETTING, materialize, materialize_alone, shared_folder
 from shelftally.sinks.stored_table import StoredTable, superseded_folders
 from tests.builders import Stopped, in_order, stopped_after, table_of
 
@@ -75,3 +75,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={CHECKPOINT_SETTING: "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_job_can_free_its_intermediate_results(spark):
+    steps = []
+
+    def job():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert sorted(in_order(materialize_alone(spark, job))) == [(1,), (2,)]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in steps[0].inputFiles())
+    assert materialize(spark.range(3)).count() == 3
