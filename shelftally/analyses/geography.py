@@ -115,7 +115,8 @@ def online_sales_catchment(purchases: DataFrame) -> DataFrame:
     sites = materialize(shop_sites(purchases))
     placed = purchases.where(F.col("shop_id").isNotNull() & geo.is_place()).select("shop_id", geo.LAT, geo.LON, "price")
     figures = [F.count("*").alias("units"), money.exact_sum().alias("takings")]
-    online = placed.groupBy("shop_id", "lat", "lon").agg(*figures).join(as_lookup(sites.select("shop_id")), "shop_id", "left_anti")
+    by_shop = placed.groupBy("shop_id", "lat", "lon").agg(*figures)
+    online = by_shop.join(as_lookup(sites.select("shop_id")), "shop_id", "left_anti")
     buyers = online.groupBy("lat", "lon").agg(F.sum("units").alias("units"), money.add_up("takings").alias("takings"))
     credited = union_all([with_nearest_site(buyers, sites, "shop_id"), sites.select("shop_id")])
     return credited.groupBy("shop_id").agg(

@@ -133,7 +133,7 @@ def sql_over_feeds(
 def read_feeds(
     spark: SparkSession, purchases_path: str, stock_path: str, *, infer: bool = False, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Purchases and stock from their files, ready for the questions. Of a landing folder, the latest deliveries count."""
+    """Purchases and stock from their files, or from the latest deliveries of two landing folders."""
     purchases = _read_current(read_purchases, spark, purchases_path, infer=infer, strict=strict)
     stock = _read_current(read_stock, spark, stock_path, infer=infer, strict=strict)
     if infer:
@@ -212,9 +212,10 @@ def _place_candidates(placed: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("paypal").alias("paypal"),
         money.rounded(money.add_up("takings")).alias("revenue"),
     )
+    busiest, richest = entry("top_shops_by_units", "units"), entry("top_shops_by_revenue", "revenue")
     poorest = entry("lowest_revenue_areas", "revenue", sign=-1)
     entries = (
-        F.when(F.col("is_shop"), F.array(entry("top_shops_by_units", "units"), entry("top_shops_by_revenue", "revenue")))
+        F.when(F.col("is_shop"), F.array(busiest, richest))
         .when(F.col("paypal") > 0, F.array(poorest, entry("top_areas_by_payment", "paypal")))
         .otherwise(F.array(poorest))
     )

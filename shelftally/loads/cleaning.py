@@ -61,4 +61,5 @@ def _with_fallback(rows: DataFrame, fallbacks: DataFrame, is_needed: Column) ->
     key = fallbacks.columns[0]
     rows = rows.withColumn("need", F.struct(F.when(is_needed, F.col(key)).alias(key)))
     needs = units_by(rows, ["need"], "needy_rows").withColumn(key, F.col("need")[key])
-    return join_summary(rows, needs.join(fallbacks, key, "left").drop(key), ["need"], "needy_rows").drop("need", "needy_rows")
+    answers = needs.join(fallbacks, key, "left").drop(key)
+    return join_summary(rows, answers, ["need"], weight="needy_rows").drop("need", "needy_rows")

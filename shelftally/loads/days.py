@@ -26,7 +26,8 @@ def outdated_days(
     rows: DataFrame, arrivals: Mapping[str, int] | None, done: Mapping[str, int], redo: Iterable[str] = ()
 ) -> dict[str, int]:
     """The days to work on, in order, with their arrivals: those not `done` yet, resent since, or to `redo`."""
-    known = dict.fromkeys([*feed_dates(rows), *(redo := set(map(str, redo)))], BEFORE_ANY_DELIVERY) | dict(arrivals or {})
+    redo = set(map(str, redo))
+    known = dict.fromkeys(feed_dates(rows) | redo, BEFORE_ANY_DELIVERY) | dict(arrivals or {})
     return {day: known[day] for day in sorted(known) if day in redo or day not in done or known[day] > done[day]}
 
 

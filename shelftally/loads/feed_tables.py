@@ -85,7 +85,8 @@ def load_feeds(
     spark: SparkSession, data_dir: str, purchase_landing: str, stock_landing: str, start_from: str | None = None
 ) -> None:
     """Bring both tables of a data folder up to date. New ones start as copies from the folder `start_from`."""
-    for job, landing, read in ((PurchaseTable, purchase_landing, tables.purchases), (StockTable, stock_landing, tables.stock)):
+    feeds = (PurchaseTable, purchase_landing, tables.purchases), (StockTable, stock_landing, tables.stock)
+    for job, landing, read in feeds:
         table = job(spark, tables.table_path(data_dir, job.name))
         if start_from:
             table.start_from(read(spark, start_from))

@@ -96,7 +96,8 @@ class DailyShopSales:
     def _added_up(self, arrivals: Mapping[str, int], weeks: Iterable[str]) -> DataFrame:
         """Some weeks as these deliveries give them. Parquet's statistics skip the files of other weeks."""
         parts = self._contributions.read(_delivery_names(arrivals)).where(is_among("week", weeks))
-        return parts.groupBy(*_KEYS, "week").agg(F.sum("units").alias("units"), money.add_up("takings").alias("takings"))
+        sums = F.sum("units").alias("units"), money.add_up("takings").alias("takings")
+        return parts.groupBy(*_KEYS, "week").agg(*sums)
 
 
 def _delivery_names(arrivals: Mapping[str, int]) -> list[str]:

@@ -84,7 +84,8 @@ def exact_neighbours(members: DataFrame, n: int, probes: int) -> DataFrame:
 
 def _assured_share(found: DataFrame, truth: DataFrame) -> float:
     """A lower confidence bound, from the probes, on the share of the best similarities that the lists hold."""
-    best, got = (rows.groupBy("owner").agg(F.sum("similarity").alias(name)) for rows, name in ((truth, "best"), (found, "got")))
+    best = truth.groupBy("owner").agg(F.sum("similarity").alias("best"))
+    got = found.groupBy("owner").agg(F.sum("similarity").alias("got"))
     sums = best.join(got, "owner", "left").fillna(0.0, ["got"]).collect()
     if not sums:
         return 1.0

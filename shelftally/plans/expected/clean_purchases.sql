@@ -14,7 +14,8 @@ usual AS (
 )
 SELECT
     feed_date, product_id, coalesce(kind, usual_kind) AS item_type, CASE WHEN isfinite(price) THEN price END AS price,
-    shop_id, method AS payment_type, if(usable, tidied.lat, sites.lat) AS lat, if(usable, east, sites.lon) AS lon, purchased_at,
+    shop_id, method AS payment_type, if(usable, tidied.lat, sites.lat) AS lat, if(usable, east, sites.lon) AS lon,
+    purchased_at,
     CASE
         WHEN usable THEN if(east = tidied.lon, 'kept', 'wrapped') ELSE if(sites.lat IS NULL, 'unknown', 'shop')
     END AS place_source

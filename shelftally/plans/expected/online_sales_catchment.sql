@@ -1,6 +1,7 @@
 WITH buyers AS (
     SELECT lat, lon, count(*) AS units, sum(amount) AS amount FROM sales
-    WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM sites) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+    WHERE shop_id IS NOT NULL AND shop_id NOT IN (SELECT shop_id FROM sites)
+        AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
     GROUP BY ALL
 ),
 measured AS (

@@ -13,7 +13,8 @@ receipts AS (
 )
 SELECT
     product_id, feed_date AS received_on, first(feed_date) OVER newest AS snapshot_date,
-    greatest(least(received, first(held) OVER newest - sum(received) OVER newest + received), 0)::BIGINT AS remaining_units,
+    greatest(least(received, first(held) OVER newest - sum(received) OVER newest + received), 0)::BIGINT
+        AS remaining_units,
     snapshot_date - received_on AS age_days
 FROM receipts WINDOW newest AS (PARTITION BY product_id ORDER BY feed_date DESC)
 QUALIFY remaining_units > 0

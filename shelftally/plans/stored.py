@@ -44,7 +44,8 @@ def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases with uniform spellings and repaired places, from a table of their own."""
-    cleaned, path = cleaning.clean_purchases(tables.purchases(spark, data_dir)), tables.table_path(scratch_folder(spark), "purchases")
+    cleaned = cleaning.clean_purchases(tables.purchases(spark, data_dir))
+    path = tables.table_path(scratch_folder(spark), "purchases")
     cleaned.write.parquet(path)
     rows = tables.flatten_location(spark.read.schema(cleaned.schema).parquet(path))
     return rows.select("feed_date", *rows.drop("feed_date").columns)

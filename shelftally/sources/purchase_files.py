@@ -79,7 +79,8 @@ def read_purchases(
     purchases = parse_purchases(read_lines(spark, paths, landing))
     if strict:
         is_sound = F.col("is_object") if infer else F.col("is_object") & ~F.col("has_mismatch")
-        purchases = purchases.where(F.assert_true(is_sound, F.concat(F.lit("malformed purchase line: "), "line")).isNull())
+        complaint = F.concat(F.lit("malformed purchase line: "), "line")
+        purchases = purchases.where(F.assert_true(is_sound, complaint).isNull())
     return (_with_inferred_fields(purchases) if infer else purchases).drop("line", "is_object", "has_mismatch")
 
 

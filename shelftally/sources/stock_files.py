@@ -45,7 +45,8 @@ def read_under_headers(spark: SparkSession, paths: Paths, landing: str | None =
     header is recognised there by its text: of the lines equal to it, exactly one `is_header`.
     """
     text = read_lines(spark, paths, landing)
-    placed = text.select("line", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    placed = text.select("line", "_metadata.file_path", "_metadata.file_block_start", row)
     # Collecting anything makes Spark aggregate by hash; for the text alone it would sort all lines.
     files = placed.groupBy("file_path").agg(
         F.min_by("line", F.struct("file_block_start", "row")).alias("header"),

@@ -73,7 +73,7 @@ class LiveTable(ABC):
         stream = json.loads(Folder(batch.sparkSession, self._folder).read_text("checkpoint/metadata"))["id"]
         last = {"stream": stream, "batch": -1, "runs": {}} | table.progress()
         if stream != last["stream"] or batch_id < last["batch"]:
-            raise RuntimeError(f"the checkpoint in {self._folder} is another stream's or older than the table beside it")
+            raise RuntimeError(f"the checkpoint in {self._folder} is a new one, or older than the table beside it")
         changes = self._summarise(batch).persist()
         try:
             # This runs for a replayed batch too, since Spark saves its own state only as a batch is read.
@@ -83,7 +83,8 @@ class LiveTable(ABC):
                 absorbed = [name for period, size in sizes.items() for name in _add_run(runs, period, size, batch_id)]
                 rows = self._combine(table.read(absorbed).drop("run").unionByName(changes)) if absorbed else changes
                 progress = {"stream": stream, "batch": batch_id, "runs": runs, "affected": sorted(sizes)}
-                table.replace(rows.withColumn("run", F.expr(f"concat({self.period}, '_{batch_id}')")), absorbed, progress)
+                run = F.expr(f"concat({self.period}, '_{batch_id}')")
+                table.replace(rows.withColumn("run", run), absorbed, progress)
         finally:
             changes.unpersist()
 

@@ -63,7 +63,8 @@ def test_queries_and_summaries_see_only_the_current_rows(spark, run, tmp_path):
     assert summary("headlines") == [(day(1), 4, 2, 1, 1, None, "Area6", 1)]
     assert [row[3] for row in summary("stock-history")] == [5, 2]
 
-    text = "select area, count(1) as units, sum(quantity) as held from purchases_with_area join stock using (product_id) group by all"
+    joined = "purchases_with_area join stock using (product_id)"
+    text = f"select area, count(1) as units, sum(quantity) as held from {joined} group by all"
     assert run("sql", text, *data) == run("sql-files", sold, held, text) == [("Area6", 4, 11)]
     assert run("sql-files", sold, held, text, "--infer") == [("Area6", 4, 11)]
     with pytest.raises(ValueError, match="kept by a load"):

@@ -183,7 +183,8 @@ def test_inference_copes_with_changing_headers_and_stray_text(spark, tmp_path):
     # The faulty values are made up for the test.
     lines = [json_line(1, location={"lon": 50}), json_line("1", "12,50", location="north"), '{"price":1', "[{}]"]
     purchases = deliver(tmp_path / "sold", 0, 1, lines)
-    files = [[HEADER, "1,1", HEADER, "A7,n/a"], ["quantity,remark,product_id", '0,"a,b", 1'], ["product_id;quantity", "1;0"]]
+    files = [[HEADER, "1,1", HEADER, "A7,n/a"], ["quantity,remark,product_id", '0,"a,b", 1']]
+    files.append(["product_id;quantity", "1;0"])
     for file_id, texts in enumerate(files):
         stock = deliver(tmp_path / "held", 0, 1, texts, file_id)
     inferred = read_stock(spark, stock, infer=True, strict=False)

@@ -33,7 +33,8 @@ def evaluate(spark, expression, values, kind=None):
 def test_exact_sum_equals_the_decimal_sum(spark, prices):
     with localcontext(prec=50):
         expected = sum(Decimal(repr(price)).quantize(Decimal("0.000001"), ROUND_HALF_UP) for price in prices)
-    sums = table_of(spark, price=prices).agg(money.exact_sum().alias("fast"), money.add_up(money.amount()).alias("plain"))
+    fast, plain = money.exact_sum().alias("fast"), money.add_up(money.amount()).alias("plain")
+    sums = table_of(spark, price=prices).agg(fast, plain)
     assert in_order(sums.selectExpr("fast.exact AS fast", "plain.exact AS plain")) == [(expected, expected)]
 
 

@@ -37,7 +37,7 @@ def test_joins(spark, skewed, way):
 
 def test_the_pairs_of_a_popular_set(spark, skewed):
     slices = spark.range(3000).selectExpr("id AS owner", "0L AS slice", "array(1L) AS items")
-    pairs = skewed.selectExpr("named_struct('size', 1L, 'owner', key) AS a", "named_struct('size', 1L, 'owner', id) AS b")
+    pairs = skewed.selectExpr("struct(1L AS size, key AS owner) AS a", "struct(1L AS size, id AS owner) AS b")
     joins = []
 
     def note_join(*arguments, **options):
@@ -51,7 +51,8 @@ def test_the_pairs_of_a_popular_set(spark, skewed):
 
 def test_the_head_of_a_chart(spark, as_if_large):
     model = Recommender.fit(purchases_of(spark, [sale(shop % 300, shop_id=shop) for shop in range(600)]))
-    with changed_settings(spark, {BROADCAST_BYTES_SETTING: "600"}), mock.patch.object(Recommender, "_best_unsold") as best:
+    few_bytes = changed_settings(spark, {BROADCAST_BYTES_SETTING: "600"})
+    with few_bytes, mock.patch.object(Recommender, "_best_unsold") as best:
         model.best_sellers()
         assert largest_share(best.call_args.args[0].where("place = 1")) < 0.4
 

@@ -159,4 +159,5 @@ def test_a_rare_type_keeps_its_own_shelf(spark):
     rows += [sale(product, shop_id=shop, item_type="rare") for shop, product in [(2, 100), (3, 101)] for _ in range(8)]
     suggestions = Recommender.fit(purchases_of(spark, rows)).recommend(2).where("shop_id = 2")
     on_its_shelf, elsewhere = (8 + 20 * 16 / 616) / 2, 20 * 30 / 616
-    assert sorted(in_order(suggestions)) == [(2, 1, 101, pytest.approx(on_its_shelf)), (2, 2, 0, pytest.approx(elsewhere))]
+    expected = [(2, 1, 101, pytest.approx(on_its_shelf)), (2, 2, 0, pytest.approx(elsewhere))]
+    assert sorted(in_order(suggestions)) == expected

@@ -52,7 +52,8 @@ def test_work_is_cut_before_the_shuffle(spark, small_dir, capsys, name, form, ex
 
 
 def test_the_combined_reports_sort_nothing_globally(spark, small_dir, capsys):
-    for report in (PLANS["retail_report_sql"](spark, small_dir), combined_answers(*tables.purchases_and_stock(spark, small_dir))):
+    from_functions = combined_answers(*tables.purchases_and_stock(spark, small_dir))
+    for report in (PLANS["retail_report_sql"](spark, small_dir), from_functions):
         assert "rangepartitioning" not in physical_plan(report, capsys)
 
 

@@ -79,7 +79,7 @@ def test_the_search_widens_until_it_meets_its_bound(spark):
     owners, items = zip(*[(owner, chance.randrange(400)) for owner in range(120) for _ in range(20)])
     members = table_of(spark, owner=owners, item=items)
     hasty, demanding = (
-        share_of_best(in_order(nearest_neighbours(members, 2, min_share=bound, probes=120, min_gain=10)), as_sets(members), 2)
+        share_of_best(in_order(nearest_neighbours(members, 2, bound, probes=120, min_gain=10)), as_sets(members), 2)
         for bound in (0, 0.97)
     )
     assert hasty < 0.97 <= demanding

@@ -255,7 +255,7 @@ def test_the_bridge_adds_up(check):
 
 
 def test_coupons(check):
-    offers = [{"code": "A", "percent": 20}, {"code": "A", "percent": 100}, {"percent": "5", "code": "A"}, {"code": 7}, "A"]
+    offers = [*[{"code": "A", "percent": percent} for percent in (20, 100, "5")], {"code": 7}, "A"]
     lines = [json_line(price=8.0, coupon=offer) for offer in offers]
     # The escaped name and the truncated line are made up for the test.
     files = [(0, 1, lines), (0, 2, [*lines, lines[0].replace("coupon", "\\u0063oupon"), lines[0][:-1]])]
