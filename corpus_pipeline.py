@@ -8,6 +8,7 @@ included. An empty table passes through every stage as an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shelftally.llm.packing import cut_into_pieces, pack
 from shelftally.llm.queries import PACKING_END_ID, TOKENIZER_FILE, read_table
 from shelftally.llm.tokenizing import tokenizer_path
 from shelftally.session import build_session
-from shelftally.sinks.scratch import materialize
+from shelftally.sinks.scratch import materialize_alone
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared folder as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
