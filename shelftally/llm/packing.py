@@ -60,25 +60,26 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece (`doc_id`, `piece`, `length`) a `sequence_id` from 0 and a gapless `offset` there.
 
     Pieces of equal length are dealt in order of `doc_id` and `piece`, and repeated rows each get a
-    slot. Other columns are carried along, but for the two that are set. An empty table gives no rows.
+    slot. Other columns, the ids among them, stay out of the ranking and are joined back; the two that
+    are set replace any of their names. An empty table gives no rows.
     Raises `ValueError` for a length that is null or not from 1 to `capacity`.
     """
-    carried = free_name(pieces, "piece")
-    rows = materialize(pieces.select(F.struct("*").alias(carried), "doc_id", "piece", "length"))
+    row = free_name(pieces, "row")
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    rows = pieces.select(row, "doc_id", "piece", "length")
     counts = dict(rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     slots = as_lookup(rows.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity))).coalesce(1))
 
     ranked = with_rank(rows, ascending("doc_id", "piece"), by=["length"])
-    is_its_slot = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("last_rank"))
-    placed = ranked.join(slots, is_its_slot).select(
-        F.col(carried)
-        .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .withField("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
-        .alias(carried)
+    is_its_slot = F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")
+    places = ranked.join(slots, is_its_slot).selectExpr(
+        row,
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
-    return placed.select(f"{carried}.*")
+    return pieces.join(as_lookup(places), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
