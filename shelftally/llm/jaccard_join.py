@@ -82,7 +82,7 @@ def keep_one_per_class(docs: DataFrame, search: JaccardSearch = JaccardSearch())
 def _classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     """Per row: its `document`, the `first` document of its class, `class_size` and `n_links`."""
     docs = docs.select(document_key().alias("document"), F.col("text").alias("content"))
-    sketches = materialize(docs.select("document", _sketch(F.col("content"), search).alias("it")).select("document", "it.*"))
+    sketches = materialize(docs.withColumn("sketch", _sketch(F.col("content"), search)).select("document", "sketch.*"))
     distinct = sketches.groupBy("low", "high").agg(
         F.min("document").alias("first"),
         F.count("*").alias("copies"),
@@ -109,7 +109,7 @@ def _tiles(docs: DataFrame, texts: DataFrame, search: JaccardSearch) -> DataFram
     buckets = entries.groupBy("bucket").agg(F.min("text").alias("leader"), F.count("*").alias("members"))
     shared = join_summary(entries, buckets.where(F.col("members") > 1), ["bucket"], weight="members")
     led = shared.groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
-    leaders = F.transform(F.sequence(F.lit(0), F.lit(search.bands - 1)), lambda band: F.coalesce(F.col("led")[band], "text"))
+    leaders = F.expr(f"transform(sequence(0, {search.bands - 1}), band -> coalesce(led[band], text))")
     seekers = led.select("text", leaders.alias("leaders"), F.array_distinct(F.map_values("led")).alias("circles"))
     seekers = materialize(texts.select("text", "first", "copies", "size").join(as_lookup(seekers), "text"))
 
@@ -120,14 +120,15 @@ def _tiles(docs: DataFrame, texts: DataFrame, search: JaccardSearch) -> DataFram
     circles = seats.groupBy("circle").agg(blocks.alias("blocks"), F.count("*").alias("members"))
     seats = join_summary(seats, circles, ["circle"], weight="members")
     seats = seats.groupBy("text").agg(F.collect_list(F.struct("circle", "blocks")).alias("seats"))
-    wanted = seekers.join(seats.hint("merge"), "text").select(F.col("first").alias("document"), "text", "copies", "leaders", "seats")
+    wanted = seekers.join(seats.hint("merge"), "text").drop("size", "circles").withColumnRenamed("first", "document")
 
-    # Identical rows of `docs` would each bring the text again; the tile search takes it once.
-    filled = docs.join(as_lookup(wanted), "document").withColumn("evidence", _evidence(F.col("content"), search))
+    # Rows that repeat both an id and its text would each bring that text again.
+    filled = docs.join(as_lookup(wanted), "document").dropDuplicates(["text"])
+    filled = filled.withColumn("evidence", _evidence(F.col("content"), search))
     carried = ["text", "copies", "leaders", "shingles", "signature"]
     seated = filled.select("text", "copies", "leaders", "evidence.*", F.inline_outer("seats"))
     block = F.pmod(F.xxhash64("text"), F.col("blocks")).alias("block")
-    paired = seated.select(*carried, "circle", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    paired = seated.select(*carried, "circle", block, F.expr("explode(sequence(0, blocks - 1)) AS other"))
     tile = F.xxhash64("circle", F.least("block", "other"), F.greatest("block", "other"))
     return paired.withColumn("tile", tile)
 
@@ -156,7 +157,7 @@ def _search_tiles(tiles: DataFrame, search: JaccardSearch) -> DataFrame:
             if found:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["text", "anchor", "links"])
 
-    grouped = spread(tiles, "tile").sortWithinPartitions("tile", "text")
+    grouped = spread(tiles, "tile").sortWithinPartitions("tile")
     return grouped.mapInArrow(search_tiles, "text long, anchor long, links long")
 
 
@@ -176,8 +177,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(tile: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows, one from each of the tile's blocks, whose first common bucket is in this circle."""
-    rows = np.flatnonzero(ragged.run_starts(tile["text"]))
-    lower, upper = rows[tile["block"][rows] <= tile["other"][rows]], rows[tile["block"][rows] >= tile["other"][rows]]
+    lower, upper = np.flatnonzero(tile["block"] <= tile["other"]), np.flatnonzero(tile["block"] >= tile["other"])
     common = tile["leaders"][lower, None] == tile["leaders"][None, upper]
     first_leader = np.take_along_axis(tile["leaders"][lower], common.argmax(axis=2), axis=1)
     ours = common.any(axis=2) & (first_leader == tile["circle"][0])
@@ -223,7 +223,8 @@ def _evidence(text: Column, search: JaccardSearch) -> Column:
         shingles, offsets = _shingle_sets(texts, search.shingle_words)
         # Two values agree in their low 16 bits by chance too rarely to matter, and that could only keep a pair.
         signature = _min_hashes(shingles, offsets, search.pruning_values, seed=2).astype(np.int16)
-        return ragged.to_structs(shingles=ragged.to_lists(shingles.view(np.int64), offsets), signature=_matrix_rows(signature))
+        sets = ragged.to_lists(shingles.view(np.int64), offsets)
+        return ragged.to_structs(shingles=sets, signature=_matrix_rows(signature))
 
     return text_function(evidence, "shingles array<long>, signature array<short>")(text)
 
@@ -247,7 +248,8 @@ def _min_hashes(shingles: np.ndarray, offsets: np.ndarray, count: int, seed: int
     hashes = scramble(shingles + np.uint64(seed)).astype(np.uint32)
     factors = scramble(np.arange(count, dtype=np.uint64) + np.uint64(seed << 32)).astype(np.uint32) | 1
     permuted = np.empty_like(hashes)
-    return np.stack([np.minimum.reduceat(np.multiply(hashes, factor, permuted), offsets[:-1]) for factor in factors], axis=1)
+    minima = [np.minimum.reduceat(np.multiply(hashes, factor, permuted), offsets[:-1]) for factor in factors]
+    return np.stack(minima, axis=1)
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.Array:
