@@ -22,7 +22,7 @@ def chance_of_reaching(threshold: float, matches: int, compared: int) -> float:
 def pruning_schedule(threshold: float, tolerance: float, values: int, step: int) -> list[tuple[int, int]]:
     """After every `step` MinHash values: how many have been compared, and the fewest matches that keep a pair."""
     return [
-        (compared, next((m for m in range(compared) if chance_of_reaching(threshold, m, compared) >= tolerance), compared))
+        (compared, sum(chance_of_reaching(threshold, matches, compared) < tolerance for matches in range(compared)))
         for compared in range(step, values + 1, step)
     ]
 

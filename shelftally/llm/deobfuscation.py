@@ -7,6 +7,7 @@ channel costs and costs under a character 4-gram model. All costs are negative n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ _MARGIN = "\n" * _ORDER
 _NOTHING = 0xFFFFFFFF
 _LONGEST_STRETCH = 512
 
-_LEET_LETTERS = np.array([[ord(letter) for letter in LEET.get(chr(code), "").ljust(2, "\0")] for code in range(128)], np.uint32)
+_LEET_LETTERS = np.array([LEET.get(chr(code), "") for code in range(128)], "<U2").view("<u4").reshape(-1, 2)
 _IS_LEET = _LEET_LETTERS[:, 0] > 0
 _IS_JOINER = np.array([chr(code) in JOINERS for code in range(128)])
 
@@ -73,7 +74,7 @@ class CharacterModel:
         plain[places] = readings[np.arange(len(places)), chosen]
         offsets = offsets - np.searchsorted(places[plain[places] == _NOTHING], offsets)
         joined, margin = plain[plain != _NOTHING].tobytes().decode("utf-32-le"), len(_MARGIN)
-        return pa.array([joined[start + margin : stop - margin] for start, stop in zip(offsets, offsets[1:])], pa.string())
+        return pa.array([joined[start + margin : stop - margin] for start, stop in pairwise(offsets)], pa.string())
 
     def _viterbi(self, bounds: np.ndarray, contexts: np.ndarray, readings: np.ndarray, costs: np.ndarray) -> np.ndarray:
         """The number of the best reading at each place. A path's state is its last three symbols."""
@@ -150,7 +151,7 @@ def _ngrams(symbols: np.ndarray) -> np.ndarray:
     return ngrams
 
 
-def _lattice(characters: np.ndarray, letters: np.ndarray, surprising: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lattice(characters: np.ndarray, letters: np.ndarray, surprising: np.ndarray) -> tuple[np.ndarray, ...]:
     """The places where paths can differ, each with four readings and their costs: itself, nothing, two letters."""
 
     def before(marks: np.ndarray, distance: int = 1) -> np.ndarray:
@@ -180,7 +181,8 @@ def _lattice(characters: np.ndarray, letters: np.ndarray, surprising: np.ndarray
 
     open_choice = leet | likely_drop | unlikely_drop
     places = np.flatnonzero(np.logical_or.reduce([before(open_choice, back) for back in range(_ORDER)]))
-    readings = np.column_stack([characters[places], np.full(len(places), _NOTHING, np.uint32), _LEET_LETTERS[codes[places]]])
+    nothing = np.full(len(places), _NOTHING, np.uint32)
+    readings = np.column_stack([characters[places], nothing, _LEET_LETTERS[codes[places]]])
     costs = np.full(readings.shape, np.inf, np.float32)
     is_digit = (codes[places] >= ord("0")) & (codes[places] <= ord("9"))
     costs[:, 0] = _SIGN_IN_WORD_COST * (leet[places] & (is_digit | letters[places + 1] & (codes[places] != ord("("))))

@@ -19,7 +19,8 @@ BENCHMARK_CONTAMINATION_SQL = f"""
     items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
     item_windows AS (
         SELECT item_id, size, unnest([
-            {{'item_start': i, 'run': array_to_string(words[i + 1 : i + size], ' ')}} FOR i IN range(len(words) - size + 1)
+            {{'item_start': i, 'run': array_to_string(words[i + 1 : i + size], ' ')}}
+            FOR i IN range(len(words) - size + 1)
         ], recursive := true)
         FROM items WHERE size > 0
     ),
@@ -27,7 +28,9 @@ BENCHMARK_CONTAMINATION_SQL = f"""
     doc_windows AS (
         SELECT doc_id, start, array_to_string(ahead[1 : size], ' ') AS run
         FROM (
-            SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+            SELECT *, list(word) OVER (
+                PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+            ) AS ahead
             FROM doc_words
         )
         JOIN (SELECT DISTINCT size FROM item_windows) ON size <= len(ahead)
@@ -36,7 +39,9 @@ BENCHMARK_CONTAMINATION_SQL = f"""
     matches AS (
         SELECT doc_id, item_id, min(start) AS start, count(*) + size - 1 AS length
         FROM (
-            SELECT *, start - row_number() OVER (PARTITION BY doc_id, item_id, start - item_start ORDER BY start) AS chain
+            SELECT *, start - row_number() OVER (
+                PARTITION BY doc_id, item_id, start - item_start ORDER BY start
+            ) AS chain
             FROM hits
         )
         GROUP BY doc_id, item_id, size, start - item_start, chain

@@ -40,7 +40,8 @@ class SparseRows:
         total, lengths = np.zeros(width), np.diff(self.offsets)
         for rows in ragged.portions(lengths, 1 << 20):
             cells = slice(self.offsets[rows.start], self.offsets[rows.stop])
-            total += np.bincount(self.columns[cells], np.repeat(factors[rows], lengths[rows]) * self.values[cells], width)
+            scaled = np.repeat(factors[rows], lengths[rows]) * self.values[cells]
+            total += np.bincount(self.columns[cells], scaled, width)
         return total
 
 

@@ -31,8 +31,10 @@ def scan_licenses(
     A match covers the words from `start` up to `stop`, counted from 0, and has its template's `label`.
     Its `similarity` is the share of words in the longest common subsequence, of the longer of the two.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every place
-    of an exact template is a match; of another's overlapping matches the best stays. Null and empty texts have none. Null or
-    repeated ids and other columns play no part, and an empty table gives no rows.
+    of an exact template is a match; of another's overlapping matches the best stays.
+
+    Null and empty texts have no matches. Null or repeated ids and other columns play no part, and an
+    empty table gives no rows.
     """
     wordings = Words.of(pa.array([template.text for template in templates], pa.string()))
     if not templates or not wordings.counts.all():
@@ -42,7 +44,8 @@ def scan_licenses(
     spans = _voted_spans(keyed, _template_grams(templates, wordings, gram_words))
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("template", "start", "stop")).alias("spans"))
     verified = _verify(F.col("text"), F.col("spans"), templates, wordings)
-    return keyed.join(as_lookup(spans), "row", "left").select("doc_id", verified.alias("scan")).select("doc_id", "scan.*")
+    scanned = keyed.join(as_lookup(spans), "row", "left").withColumn("scan", verified)
+    return scanned.select("doc_id", "scan.*")
 
 
 def _template_grams(templates: Sequence[Template], wordings: Words, gram_words: int) -> pa.Table:
@@ -54,7 +57,8 @@ def _template_grams(templates: Sequence[Template], wordings: Words, gram_words:
         # So many words may differ, and each of them spoils `size` grams at most.
         slack = int(length / template.min_similarity) - length
         rules = {"template": number, "length": length, "slack": slack, "quorum": max(len(grams) - size * slack, 1)}
-        rows += [{"gram": gram, "size": size, "place": place, **rules} for place, gram in enumerate(grams.view(np.int64))]
+        for place, gram in enumerate(grams.view(np.int64)):
+            rows.append({"gram": gram, "size": size, "place": place, **rules})
     return pa.Table.from_pylist(rows)
 
 
@@ -70,12 +74,13 @@ def _voted_spans(keyed: DataFrame, index: pa.Table) -> DataFrame:
         by_text = by_size.take(np.arange(len(by_size)).reshape(len(sizes), -1).T.ravel())
         return ragged.to_lists(by_text, np.arange(0, len(by_text) + 1, len(sizes)))
 
-    lists = keyed.select("row", F.explode_outer(text_function(rolling_grams, "array<array<long>>")("text")).alias("grams"))
+    by_size = text_function(rolling_grams, "array<array<long>>")("text")
+    lists = keyed.select("row", F.explode_outer(by_size).alias("grams"))
     grams = lists.select("row", F.posexplode("grams").alias("word", "gram"))
     votes = grams.join(as_lookup(keyed.sparkSession.createDataFrame(index).coalesce(1)), "gram")
 
     group = ["row", "template", "length", "slack", "quorum"]
-    diagonals = votes.groupBy(*group, (F.col("word") - F.col("place")).alias("diagonal")).agg(F.count("*").alias("votes"))
+    diagonals = votes.groupBy(*group, F.expr("word - place AS diagonal")).agg(F.count("*").alias("votes"))
     in_order = Window.partitionBy(group).orderBy("diagonal")
     opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
     bands = diagonals.withColumn("band", F.count_if(opens_band).over(in_order)).groupBy(*group, "band")

@@ -17,7 +17,8 @@ from shelftally.llm.fitting import SampleBound, SparseRows, dot, minimize, sigmo
 from shelftally.llm.texts import TOKEN_BYTES, WORD_BYTES, Words, scramble, text_function
 
 # Reduces a byte to its part in a token's shape: a letter, a digit, or the very symbol.
-_SHAPES = np.array([ord("0") if chr(byte) in "0123456789" else ord("a") if WORD_BYTES[byte] else byte for byte in range(256)])
+_SHAPES = np.where(list(WORD_BYTES), ord("a"), np.arange(256))
+_SHAPES[list(b"0123456789")] = ord("0")
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,8 @@ def train_quality_model(
         return loss / len(level), np.append(by_weight, by_free) / len(level)
 
     best = minimize(objective, np.zeros(width + len(grades) - 1), steps)
-    return QualityModel(tuple(grades.tolist()), tuple(thresholds_of(best[width:]).tolist()), best[:width].astype(np.float32))
+    thresholds = thresholds_of(best[width:])
+    return QualityModel(tuple(grades.tolist()), tuple(thresholds.tolist()), best[:width].astype(np.float32))
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:

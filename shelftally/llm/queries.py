@@ -79,7 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

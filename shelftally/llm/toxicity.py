@@ -43,7 +43,8 @@ class ToxicityModel:
         """The probability that a text is toxic. Null and empty texts have no cues, and so the lowest score."""
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(_cue_rows(self.characters.restore(texts), self.cues).times(self.weights) + self.bias))
+            cues = _cue_rows(self.characters.restore(texts), self.cues)
+            return pa.array(sigmoid(cues.times(self.weights) + self.bias))
 
         return text_function(toxicity, "double")(text)
 
@@ -108,7 +109,8 @@ def _find_cues(labelled: DataFrame, characters: CharacterModel, max_cues: int) -
                         present[label].append(own[ragged.run_starts(own)])
                 for label in (0, 1):
                     terms, counts = np.unique(np.concatenate(present[label]), return_counts=True)
-                    yield pa.record_batch([terms.view(np.int64), counts * label, counts * (1 - label)], ["term", "toxic", "clean"])
+                    by_label = {"toxic": counts * label, "clean": counts * (1 - label)}
+                    yield pa.record_batch({"term": terms.view(np.int64), **by_label})
 
     counts = labelled.select("text", "label").mapInArrow(count_documents, "term long, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -116,7 +118,8 @@ def _find_cues(labelled: DataFrame, characters: CharacterModel, max_cues: int) -
     rate = toxic / (toxic + clean)
     evidence = toxic * F.log(rate / share) + clean * F.zeroifnull(F.log((1 - rate) / (1 - share)))
     telling = counts.where((toxic >= 2) & (toxic * (1 - share) >= _MIN_ODDS_RATIO * clean * share))
-    best = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(max_cues).toArrow()
+    ranked = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
+    best = ranked.limit(max_cues).toArrow()
     cues, order = np.unique(best["term"].to_numpy().view(np.uint64), return_index=True)
     return cues, best["evidence"].to_numpy()[order]
 

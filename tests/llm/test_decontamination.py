@@ -44,7 +44,8 @@ def test_suffix_array_finds_all_maximal_matches(text, query, min_length):
 def corpus():
     chance = random.Random(1)
     long, other = prose(chance, 30), prose(chance, 14)
-    items = [(10, long), (10, long), (9, other), (3, "Tiny Item"), (4, "?!"), (5, None), (None, "orphan"), (6, "la " * 12)]
+    items = [(10, long), (10, long), (9, other), (3, "Tiny Item"), (6, "la " * 12)]
+    items += [(4, "?!"), (5, None), (None, "orphan")]
     words = long.split()
     rows = [
         (1, f"{prose(chance, 5)} {long.upper()} and then\n{other}."),

@@ -14,7 +14,7 @@ def test_one_delivery_with_a_hot_text(spark, tmp_path, as_if_large, written_plan
     rows += [(number, "Again") for number in range(100, 400)]
     expected = []
     for doc_id, text in rows:
-        ids = [other_id for other_id, other in rows if len(other or "") == len(text or "") and lowered(other) == lowered(text)]
+        ids = [row[0] for row in rows if len(row[1] or "") == len(text or "") and lowered(row[1]) == lowered(text)]
         keep_id = max((each for each in ids if each is not None), default=None)
         expected.append((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(lowered(text).encode()).digest()))
     assert rows_of(DigestIndex(spark, str(tmp_path)).add(docs_of(spark, rows))) == ordered(expected)

@@ -80,5 +80,6 @@ def test_pruning_keeps_true_pairs_and_drops_distant_ones(similarity, least, most
 
 def test_overlaps_of_large_sets():
     sets = [np.arange(0, 9000), np.arange(4000, 12_000), np.arange(0, 12_000, 3)]
-    shared = overlaps(np.concatenate(sets), np.array([0, 9000, 17_000, 21_000]), np.array([0, 0, 1]), np.array([1, 2, 2]))
+    offsets = np.array([0, 9000, 17_000, 21_000])
+    shared = overlaps(np.concatenate(sets), offsets, np.array([0, 0, 1]), np.array([1, 2, 2]))
     assert shared.tolist() == [5000, 3000, 2666]

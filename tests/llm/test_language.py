@@ -17,7 +17,8 @@ def sample(seed, count, words):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_language_model(docs_of(spark, [*sample(1, 200, 40), *odd_rows(), (1, None, "mute"), (2, "12", "mute")]))
+    letterless = [(1, None, "mute"), (2, "12", "mute")]
+    return train_language_model(docs_of(spark, [*sample(1, 200, 40), *odd_rows(), *letterless]))
 
 
 def test_short_held_out_texts(spark, model, as_if_large):

@@ -23,7 +23,8 @@ def test_every_place_of_an_exact_wording(spark, as_if_large):
             found += [(at, at + len(wording), label, 1.0) for at in starts if words[at : at + len(wording)] == wording]
         return len(words), [dict(zip(("start", "stop", "label", "similarity"), match)) for match in sorted(found)]
 
-    assert rows_of(scan_licenses(docs_of(spark, rows), templates)) == ordered((row[0], *expected(row[1])) for row in rows)
+    found = scan_licenses(docs_of(spark, rows), templates)
+    assert rows_of(found) == ordered((doc_id, *expected(text)) for doc_id, text in rows)
 
 
 def test_altered_notices_are_found_across_diagonals_and_fragments_are_not(spark):

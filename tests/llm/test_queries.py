@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelftally.llm import expected, queries
+from shelftally.llm.__main__ import main
 from shelftally.sinks.scratch import materialize
 from tests.llm.corpora import docs_of, odd_rows, ordered, prose, rows_of, words_of
 from tests.llm.test_jaccard_join import brute_force
@@ -65,14 +66,19 @@ def test_stored_and_packed_tokens(spark, small_dir, encode):
     starts = accumulate((len(ids) + 1 for _, ids in docs), initial=0)
     stored = [(doc_id, start, len(ids) + 1, checksum([*ids, 1])) for (doc_id, ids), start in zip(docs, starts)]
     assert rows_of(queries.stored_tokens(spark, small_dir)) == ordered(stored)
-    pieces = [(doc_id, at, checksum([*ids, 0][at : at + 2048])) for doc_id, ids in docs for at in range(0, len(ids) + 1, 2048)]
+    pieces = [
+        (doc_id, start, checksum([*ids, 0][start : start + 2048]))
+        for doc_id, ids in docs
+        for start in range(0, len(ids) + 1, 2048)
+    ]
     assert rows_of(queries.packed_pieces(spark, small_dir), "doc_id", "start", "ids_crc32") == ordered(pieces)
 
 
-def test_license_findings(spark, tmp_path):
+def test_license_findings_from_the_command_line(spark, tmp_path):
     rows = [(1, "Under the MIT License or CC BY-NC 4.0; see mit\nlicense."), (2, "All rights reserved"), (3, None)]
     docs_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(queries.license_findings(spark, str(tmp_path))) == [
+    main(["license_findings", "--data", str(tmp_path), "--output", str(tmp_path / "findings")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "findings"))) == [
         (1, 13, 3, 2, 11, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
         (2, 3, 0, None, None, "", "all-rights-reserved", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),

@@ -70,10 +70,12 @@ def test_plain_text_and_numbers_are_left_alone(model):
 def test_the_decoded_path_is_the_cheapest_of_all(model, text):
     def language_costs(characters):
         characters = np.array(characters, np.uint32)
-        return model.characters.costs[deobfuscation._ngrams(deobfuscation._symbols(characters, are_letters(characters)))]
+        symbols = deobfuscation._symbols(characters, are_letters(characters))
+        return model.characters.costs[deobfuscation._ngrams(symbols)]
 
     characters, _ = lower_code_points(pa.array([text]), "\n" * 4)
-    places, readings, costs = deobfuscation._lattice(characters, are_letters(characters), language_costs(characters) >= 9)
+    surprising = language_costs(characters) >= deobfuscation._SURPRISE
+    places, readings, costs = deobfuscation._lattice(characters, are_letters(characters), surprising)
     paths = {}
     for choice in product(*[np.flatnonzero(row < np.inf) for row in costs]):
         plain, chosen = characters.copy(), (np.arange(len(places)), list(choice))
@@ -85,7 +87,7 @@ def test_the_decoded_path_is_the_cheapest_of_all(model, text):
 
 def test_held_out_and_disguised_documents(spark, model, as_if_large):
     chance, rows = random.Random(3), labelled(4, 200)
-    rows += [(200 + at, f"{prose(chance, 30)} {disguise} {prose(chance, 30)}", 1) for at, disguise in enumerate(DISGUISES)]
+    rows += [(at, f"{prose(chance, 30)} {word} {prose(chance, 30)}", 1) for at, word in enumerate(DISGUISES, 200)]
     rows.append((300, f"{prose(chance, 80_000)} 1d10t", 1))
     scores = sorted(rows_of(score_toxicity(docs_of(spark, [row[:2] for row in rows]), model)))
     assert [int(score >= 0.3) for _, score in scores] == [toxic for _, _, toxic in rows]
