@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.operators.joins import Lookup
 from shelftally.sinks.scratch import materialize
 
 
@@ -26,13 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if edges.isEmpty():
             break
-        merges.append(materialize(_choose_merges(edges, step=len(merges))))
+        merges.append(Lookup(_choose_merges(edges, step=len(merges))))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels)
-    return labels
+        labels = Lookup(_relabel(earlier.rows, "component", labels))
+    return labels.rows
 
 
 def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
@@ -54,7 +57,7 @@ def _choose_merges(edges: DataFrame, step: int) -> DataFrame:
     return sightings.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stands for itself."""
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
+    joined = labels.extend(rows, column, "_label")
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)

@@ -32,8 +32,8 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     also keeps Spark from broadcasting the other side on a guess, which after an `explode` is far
     too low.
     """
-    rows, size = materialize_measured(rows, bytes=F.sum(_row_bytes(rows)))
-    return F.broadcast(rows) if (size["bytes"] or 0) <= _broadcast_limit(rows) else rows.hint("merge")
+    lookup = Lookup(rows)
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows.hint("merge")
 
 
 def join_summary(
@@ -73,8 +73,10 @@ def hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame:
     return as_lookup(counts.where(F.col("_salts") > 1))
 
 
-def join_salted(rows: DataFrame, others: DataFrame, on: Sequence[str], hot: DataFrame, salt_by: str) -> DataFrame:
-    """Inner-join in all tasks, for rows that are few but costly, which Spark would not think worth splitting.
+def join_salted(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], hot: DataFrame, salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Inner- or left-join in all tasks, even rows that are few but costly, which Spark would not think of splitting.
 
     The rows whose first key is among `hot_keys` are dealt out by the hash of `salt_by`, and their
     partners in `others` are repeated for each salt.
@@ -86,7 +88,28 @@ def join_salted(rows: DataFrame, others: DataFrame, on: Sequence[str], hot: Data
 
     dealt = salted(rows, F.pmod(F.xxhash64(salt_by), F.col("_salts")))
     repeated = salted(others, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A written-out table with one row for each value of its first column, to be joined to other tables."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows, size = materialize_measured(rows, bytes=F.sum(_row_bytes(rows)))
+        self._limit = _broadcast_limit(rows)
+        self.is_small = (size["bytes"] or 0) <= self._limit
+
+    def extend(self, rows: DataFrame, key: str, *names: str) -> DataFrame:
+        """Add the other columns, under `names`, to the rows by their `key`; null where the table lacks it.
+
+        The table is broadcast if it measured small enough. Otherwise the keys of `rows` are counted, and
+        the hot ones are salted.
+        """
+        table = self.rows.toDF(key, *names)
+        if self.is_small:
+            return rows.join(F.broadcast(table), key, "left")
+        hot = hot_keys(rows.select(key), rows_per_salt=self._limit // (_FIELD_BYTES * len(rows.columns)) + 1)
+        return join_salted(rows, table, [key], hot, F.struct(*rows.columns), "left")
 
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:

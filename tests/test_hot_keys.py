@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftally.loads.headlines import daily_headlines
 from shelftally.models.recommendations import Recommender
 from shelftally.operators import similarity
-from shelftally.operators.joins import BROADCAST_BYTES_SETTING, hot_keys, join_lookup, join_salted
+from shelftally.operators.joins import BROADCAST_BYTES_SETTING, Lookup, hot_keys, join_lookup, join_salted
 from shelftally.session import changed_settings
 from tests.builders import bag, day, in_order, purchases_of, sale
 
@@ -24,14 +24,16 @@ def skewed(spark, as_if_large):
     return spark.range(3000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
 
 
-@pytest.mark.parametrize("way", ["lookup", "salted"])
+@pytest.mark.parametrize("way", ["lookup", "salted", "extend"])
 def test_joins(spark, skewed, way):
     names = spark.range(400).selectExpr("id AS key", "string(id) AS name")
     if way == "lookup":
         joined = join_lookup(skewed, names, ["key"])
-    else:
+    elif way == "salted":
         joined = join_salted(skewed, names, ["key"], hot_keys(skewed.select("key"), 50), salt_by="id")
-    assert bag(joined) == bag(skewed.join(names, "key"))
+    else:
+        joined = Lookup(names).extend(skewed, "key", "name")
+    assert bag(joined) == bag(skewed.join(names, "key", "left" if way == "extend" else "inner"))
     assert largest_share(joined.where("key = 0")) < 0.4
 
 
