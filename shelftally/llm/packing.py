@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelftally.llm import ragged
 from shelftally.llm.columns import free_name, valid_text
 from shelftally.llm.packing_plan import Pattern, plan_sequences
-from shelftally.llm.tokenizing import Encoder, share_tokenizer, to_binaries
+from shelftally.llm.tokenizing import share_tokenizer, to_binaries, worker_encoder
 from shelftally.operators.joins import as_lookup
 from shelftally.operators.ranking import ascending, with_rank
 from shelftally.sinks.scratch import materialize
@@ -36,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             for rows, ids, offsets in encoder.encode(batch["text"], end_id):
                 counts = -(-np.diff(offsets) // capacity)

@@ -11,6 +11,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def concatenate(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of several rows of lists, one after another."""
+    values, offsets = zip(*parts)
+    return np.concatenate(values), offsets_of(np.concatenate([np.diff(own) for own in offsets]))
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each value, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelftally.llm import ragged
 from shelftally.llm.addressable_codes import Shard, write_shard
 from shelftally.llm.columns import valid_text
-from shelftally.llm.tokenizing import Encoder, share_tokenizer, to_binaries
+from shelftally.llm.tokenizing import Encoder, share_tokenizer, to_binaries, worker_encoder
 from shelftally.operators.joins import as_lookup, spread
 from shelftally.operators.ranking import with_running_totals
 from shelftally.sinks.folders import Folder
@@ -54,7 +54,7 @@ class TokenStore:
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, folder = _file_system(shards_uri)
             files.create_dir(folder)
-            shards = _fill_shards(batches, Encoder(tokenizer.value), end_id, shard_tokens)
+            shards = _fill_shards(batches, worker_encoder(tokenizer), end_id, shard_tokens)
             for number, (rows, ids, offsets) in enumerate(shards):
                 name = f"{rows['part'][0].as_py():07}-{number:06}-{uuid.uuid4().hex}.dac"
                 with files.open_output_stream(f"{folder}/{name}") as sink:
@@ -63,8 +63,8 @@ class TokenStore:
 
         order = ["doc_id", "text_hash"]
         texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-        ranges = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(order)
-        ordered = ranges.select("doc_id", "text", F.spark_partition_id().alias("part"))
+        ranges = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
+        ordered = ranges.sortWithinPartitions(order).select("doc_id", "text", F.spark_partition_id().alias("part"))
         shards = materialize(ordered.mapInArrow(write_shards, "file string, n_tokens long, n_docs long"))
         placed = with_running_totals(shards, [F.col("file")], end=F.col("n_tokens"))
         manifest = placed.select("file", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens", "n_docs")
@@ -116,7 +116,8 @@ class TokenStore:
         asked = positions.select(F.col("position").cast("long")).distinct().withColumn("zone", zone(F.col("position")))
         found = asked.join(zones, "zone").where(F.col("position").between(F.col("start"), last))
         places = found.select("position", "file", (F.col("position") - F.col("start")).alias("place"))
-        return spread(places, "file").sortWithinPartitions("position").mapInArrow(look_up, "position long, token_id long")
+        by_file = spread(places, "file").sortWithinPartitions("position")
+        return by_file.mapInArrow(look_up, "position long, token_id long")
 
 
 def _fill_shards(

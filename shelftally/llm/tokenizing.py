@@ -8,6 +8,7 @@ import json
 import os
 from collections.abc import Iterator
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from string import ascii_letters
 
@@ -23,12 +24,16 @@ from shelftally.llm.texts import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_WORD_TABLE_BYTES = 16 << 20
-_WORDS_PER_CALL = 512
+_WORD_TABLE_BYTES = 24 << 20
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_YIELD = 1 << 18
 
-# The settings of word-end tokenizers under which white space, and the end of a run of letters, always end a token.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+# The settings under which white space, and the end of a run of letters, always end a token.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_SPLITTERS = [
     {
         "type": "Split",
@@ -48,8 +53,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file to the executors, for `Encoder(shared.value)`."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    """Send a tokenizer file to the executors, for `worker_encoder`."""
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+
+def worker_encoder(shared: Broadcast) -> "Encoder":
+    """This Python worker's encoder. It is kept with the worker's copy of the broadcast, and so outlives a task."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 def to_binaries(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -62,7 +74,8 @@ class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     If the tokenizer treats every word on its own, each distinct word of a batch is encoded only
-    once, which is about ten times faster. Any other tokenizer gets the texts as they are.
+    once, and a bounded number of them are remembered for later batches, which is about ten times
+    faster. Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -71,12 +84,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ends_word = _word_end_ids(json.loads(definition))
+        self._is_word_by_word = _is_word_by_word(json.loads(definition))
+        self._forget_stems()
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one stretch of rows after another, their ids, each closed by `end_id`, and offsets. Null is empty."""
         texts, done = texts.fill_null(""), 0
-        for ids, offsets in self._by_text(texts) if self._ends_word is None else self._by_word(texts):
+        for ids, offsets in self._by_word(texts) if self._is_word_by_word else self._by_text(texts):
             rows = slice(done, done := done + len(offsets) - 1)
             yield rows, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -100,47 +114,54 @@ class Encoder:
 
     def _word_table(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of distinct words. Their leading letters are encoded apart from what follows."""
-        parts = _split_after_letters(words).dictionary_encode()
-        rest_bytes = pc.binary_length(pc.utf8_ltrim(parts.dictionary, _PLAIN_LETTERS)).to_numpy()
-        is_stem = (rest_bytes == 0) & (pc.binary_length(parts.dictionary).to_numpy() > 0)
-
-        # A stem has exactly one word-end token, so many can share a call and be told apart afterwards.
-        stems = parts.dictionary.filter(is_stem)
-        calls = ragged.to_lists(stems, np.append(np.arange(0, len(stems), _WORDS_PER_CALL), len(stems)))
-        stem_ids, _ = self._all_by_text(pc.binary_join(calls, " "))
-        other_ids, other_lengths = self._all_by_text(parts.dictionary.filter(~is_stem))
-        offsets = np.concatenate(
-            [[0], np.flatnonzero(self._ends_word[stem_ids]) + 1, len(stem_ids) + np.cumsum(other_lengths)]
-        )
-        stored_at = np.where(is_stem, np.cumsum(is_stem), len(stems) + np.cumsum(~is_stem)) - 1
-
-        chosen = stored_at[parts.indices.to_numpy()]
+        stems, rests = _split_after_letters(words)
+        stems, rests = pc.ascii_lower(stems).dictionary_encode(), rests.dictionary_encode()
+        stem_entries = self._remember_stems(stems.dictionary)[stems.indices.to_numpy()]
+        table, offsets = ragged.concatenate([self._stem_ids, *self._by_text(rests.dictionary)])
+        chosen = np.column_stack([stem_entries, rests.indices.to_numpy() + len(self._stems)]).ravel()
         counts = np.diff(offsets)[chosen]
-        ids = np.concatenate([stem_ids, other_ids])[ragged.ranges(offsets[chosen], counts)]
-        return ids, ragged.offsets_of(counts)[::2].copy()
-
-    def _all_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [(np.empty(0, ID_TYPE), np.zeros(1, np.int64)), *self._by_text(texts)]
-        return np.concatenate([ids for ids, _ in parts]), np.concatenate([np.diff(offsets) for _, offsets in parts])
-
-
-def _split_after_letters(words: pa.StringArray) -> pa.StringArray:
-    """Two strings per word: its leading plain letters if ASCII or nothing follows them, and the rest."""
+        return table[ragged.ranges(offsets[chosen], counts)], ragged.offsets_of(counts)[::2].copy()
+
+    def _remember_stems(self, stems: pa.Array) -> np.ndarray:
+        """The places of some distinct stems among the remembered ones, after encoding those that are new."""
+        if self._stems.nbytes > _REMEMBERED_BYTES:
+            self._forget_stems()
+        places = pc.index_in(stems, self._stems).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places, new_stems = np.where(is_new, len(self._stems) + np.cumsum(is_new) - 1, places), stems.filter(is_new)
+        self._stem_ids = ragged.concatenate([self._stem_ids, *self._by_stem(new_stems)])
+        self._stems = pa.concat_arrays([self._stems, new_stems])
+        return places
+
+    def _forget_stems(self) -> None:
+        self._stems, self._stem_ids = pa.array([], pa.string()), (np.empty(0, ID_TYPE), np.zeros(1, np.int64))
+
+    def _by_stem(self, stems: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Plain letters are normalised one by one and never split apart, so a stem goes straight to the model."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        prepared = str.maketrans({letter: split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS})
+        for rows in text_slices(stems, 1 << 12):
+            spelled = " ".join(stems[rows].to_numpy(zero_copy_only=False)).translate(prepared)
+            tokens = list(map(self._tokenizer.model.tokenize, spelled.split(" ")))
+            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+            yield ids, ragged.offsets_of(list(map(len, tokens)))
+
+
+def _split_after_letters(words: pa.StringArray) -> tuple[pa.StringArray, pa.StringArray]:
+    """Each word's leading plain letters, if only ASCII follows them, and the rest of the word."""
     rests = pc.utf8_ltrim(words, _PLAIN_LETTERS)
     can_cut = pc.string_is_ascii(rests).to_numpy(zero_copy_only=False)
     bounds = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
     cuts = np.repeat(bounds, 2)[:-1]
     cuts[1::2] = np.where(can_cut, bounds[1:] - pc.binary_length(rests).to_numpy(), bounds[:-1])
-    return pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(cuts), words.buffers()[2]])
+    halves = pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(cuts), words.buffers()[2]])
+    return halves[::2], halves[1::2]
 
 
-def _word_end_ids(definition: dict) -> np.ndarray | None:
-    """Marks the ids that end a word; none unless the tokenizer is known to treat words one by one."""
-    model = definition["model"]
-    suffix = model.get("end_of_word_suffix")
-    word_by_word = (
-        suffix
-        and not model.get("dropout")
+def _is_word_by_word(definition: dict) -> bool:
+    """Whether a tokenizer is known to give a word the same ids wherever it stands."""
+    return (
+        not definition["model"].get("dropout")
         and (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and all(
@@ -148,8 +169,3 @@ def _word_end_ids(definition: dict) -> np.ndarray | None:
             for token in definition["added_tokens"]
         )
     )
-    if not word_by_word:
-        return None
-    ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
-    ends_word[[number for token, number in model["vocab"].items() if token.endswith(suffix)]] = True
-    return ends_word
