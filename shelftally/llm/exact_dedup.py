@@ -65,6 +65,8 @@ class DigestIndex:
         """
         digests = materialize(docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest")))
         groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        # Unless the groups are written out, Spark moves the anti-join below them, where a hot digest is still whole.
+        groups = materialize(groups)
         fresh = materialize(self.unseen(groups))
         known = groups.drop("keep_id").join(self.read().hint("merge"), "digest")
         verdicts = join_summary(digests, fresh.unionByName(known), ["digest"], weight="group_size")
