@@ -7,6 +7,8 @@ joins the links into components, of which one line stays. Lines and shingles go
 
 import random
 from dataclasses import dataclass
+from itertools import accumulate
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from shelftally.sinks.scratch import materialize
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # Updating a line's minima costs more than hashing a shingle, so one exploded row brings several.
 _SHINGLES_PER_ROW = 16
-_LINES_PER_SALT = 128
+_LINES_PER_BLOCK = 256
+# A line's sketch holds the two lowest bits of so many of its MinHash values.
+_SKETCH_VALUES = 32
 
 
 @dataclass(frozen=True)
@@ -29,12 +33,14 @@ class LineSimilarity:
     """When two lines count as copies, and how hard they are searched for.
 
     The default bands find about 98% of the pairs that lie right on the threshold and 99.9% of those at 0.9.
+    Candidates whose signatures hardly agree are not verified, which loses at most `sketch_loss` of the former.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
     bands: int = 8
     band_rows: int = 4
+    sketch_loss: float = 0.0005
 
 
 def remove_duplicate_lines(
@@ -83,57 +89,55 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` of every `bucket` that holds several, with the bucket's most repeated line as `leader`."""
-    entries = materialize(_signatures(lines, similarity)).select("line", "weight", F.explode("buckets").alias("bucket"))
+    """Each `line` of every `bucket` that holds several, with its `weight` and `sketch`."""
+    signed = materialize(_signatures(lines, similarity))
+    entries = signed.select("line", "weight", "sketch", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
-    leaders = members.groupBy("bucket").agg(F.max_by("line", "weight").alias("leader"), F.count("*").alias("size"))
-    return join_summary(members, leaders, ["bucket"], weight="size").select("bucket", "line", "leader")
+    return materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct `line`, a bucket for each band, and as `weight` a measure of how much text its copies make up.
+    """Per distinct `line`, a bucket for each band, a `sketch`, and as `weight` how much text its copies make up.
 
     Each MinHash value is the least of the shingle hashes after an exclusive or with its own mask.
     """
     # A generator computes its input once, whereas a projection would be pasted into the loop over shingles.
     wide = lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
-    last = _last_start("chars", similarity)
+    last = _last_start(similarity)
     runs = wide.selectExpr("line", "chars", f"explode(sequence(1, {last}, {_CHAR_BYTES * _SHINGLES_PER_ROW})) AS start")
     shingles = {
-        f"shingle_{step}": F.expr(_shingle("chars", f"least(start + {_CHAR_BYTES * step}, {last})", similarity))
+        f"shingle_{step}": F.hash(F.expr(_shingle(f"least(start + {_CHAR_BYTES * step}, {last})", similarity)))
         for step in range(_SHINGLES_PER_ROW)
     }
-    masks = random.Random(0)
+    masks = random.Random(0).sample(range(-(1 << 31) + 1, 1 << 31), similarity.bands * similarity.band_rows)
+    values = [f"value_{number}" for number in range(len(masks))]
+    minima = [F.expr("min(least({}))".format(", ".join(f"{name} ^ {mask}" for name in shingles))) for mask in masks]
+    signed = runs.withColumns(shingles).groupBy("line").agg(F.count("*"), *minima).toDF("line", "weight", *values)
 
-    def min_hash() -> str:
-        mask = masks.randrange(-(1 << 63) + 1, 1 << 63)
-        masked = ", ".join(f"{name} ^ {mask}L" for name in shingles)
-        return f"min(least({masked}))"
-
-    bands = [
-        F.expr(f"xxhash64({band}, {', '.join(min_hash() for _ in range(similarity.band_rows))})")
-        for band in range(similarity.bands)
-    ]
-    return runs.withColumns(shingles).groupBy("line").agg(F.count("*").alias("weight"), F.array(*bands).alias("buckets"))
+    buckets = F.array(*[F.xxhash64(F.lit(band), *values[band :: similarity.bands]) for band in range(similarity.bands)])
+    sketch = " | ".join(f"shiftleft({value} & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES]))
+    return signed.select("line", "weight", buckets.alias("buckets"), F.expr(sketch).alias("sketch"))
 
 
 def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components that verifying all pairs of every bucket would give, without forming those pairs.
 
-    Each line is first held against its bucket's leader, which joins a mass of near copies in linear
-    work. After that, only lines that share a bucket but not yet a component can change the result.
+    Each line is first held against its bucket's most repeated one, which joins a mass of near copies
+    in linear work. After that, only lines that share a bucket but not yet a component can change the result.
     """
-    followers = materialize(members.where(F.col("line") != F.col("leader")))
+    leader = F.max(F.struct("weight", "line", "sketch")).alias("leader")
+    leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size"))
+    followers = materialize(join_summary(members, leaders, ["bucket"], weight="size").where("line != leader.line"))
     early = union_find(_links_to_leaders(followers, texts, similarity))
-    placed = find(followers.select("bucket", "line", F.col("line").alias("root")), "root", early)
+    placed = find(followers.select("bucket", "line", "sketch", F.col("line").alias("root")), "root", early)
     late = union_find(_links_across_components(placed, texts, similarity))
     every_line = texts.select(F.col("line").alias("node"), F.col("line").alias("root"))
     return as_lookup(find(find(every_line, "root", early), "root", late).where(F.col("node") != F.col("root")))
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    pairs = followers.select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct()
+    likely = followers.where(_sketches_agree("sketch", "leader.sketch", similarity))
+    pairs = likely.selectExpr("least(line, leader.line) AS a", "greatest(line, leader.line) AS b").distinct()
     for end in "ab":
         pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
     pairs = spread(pairs, "a", "b")
@@ -145,30 +149,54 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSi
 def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Hold the lines outside each bucket's largest component against the bucket's lines of other components.
 
-    A large bucket is salted, and the similarity is part of the join, so only links between roots come out.
+    Both sides of a large bucket are cut into blocks, and every two blocks meet under a key of their
+    own. The similarity is part of the join, so only links between roots come out.
     """
-    parts = followers.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    parts = followers.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
     divided = parts.groupBy("bucket").agg(
-        F.max_by("root", "size").alias("largest"), F.sum("size").alias("size"), F.count("*").alias("parts")
+        F.max_by("root", "lines").alias("largest"),
+        F.sum("lines").alias("size"),
+        F.ceil((F.sum("lines") - F.max("lines")) / _LINES_PER_BLOCK).alias("a_blocks"),
+        F.ceil(F.sum("lines") / _LINES_PER_BLOCK).alias("b_blocks"),
     )
-    members = join_summary(followers, divided.where(F.col("parts") > 1), ["bucket"], weight="size")
-    members = members.join(texts.hint("merge"), "line").withColumn("salts", F.ceil(F.col("size") / _LINES_PER_SALT))
-
-    seekers = members.where("root != largest").selectExpr("bucket", "explode(sequence(0, salts - 1)) AS salt", "root AS a", "text")
-    partners = members.selectExpr("bucket", "pmod(line, salts) AS salt", "root AS b", "largest", "text")
-    seekers = _with_shingle_set(spread(seekers, "bucket", "salt"), "text", "a_set", similarity)
-    partners = _with_shingle_set(spread(partners, "bucket", "salt"), "text", "b_set", similarity)
-    met = seekers.join(partners.hint("merge"), ["bucket", "salt"])
-    return met.where(f"(b = largest OR a < b) AND {_are_similar('a_set', 'b_set', similarity)}").select("a", "b").distinct()
+    members = join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size")
+    members = materialize(members.join(texts.hint("merge"), "line"))
+    tile = ["bucket", "a_block", "b_block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.selectExpr(
+            "bucket",
+            f"pmod(line, {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+            f"root AS {own}",
+            f"root = largest AS {own}_in_largest",
+            f"sketch AS {own}_sketch",
+            "text",
+        )
+        return _with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
+
+    met = dealt(members.where("root != largest"), "a", "b").join(dealt(members, "b", "a").hint("merge"), tile)
+    likely = f"(b_in_largest OR a < b) AND {_sketches_agree('a_sketch', 'b_sketch', similarity)}"
+    return met.where(f"{likely} AND {_are_similar('a_set', 'b_set', similarity)}").select("a", "b").distinct()
 
 
 def _with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
     """Replace a text column by the set of its shingles."""
     # As a lambda's variable the bytes are passed by reference; read from a row, they are copied for every shingle.
-    starts = f"sequence(1, {_last_start('chars', similarity)}, {_CHAR_BYTES})"
-    shingles = f"transform({starts}, start -> {_shingle('chars', 'start', similarity)})"
-    one_set = f"transform(array(encode({text}, '{_ENCODING}')), chars -> array_distinct({shingles}))"
-    return rows.withColumn(name, F.explode_outer(F.expr(one_set))).drop(text)
+    starts = f"sequence(1, {_last_start(similarity)}, {_CHAR_BYTES})"
+    shingles = f"transform({starts}, start -> xxhash64({_shingle('start', similarity)}))"
+    in_a_list = f"transform(array(encode({text}, '{_ENCODING}')), chars -> {shingles})"
+    listed = rows.withColumn(text, F.explode_outer(F.expr(in_a_list)))
+    # Lambdas are interpreted, so the set is formed outside them, in generated code.
+    return listed.withColumn(name, F.explode_outer(F.array(F.array_distinct(text)))).drop(text)
+
+
+def _sketches_agree(a: str, b: str, similarity: LineSimilarity) -> str:
+    """Whether no more values differ than is plausible on the threshold. Two bits agree by chance one time in four."""
+    values, differs = min(similarity.bands * similarity.band_rows, _SKETCH_VALUES), (1 - similarity.threshold) * 3 / 4
+    chances = (comb(values, count) * differs**count * (1 - differs) ** (values - count) for count in range(values))
+    most = sum(covered < 1 - similarity.sketch_loss for covered in accumulate(chances))
+    return f"bit_count((({a} ^ {b}) | shiftrightunsigned({a} ^ {b}, 1)) & {0x5555555555555555}L) <= {most}"
 
 
 def _are_similar(a: str, b: str, similarity: LineSimilarity) -> str:
@@ -178,9 +206,9 @@ def _are_similar(a: str, b: str, similarity: LineSimilarity) -> str:
     return f"{sizes_allow} AND size({a}) + size({b}) >= (1 + {threshold}) * size(array_union({a}, {b}))"
 
 
-def _last_start(chars: str, similarity: LineSimilarity) -> str:
-    return f"greatest(length({chars}) - {_CHAR_BYTES * similarity.shingle_chars - 1}, 1)"
+def _last_start(similarity: LineSimilarity) -> str:
+    return f"greatest(length(chars) - {_CHAR_BYTES * similarity.shingle_chars - 1}, 1)"
 
 
-def _shingle(chars: str, start: str, similarity: LineSimilarity) -> str:
-    return f"xxhash64(substring({chars}, {start}, {_CHAR_BYTES * similarity.shingle_chars}))"
+def _shingle(start: str, similarity: LineSimilarity) -> str:
+    return f"substring(chars, {start}, {_CHAR_BYTES * similarity.shingle_chars})"

@@ -10,11 +10,11 @@ from shelftally.sinks.scratch import materialize
 def union_find(links: DataFrame) -> DataFrame:
     """Give each `node` of the links `(a, b)` the `root` that names its connected component.
 
-    In each step every set is hooked to the neighbour of lowest priority, itself included, and the
-    links are moved up to the new parents, where those inside a set vanish. Priorities are hashed
-    anew in every step, so even a chain shrinks by a constant factor each time. Paths are compressed
-    once, at the end, from the last step back to the first. Every step is written to the shared
-    folder, and a hub's links are reduced on the map side.
+    In each step every set is hooked to its neighbour of lowest priority, and the links are moved up
+    to the new parents, where those inside a set vanish. Priorities are hashed anew each time. In even
+    steps a set counts as its own neighbour, which shrinks any graph by a constant factor; in odd steps
+    it does not, which folds a star at once. Paths are compressed at the end, from the last step back
+    to the first. Every step is written to the shared folder, and a hub's links are reduced on the map side.
     """
     forest = []
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")).hint("rebalance"))
@@ -36,9 +36,6 @@ def find(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _hook(links: DataFrame, step: int) -> DataFrame:
-    def priority(node):
-        return F.xxhash64(F.lit(step), node)
-
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("parent"))
-    return offers.groupBy("node").agg(F.min_by("parent", priority("parent")).alias("root"))
+    neighbours = "stack(2, a, b, b, a)" if step % 2 else "stack(4, a, b, b, a, a, a, b, b)"
+    offers = links.selectExpr(f"{neighbours} AS (node, parent)")
+    return offers.groupBy("node").agg(F.min_by("parent", F.xxhash64(F.lit(step), "parent")).alias("root"))
