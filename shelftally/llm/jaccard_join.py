@@ -12,7 +12,7 @@ Pairs never become rows: a tile gives only each text's number of links and a spa
 Shingles go by 64-bit hashes, and their sets by 128-bit ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from shelftally.llm.columns import document_key, free_name
 from shelftally.llm.texts import Words, rolling_hashes, scramble, text_function
 from shelftally.llm.union_find import find
 from shelftally.operators.components import connected_components
-from shelftally.operators.joins import as_lookup, join_summary, spread
+from shelftally.operators.joins import Lookup, as_lookup, join_summary, spread
 from shelftally.sinks.scratch import materialize
 
 # What a text's signature and bucket leaders weigh in a tile, counted in shingles.
@@ -63,7 +63,7 @@ def link_documents(docs: DataFrame, search: JaccardSearch = JaccardSearch()) ->
     A text without words is linked only to identical ones, and null counts as empty. Repeated rows are
     copies of each other. Other columns are ignored, and an empty table gives no rows.
     """
-    return _classes(docs, search).select(
+    return _classes(docs, search, _all_links).select(
         "document.doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links"
     )
 
@@ -71,7 +71,7 @@ def link_documents(docs: DataFrame, search: JaccardSearch = JaccardSearch()) ->
 def keep_one_per_class(docs: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
     """Of each class of `link_documents`, one unchanged row with the lowest id."""
     key, stays = free_name(docs, "document"), free_name(docs, "stays")
-    crowded = _classes(docs, search).where(F.col("class_size") > 1)
+    crowded = _classes(docs, search, _connecting_links).where(F.col("class_size") > 1)
     verdicts = crowded.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
     verdicts = as_lookup(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count").toDF(key, stays))
     keyed = docs.withColumn(key, document_key())
@@ -79,8 +79,8 @@ def keep_one_per_class(docs: DataFrame, search: JaccardSearch = JaccardSearch())
     return keyed.join(verdicts, key, "left_anti").unionByName(repeated).drop(key)
 
 
-def _classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
-    """Per row: its `document`, the `first` document of its class, `class_size` and `n_links`."""
+def _classes(docs: DataFrame, search: JaccardSearch, find_links: Callable[..., DataFrame]) -> DataFrame:
+    """Per row: its `document`, the `first` document of its class, `class_size`, and the `n_links` that were found."""
     docs = docs.select(document_key().alias("document"), F.col("text").alias("content"))
     sketches = materialize(docs.withColumn("sketch", _sketch(F.col("content"), search)).select("document", "sketch.*"))
     distinct = sketches.groupBy("low", "high").agg(
@@ -90,11 +90,10 @@ def _classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     )
     texts = materialize(distinct.withColumn("text", F.monotonically_increasing_id()))
 
-    sightings = materialize(_search_tiles(_tiles(docs, texts, search), search))
-    components = as_lookup(connected_components(sightings.select(F.col("text").alias("a"), F.col("anchor").alias("b"))))
-    links = as_lookup(sightings.groupBy("text").agg(F.sum("links").alias("links")))
-    texts = texts.drop("size", "buckets").join(links, "text", "left").withColumn("class", F.col("text"))
-    texts = materialize(find(texts, "class", components))
+    sightings = find_links(_seekers(docs, texts, search), search)
+    links = Lookup(sightings.groupBy("text").agg(F.sum("links").alias("links")))
+    texts = links.extend(texts.drop("size", "buckets"), "text", "links")
+    texts = materialize(_with_class(texts, sightings))
 
     classes = texts.groupBy("class").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
     texts = join_summary(texts.drop("first"), classes, ["class"], weight="class_size")
@@ -103,34 +102,94 @@ def _classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     return join_summary(sketches.select("document", "low", "high"), summary, ["low", "high"], weight="copies")
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, search: JaccardSearch) -> DataFrame:
-    """Every text that shares a bucket, with its shingles, once for each `tile` that it belongs to."""
+def _with_class(texts: DataFrame, sightings: DataFrame) -> DataFrame:
+    components = Lookup(connected_components(sightings.selectExpr("text AS a", "anchor AS b")))
+    return find(texts.withColumn("class", F.col("text")), "class", components)
+
+
+def _seekers(docs: DataFrame, texts: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Every text that shares a bucket, with its `content`, its `circles`, and the `leaders` of its buckets by band."""
     entries = texts.select("text", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("text").alias("leader"), F.count("*").alias("members"))
     shared = join_summary(entries, buckets.where(F.col("members") > 1), ["bucket"], weight="members")
     led = shared.groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
-    leaders = F.expr(f"transform(sequence(0, {search.bands - 1}), band -> coalesce(led[band], text))")
-    seekers = led.select("text", leaders.alias("leaders"), F.array_distinct(F.map_values("led")).alias("circles"))
-    seekers = materialize(texts.select("text", "first", "copies", "size").join(as_lookup(seekers), "text"))
+    wanted = texts.join(led.hint("merge"), "text").selectExpr(
+        "first AS document",
+        "text",
+        "copies",
+        "size",
+        "array_distinct(map_values(led)) AS circles",
+        f"transform(sequence(0, {search.bands - 1}), band -> coalesce(led[band], text)) AS leaders",
+    )
+    # Rows that repeat both an id and its text would each bring that text again.
+    return materialize(docs.join(as_lookup(wanted), "document").drop("document").dropDuplicates(["text"]))
+
+
+def _all_links(seekers: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Search every tile. The work on a class of different texts grows with its links, as counting them must."""
+    return _search_tiles(_tiles(seekers, _in_blocks(_seats(seekers), search), search), search)
+
+
+def _connecting_links(seekers: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Search only as many tiles as it takes to get the same classes, which is linear for a mass of near copies.
+
+    First each block meets just itself and the next. In circles that this does not cover, the texts
+    outside the largest class so far then meet all others.
+    """
+    seats = materialize(_in_blocks(_seats(seekers), search))
+    near = {"first_block": F.expr("greatest(block - 1, 0)"), "last_block": F.expr("least(block + 1, last_block)")}
+    early = _search_tiles(_tiles(seekers, seats.withColumns(near), search), search)
+    crowded = seats.where(F.col("last_block") > 1)
+    if crowded.isEmpty():
+        return early
+
+    crowded = _with_class(crowded, early)
+    classes = crowded.groupBy("circle", "class").count()
+    largest = classes.groupBy("circle").agg(F.max_by("class", "count").alias("largest"), F.sum("count").alias("count"))
+    crowded = join_summary(crowded, largest, ["circle"], weight="count")
+    seats = _in_blocks(crowded.withColumn("is_settled", F.col("class") == F.col("largest")), search)
+    return early.union(_search_tiles(_tiles(seekers, seats, search), search))
 
-    seats = seekers.select("text", "size", F.explode("circles").alias("circle"))
-    blocks = F.greatest(
-        F.ceil(F.count("*") / search.block_texts), F.ceil(F.sum(F.col("size") + _ROW_OVERHEAD) / search.block_shingles)
+
+def _seats(seekers: DataFrame) -> DataFrame:
+    return seekers.select("text", "size", F.explode("circles").alias("circle"), F.lit(False).alias("is_settled"))
+
+
+def _in_blocks(seats: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Each text's `block` in each of its circles, and the blocks from `first_block` to `last_block` that it meets.
+
+    Settled texts get the circle's last blocks, and do not meet each other.
+    """
+
+    def blocks_for(chosen: Column) -> Column:
+        load = F.sum(F.when(chosen, F.col("size") + _ROW_OVERHEAD))
+        return F.greatest(F.ceil(F.count_if(chosen) / search.block_texts), F.ceil(load / search.block_shingles))
+
+    is_settled = F.col("is_settled")
+    circles = seats.groupBy("circle").agg(
+        blocks_for(~is_settled).alias("open"), blocks_for(is_settled).alias("settled"), F.count("*").alias("members")
+    )
+    return join_summary(seats, circles.where(F.col("open") > 0), ["circle"], weight="members").selectExpr(
+        "text",
+        "size",
+        "circle",
+        "if(is_settled, open + pmod(xxhash64(text), settled), pmod(xxhash64(text), open)) AS block",
+        "0L AS first_block",
+        "if(is_settled, open, open + settled) - 1 AS last_block",
     )
-    circles = seats.groupBy("circle").agg(blocks.alias("blocks"), F.count("*").alias("members"))
-    seats = join_summary(seats, circles, ["circle"], weight="members")
-    seats = seats.groupBy("text").agg(F.collect_list(F.struct("circle", "blocks")).alias("seats"))
-    wanted = seekers.join(seats.hint("merge"), "text").drop("size", "circles").withColumnRenamed("first", "document")
 
-    # Rows that repeat both an id and its text would each bring that text again.
-    filled = docs.join(as_lookup(wanted), "document").dropDuplicates(["text"])
-    filled = filled.withColumn("evidence", _evidence(F.col("content"), search))
-    carried = ["text", "copies", "leaders", "shingles", "signature"]
-    seated = filled.select("text", "copies", "leaders", "evidence.*", F.inline_outer("seats"))
-    block = F.pmod(F.xxhash64("text"), F.col("blocks")).alias("block")
-    paired = seated.select(*carried, "circle", block, F.expr("explode(sequence(0, blocks - 1)) AS other"))
-    tile = F.xxhash64("circle", F.least("block", "other"), F.greatest("block", "other"))
-    return paired.withColumn("tile", tile)
+
+def _tiles(seekers: DataFrame, seats: DataFrame, search: JaccardSearch) -> DataFrame:
+    """Every seated text with its shingles, once for each `tile` in which its `block` meets an `other`."""
+    seat = F.struct("circle", "block", "first_block", "last_block")
+    seated = seekers.join(as_lookup(seats.groupBy("text").agg(F.collect_list(seat).alias("seats"))), "text")
+    filled = seated.withColumn("evidence", _evidence(F.col("content"), search))
+    return (
+        filled.select("text", "copies", "leaders", "evidence.*", F.inline_outer("seats"))
+        .withColumn("other", F.explode(F.sequence("first_block", "last_block")))
+        .withColumn("tile", F.xxhash64("circle", F.least("block", "other"), F.greatest("block", "other")))
+        .drop("first_block", "last_block")
+    )
 
 
 def _search_tiles(tiles: DataFrame, search: JaccardSearch) -> DataFrame:
@@ -158,7 +217,7 @@ def _search_tiles(tiles: DataFrame, search: JaccardSearch) -> DataFrame:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["text", "anchor", "links"])
 
     grouped = spread(tiles, "tile").sortWithinPartitions("tile")
-    return grouped.mapInArrow(search_tiles, "text long, anchor long, links long")
+    return materialize(grouped.mapInArrow(search_tiles, "text long, anchor long, links long"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftally.llm.columns import document_key, free_name
 from shelftally.llm.union_find import find, union_find
-from shelftally.operators.joins import as_lookup, join_summary, spread
+from shelftally.operators.joins import Lookup, as_lookup, hot_keys, join_salted, join_summary, spread
 from shelftally.sinks.scratch import materialize
 
 # Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
@@ -76,9 +76,8 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines = lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
 
     members = _bucket_members(lines, similarity)
-    candidates = as_lookup(members.select("line", F.lit(True).alias("is_candidate")).distinct())
-    marked = lines.join(candidates, "line", "left").withColumn("text", F.when(F.col("is_candidate"), F.col("text")))
-    marked = materialize(marked.drop("is_candidate"))
+    marked = Lookup(members.selectExpr("line", "true").distinct()).extend(lines, "line", "is_candidate")
+    marked = materialize(marked.withColumn("text", F.when(F.col("is_candidate"), F.col("text"))).drop("is_candidate"))
     roots = _component_roots(members, materialize(marked.select("line", "text").dropna().distinct()), similarity)
 
     places = find(marked.drop("text"), "line", roots)
@@ -119,7 +118,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return signed.select("line", "weight", buckets.alias("buckets"), F.expr(sketch).alias("sketch"))
 
 
-def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Lookup:
     """The components that verifying all pairs of every bucket would give, without forming those pairs.
 
     Each line is first held against its bucket's most repeated one, which joins a mass of near copies
@@ -132,15 +131,15 @@ def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimil
     placed = find(followers.select("bucket", "line", "sketch", F.col("line").alias("root")), "root", early)
     late = union_find(_links_across_components(placed, texts, similarity))
     every_line = texts.select(F.col("line").alias("node"), F.col("line").alias("root"))
-    return as_lookup(find(find(every_line, "root", early), "root", late).where(F.col("node") != F.col("root")))
+    return Lookup(find(find(every_line, "root", early), "root", late).where(F.col("node") != F.col("root")))
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     likely = followers.where(_sketches_agree("sketch", "leader.sketch", similarity))
-    pairs = likely.selectExpr("least(line, leader.line) AS a", "greatest(line, leader.line) AS b").distinct()
-    for end in "ab":
-        pairs = pairs.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
-    pairs = spread(pairs, "a", "b")
+    pairs = likely.selectExpr("line AS a", "leader.line AS b").distinct()
+    busy_leaders = hot_keys(pairs.select("b"), _LINES_PER_BLOCK)
+    pairs = pairs.join(texts.toDF("a", "a_text").hint("merge"), "a")
+    pairs = join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a")
     for end in "ab":
         pairs = _with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
     return pairs.where(_are_similar("a_set", "b_set", similarity))

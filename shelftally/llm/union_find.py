@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.operators.joins import as_lookup
+from shelftally.operators.joins import Lookup
 from shelftally.sinks.scratch import materialize
 
 
-def union_find(links: DataFrame) -> DataFrame:
+def union_find(links: DataFrame) -> Lookup:
     """Give each `node` of the links `(a, b)` the `root` that names its connected component.
 
     In each step every set is hooked to its neighbour of lowest priority, and the links are moved up
@@ -19,19 +19,19 @@ def union_find(links: DataFrame) -> DataFrame:
     forest = []
     links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")).hint("rebalance"))
     while not links.isEmpty():
-        forest.append(as_lookup(_hook(links, step=len(forest))))
+        forest.append(Lookup(_hook(links, step=len(forest))))
         moved = find(find(links, "a", forest[-1]), "b", forest[-1]).where(F.col("a") != F.col("b"))
         links = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    roots = forest.pop() if forest else links.toDF("node", "root")
+    roots = forest.pop() if forest else Lookup(links.toDF("node", "root"))
     for parents in reversed(forest):
-        roots = as_lookup(find(parents, "root", roots))
+        roots = Lookup(find(parents.rows, "root", roots))
     return roots
 
 
-def find(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def find(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
     """Replace the nodes in a column by their roots; a node that was never linked is its own."""
-    joined = rows.join(roots.toDF(column, "_root"), column, "left")
+    joined = roots.extend(rows, column, "_root")
     return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 

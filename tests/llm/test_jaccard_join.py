@@ -2,10 +2,12 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from shelftally.llm import jaccard_join
 from shelftally.llm.bayes_pruning import chance_of_reaching, overlaps, prune, pruning_schedule
 from shelftally.llm.jaccard_join import JaccardSearch, keep_one_per_class, link_documents
 from tests.llm.corpora import components, docs_of, edited, odd_rows, ordered, prose, reaches, rows_of, words_of
@@ -51,14 +53,29 @@ def test_small_blocks_and_no_broadcasts_change_nothing(spark, rows, as_if_large)
     assert rows_of(link_documents(docs_of(spark, rows), search)) == brute_force(rows)
 
 
-def test_one_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("search", [JaccardSearch(), JaccardSearch(block_texts=4)], ids=["one block", "many blocks"])
+def test_one_row_of_each_class_stays(spark, rows, search):
     docs = docs_of(spark, rows)
-    kept = keep_one_per_class(docs)
+    kept = keep_one_per_class(docs, search)
     firsts = [(doc_id,) for doc_id, class_id, _, _ in brute_force(list(set(rows))) if doc_id == class_id]
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == ordered(firsts)
 
 
+def test_a_mass_of_near_copies_is_reduced_in_linear_work(spark):
+    chance, tile_rows, search_tiles = random.Random(5), [], jaccard_join._search_tiles
+    text = prose(chance, 400)
+
+    def count_and_search(tiles, search):
+        tile_rows.append(tiles.count())
+        return search_tiles(tiles, search)
+
+    docs = docs_of(spark, [(number, f"{text} {number}") for number in range(1000)])
+    with mock.patch.object(jaccard_join, "_search_tiles", count_and_search):
+        assert rows_of(keep_one_per_class(docs, JaccardSearch(block_texts=10)), "doc_id") == [(0,)]
+    assert sum(tile_rows) < 10 * 1000
+
+
 def test_an_empty_table(spark):
     assert rows_of(link_documents(docs_of(spark, []))) == []
 

@@ -64,6 +64,6 @@ def test_an_empty_table(spark):
 def test_union_find_joins_chains_and_stars(spark):
     links = [*pairwise(range(40)), *[(100, leaf) for leaf in range(101, 400)], (500, 501), (501, 500), (600, 600)]
     groups = {}
-    for node, root in rows_of(union_find(table_of(spark, **dict(zip("ab", zip(*links)))))):
+    for node, root in rows_of(union_find(table_of(spark, **dict(zip("ab", zip(*links))))).rows):
         groups.setdefault(root, []).append(node)
     assert sorted(map(sorted, groups.values())) == [[*range(40)], [*range(100, 400)], [500, 501]]
