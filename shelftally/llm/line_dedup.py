@@ -5,12 +5,11 @@ likely pairs in the same bucket, every link is verified on the lines themselves,
 joins the links into components, of which one line stays. Lines and shingles go by 64-bit hashes.
 """
 
-import random
 from dataclasses import dataclass
 from itertools import accumulate
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import document_key, free_name
@@ -21,18 +20,22 @@ from shelftally.sinks.scratch import materialize
 # Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
 # character beyond the basic plane counts as two.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
-# Updating a line's minima costs more than hashing a shingle, so one exploded row brings several.
-_SHINGLES_PER_ROW = 16
+# Finding a line's minima in the aggregation costs as much as hashing a shingle, so one row brings several.
+_SHINGLES_PER_ROW = 6
+# A short line is hashed in several passes, until it has about so many hashes for each bin.
+_HASHES_PER_BIN, _MAX_PASSES = 4, 16
 _LINES_PER_BLOCK = 256
 # A line's sketch holds the two lowest bits of so many of its MinHash values.
 _SKETCH_VALUES = 32
+# In a bucket of more lines than this, a bitmap of so many longs per line costs less than the pairs that it rules out.
+_CROWD_LINES, _PARITY_WORDS = 16, 16
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as copies, and how hard they are searched for.
 
-    The default bands find about 98% of the pairs that lie right on the threshold and 99.9% of those at 0.9.
+    The default bands find 98.5% of the pairs that lie right on the threshold and 99.97% of those at 0.9.
     Candidates whose signatures hardly agree are not verified, which loses at most `sketch_loss` of the former.
     """
 
@@ -42,6 +45,10 @@ class LineSimilarity:
     band_rows: int = 4
     sketch_loss: float = 0.0005
 
+    def __post_init__(self):
+        if not 1 <= self.bands * self.band_rows <= 64:
+            raise ValueError("a signature has from 1 to 64 values")
+
 
 def remove_duplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), count_as: str | None = None
@@ -71,51 +78,86 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     Blank lines always stay, null and empty texts have no others, and an empty table gives no rows.
     Rows equal in id and text are one document. Other columns are ignored.
     """
-    lines = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
-    lines = lines.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
+    # A generator computes its input once, whereas a projection may be pasted into the loop that follows.
+    split = F.struct(document_key().alias("document"), F.split("text", "\n").alias("lines"))
+    lines = docs.select(F.inline(F.array(split))).selectExpr("document", "posexplode_outer(lines) AS (line_no, text)")
+    lines = lines.where(is_filled("text")).withColumn("line", F.xxhash64("text"))
 
-    members = _bucket_members(lines, similarity)
-    marked = Lookup(members.selectExpr("line", "true").distinct()).extend(lines, "line", "is_candidate")
-    marked = materialize(marked.withColumn("text", F.when(F.col("is_candidate"), F.col("text"))).drop("is_candidate"))
-    roots = _component_roots(members, materialize(marked.select("line", "text").dropna().distinct()), similarity)
+    signed = materialize(_signatures(lines, similarity))
+    members = _bucket_members(signed)
+    suspects = members.selectExpr("line", "true AS fuzzy").union(signed.where("copies > 1").selectExpr("line", "false"))
+    found = Lookup(suspects.groupBy("line").agg(F.max("fuzzy"))).extend(lines, "line", "fuzzy")
+    found = materialize(found.dropna(subset="fuzzy").withColumn("text", F.when(F.col("fuzzy"), F.col("text"))))
+    roots = _component_roots(members, materialize(found.where("fuzzy").select("line", "text").distinct()), similarity)
 
-    places = find(marked.drop("text"), "line", roots)
+    places = find(found.select("document", "line_no", "line"), "line", roots)
     place = F.struct("document", "line_no")
     groups = places.groupBy("line").agg(F.min(place).alias("kept"), F.count("*").alias("copies"))
     repeated = join_summary(places, groups.where(F.col("copies") > 1), ["line"], weight="copies")
     return repeated.where(place != F.col("kept")).select("document", "line_no", "kept")
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `line` of every `bucket` that holds several, with its `weight` and `sketch`."""
-    signed = materialize(_signatures(lines, similarity))
-    entries = signed.select("line", "weight", "sketch", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
+def is_filled(text: str) -> Column:
+    """Whether a text has anything but white space, which its first character mostly tells."""
+    return (F.ascii(text) > ord(" ")) | F.col(text).rlike(r"\S")
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct `line`, a bucket for each band, a `sketch`, and as `weight` how much text its copies make up.
+    """Per distinct `line`: its `copies`, a bucket for each band, and a `sketch`.
 
-    Each MinHash value is the least of the shingle hashes after an exclusive or with its own mask.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle's hash picks one of the bins,
+    and each bin keeps its least hash, so a shingle costs one comparison and not one for each value.
+    Further passes over a short line fill only the bins that are still empty, since the number of the
+    pass leads the hash (Dahlgaard, Knudsen and Thorup, 2017).
     """
-    # A generator computes its input once, whereas a projection would be pasted into the loop over shingles.
-    wide = lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
-    last = _last_start(similarity)
-    runs = wide.selectExpr("line", "chars", f"explode(sequence(1, {last}, {_CHAR_BYTES * _SHINGLES_PER_ROW})) AS start")
-    shingles = {
-        f"shingle_{step}": F.hash(F.expr(_shingle(f"least(start + {_CHAR_BYTES * step}, {last})", similarity)))
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    masks = random.Random(0).sample(range(-(1 << 31) + 1, 1 << 31), similarity.bands * similarity.band_rows)
-    values = [f"value_{number}" for number in range(len(masks))]
-    minima = [F.expr("min(least({}))".format(", ".join(f"{name} ^ {mask}" for name in shingles))) for mask in masks]
-    signed = runs.withColumns(shingles).groupBy("line").agg(F.count("*"), *minima).toDF("line", "weight", *values)
-
-    buckets = F.array(*[F.xxhash64(F.lit(band), *values[band :: similarity.bands]) for band in range(similarity.bands)])
-    sketch = " | ".join(f"shiftleft({value} & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES]))
-    return signed.select("line", "weight", buckets.alias("buckets"), F.expr(sketch).alias("sketch"))
+    bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
+    starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
+    shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
+    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
+    last_pass = f"int(least({_CHAR_BYTES * _HASHES_PER_BIN * bins} div last, {_MAX_PASSES - 1}))"
+    runs = (
+        lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
+        .withColumn("last", F.expr(_last_start(similarity)))
+        .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
+        .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
+        .withColumns({f"hash_{step}": hashes[step] for step in steps})
+        .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
+        .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
+    )
+
+    def least_in(number: int) -> Column:
+        own = ", ".join(f"if(bin_{step} = {number}, hash_{step}, NULL)" for step in steps)
+        return F.expr(f"min(least({own})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)")
+
+    values = [f"value_{number}" for number in range(bins)]
+    signed = runs.groupBy("line").agg(F.expr("count_if(start = 1 AND pass = 0)"), *map(least_in, range(bins)))
+    sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
+    signed = signed.toDF("line", "copies", *values).withColumn("sketch", F.expr(" | ".join(sketch)))
+
+    bands = [values[first : first + similarity.band_rows] for first in range(0, bins, similarity.band_rows)]
+    buckets = F.array(*[F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)])
+    return _densified(signed, values, similarity.band_rows).withColumn("buckets", buckets).drop(*values)
+
+
+def _densified(signed: DataFrame, values: list[str], band_rows: int) -> DataFrame:
+    """Fill each empty bin from the same row of another band (after Shrivastava and Li, 2014).
+
+    Each row looks round the bands with its own stride, so that a short line's bands still differ.
+    """
+    # The generator starts a new method in the generated code; the JVM would not compile one of the combined size.
+    signed, distance = signed.selectExpr("inline(array(struct(*)))"), band_rows
+    while distance < len(values):
+        lenders = [values[(own + distance * (own % band_rows * 2 + 1)) % len(values)] for own in range(len(values))]
+        filled = {own: F.expr(f"if({own} IS NULL, {other}, {own})") for own, other in zip(values, lenders)}
+        signed, distance = signed.withColumns(filled), 2 * distance
+    return signed
+
+
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """Each `line` of every `bucket` that holds several, with its `copies` and `sketch`."""
+    entries = signed.select("line", "copies", "sketch", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
 
 
 def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Lookup:
@@ -124,7 +166,7 @@ def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimil
     Each line is first held against its bucket's most repeated one, which joins a mass of near copies
     in linear work. After that, only lines that share a bucket but not yet a component can change the result.
     """
-    leader = F.max(F.struct("weight", "line", "sketch")).alias("leader")
+    leader = F.max(F.struct("copies", "line", "sketch")).alias("leader")
     leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size"))
     followers = materialize(join_summary(members, leaders, ["bucket"], weight="size").where("line != leader.line"))
     early = union_find(_links_to_leaders(followers, texts, similarity))
@@ -142,7 +184,7 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSi
     pairs = join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a")
     for end in "ab":
         pairs = _with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
-    return pairs.where(_are_similar("a_set", "b_set", similarity))
+    return pairs.where(_are_similar(similarity))
 
 
 def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -160,6 +202,8 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
     )
     members = join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size")
     members = materialize(members.join(texts.hint("merge"), "line"))
+    crowded = spread(members.where(F.col("size") > _CROWD_LINES), "line").select("line", "text").distinct()
+    members = Lookup(_parity_bitmaps(crowded, similarity)).extend(members, "line", "parity")
     tile = ["bucket", "a_block", "b_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -170,13 +214,27 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
             f"root AS {own}",
             f"root = largest AS {own}_in_largest",
             f"sketch AS {own}_sketch",
+            f"parity AS {own}_parity",
             "text",
         )
         return _with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
 
     met = dealt(members.where("root != largest"), "a", "b").join(dealt(members, "b", "a").hint("merge"), tile)
-    likely = f"(b_in_largest OR a < b) AND {_sketches_agree('a_sketch', 'b_sketch', similarity)}"
-    return met.where(f"{likely} AND {_are_similar('a_set', 'b_set', similarity)}").select("a", "b").distinct()
+    cheapest_first = [
+        "(b_in_largest OR a < b)",
+        _sketches_agree("a_sketch", "b_sketch", similarity),
+        _parities_allow(similarity),
+        _are_similar(similarity),
+    ]
+    return met.where(" AND ".join(cheapest_first)).select("a", "b").distinct()
+
+
+def _parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `line`, a bitmap in which each distinct shingle flips one bit."""
+    shingles = _with_shingle_set(texts, "text", "set", similarity).selectExpr("line", "explode_outer(set) AS shingle")
+    word, bit = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+    words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
+    return shingles.selectExpr("line", word, bit).groupBy("line").agg(F.array(*words).alias("parity"))
 
 
 def _with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
@@ -198,11 +256,23 @@ def _sketches_agree(a: str, b: str, similarity: LineSimilarity) -> str:
     return f"bit_count((({a} ^ {b}) | shiftrightunsigned({a} ^ {b}, 1)) & {0x5555555555555555}L) <= {most}"
 
 
-def _are_similar(a: str, b: str, similarity: LineSimilarity) -> str:
-    """The exact test, with the threshold as a decimal so that a pair right on it is not lost to rounding."""
-    threshold = f"{similarity.threshold:.6f}"
-    sizes_allow = f"least(size({a}), size({b})) >= {threshold} * greatest(size({a}), size({b}))"
-    return f"{sizes_allow} AND size({a}) + size({b}) >= (1 + {threshold}) * size(array_union({a}, {b}))"
+def _parities_allow(similarity: LineSimilarity) -> str:
+    """Shared shingles cancel, so two bitmaps differ in no more bits than their sets do in shingles."""
+    differing = " + ".join(f"bit_count(a_parity[{word}] ^ b_parity[{word}])" for word in range(_PARITY_WORDS))
+    return f"coalesce({_may_differ_in(differing, similarity)}, true)"
+
+
+def _are_similar(similarity: LineSimilarity) -> str:
+    """The exact test of `a_set` and `b_set`, after a look at their sizes."""
+    at_least = _may_differ_in("abs(size(a_set) - size(b_set))", similarity)
+    exactly = _may_differ_in("2 * size(array_union(a_set, b_set)) - size(a_set) - size(b_set)", similarity)
+    return f"{at_least} AND {exactly}"
+
+
+def _may_differ_in(shingles: str, similarity: LineSimilarity) -> str:
+    """Whether sets that differ in so many shingles reach the threshold; in whole numbers, to avoid rounding."""
+    millionths = round(similarity.threshold * 1_000_000)
+    return f"{1_000_000 + millionths}L * ({shingles}) <= {1_000_000 - millionths}L * (size(a_set) + size(b_set))"
 
 
 def _last_start(similarity: LineSimilarity) -> str:
