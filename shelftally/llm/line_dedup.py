@@ -5,49 +5,26 @@ likely pairs in the same bucket, every link is verified on the lines themselves,
 joins the links into components, of which one line stays. Lines and shingles go by 64-bit hashes.
 """
 
-from dataclasses import dataclass
-from itertools import accumulate
-from math import comb
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import document_key, free_name
+from shelftally.llm.line_similarity import (
+    LineSimilarity,
+    are_similar,
+    parities_allow,
+    parity_bitmaps,
+    signatures,
+    sketches_agree,
+    with_shingle_set,
+)
 from shelftally.llm.union_find import find, union_find
 from shelftally.operators.joins import Lookup, as_lookup, hot_keys, join_salted, join_summary, spread
 from shelftally.sinks.scratch import materialize
 
-# Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
-# character beyond the basic plane counts as two.
-_ENCODING, _CHAR_BYTES = "UTF-16LE", 2
-# Finding a line's minima in the aggregation costs as much as hashing a shingle, so one row brings several.
-_SHINGLES_PER_ROW = 6
-# A short line is hashed in several passes, until it has about so many hashes for each bin.
-_HASHES_PER_BIN, _MAX_PASSES = 4, 16
 _LINES_PER_BLOCK = 256
-# A line's sketch holds the two lowest bits of so many of its MinHash values.
-_SKETCH_VALUES = 32
-# In a bucket of more lines than this, a bitmap of so many longs per line costs less than the pairs that it rules out.
-_CROWD_LINES, _PARITY_WORDS = 16, 16
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines count as copies, and how hard they are searched for.
-
-    The default bands find 98.5% of the pairs that lie right on the threshold and 99.97% of those at 0.9.
-    Candidates whose signatures hardly agree are not verified, which loses at most `sketch_loss` of the former.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 8
-    band_rows: int = 4
-    sketch_loss: float = 0.0005
-
-    def __post_init__(self):
-        if not 1 <= self.bands * self.band_rows <= 64:
-            raise ValueError("a signature has from 1 to 64 values")
+# In a bucket of more lines than this, their parity bitmaps cost less than the pairs that they rule out.
+_CROWD_LINES = 16
 
 
 def remove_duplicate_lines(
@@ -83,7 +60,7 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines = docs.select(F.inline(F.array(split))).selectExpr("document", "posexplode_outer(lines) AS (line_no, text)")
     lines = lines.where(is_filled("text")).withColumn("line", F.xxhash64("text"))
 
-    signed = materialize(_signatures(lines, similarity))
+    signed = materialize(signatures(lines, similarity))
     members = _bucket_members(signed)
     suspects = members.selectExpr("line", "true AS fuzzy").union(signed.where("copies > 1").selectExpr("line", "false"))
     found = Lookup(suspects.groupBy("line").agg(F.max("fuzzy"))).extend(lines, "line", "fuzzy")
@@ -102,57 +79,6 @@ def is_filled(text: str) -> Column:
     return (F.ascii(text) > ord(" ")) | F.col(text).rlike(r"\S")
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct `line`: its `copies`, a bucket for each band, and a `sketch`.
-
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle's hash picks one of the bins,
-    and each bin keeps its least hash, so a shingle costs one comparison and not one for each value.
-    Further passes over a short line fill only the bins that are still empty, since the number of the
-    pass leads the hash (Dahlgaard, Knudsen and Thorup, 2017).
-    """
-    bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
-    starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
-    shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
-    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
-    last_pass = f"int(least({_CHAR_BYTES * _HASHES_PER_BIN * bins} div last, {_MAX_PASSES - 1}))"
-    runs = (
-        lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
-        .withColumn("last", F.expr(_last_start(similarity)))
-        .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
-        .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
-        .withColumns({f"hash_{step}": hashes[step] for step in steps})
-        .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
-        .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
-    )
-
-    def least_in(number: int) -> Column:
-        own = ", ".join(f"if(bin_{step} = {number}, hash_{step}, NULL)" for step in steps)
-        return F.expr(f"min(least({own})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)")
-
-    values = [f"value_{number}" for number in range(bins)]
-    signed = runs.groupBy("line").agg(F.expr("count_if(start = 1 AND pass = 0)"), *map(least_in, range(bins)))
-    sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
-    signed = signed.toDF("line", "copies", *values).withColumn("sketch", F.expr(" | ".join(sketch)))
-
-    bands = [values[first : first + similarity.band_rows] for first in range(0, bins, similarity.band_rows)]
-    buckets = F.array(*[F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)])
-    return _densified(signed, values, similarity.band_rows).withColumn("buckets", buckets).drop(*values)
-
-
-def _densified(signed: DataFrame, values: list[str], band_rows: int) -> DataFrame:
-    """Fill each empty bin from the same row of another band (after Shrivastava and Li, 2014).
-
-    Each row looks round the bands with its own stride, so that a short line's bands still differ.
-    """
-    # The generator starts a new method in the generated code; the JVM would not compile one of the combined size.
-    signed, distance = signed.selectExpr("inline(array(struct(*)))"), band_rows
-    while distance < len(values):
-        lenders = [values[(own + distance * (own % band_rows * 2 + 1)) % len(values)] for own in range(len(values))]
-        filled = {own: F.expr(f"if({own} IS NULL, {other}, {own})") for own, other in zip(values, lenders)}
-        signed, distance = signed.withColumns(filled), 2 * distance
-    return signed
-
-
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Each `line` of every `bucket` that holds several, with its `copies` and `sketch`."""
     entries = signed.select("line", "copies", "sketch", F.explode("buckets").alias("bucket"))
@@ -177,14 +103,14 @@ def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimil
 
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    likely = followers.where(_sketches_agree("sketch", "leader.sketch", similarity))
+    likely = followers.where(sketches_agree("sketch", "leader.sketch", similarity))
     pairs = likely.selectExpr("line AS a", "leader.line AS b").distinct()
     busy_leaders = hot_keys(pairs.select("b"), _LINES_PER_BLOCK)
     pairs = pairs.join(texts.toDF("a", "a_text").hint("merge"), "a")
     pairs = join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a")
     for end in "ab":
-        pairs = _with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
-    return pairs.where(_are_similar(similarity))
+        pairs = with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
+    return pairs.where(are_similar(similarity))
 
 
 def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -203,7 +129,7 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
     members = join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size")
     members = materialize(members.join(texts.hint("merge"), "line"))
     crowded = spread(members.where(F.col("size") > _CROWD_LINES), "line").select("line", "text").distinct()
-    members = Lookup(_parity_bitmaps(crowded, similarity)).extend(members, "line", "parity")
+    members = Lookup(parity_bitmaps(crowded, similarity)).extend(members, "line", "parity")
     tile = ["bucket", "a_block", "b_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -217,67 +143,13 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
             f"parity AS {own}_parity",
             "text",
         )
-        return _with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
+        return with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
 
     met = dealt(members.where("root != largest"), "a", "b").join(dealt(members, "b", "a").hint("merge"), tile)
     cheapest_first = [
         "(b_in_largest OR a < b)",
-        _sketches_agree("a_sketch", "b_sketch", similarity),
-        _parities_allow(similarity),
-        _are_similar(similarity),
+        sketches_agree("a_sketch", "b_sketch", similarity),
+        parities_allow(similarity),
+        are_similar(similarity),
     ]
     return met.where(" AND ".join(cheapest_first)).select("a", "b").distinct()
-
-
-def _parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `line`, a bitmap in which each distinct shingle flips one bit."""
-    shingles = _with_shingle_set(texts, "text", "set", similarity).selectExpr("line", "explode_outer(set) AS shingle")
-    word, bit = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
-    words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
-    return shingles.selectExpr("line", word, bit).groupBy("line").agg(F.array(*words).alias("parity"))
-
-
-def _with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
-    """Replace a text column by the set of its shingles."""
-    # As a lambda's variable the bytes are passed by reference; read from a row, they are copied for every shingle.
-    starts = f"sequence(1, {_last_start(similarity)}, {_CHAR_BYTES})"
-    shingles = f"transform({starts}, start -> xxhash64({_shingle('start', similarity)}))"
-    in_a_list = f"transform(array(encode({text}, '{_ENCODING}')), chars -> {shingles})"
-    listed = rows.withColumn(text, F.explode_outer(F.expr(in_a_list)))
-    # Lambdas are interpreted, so the set is formed outside them, in generated code.
-    return listed.withColumn(name, F.explode_outer(F.array(F.array_distinct(text)))).drop(text)
-
-
-def _sketches_agree(a: str, b: str, similarity: LineSimilarity) -> str:
-    """Whether no more values differ than is plausible on the threshold. Two bits agree by chance one time in four."""
-    values, differs = min(similarity.bands * similarity.band_rows, _SKETCH_VALUES), (1 - similarity.threshold) * 3 / 4
-    chances = (comb(values, count) * differs**count * (1 - differs) ** (values - count) for count in range(values))
-    most = sum(covered < 1 - similarity.sketch_loss for covered in accumulate(chances))
-    return f"bit_count((({a} ^ {b}) | shiftrightunsigned({a} ^ {b}, 1)) & {0x5555555555555555}L) <= {most}"
-
-
-def _parities_allow(similarity: LineSimilarity) -> str:
-    """Shared shingles cancel, so two bitmaps differ in no more bits than their sets do in shingles."""
-    differing = " + ".join(f"bit_count(a_parity[{word}] ^ b_parity[{word}])" for word in range(_PARITY_WORDS))
-    return f"coalesce({_may_differ_in(differing, similarity)}, true)"
-
-
-def _are_similar(similarity: LineSimilarity) -> str:
-    """The exact test of `a_set` and `b_set`, after a look at their sizes."""
-    at_least = _may_differ_in("abs(size(a_set) - size(b_set))", similarity)
-    exactly = _may_differ_in("2 * size(array_union(a_set, b_set)) - size(a_set) - size(b_set)", similarity)
-    return f"{at_least} AND {exactly}"
-
-
-def _may_differ_in(shingles: str, similarity: LineSimilarity) -> str:
-    """Whether sets that differ in so many shingles reach the threshold; in whole numbers, to avoid rounding."""
-    millionths = round(similarity.threshold * 1_000_000)
-    return f"{1_000_000 + millionths}L * ({shingles}) <= {1_000_000 - millionths}L * (size(a_set) + size(b_set))"
-
-
-def _last_start(similarity: LineSimilarity) -> str:
-    return f"greatest(length(chars) - {_CHAR_BYTES * similarity.shingle_chars - 1}, 1)"
-
-
-def _shingle(start: str, similarity: LineSimilarity) -> str:
-    return f"substring(chars, {start}, {_CHAR_BYTES * similarity.shingle_chars})"

@@ -4,7 +4,10 @@ import random
 import re
 from itertools import combinations, pairwise
 
-from shelftally.llm.line_dedup import LineSimilarity, duplicate_lines, remove_duplicate_lines
+import pytest
+
+from shelftally.llm.line_dedup import duplicate_lines, remove_duplicate_lines
+from shelftally.llm.line_similarity import LineSimilarity, signatures
 from shelftally.llm.union_find import union_find
 from tests.builders import table_of
 from tests.llm.corpora import components, docs_of, edited, odd_rows, ordered, prose, reaches, rows_of
@@ -57,6 +60,17 @@ def test_default_bands_find_nearly_all_pairs_near_the_threshold_and_no_others(sp
     assert len(removed) >= 0.97 * len(similar)
 
 
+@pytest.mark.parametrize("shingle_count", [5, 20, 60, 140, 1000])
+def test_lines_of_any_length_share_a_bucket_right_on_the_threshold(spark, shingle_count):
+    chance = random.Random(shingle_count)
+    whole = ["".join(chance.choices("abcdefghijklmnñж ", k=shingle_count + 7)) for _ in range(1000)]
+    texts = whole + [line[: -shingle_count // 5] for line in whole]
+    signed = signatures(table_of(spark, line=range(len(texts)), text=texts), LineSimilarity())
+    buckets = [set(own) for _, own in sorted(rows_of(signed, "line", "buckets"))]
+    assert sum(bool(first & second) for first, second in zip(buckets, buckets[1000:])) >= 975
+    assert not any(first & second for first, second in pairwise(buckets))
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_duplicate_lines(docs_of(spark, []))) == []
 
