@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelftally.llm.decontamination import remove_contaminated
 from shelftally.llm.jaccard_join import keep_one_per_class
 from shelftally.llm.language import keep_identified, train_language_model
-from shelftally.llm.line_dedup import remove_duplicate_lines
+from shelftally.llm.line_dedup import is_filled, remove_duplicate_lines
 from shelftally.llm.packing import cut_into_pieces, pack
 from shelftally.llm.queries import PACKING_END_ID, TOKENIZER_FILE, read_table
 from shelftally.llm.tokenizing import tokenizer_path
@@ -34,7 +34,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all similar lines, recount `n_chars`, and drop the documents that are left blank or null."""
-    shortened = remove_duplicate_lines(docs).where(F.col("text").rlike(r"\S"))
+    shortened = remove_duplicate_lines(docs).where(is_filled("text"))
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
