@@ -27,7 +27,7 @@ from shelftally.llm.columns import document_key, free_name
 from shelftally.llm.texts import Words, rolling_hashes, scramble, text_function
 from shelftally.llm.union_find import find
 from shelftally.operators.components import connected_components
-from shelftally.operators.joins import Lookup, as_lookup, join_summary, spread
+from shelftally.operators.joins import Lookup, as_lookup, join_summary
 from shelftally.sinks.scratch import materialize
 
 # What a text's signature and bucket leaders weigh in a tile, counted in shingles.
@@ -216,7 +216,9 @@ def _search_tiles(tiles: DataFrame, search: JaccardSearch) -> DataFrame:
             if found:
                 yield pa.record_batch(list(np.concatenate(found, axis=1)), ["text", "anchor", "links"])
 
-    grouped = spread(tiles, "tile").sortWithinPartitions("tile")
+    # Tiles differ a hundredfold in size. Ranges even the tasks out by rows, where hashing would pile up large tiles.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = tiles.repartitionByRange(tasks, "tile").sortWithinPartitions("tile")
     return materialize(grouped.mapInArrow(search_tiles, "text long, anchor long, links long"))
 
 
