@@ -20,16 +20,20 @@ from shelftally.llm.line_dedup import is_filled, remove_duplicate_lines
 from shelftally.llm.packing import cut_into_pieces, pack
 from shelftally.llm.queries import PACKING_END_ID, TOKENIZER_FILE, read_table
 from shelftally.llm.tokenizing import tokenizer_path
-from shelftally.session import build_session
+from shelftally.session import build_session, changed_settings
 from shelftally.sinks.scratch import materialize_alone
 
+# Batches for Python are held outside the JVM's heap, on both sides, beside the models that the workers keep.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "5m"}
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that name one, and drop the texts that are clearly none of them.
 
     Null, empty and letterless texts go. A null `lang` only keeps a row out of the training.
     """
-    return keep_identified(docs, train_language_model(docs))
+    with changed_settings(spark, _SMALL_BATCHES):
+        return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +44,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of every group of near duplicates; of repeated rows one stays."""
-    return keep_one_per_class(docs)
+    with changed_settings(spark, _SMALL_BATCHES):
+        return keep_one_per_class(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every piece of every row, with its place in a sequence of 2,048 tokens."""
-    return pack(cut_into_pieces(docs, tokenizer_path(TOKENIZER_FILE), PACKING_END_ID))
+    with changed_settings(spark, _SMALL_BATCHES):
+        return pack(cut_into_pieces(docs, tokenizer_path(TOKENIZER_FILE), PACKING_END_ID))
 
 
 STAGES = [

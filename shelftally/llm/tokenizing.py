@@ -24,9 +24,9 @@ from shelftally.llm.texts import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_WORD_TABLE_BYTES = 24 << 20
-_REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_YIELD = 1 << 18
+_WORD_TABLE_BYTES = 6 << 20
+_REMEMBERED_BYTES = 16 << 20
+_WORDS_PER_YIELD = 1 << 17
 
 # The settings under which white space, and the end of a run of letters, always end a token.
 _WORD_NORMALIZERS = [
@@ -102,6 +102,8 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows in text_slices(texts, _WORD_TABLE_BYTES):
+            # Arrow's allocator would keep what earlier batches and jobs freed, beside what NumPy needs now.
+            pa.default_memory_pool().release_unused()
             words = pc.ascii_split_whitespace(texts[rows].cast(pa.string()))
             word_offsets, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
             table, table_offsets = self._word_table(words.dictionary)
@@ -126,7 +128,10 @@ class Encoder:
         """The places of some distinct stems among the remembered ones, after encoding those that are new."""
         if self._stems.nbytes > _REMEMBERED_BYTES:
             self._forget_stems()
-        places = pc.index_in(stems, self._stems).fill_null(-1).to_numpy()
+        # Asking this way round builds the hash table over the few stems at hand, not over all remembered ones.
+        among_these = pc.index_in(self._stems, stems).fill_null(-1).to_numpy()
+        places, known = np.full(len(stems), -1), np.flatnonzero(among_these >= 0)
+        places[among_these[known]] = known
         is_new = places < 0
         places, new_stems = np.where(is_new, len(self._stems) + np.cumsum(is_new) - 1, places), stems.filter(is_new)
         self._stem_ids = ragged.concatenate([self._stem_ids, *self._by_stem(new_stems)])
