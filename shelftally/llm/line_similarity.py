@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # character beyond the basic plane counts as two.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # Finding a line's minima in the aggregation costs as much as hashing a shingle, so one row brings several.
-_SHINGLES_PER_ROW = 6
+_SHINGLES_PER_ROW = 4
 # A short line is hashed in several passes, until it has about so many hashes for each bin.
 _HASHES_PER_BIN, _MAX_PASSES = 4, 16
 # A line's sketch holds the two lowest bits of so many of its MinHash values.
@@ -61,12 +61,14 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
         .withColumns({f"hash_{step}": hashes[step] for step in steps})
         .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
+        .withColumns({f"key_{step}": F.expr(f"shiftleft(bigint(bin_{step}), 32) | hash_{step}") for step in steps})
         .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
     )
 
     def least_in(number: int) -> Column:
-        own = ", ".join(f"if(bin_{step} = {number}, hash_{step}, NULL)" for step in steps)
-        return F.expr(f"min(least({own})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)")
+        # The bin leads a key, so cancelling its number puts the bin's own hashes below all others without a test.
+        keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in steps)
+        return F.expr(f"min(least({keys})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)").cast("int")
 
     values = [f"value_{number}" for number in range(bins)]
     signed = runs.groupBy("line").agg(F.expr("count_if(start = 1 AND pass = 0)"), *map(least_in, range(bins)))
@@ -80,13 +82,13 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
     """Replace a text column by the set of its shingles."""
+    # Lambdas are interpreted, so the places and the set are formed outside them, in generated code.
+    rows = _with_computed(rows, "chars", f"encode({text}, '{_ENCODING}')")
+    rows = _with_computed(rows, "starts", f"sequence(1, {_last_start(similarity)}, {_CHAR_BYTES})")
     # As a lambda's variable the bytes are passed by reference; read from a row, they are copied for every shingle.
-    starts = f"sequence(1, {_last_start(similarity)}, {_CHAR_BYTES})"
-    shingles = f"transform({starts}, start -> xxhash64({_shingle('start', similarity)}))"
-    in_a_list = f"transform(array(encode({text}, '{_ENCODING}')), chars -> {shingles})"
-    listed = rows.withColumn(text, F.explode_outer(F.expr(in_a_list)))
-    # Lambdas are interpreted, so the set is formed outside them, in generated code.
-    return listed.withColumn(name, F.explode_outer(F.array(F.array_distinct(text)))).drop(text)
+    shingles = f"transform(starts, start -> xxhash64({_shingle('start', similarity)}))"
+    rows = rows.withColumn(text, F.expr(f"explode_outer(transform(array(chars), chars -> {shingles}))"))
+    return _with_computed(rows, name, f"array_distinct({text})").drop(text, "chars", "starts")
 
 
 def parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -118,6 +120,11 @@ def are_similar(similarity: LineSimilarity) -> str:
     return f"{at_least} AND {exactly}"
 
 
+def _with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column that is computed once per row, whereas a projection may be pasted into each of its uses."""
+    return rows.withColumn(name, F.expr(f"explode_outer(array({expression}))"))
+
+
 def _densified(signed: DataFrame, values: list[str], band_rows: int) -> DataFrame:
     """Fill each empty bin from the same row of another band (after Shrivastava and Li, 2014).
 

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from shelftally.llm.line_dedup import duplicate_lines, remove_duplicate_lines
-from shelftally.llm.line_similarity import LineSimilarity, signatures
+from shelftally.llm.line_similarity import LineSimilarity, signatures, with_shingle_set
 from shelftally.llm.union_find import union_find
 from tests.builders import table_of
 from tests.llm.corpora import components, docs_of, edited, odd_rows, ordered, prose, reaches, rows_of
@@ -71,6 +71,20 @@ def test_lines_of_any_length_share_a_bucket_right_on_the_threshold(spark, shingl
     assert not any(first & second for first, second in pairwise(buckets))
 
 
+def test_a_signature_depends_only_on_the_set_of_shingles(spark):
+    cycle = prose(random.Random(5), 60)
+    turns = [(cycle * 3)[start : start + len(cycle) + 7 + start % 5] for start in range(20)]
+    signed = signatures(table_of(spark, line=range(len(turns)), text=turns), LineSimilarity())
+    assert signed.select("sketch", "buckets").distinct().count() == 1
+
+
+def test_shingle_sets_of_short_repetitive_and_long_lines(spark):
+    texts = ["", "a", "exactly8", "nine char", "=" * 500, "añadir жук " * 9, prose(random.Random(6), 5000)]
+    sets = with_shingle_set(table_of(spark, line=range(len(texts)), text=texts), "text", "set", LineSimilarity())
+    assert sets.columns == ["line", "set"]
+    assert rows_of(sets.selectExpr("line", "size(set) AS size")) == list(enumerate(map(len, map(shingles, texts))))
+
+
 def test_an_empty_table(spark):
     assert rows_of(remove_duplicate_lines(docs_of(spark, []))) == []
 
