@@ -125,8 +125,14 @@ def retail_report(
 def sql_over_feeds(
     spark: SparkSession, purchases_path: str, stock_path: str, text: str, *, infer: bool = False, strict: bool = False
 ) -> DataFrame:
-    """Run SQL over raw files, without a load, as `purchases`, `stock` and `purchases_with_area`."""
-    register_views(*read_feeds(spark, purchases_path, stock_path, infer=infer, strict=strict))
+    """Run SQL over raw files, without a load, as `purchases`, `stock` and `purchases_with_area`.
+
+    Two empty inputs are taken for landing folders before their first delivery, and so have a `feed_date`.
+    """
+    purchases, stock = read_feeds(spark, purchases_path, stock_path, infer=infer, strict=strict)
+    if "feed_date" not in stock.columns and purchases.isEmpty() and stock.isEmpty():
+        purchases, stock = _dated(purchases), _dated(stock)
+    register_views(purchases, stock)
     return run_sql(spark, text)
 
 
