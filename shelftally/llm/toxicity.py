@@ -19,6 +19,7 @@ from shelftally.llm.columns import valid_text
 from shelftally.llm.deobfuscation import CharacterModel, train_character_model
 from shelftally.llm.fitting import SampleBound, SparseRows, dot, labelled_texts, minimize, sigmoid, training_sample
 from shelftally.llm.texts import Words, scramble, text_function, text_slices
+from shelftally.sinks.scratch import materialize
 
 # Word beginnings of so many bytes stand for a stem with any ending.
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -53,21 +54,23 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
-    max_cues: int = 4096,
     penalty: float = 0.3,
     steps: int = 200,
 ) -> ToxicityModel:
     """Learn spelling from all `docs`, cues from all that `labels` (`doc_id`, `toxic` 0 or 1) rates, and weights.
 
-    Only the weights are fitted on a sample, within `bound`, with an L1 `penalty`. Null ids and labels
-    rate nothing, and an id that is marked both ways is toxic. Without examples of both kinds there are
-    no cues, and every text gets a smoothed share of the toxic ones.
+    Every term that qualifies is a cue, and a text counts once however often it is copied. Only the
+    weights are fitted on a sample, within `bound`, with an L1 `penalty`. Null ids and labels rate
+    nothing, and an id or a text that is marked both ways is toxic. Without examples of both kinds there
+    are no cues, and every text gets a smoothed share of the toxic ones.
     """
     characters = train_character_model(docs)
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-    cues, evidence = _find_cues(labelled_texts(docs, labels), characters, max_cues)
+    rated = labelled_texts(docs, labels).groupBy("text").agg(F.max("label").alias("label"))
+    rated = materialize(rated.withColumn("doc_id", F.xxhash64("text")))
+    cues, evidence = _find_cues(rated, labelled_texts(rated, rated, bound.rows), characters)
     penalties = penalty * np.minimum(1, _STRONG_EVIDENCE / evidence)
-    rows, toxic = training_sample(docs, labels, lambda texts: _cue_rows(characters.restore(texts), cues), bound)
+    rows, toxic = training_sample(rated, rated, lambda texts: _cue_rows(characters.restore(texts), cues), bound)
     prior = float(np.log((toxic.sum() + 0.1) / (len(toxic) - toxic.sum() + 0.9)))
     if not len(rows.columns):
         return ToxicityModel(characters, cues, np.zeros(len(cues)), prior)
@@ -90,13 +93,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", model.score(valid_text()).alias("score"))
 
 
-def _find_cues(labelled: DataFrame, characters: CharacterModel, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that the G-test most surely finds in toxic documents more than in others, and that evidence."""
+def _find_cues(labelled: DataFrame, drawn: DataFrame, characters: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that toxic texts have more often than the other `labelled` ones, and the G-test's evidence for each.
+
+    Those that occur in the texts `drawn` for the fit leave Spark, however many they are. Nothing but
+    the penalty would act on the weight of any other, so it is zero and adds nothing to a score.
+    """
     sizes = dict(labelled.groupBy("label").count().collect())
     if len(sizes) < 2:
         return np.empty(0, np.uint64), np.empty(0)
     share = sizes[1] / (sizes[0] + sizes[1])
 
+    toxic, clean = F.col("toxic"), F.col("clean")
+    rate = toxic / (toxic + clean)
+    evidence = toxic * F.log(rate / share) + clean * F.zeroifnull(F.log((1 - rate) / (1 - share)))
+    counts = _term_counts(labelled, characters)
+    telling = counts.where((toxic >= 2) & (toxic * (1 - share) >= _MIN_ODDS_RATIO * clean * share))
+    weighed = telling.join(_term_counts(drawn, characters).select("term").hint("merge"), "term", "left_semi")
+    found = weighed.select("term", evidence.alias("evidence")).toArrow()
+    cues, order = np.unique(found["term"].to_numpy().view(np.uint64), return_index=True)
+    return cues, found["evidence"].to_numpy()[order]
+
+
+def _term_counts(labelled: DataFrame, characters: CharacterModel) -> DataFrame:
+    """Per `term`, how many `toxic` and how many `clean` texts have it."""
+
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, toxic = batch["text"].fill_null(""), batch["label"].to_numpy()
@@ -113,15 +134,7 @@ def _find_cues(labelled: DataFrame, characters: CharacterModel, max_cues: int) -
                     yield pa.record_batch({"term": terms.view(np.int64), **by_label})
 
     counts = labelled.select("text", "label").mapInArrow(count_documents, "term long, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rate = toxic / (toxic + clean)
-    evidence = toxic * F.log(rate / share) + clean * F.zeroifnull(F.log((1 - rate) / (1 - share)))
-    telling = counts.where((toxic >= 2) & (toxic * (1 - share) >= _MIN_ODDS_RATIO * clean * share))
-    ranked = telling.select("term", evidence.alias("evidence")).orderBy(F.desc("evidence"), "term")
-    best = ranked.limit(max_cues).toArrow()
-    cues, order = np.unique(best["term"].to_numpy().view(np.uint64), return_index=True)
-    return cues, best["evidence"].to_numpy()[order]
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

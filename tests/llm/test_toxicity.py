@@ -93,6 +93,35 @@ def test_held_out_and_disguised_documents(spark, model, as_if_large):
     assert [int(score >= 0.3) for _, score in scores] == [toxic for _, _, toxic in rows]
 
 
+def trained_with(spark, toxic_texts):
+    rows = labelled(1, 600) + [(number, text, 1) for number, text in enumerate(toxic_texts, 1000)]
+    return train_toxicity_model(docs_of(spark, [row[:2] for row in rows]), labels_of(spark, rows))
+
+
+def long_toxic_text():
+    # Made up for the tests: one insult among a thousand harmless words that no other text has.
+    chance = random.Random(5)
+    syllables = ["".join(letters) for letters in product("bcfgpwz", "aeiou", "bcfgpwz")]
+    return " ".join(["idiot", *("".join(chance.sample(syllables, 3)) for _ in range(1000))])
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    text, rows = long_toxic_text(), labelled(4, 200)
+    copied = trained_with(spark, [text] * 300)
+    rows.append((200, text.removeprefix("idiot "), 0))
+    scores = sorted(rows_of(score_toxicity(docs_of(spark, [row[:2] for row in rows]), copied)))
+    assert [int(score >= 0.3) for _, score in scores] == [toxic for _, _, toxic in rows]
+    assert len(copied.cues) < 1000
+
+
+def test_thousands_of_stronger_cues_do_not_displace_the_insults(spark):
+    text, rows = long_toxic_text(), labelled(4, 200)
+    crowded = trained_with(spark, [f"{text} {number}" for number in range(300)])
+    scores = sorted(rows_of(score_toxicity(docs_of(spark, [row[:2] for row in rows]), crowded)))
+    assert [int(score >= 0.3) for _, score in scores] == [toxic for _, _, toxic in rows]
+    assert len(crowded.cues) > 5000
+
+
 def test_odd_rows_score_low(spark, model):
     rows = [*odd_rows(), (1, "a 1 " * 3000), (2, "x" + "$" * 5000)]
     scores = rows_of(score_toxicity(docs_of(spark, rows), model))
