@@ -60,7 +60,7 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines = docs.select(F.inline(F.array(split))).selectExpr("document", "posexplode_outer(lines) AS (line_no, text)")
     lines = lines.where(is_filled("text")).withColumn("line", F.xxhash64("text"))
 
-    signed = materialize(signatures(lines, similarity))
+    signed = signatures(lines, similarity)
     members = _bucket_members(signed)
     suspects = members.selectExpr("line", "true AS fuzzy").union(signed.where("copies > 1").selectExpr("line", "false"))
     found = Lookup(suspects.groupBy("line").agg(F.max("fuzzy"))).extend(lines, "line", "fuzzy")

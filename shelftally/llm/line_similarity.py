@@ -10,13 +10,17 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.operators.joins import Lookup
+from shelftally.sinks.scratch import materialize
+
 # Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
 # character beyond the basic plane counts as two.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # Finding a line's minima in the aggregation costs as much as hashing a shingle, so one row brings several.
 _SHINGLES_PER_ROW = 4
-# A short line is hashed in several passes, until it has about so many hashes for each bin.
-_HASHES_PER_BIN, _MAX_PASSES = 4, 16
+# A line is first tried with about so many hashes for each bin, which mostly fill all. This only affects speed.
+_HASHES_PER_BIN = 7
+_PASSES = 16
 # A line's sketch holds the two lowest bits of so many of its MinHash values.
 _SKETCH_VALUES = 32
 _PARITY_WORDS = 16
@@ -46,38 +50,18 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle's hash picks one of the bins,
     and each bin keeps its least hash, so a shingle costs one comparison and not one for each value.
-    Further passes over a short line fill only the bins that are still empty, since the number of the
+    Further passes over a line fill only the bins that are still empty, since the number of the
     pass leads the hash (Dahlgaard, Knudsen and Thorup, 2017).
-    """
-    bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
-    starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
-    shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
-    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
-    last_pass = f"int(least({_CHAR_BYTES * _HASHES_PER_BIN * bins} div last, {_MAX_PASSES - 1}))"
-    runs = (
-        lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
-        .withColumn("last", F.expr(_last_start(similarity)))
-        .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
-        .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
-        .withColumns({f"hash_{step}": hashes[step] for step in steps})
-        .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
-        .withColumns({f"key_{step}": F.expr(f"shiftleft(bigint(bin_{step}), 32) | hash_{step}") for step in steps})
-        .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
-    )
-
-    def least_in(number: int) -> Column:
-        # The bin leads a key, so cancelling its number puts the bin's own hashes below all others without a test.
-        keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in steps)
-        return F.expr(f"min(least({keys})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)").cast("int")
 
-    values = [f"value_{number}" for number in range(bins)]
-    signed = runs.groupBy("line").agg(F.expr("count_if(start = 1 AND pass = 0)"), *map(least_in, range(bins)))
-    sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
-    signed = signed.toDF("line", "copies", *values).withColumn("sketch", F.expr(" | ".join(sketch)))
-
-    bands = [values[first : first + similarity.band_rows] for first in range(0, bins, similarity.band_rows)]
-    buckets = F.array(*[F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)])
-    return _densified(signed, values, similarity.band_rows).withColumn("buckets", buckets).drop(*values)
+    A signature is that of all passes, and so depends on the set of shingles alone. Passes after the one
+    that fills the last bin change nothing: a line first gets as many as its length suggests, and all of
+    them if that leaves a bin empty, as it does where a line repeats itself. The result is written out.
+    """
+    wanted = _HASHES_PER_BIN * similarity.bands * similarity.band_rows
+    tried = materialize(_signed(lines, f"int(least({_CHAR_BYTES * wanted} div last, {_PASSES - 1}))", similarity))
+    marked = Lookup(tried.where("unfinished").select("line", "unfinished")).extend(lines, "line", "unfinished")
+    finished = materialize(_signed(marked.where("unfinished"), str(_PASSES - 1), similarity))
+    return tried.where("NOT unfinished").union(finished).drop("unfinished")
 
 
 def with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
@@ -120,6 +104,40 @@ def are_similar(similarity: LineSimilarity) -> str:
     return f"{at_least} AND {exactly}"
 
 
+def _signed(lines: DataFrame, last_pass: str, similarity: LineSimilarity) -> DataFrame:
+    """The signatures after the passes up to `last_pass`, marked `unfinished` where a further one could change them."""
+    bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
+    starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
+    shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
+    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
+    runs = (
+        lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
+        .withColumn("last", F.expr(_last_start(similarity)))
+        .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
+        .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
+        .withColumns({f"hash_{step}": hashes[step] for step in steps})
+        .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
+        .withColumns({f"key_{step}": F.expr(f"shiftleft(bigint(bin_{step}), 32) | hash_{step}") for step in steps})
+        .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
+    )
+
+    def least_in(number: int) -> Column:
+        # The bin leads a key, so cancelling its number puts the bin's own hashes below all others without a test.
+        keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in steps)
+        return F.expr(f"min(least({keys})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)").cast("int")
+
+    values = [f"value_{number}" for number in range(bins)]
+    copies = F.expr("count_if(start = 1 AND pass = 0)")
+    unfinished = F.expr(f"bit_count(bit_or(bins_hit)) < {bins} AND max(pass) < {_PASSES - 1}")
+    signed = runs.groupBy("line").agg(copies, unfinished, *map(least_in, range(bins)))
+    sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
+    signed = signed.toDF("line", "copies", "unfinished", *values).withColumn("sketch", F.expr(" | ".join(sketch)))
+
+    bands = [values[first : first + similarity.band_rows] for first in range(0, bins, similarity.band_rows)]
+    buckets = F.array(*[F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)])
+    return _densified(signed, values, similarity.band_rows).withColumn("buckets", buckets).drop(*values)
+
+
 def _with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column that is computed once per row, whereas a projection may be pasted into each of its uses."""
     return rows.withColumn(name, F.expr(f"explode_outer(array({expression}))"))

@@ -78,6 +78,29 @@ def test_a_signature_depends_only_on_the_set_of_shingles(spark):
     assert signed.select("sketch", "buckets").distinct().count() == 1
 
 
+def repetitive_twins():
+    chance = random.Random(7)
+    cycles = ["".join(chance.choices("abcdefghijklmnñж", k=size)) for size in (8, 20, 30, 100, 300) for _ in range(20)]
+    twins = [("-" * 40, "-" * 80), ("=" * 20, "=" * 5000), ("buy now " * 5, "buy now " * 30)]
+    return twins + [(cycle * 2, cycle * chance.randint(3, 100)) for cycle in cycles]
+
+
+def test_equal_sets_have_one_signature_at_any_length(spark, as_if_large):
+    twins = repetitive_twins()
+    assert all(shingles(short) == shingles(long) for short, long in twins)
+    texts = [line for pair in twins for line in pair]
+    lines = table_of(spark, line=[*range(len(texts))] * 2, text=texts * 2)
+    signed = sorted(rows_of(signatures(lines, LineSimilarity()), "line", "copies", "sketch", "buckets"))
+    assert [row[:2] for row in signed] == [(line, 2) for line in range(len(texts))]
+    assert [row[2:] for row in signed[::2]] == [row[2:] for row in signed[1::2]]
+
+
+def test_a_line_that_only_repeats_a_shorter_one_goes(spark):
+    twins = repetitive_twins()
+    result = remove_duplicate_lines(docs_of(spark, [(number, "\n".join(pair)) for number, pair in enumerate(twins)]))
+    assert rows_of(result, "doc_id", "text") == ordered(enumerate(short for short, _ in twins))
+
+
 def test_shingle_sets_of_short_repetitive_and_long_lines(spark):
     texts = ["", "a", "exactly8", "nine char", "=" * 500, "añadir жук " * 9, prose(random.Random(6), 5000)]
     sets = with_shingle_set(table_of(spark, line=range(len(texts)), text=texts), "text", "set", LineSimilarity())
