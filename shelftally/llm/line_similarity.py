@@ -30,13 +30,13 @@ _PARITY_WORDS = 16
 class LineSimilarity:
     """When two lines count as copies, and how hard they are searched for.
 
-    The default bands find 98.5% of the pairs that lie right on the threshold and 99.97% of those at 0.9.
+    The default bands miss about 0.02% of the pairs that lie right on the threshold, and far fewer above it.
     Candidates whose signatures hardly agree are not verified, which loses at most `sketch_loss` of the former.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 8
+    bands: int = 16
     band_rows: int = 4
     sketch_loss: float = 0.0005
 

@@ -31,7 +31,8 @@ def brute_force(rows):
     return ordered(results[row] for row in rows)
 
 
-def test_components_are_those_of_all_pairs(spark, as_if_large, written_plans):
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(bands=16, band_rows=2)])
+def test_components_are_those_of_all_pairs(spark, as_if_large, written_plans, similarity):
     chance = random.Random(2)
     footer, banner = prose(chance, 60), prose(chance, 14)
     chain = [prose(chance, 50)]
@@ -43,7 +44,7 @@ def test_components_are_those_of_all_pairs(spark, as_if_large, written_plans):
     rows = [(number, "\n".join(lines[number::120])) for number in range(120)] + odd_rows()
 
     docs = docs_of(spark, rows)
-    result = remove_duplicate_lines(docs, LineSimilarity(bands=16, band_rows=2), count_as="n_removed")
+    result = remove_duplicate_lines(docs, similarity, count_as="n_removed")
     assert result.columns == docs.columns
     assert rows_of(result, "doc_id", "text", "n_removed") == brute_force(rows)
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(written_plans))
@@ -57,7 +58,7 @@ def test_default_bands_find_nearly_all_pairs_near_the_threshold_and_no_others(sp
     removed = rows_of(duplicate_lines(docs).selectExpr("document.doc_id", "line_no", "kept.line_no AS kept_no"))
     assert 200 < len(similar) < 800
     assert set(removed) <= {(number, 1, 0) for number in similar}
-    assert len(removed) >= 0.97 * len(similar)
+    assert len(removed) >= 0.995 * len(similar)
 
 
 @pytest.mark.parametrize("shingle_count", [5, 20, 60, 140, 1000])
@@ -67,7 +68,7 @@ def test_lines_of_any_length_share_a_bucket_right_on_the_threshold(spark, shingl
     texts = whole + [line[: -shingle_count // 5] for line in whole]
     signed = signatures(table_of(spark, line=range(len(texts)), text=texts), LineSimilarity())
     buckets = [set(own) for _, own in sorted(rows_of(signed, "line", "buckets"))]
-    assert sum(bool(first & second) for first, second in zip(buckets, buckets[1000:])) >= 975
+    assert sum(bool(first & second) for first, second in zip(buckets, buckets[1000:])) >= 997
     assert not any(first & second for first, second in pairwise(buckets))
 
 
