@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.joins import hot_keys, join_lookup, join_salted, join_summary, union_all
+from shelftally.operators.packed_sets import packed, shared_count
 from shelftally.operators.ranking import highest, ranked_top_n, top_n, with_rank
 from shelftally.sinks.scratch import materialize, materialize_measured
 
@@ -47,16 +48,18 @@ def nearest_neighbours(
     signatures = materialize(_signatures(members))
     sizes = signatures.select("owner", "size")
     sized = join_summary(members, sizes, ["owner"], weight="size")
-    slices = materialize(_slices(sized, items_per_slice))
+    slices = materialize(_slices(_numbered(sized), items_per_slice))
     placed = _in_sort_orders(signatures)
     truth = materialize(_exact_neighbours(members, sizes, n, probes))
     scored = []
 
-    def graph_with(pairs: DataFrame, width: int) -> tuple[DataFrame, float]:
+    def graph_with(pairs: DataFrame, width: int, so_far: DataFrame | None = None) -> tuple[DataFrame, float]:
         untried = materialize(pairs.join(union_all(scored), ["a", "b"], "left_anti") if scored else pairs)
         scored.append(materialize(_with_similarity(untried, slices, items_per_slice)))
-        quality = F.sum(F.when(F.col("rank") <= n, F.col("similarity")))
-        graph, figures = materialize_measured(_best_of(union_all(scored), width), quality=quality)
+        # A link that has dropped out of a list can only return when the lists get longer.
+        links = _links(union_all(scored)) if so_far is None else _links(scored[-1]).unionByName(so_far.drop("rank"))
+        lists = ranked_top_n(links, highest("similarity", "b.owner"), width, ["a"])
+        graph, figures = materialize_measured(lists, quality=F.sum(F.when(F.col("rank") <= n, F.col("similarity"))))
         return graph, figures["quality"] or 0.0
 
     for widenings in count():
@@ -64,10 +67,10 @@ def nearest_neighbours(
         graph, quality = graph_with(_within_reach(placed, (n + 1) // 2 << widenings), width)
         unfilled = sizes.select("owner").join(graph.where(F.col("rank") == n).select("a.owner"), "owner", "left_anti")
         if not widenings and not unfilled.isEmpty():
-            graph, quality = graph_with(_sharing_an_item(sized, unfilled, n), width)
+            graph, quality = graph_with(_sharing_an_item(sized, unfilled, n), width, graph)
         earlier = 0.0
         while quality > earlier * (1 + min_gain):
-            earlier, (graph, quality) = quality, graph_with(_neighbours_of_neighbours(graph), width)
+            earlier, (graph, quality) = quality, graph_with(_neighbours_of_neighbours(graph), width, graph)
         best = graph.where(F.col("rank") <= n).select("a.owner", "rank", F.col("b.owner").alias("peer"), "similarity")
         if _assured_share(best, truth) >= min(min_share, 1 - 1e-9):
             return best
@@ -137,6 +140,13 @@ def _slice_count(size: Column, items_per_slice: int) -> Column:
     return F.pow(2, F.greatest(F.ceil(F.log2(size / items_per_slice)), F.lit(0))).cast("long")
 
 
+def _numbered(members: DataFrame) -> DataFrame:
+    """Replace each item by its rank in popularity, which keeps the gaps in a `packed` set small whatever the ids."""
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
+    ranked = join_summary(members, with_rank(items, highest("holders", "item")), ["item"], weight="holders")
+    return ranked.withColumn("item", F.col("rank")).select(members.columns)
+
+
 def _slices(sized: DataFrame, items_per_slice: int) -> DataFrame:
     """Each set as arrays of bounded length, cut by the hash of the item."""
     number = F.pmod(F.xxhash64("item"), _slice_count(F.col("size"), items_per_slice))
@@ -196,6 +206,8 @@ def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
 
 
 def _with_similarity(pairs: DataFrame, slices: DataFrame, items_per_slice: int) -> DataFrame:
+    """A set is shuffled once for each of its pairs, which outweighs all other traffic unless it goes packed."""
+    slices = slices.withColumn("items", packed("items"))
     few, many = (_slice_count(F.col(f"{side}.size"), items_per_slice) for side in "ab")
     busy = hot_keys(pairs.select(F.explode(F.array("a.owner", "b.owner"))), _PAIRS_PER_SALT)
     smaller = join_salted(pairs.withColumn("owner", F.col("a.owner")), slices, ["owner"], busy, salt_by="b").select(
@@ -206,12 +218,11 @@ def _with_similarity(pairs: DataFrame, slices: DataFrame, items_per_slice: int)
         F.col("items").alias("other_items"),
     )
     both = join_salted(smaller, slices, ["owner", "slice"], busy, salt_by="a")
-    shared = F.sum(F.size(F.array_intersect("items", "other_items")))
+    shared = F.sum(shared_count("other_items", "items"))
     similarity = _jaccard(shared, F.col("a.size"), F.col("b.size"))
     return both.groupBy("a", "b").agg(similarity.alias("similarity"))
 
 
-def _best_of(scored: DataFrame, n: int) -> DataFrame:
+def _links(scored: DataFrame) -> DataFrame:
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    links = scored.where(F.col("similarity") > 0).select(both_ways, "similarity")
-    return ranked_top_n(links, highest("similarity", "b.owner"), n, ["a"])
+    return scored.where(F.col("similarity") > 0).select(both_ways, "similarity")

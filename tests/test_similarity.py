@@ -2,10 +2,13 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
 from shelftally.analyses.shops import similar_shops, similar_shops_accuracy
+from shelftally.operators.joins import join_salted
+from shelftally.operators.packed_sets import packed, shared_count
 from shelftally.operators.similarity import exact_neighbours, nearest_neighbours
 from shelftally.sources import tables
 from tests import brute_force
@@ -83,3 +86,24 @@ def test_the_search_widens_until_it_meets_its_bound(spark):
         for bound in (0, 0.97)
     )
     assert hasty < 0.97 <= demanding
+
+
+def test_sets_are_shuffled_at_under_two_bytes_an_item_whatever_the_ids(members):
+    far_apart = members.selectExpr("owner", "xxhash64(item) AS item")
+    with mock.patch("shelftally.operators.similarity.join_salted", wraps=join_salted) as join:
+        found = in_order(nearest_neighbours(far_apart, 5))
+    sets = as_sets(far_apart)
+    assert share_of_best(found, sets) > 0.9
+    shuffled = in_order(join.call_args.args[1].selectExpr("sum(octet_length(string(items)))"))
+    assert shuffled[0][0] < 2 * sum(map(len, sets.values()))
+
+
+def test_packed_sets_share_what_plain_ones_do(spark):
+    chance = random.Random(12)
+    edges = [2**bits + step for bits in range(0, 63, 7) for step in (-1, 0, 1)] + [2**63 - 1]
+    sets = [[edge] for edge in edges] + [chance.sample(edges, 9), edges]
+    sets += [chance.sample(range(span), 100) for span in (100, 300, 20_000)]
+    pairs = [(one, other) for one in sets for other in sets]
+    table = table_of(spark, **dict(zip(("one", "other"), zip(*pairs))))
+    counts = table.withColumns({name: packed(name) for name in table.columns}).select(shared_count("one", "other"))
+    assert in_order(counts) == [(len(set(one) & set(other)),) for one, other in pairs]
