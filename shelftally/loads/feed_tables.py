@@ -31,10 +31,14 @@ class FeedTable(ABC):
         self._table = tables.loaded_table(spark, folder, self.name)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Fill a new table with days that are typed already. An existing table is left as it is."""
+        """Fill a new table with days that are typed already. An existing table is left as it is.
+
+        The rows may come in any order. They are dealt out by day in parts of even size, so that no task
+        has to sort a whole split of compressed input in memory, or write a file for every day.
+        """
         if not self._table.exists():
             rows = quarantine.route(rows.withColumn("line", F.lit(None)), is_faulty=F.lit(False))
-            self._table.replace(rows, rebalance=False)
+            self._table.replace(rows)
 
     def load(self, landing: str, days_per_update: int = DAYS_PER_UPDATE) -> list[Delivery]:
         """Add new days and replace resent ones whole; return the deliveries that were loaded.

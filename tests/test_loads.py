@@ -19,6 +19,7 @@ from shelftally.loads.feed_tables import PurchaseTable
 from shelftally.loads.shop_sales import DailyShopSales
 from shelftally.loads.validation import check_purchase_lines, check_stock_lines, write_checked
 from shelftally.plans.expected import expected_sql
+from shelftally.session import changed_settings
 from shelftally.sources import tables
 from tests.builders import (
     Stopped,
@@ -219,3 +220,17 @@ def test_a_product_repeats_only_within_a_delivery_and_after_a_sound_line(spark,
         "quantity,product_id": "unexpected_header",
         "6,1": "repeated_product",
     }
+
+
+def test_no_task_sorts_a_whole_input_split_to_start_a_table(spark, tmp_path):
+    one_split = purchases_of(spark, [sale(number, on=number % 20) for number in range(4000)]).coalesce(1)
+    table = PurchaseTable(spark, str(tmp_path))
+    small_parts = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with changed_settings(spark, small_parts):
+        table.start_from(one_split)
+    rows_by_task = bag(table.read().select(F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)))
+    assert max(rows_by_task.values()) < 2000
+    assert table.read().select(one_split.columns).exceptAll(one_split).isEmpty() and rows_by_task.total() == 4000
