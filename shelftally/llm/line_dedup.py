@@ -23,7 +23,7 @@ from shelftally.operators.joins import Lookup, as_lookup, hot_keys, join_salted,
 from shelftally.sinks.scratch import materialize
 
 _LINES_PER_BLOCK = 256
-# In a bucket of more lines than this, their parity bitmaps cost less than the pairs that they rule out.
+# Where more lines than this lie outside a bucket's largest component, sets are built per line instead of per pair.
 _CROWD_LINES = 16
 
 
@@ -107,29 +107,28 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSi
     pairs = likely.selectExpr("line AS a", "leader.line AS b").distinct()
     busy_leaders = hot_keys(pairs.select("b"), _LINES_PER_BLOCK)
     pairs = pairs.join(texts.toDF("a", "a_text").hint("merge"), "a")
-    pairs = join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a")
-    for end in "ab":
-        pairs = with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
-    return pairs.where(are_similar(similarity))
+    return _verified(join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a"), similarity)
 
 
 def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Hold the lines outside each bucket's largest component against the bucket's lines of other components.
 
     Both sides of a large bucket are cut into blocks, and every two blocks meet under a key of their
-    own. The similarity is part of the join, so only links between roots come out.
+    own. Sketches and parities rule out most pairs within the join, so that most lines never need their
+    set of shingles. In a crowded bucket the exact test is part of the join too, and only links come out.
     """
     parts = followers.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
     divided = parts.groupBy("bucket").agg(
         F.max_by("root", "lines").alias("largest"),
         F.sum("lines").alias("size"),
+        (F.sum("lines") - F.max("lines") > _CROWD_LINES).alias("crowded"),
         F.ceil((F.sum("lines") - F.max("lines")) / _LINES_PER_BLOCK).alias("a_blocks"),
         F.ceil(F.sum("lines") / _LINES_PER_BLOCK).alias("b_blocks"),
     )
     members = join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size")
     members = materialize(members.join(texts.hint("merge"), "line"))
-    crowded = spread(members.where(F.col("size") > _CROWD_LINES), "line").select("line", "text").distinct()
-    members = Lookup(parity_bitmaps(crowded, similarity)).extend(members, "line", "parity")
+    parities = Lookup(parity_bitmaps(spread(members, "line").select("line", "text").distinct(), similarity))
+    members = parities.extend(members, "line", "parity", "shingles")
     tile = ["bucket", "a_block", "b_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -141,7 +140,9 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
             f"root = largest AS {own}_in_largest",
             f"sketch AS {own}_sketch",
             f"parity AS {own}_parity",
-            "text",
+            f"shingles AS {own}_shingles",
+            f"if(crowded, NULL, text) AS {own}_text",
+            "if(crowded, text, '') AS text",
         )
         return with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
 
@@ -150,6 +151,15 @@ def _links_across_components(followers: DataFrame, texts: DataFrame, similarity:
         "(b_in_largest OR a < b)",
         sketches_agree("a_sketch", "b_sketch", similarity),
         parities_allow(similarity),
-        are_similar(similarity),
+        f"(a_text IS NOT NULL OR {are_similar(similarity)})",
     ]
-    return met.where(" AND ".join(cheapest_first)).select("a", "b").distinct()
+    # A link that the join has verified goes on with two empty texts, which pass again at no cost.
+    pairs = met.where(" AND ".join(cheapest_first)).select("a", "b", "a_text", "b_text").fillna("")
+    return _verified(pairs, similarity).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs whose `a_text` and `b_text` reach the threshold."""
+    for end in "ab":
+        pairs = with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
+    return pairs.where(are_similar(similarity))

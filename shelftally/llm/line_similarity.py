@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.joins import Lookup
+from shelftally.session import changed_settings
 from shelftally.sinks.scratch import materialize
 
 # Shingles are cut from UTF-16 bytes, where any place is reached in constant time. As in Java, a
@@ -24,6 +25,8 @@ _PASSES = 16
 # A line's sketch holds the two lowest bits of so many of its MinHash values.
 _SKETCH_VALUES = 32
 _PARITY_WORDS = 16
+# The JVM only interprets a method of more bytes than this; told so, Spark generates smaller ones for that stage.
+_COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
@@ -57,11 +60,22 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     that fills the last bin change nothing: a line first gets as many as its length suggests, and all of
     them if that leaves a bin empty, as it does where a line repeats itself. The result is written out.
     """
-    wanted = _HASHES_PER_BIN * similarity.bands * similarity.band_rows
-    tried = materialize(_signed(lines, f"int(least({_CHAR_BYTES * wanted} div last, {_PASSES - 1}))", similarity))
-    marked = Lookup(tried.where("unfinished").select("line", "unfinished")).extend(lines, "line", "unfinished")
-    finished = materialize(_signed(marked.where("unfinished"), str(_PASSES - 1), similarity))
-    return tried.where("NOT unfinished").union(finished).drop("unfinished")
+    values = _value_names(similarity)
+    suggested = f"int(least({_CHAR_BYTES * _HASHES_PER_BIN * len(values)} div last, {_PASSES - 1}))"
+    tried = _minima(_hashed(lines, suggested, similarity), similarity)
+    # Filling empty bins is costly, so the few lines that have any keep their values and go through it later.
+    tried = tried.withColumn("sparse", F.when(F.expr("empty != 0 AND NOT unfinished"), F.array(*values)))
+    with changed_settings(lines.sparkSession, _COMPILABLE_CODE):
+        tried = materialize(_banded(tried, similarity))
+
+    marked = Lookup(tried.where("unfinished").select("line", "empty")).extend(lines, "line", "empty")
+    runs = _hashed(marked.dropna(subset="empty"), str(_PASSES - 1), similarity, "empty")
+    retried = _minima(runs.where(f"pass <= {suggested} OR bins_hit & empty != 0"), similarity)
+    unpacked = [f"sparse[{place}] AS {value}" for place, value in enumerate(values)]
+    rest = retried.union(tried.dropna(subset="sparse").selectExpr("*", *unpacked).select(retried.columns))
+    rest = _densified(rest.drop("empty", "unfinished"), values, similarity.band_rows)
+    finished = materialize(_banded(rest, similarity))
+    return tried.where("empty = 0").select(finished.columns).union(finished)
 
 
 def with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimilarity) -> DataFrame:
@@ -76,11 +90,12 @@ def with_shingle_set(rows: DataFrame, text: str, name: str, similarity: LineSimi
 
 
 def parity_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `line`, a bitmap in which each distinct shingle flips one bit."""
+    """Per `line`, a `parity` bitmap in which each distinct shingle flips one bit, and the number of its `shingles`."""
     shingles = with_shingle_set(texts, "text", "set", similarity).selectExpr("line", "explode_outer(set) AS shingle")
     word, bit = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     words = [F.expr(f"bit_xor(if(word = {number}, bit, 0L))") for number in range(_PARITY_WORDS)]
-    return shingles.selectExpr("line", word, bit).groupBy("line").agg(F.array(*words).alias("parity"))
+    by_line = shingles.selectExpr("line", word, bit).groupBy("line")
+    return by_line.agg(F.array(*words).alias("parity"), F.count("*").alias("shingles"))
 
 
 def sketches_agree(a: str, b: str, similarity: LineSimilarity) -> str:
@@ -94,7 +109,7 @@ def sketches_agree(a: str, b: str, similarity: LineSimilarity) -> str:
 def parities_allow(similarity: LineSimilarity) -> str:
     """Shared shingles cancel, so two bitmaps differ in no more bits than their sets do in shingles."""
     differing = " + ".join(f"bit_count(a_parity[{word}] ^ b_parity[{word}])" for word in range(_PARITY_WORDS))
-    return f"coalesce({_may_differ_in(differing, similarity)}, true)"
+    return _may_differ_in(differing, similarity, sizes="a_shingles + b_shingles")
 
 
 def are_similar(similarity: LineSimilarity) -> str:
@@ -104,14 +119,15 @@ def are_similar(similarity: LineSimilarity) -> str:
     return f"{at_least} AND {exactly}"
 
 
-def _signed(lines: DataFrame, last_pass: str, similarity: LineSimilarity) -> DataFrame:
-    """The signatures after the passes up to `last_pass`, marked `unfinished` where a further one could change them."""
+def _hashed(lines: DataFrame, last_pass: str, similarity: LineSimilarity, *kept: str) -> DataFrame:
+    """A row for each run of a few shingles and each pass up to `last_pass`, with their keys and the `bins_hit`."""
     bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
     starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
     shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
     hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
-    runs = (
-        lines.selectExpr(f"inline(array(struct(line, coalesce(encode(text, '{_ENCODING}'), X'') AS chars)))")
+    return (
+        lines.selectExpr("line", *kept, f"coalesce(encode(text, '{_ENCODING}'), X'') AS chars")
+        .selectExpr("inline(array(struct(*)))")
         .withColumn("last", F.expr(_last_start(similarity)))
         .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
         .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
@@ -121,21 +137,35 @@ def _signed(lines: DataFrame, last_pass: str, similarity: LineSimilarity) -> Dat
         .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, bin_{step})" for step in steps)))
     )
 
+
+def _minima(runs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line, each bin's value, the `sketch`, a bitmap of the `empty` bins, and whether it is `unfinished`."""
+
     def least_in(number: int) -> Column:
         # The bin leads a key, so cancelling its number puts the bin's own hashes below all others without a test.
-        keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in steps)
+        keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in range(_SHINGLES_PER_ROW))
         return F.expr(f"min(least({keys})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)").cast("int")
 
-    values = [f"value_{number}" for number in range(bins)]
+    values = _value_names(similarity)
     copies = F.expr("count_if(start = 1 AND pass = 0)")
-    unfinished = F.expr(f"bit_count(bit_or(bins_hit)) < {bins} AND max(pass) < {_PASSES - 1}")
-    signed = runs.groupBy("line").agg(copies, unfinished, *map(least_in, range(bins)))
+    empty = F.expr(f"bit_or(bins_hit) ^ shiftrightunsigned(-1L, {64 - len(values)})")
+    unfinished = (empty != 0) & (F.max("pass") < _PASSES - 1)
+    signed = runs.groupBy("line").agg(copies, empty, unfinished, *map(least_in, range(len(values))))
     sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
-    signed = signed.toDF("line", "copies", "unfinished", *values).withColumn("sketch", F.expr(" | ".join(sketch)))
+    signed = signed.toDF("line", "copies", "empty", "unfinished", *values)
+    return signed.withColumn("sketch", F.expr(" | ".join(sketch)))
+
+
+def _banded(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace the values by the `buckets` of their bands."""
+    values = _value_names(similarity)
+    bands = [values[first : first + similarity.band_rows] for first in range(0, len(values), similarity.band_rows)]
+    buckets = F.array(*[F.expr(f"xxhash64({number}, {', '.join(band)})") for number, band in enumerate(bands)])
+    return signed.withColumn("buckets", buckets).drop(*values)
+
 
-    bands = [values[first : first + similarity.band_rows] for first in range(0, bins, similarity.band_rows)]
-    buckets = F.array(*[F.xxhash64(F.lit(number), *band) for number, band in enumerate(bands)])
-    return _densified(signed, values, similarity.band_rows).withColumn("buckets", buckets).drop(*values)
+def _value_names(similarity: LineSimilarity) -> list[str]:
+    return [f"value_{number}" for number in range(similarity.bands * similarity.band_rows)]
 
 
 def _with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
@@ -157,10 +187,10 @@ def _densified(signed: DataFrame, values: list[str], band_rows: int) -> DataFram
     return signed
 
 
-def _may_differ_in(shingles: str, similarity: LineSimilarity) -> str:
+def _may_differ_in(shingles: str, similarity: LineSimilarity, sizes: str = "size(a_set) + size(b_set)") -> str:
     """Whether sets that differ in so many shingles reach the threshold; in whole numbers, to avoid rounding."""
     millionths = round(similarity.threshold * 1_000_000)
-    return f"{1_000_000 + millionths}L * ({shingles}) <= {1_000_000 - millionths}L * (size(a_set) + size(b_set))"
+    return f"{1_000_000 + millionths}L * ({shingles}) <= {1_000_000 - millionths}L * ({sizes})"
 
 
 def _last_start(similarity: LineSimilarity) -> str:

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from shelftally.llm.line_dedup import duplicate_lines, remove_duplicate_lines
+from shelftally.llm.line_dedup import _links_across_components, duplicate_lines, remove_duplicate_lines
 from shelftally.llm.line_similarity import LineSimilarity, signatures, with_shingle_set
 from shelftally.llm.union_find import union_find
 from tests.builders import table_of
@@ -96,6 +96,29 @@ def test_equal_sets_have_one_signature_at_any_length(spark, as_if_large):
     assert [row[2:] for row in signed[::2]] == [row[2:] for row in signed[1::2]]
 
 
+def test_the_first_signing_of_all_lines_does_not_fill_empty_bins(spark, written_plans):
+    texts = ["short", "nine char", "=" * 500, prose(random.Random(8), 300)]
+    signed = signatures(table_of(spark, line=range(len(texts)), text=texts), LineSimilarity())
+    assert not re.search(r"if \(isnull\(value_", written_plans[0])
+    assert re.search(r"if \(isnull\(value_", written_plans[-1])
+    assert signed.selectExpr("explode(buckets)").distinct().count() == 16 * signed.count() == 16 * len(texts)
+
+
+@pytest.mark.parametrize("size", [12, 60])
+def test_the_links_of_a_quiet_and_of_a_crowded_bucket_are_exact(spark, size):
+    chance = random.Random(9)
+    # The long lines have more differing shingles than a parity bitmap can tell.
+    short, long = prose(chance, 60), prose(chance, 1500)
+    lines = [edited(chance, short, 1 + number % 4) for number in range(size // 2)]
+    lines += [edited(chance, long, 1 + number % 4 * 60) for number in range(size // 2)]
+    texts = table_of(spark, line=range(size), text=lines)
+    members = texts.selectExpr("0L AS bucket", "line", "0L AS sketch", "line AS root")
+    sets = list(map(shingles, lines))
+    expected = [(a, b) for a, b in combinations(range(size), 2) if reaches(sets[a], sets[b])]
+    links = rows_of(_links_across_components(members, texts, LineSimilarity()))
+    assert expected and sorted(tuple(sorted(link)) for link in links) == expected
+
+
 def test_a_line_that_only_repeats_a_shorter_one_goes(spark):
     twins = repetitive_twins()
     result = remove_duplicate_lines(docs_of(spark, [(number, "\n".join(pair)) for number, pair in enumerate(twins)]))
