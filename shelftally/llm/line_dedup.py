@@ -23,8 +23,11 @@ from shelftally.operators.joins import Lookup, as_lookup, hot_keys, join_salted,
 from shelftally.sinks.scratch import materialize
 
 _LINES_PER_BLOCK = 256
-# Where more lines than this lie outside a bucket's largest component, sets are built per line instead of per pair.
-_CROWD_LINES = 16
+# Where a bucket has more likely pairs than this for each of its lines, sets are built per line instead of per pair.
+_CROWD_PAIRS = 4
+_BUCKETS_PER_LIST, _FEWEST_LISTS = 1 << 15, 1024
+# A bucket is large if it holds several of a sample of one line in so many. This only affects speed.
+_SAMPLE_STEP, _LARGE_IN_SAMPLE = 256, 8
 
 
 def remove_duplicate_lines(
@@ -61,7 +64,7 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     lines = lines.where(is_filled("text")).withColumn("line", F.xxhash64("text"))
 
     signed = signatures(lines, similarity)
-    members = _bucket_members(signed)
+    members = _bucket_members(signed, similarity.bands)
     suspects = members.selectExpr("line", "true AS fuzzy").union(signed.where("copies > 1").selectExpr("line", "false"))
     found = Lookup(suspects.groupBy("line").agg(F.max("fuzzy"))).extend(lines, "line", "fuzzy")
     found = materialize(found.dropna(subset="fuzzy").withColumn("text", F.when(F.col("fuzzy"), F.col("text"))))
@@ -79,11 +82,24 @@ def is_filled(text: str) -> Column:
     return (F.ascii(text) > ord(" ")) | F.col(text).rlike(r"\S")
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
-    """Each `line` of every `bucket` that holds several, with its `copies` and `sketch`."""
+def _bucket_members(signed: DataFrame, bands: int) -> DataFrame:
+    """Each `line` of every `bucket` that holds several, with its `copies` and `sketch`.
+
+    Nearly all buckets hold one line, and are not worth a group each. They travel in lists, where sorting
+    puts repeats side by side. Large buckets, which would swell a list, are already known to be shared.
+    """
     entries = signed.select("line", "copies", "sketch", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(join_summary(entries, shared, ["bucket"], weight="size").drop("size"))
+    sample = entries.where(F.xxhash64("line") % _SAMPLE_STEP == 0)
+    estimates = sample.groupBy("bucket").agg((F.count("*") * _SAMPLE_STEP).alias("size"))
+    large = Lookup(estimates.where(F.col("size") >= _LARGE_IN_SAMPLE * _SAMPLE_STEP))
+    others = large.extend(entries.select("bucket", "line"), "bucket", "size").where("size IS NULL")
+
+    list_no = F.pmod("bucket", F.lit(max(signed.count() * bands // _BUCKETS_PER_LIST, _FEWEST_LISTS)))
+    lists = others.groupBy(list_no).agg(F.collect_list("bucket").alias("buckets"))
+    lists = lists.selectExpr("explode(array(sort_array(buckets))) AS buckets")
+    adjacent = lists.selectExpr("inline_outer(arrays_zip(buckets, slice(buckets, 2, size(buckets)))) AS (bucket, next)")
+    small = adjacent.where("bucket = next").groupBy("bucket").agg((F.count("*") + 1).alias("size"))
+    return materialize(join_summary(entries, small.union(large.rows), ["bucket"], weight="size").drop("size"))
 
 
 def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> Lookup:
@@ -104,62 +120,70 @@ def _component_roots(members: DataFrame, texts: DataFrame, similarity: LineSimil
 
 def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     likely = followers.where(sketches_agree("sketch", "leader.sketch", similarity))
-    pairs = likely.selectExpr("line AS a", "leader.line AS b").distinct()
-    busy_leaders = hot_keys(pairs.select("b"), _LINES_PER_BLOCK)
-    pairs = pairs.join(texts.toDF("a", "a_text").hint("merge"), "a")
-    return _verified(join_salted(pairs, texts.toDF("b", "b_text"), ["b"], busy_leaders, salt_by="a"), similarity)
+    links = _verified(likely.selectExpr("line AS a_line", "leader.line AS b_line"), texts, similarity)
+    return links.selectExpr("a_line AS a", "b_line AS b")
 
 
 def _links_across_components(followers: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Hold the lines outside each bucket's largest component against the bucket's lines of other components.
 
-    Both sides of a large bucket are cut into blocks, and every two blocks meet under a key of their
-    own. Sketches and parities rule out most pairs within the join, so that most lines never need their
-    set of shingles. In a crowded bucket the exact test is part of the join too, and only links come out.
+    Sketches and parities rule out most pairs, and the rest are verified once, however many buckets they
+    share. In a bucket crowded with likely pairs the exact test is part of the join, and only links come out.
     """
     parts = followers.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
     divided = parts.groupBy("bucket").agg(
         F.max_by("root", "lines").alias("largest"),
         F.sum("lines").alias("size"),
-        (F.sum("lines") - F.max("lines") > _CROWD_LINES).alias("crowded"),
         F.ceil((F.sum("lines") - F.max("lines")) / _LINES_PER_BLOCK).alias("a_blocks"),
         F.ceil(F.sum("lines") / _LINES_PER_BLOCK).alias("b_blocks"),
     )
-    members = join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size")
-    members = materialize(members.join(texts.hint("merge"), "line"))
-    parities = Lookup(parity_bitmaps(spread(members, "line").select("line", "text").distinct(), similarity))
-    members = parities.extend(members, "line", "parity", "shingles")
+    members = materialize(join_summary(followers, divided.where("a_blocks > 0"), ["bucket"], weight="size"))
+    texts = materialize(texts.join(members.select("line").distinct().hint("merge"), "line"))
+    members = Lookup(parity_bitmaps(spread(texts, "line"), similarity)).extend(members, "line", "parity", "shingles")
+
+    load = _likely_pairs(members, similarity).groupBy("bucket").agg(F.count("*"), F.max("a_size"))
+    members = join_summary(members.drop("size"), load.toDF("bucket", "pairs", "size"), ["bucket"], weight="size")
+    members, is_crowded = materialize(members), F.col("pairs") > _CROWD_PAIRS * F.col("size")
+    quiet = _likely_pairs(members.where(~is_crowded), similarity).select("a", "b", "a_line", "b_line")
+    crowded = _likely_pairs(members.where(is_crowded).join(texts.hint("merge"), "line"), similarity, exact=True)
+    return _verified(quiet, texts, similarity).select("a", "b").union(crowded.select("a", "b")).distinct()
+
+
+def _likely_pairs(members: DataFrame, similarity: LineSimilarity, exact: bool = False) -> DataFrame:
+    """The pairs across a bucket's components that sketches and parities allow, and if `exact` their `text` too.
+
+    Both sides of a large bucket are cut into blocks, and every two blocks meet under a key of their own.
+    """
     tile = ["bucket", "a_block", "b_block"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.selectExpr(
-            "bucket",
+            "*",
             f"pmod(line, {own}_blocks) AS {own}_block",
             f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
             f"root AS {own}",
             f"root = largest AS {own}_in_largest",
-            f"sketch AS {own}_sketch",
-            f"parity AS {own}_parity",
-            f"shingles AS {own}_shingles",
-            f"if(crowded, NULL, text) AS {own}_text",
-            "if(crowded, text, '') AS text",
+            *[f"{name} AS {own}_{name}" for name in ("line", "size", "sketch", "parity", "shingles")],
         )
-        return with_shingle_set(spread(placed, *tile), "text", f"{own}_set", similarity)
+        placed = spread(placed, *tile)
+        return with_shingle_set(placed, "text", f"{own}_set", similarity) if exact else placed
 
     met = dealt(members.where("root != largest"), "a", "b").join(dealt(members, "b", "a").hint("merge"), tile)
     cheapest_first = [
         "(b_in_largest OR a < b)",
         sketches_agree("a_sketch", "b_sketch", similarity),
         parities_allow(similarity),
-        f"(a_text IS NOT NULL OR {are_similar(similarity)})",
+        are_similar(similarity) if exact else "true",
     ]
-    # A link that the join has verified goes on with two empty texts, which pass again at no cost.
-    pairs = met.where(" AND ".join(cheapest_first)).select("a", "b", "a_text", "b_text").fillna("")
-    return _verified(pairs, similarity).select("a", "b").distinct()
+    return met.where(" AND ".join(cheapest_first))
 
 
-def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose `a_text` and `b_text` reach the threshold."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct pairs whose `a_line` and `b_line` reach the threshold."""
+    pairs = materialize(pairs.distinct())
+    busy_lines = hot_keys(pairs.select("b_line"), _LINES_PER_BLOCK)
+    pairs = pairs.join(texts.toDF("a_line", "a_text").hint("merge"), "a_line")
+    pairs = join_salted(pairs, texts.toDF("b_line", "b_text"), ["b_line"], busy_lines, salt_by="a_line")
     for end in "ab":
         pairs = with_shingle_set(pairs, f"{end}_text", f"{end}_set", similarity)
     return pairs.where(are_similar(similarity))

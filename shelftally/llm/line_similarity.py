@@ -64,17 +64,16 @@ def signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     suggested = f"int(least({_CHAR_BYTES * _HASHES_PER_BIN * len(values)} div last, {_PASSES - 1}))"
     tried = _minima(_hashed(lines, suggested, similarity), similarity)
     # Filling empty bins is costly, so the few lines that have any keep their values and go through it later.
-    tried = tried.withColumn("sparse", F.when(F.expr("empty != 0 AND NOT unfinished"), F.array(*values)))
-    with changed_settings(lines.sparkSession, _COMPILABLE_CODE):
-        tried = materialize(_banded(tried, similarity))
+    tried = tried.withColumn("sparse", F.expr("if(empty != 0 AND NOT unfinished, minima, NULL)"))
+    tried = materialize(_banded(tried, similarity))
 
     marked = Lookup(tried.where("unfinished").select("line", "empty")).extend(lines, "line", "empty")
     runs = _hashed(marked.dropna(subset="empty"), str(_PASSES - 1), similarity, "empty")
-    retried = _minima(runs.where(f"pass <= {suggested} OR bins_hit & empty != 0"), similarity)
-    unpacked = [f"sparse[{place}] AS {value}" for place, value in enumerate(values)]
-    rest = retried.union(tried.dropna(subset="sparse").selectExpr("*", *unpacked).select(retried.columns))
-    rest = _densified(rest.drop("empty", "unfinished"), values, similarity.band_rows)
-    finished = materialize(_banded(rest, similarity))
+    runs = runs.withColumn("bins_hit", F.expr(f"if(pass <= {suggested}, bins_hit, bins_hit & nvl(empty, 0))"))
+    retried = _minima(runs.where("bins_hit != 0"), similarity).select("line", "copies", "sketch", "minima")
+    rest = materialize(retried.union(tried.dropna(subset="sparse").select("line", "copies", "sketch", "sparse")))
+    with changed_settings(lines.sparkSession, _COMPILABLE_CODE):
+        finished = materialize(_banded(_densified(rest, values, similarity.band_rows), similarity))
     return tried.where("empty = 0").select(finished.columns).union(finished)
 
 
@@ -120,17 +119,25 @@ def are_similar(similarity: LineSimilarity) -> str:
 
 
 def _hashed(lines: DataFrame, last_pass: str, similarity: LineSimilarity, *kept: str) -> DataFrame:
-    """A row for each run of a few shingles and each pass up to `last_pass`, with their keys and the `bins_hit`."""
+    """A row for each run of a few shingles and each pass up to `last_pass`, with their keys and the `bins_hit`.
+
+    Cutting a shingle out of its line is the costly part, so it happens once for all `copies` and all passes.
+    """
     bins, steps = similarity.bands * similarity.band_rows, range(_SHINGLES_PER_ROW)
     starts = [f"start + {_CHAR_BYTES * step}" for step in steps]
     shingles = [_shingle(f"if({start} > last, last, {start})", similarity) for start in starts]
-    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(pass, {shingle}), 5)") for shingle in shingles]
+    codes = ", ".join(f"hash({shingles[step]}) AS code_{step}" for step in steps)
+    hashes = [F.expr(f"shiftleft(pass, 27) | shiftrightunsigned(hash(code_{step} ^ pass), 5)") for step in steps]
     return (
-        lines.selectExpr("line", *kept, f"coalesce(encode(text, '{_ENCODING}'), X'') AS chars")
-        .selectExpr("inline(array(struct(*)))")
-        .withColumn("last", F.expr(_last_start(similarity)))
-        .withColumn("pass", F.expr(f"explode(sequence(0, {last_pass}))"))
+        lines.groupBy("line")
+        .agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("text", *kept)])
+        .selectExpr("line", "copies", *kept, f"coalesce(encode(text, '{_ENCODING}'), X'') AS chars")
+        .selectExpr("line", "copies", *kept, "explode(array(chars)) AS chars")
+        .withColumn("last", F.expr(f"explode(array({_last_start(similarity)}))"))
+        .withColumn("passes", F.expr(f"explode(array(sequence(0, {last_pass})))"))
         .withColumn("start", F.expr(f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW}))"))
+        .selectExpr("*", f"inline(array(struct({codes})))")
+        .withColumn("pass", F.explode("passes"))
         .withColumns({f"hash_{step}": hashes[step] for step in steps})
         .withColumns({f"bin_{step}": F.expr(f"shiftright((hash_{step} & 65535) * {bins}, 16)") for step in steps})
         .withColumns({f"key_{step}": F.expr(f"shiftleft(bigint(bin_{step}), 32) | hash_{step}") for step in steps})
@@ -139,29 +146,31 @@ def _hashed(lines: DataFrame, last_pass: str, similarity: LineSimilarity, *kept:
 
 
 def _minima(runs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line, each bin's value, the `sketch`, a bitmap of the `empty` bins, and whether it is `unfinished`."""
+    """Per line, the bins' `minima`, the `sketch`, a bitmap of the `empty` bins, and whether it is `unfinished`."""
 
     def least_in(number: int) -> Column:
         # The bin leads a key, so cancelling its number puts the bin's own hashes below all others without a test.
         keys = ", ".join(f"key_{step} ^ {number << 32}L" for step in range(_SHINGLES_PER_ROW))
         return F.expr(f"min(least({keys})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) != 0)").cast("int")
 
-    values = _value_names(similarity)
-    copies = F.expr("count_if(start = 1 AND pass = 0)")
-    empty = F.expr(f"bit_or(bins_hit) ^ shiftrightunsigned(-1L, {64 - len(values)})")
+    bins = similarity.bands * similarity.band_rows
+    empty = F.expr(f"bit_or(bins_hit) ^ shiftrightunsigned(-1L, {64 - bins})")
     unfinished = (empty != 0) & (F.max("pass") < _PASSES - 1)
-    signed = runs.groupBy("line").agg(copies, empty, unfinished, *map(least_in, range(len(values))))
-    sketch = [f"shiftleft(nvl({value}, 0) & 3L, {2 * place})" for place, value in enumerate(values[:_SKETCH_VALUES])]
-    signed = signed.toDF("line", "copies", "empty", "unfinished", *values)
-    return signed.withColumn("sketch", F.expr(" | ".join(sketch)))
+    signed = runs.groupBy("line").agg(F.max("copies"), empty, unfinished, F.array(*map(least_in, range(bins))))
+    signed = signed.toDF("line", "copies", "empty", "unfinished", "minima")
+    # Each generator starts a new method in the generated code; the JVM would not compile one of the combined size.
+    signed = signed.withColumn("minima", F.explode(F.array("minima")))
+    places = range(min(bins, _SKETCH_VALUES))
+    sketch = " | ".join(f"shiftleft(nvl(get(minima, {place}), 0) & 3L, {2 * place})" for place in places)
+    return _with_computed(signed, "sketch", sketch)
 
 
 def _banded(signed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace the values by the `buckets` of their bands."""
-    values = _value_names(similarity)
+    """Replace the `minima` by the `buckets` of their bands."""
+    values = [f"get(minima, {place})" for place in range(similarity.bands * similarity.band_rows)]
     bands = [values[first : first + similarity.band_rows] for first in range(0, len(values), similarity.band_rows)]
     buckets = F.array(*[F.expr(f"xxhash64({number}, {', '.join(band)})") for number, band in enumerate(bands)])
-    return signed.withColumn("buckets", buckets).drop(*values)
+    return signed.withColumn("buckets", F.explode(F.array(buckets))).drop("minima")
 
 
 def _value_names(similarity: LineSimilarity) -> list[str]:
@@ -178,13 +187,12 @@ def _densified(signed: DataFrame, values: list[str], band_rows: int) -> DataFram
 
     Each row looks round the bands with its own stride, so that a short line's bands still differ.
     """
-    # The generator starts a new method in the generated code; the JVM would not compile one of the combined size.
-    signed, distance = signed.selectExpr("inline(array(struct(*)))"), band_rows
+    signed, distance = signed.withColumns({value: F.get("minima", at) for at, value in enumerate(values)}), band_rows
     while distance < len(values):
         lenders = [values[(own + distance * (own % band_rows * 2 + 1)) % len(values)] for own in range(len(values))]
         filled = {own: F.expr(f"if({own} IS NULL, {other}, {own})") for own, other in zip(values, lenders)}
         signed, distance = signed.withColumns(filled), 2 * distance
-    return signed
+    return signed.withColumn("minima", F.array(*values)).drop(*values)
 
 
 def _may_differ_in(shingles: str, similarity: LineSimilarity, sizes: str = "size(a_set) + size(b_set)") -> str:

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from shelftally.llm.line_dedup import _links_across_components, duplicate_lines, remove_duplicate_lines
+from shelftally.llm.line_dedup import _bucket_members, _links_across_components, duplicate_lines, remove_duplicate_lines
 from shelftally.llm.line_similarity import LineSimilarity, signatures, with_shingle_set
 from shelftally.llm.union_find import union_find
 from tests.builders import table_of
@@ -104,6 +104,25 @@ def test_the_first_signing_of_all_lines_does_not_fill_empty_bins(spark, written_
     assert signed.selectExpr("explode(buckets)").distinct().count() == 16 * signed.count() == 16 * len(texts)
 
 
+def test_a_shingle_is_cut_once_for_all_copies_and_passes(spark, written_plans):
+    signed = signatures(table_of(spark, line=[1, 1, 2], text=["a repeated line"] * 2 + ["another"]), LineSimilarity())
+    assert sorted(rows_of(signed, "line", "copies")) == [(1, 2), (2, 1)]
+    # A plan is printed from its last step to its first.
+    later, *_, earlier = written_plans[0].split("substring(")
+    assert "Exchange hashpartitioning(line" in earlier and "Exchange" not in later
+    assert "[pass#" in later and "[pass#" not in earlier
+
+
+def test_shared_buckets_of_every_size_keep_all_their_lines(spark):
+    buckets = "array(xxhash64(0, line), xxhash64(1, line div 2), xxhash64(2, greatest(line, 9000))) AS buckets"
+    signed = spark.range(10001).toDF("line").selectExpr("line", "1L AS copies", "0L AS sketch", buckets)
+    found = {}
+    for bucket, line in rows_of(_bucket_members(signed, 3), "bucket", "line"):
+        found.setdefault(bucket, []).append(line)
+    twos = [[line, line + 1] for line in range(0, 10000, 2)]
+    assert sorted(map(sorted, found.values())) == sorted([*twos, [*range(9001)]])
+
+
 @pytest.mark.parametrize("size", [12, 60])
 def test_the_links_of_a_quiet_and_of_a_crowded_bucket_are_exact(spark, size):
     chance = random.Random(9)
